@@ -12,20 +12,24 @@ from pyspark.sql import functions as F
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest by the ``order`` columns, nulls lowest."""
-    ranking = F.struct(*order, *_other_columns(rows, keys, order))
-    winners = rows.groupBy(*keys).agg(F.max(ranking).alias("_winner"))
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_winner"))
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
-def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the row that is least by the ``order`` columns, nulls last."""
+def earliest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], summed: Sequence[str] = ()
+) -> DataFrame:
+    """For each key, the row that is least by the ``order`` columns, nulls last.
+
+    The ``summed`` columns are not the winner's own, but added up over all rows of the key.
+    """
+    others = [name for name in rows.columns if name not in (*keys, *order, *summed)]
     nulls_last = [
         part for name in order for part in (F.isnull(name).alias(f"_lacks_{name}"), F.col(name))
     ]
-    ranking = F.struct(*nulls_last, *_other_columns(rows, keys, order))
-    winners = rows.groupBy(*keys).agg(F.min(ranking).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
-
-
-def _other_columns(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
-    return [name for name in rows.columns if name not in keys and name not in order]
+    winners = rows.groupBy(*keys).agg(
+        F.min(F.struct(*nulls_last, *others)).alias("_winner"),
+        *[F.sum(name).alias(name) for name in summed],
+    )
+    return winners.select(*keys, "_winner.*", *summed).select(*rows.columns)

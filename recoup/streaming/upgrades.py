@@ -36,20 +36,16 @@ def follow_first_upgrades(
         partitions = int(release.spark.conf.get("spark.sql.shuffle.partitions"))
         bucket = F.pmod(F.hash("account_id"), release.notes.setdefault("buckets", partitions))
         per_account = _pooled(batch.withColumn("notice_count", F.lit(1)), "origin_id")
-        changes = _pooled(per_account.join(handles, "origin_id"), "account_id")
+        changes = per_account.join(handles, "origin_id").select(
+            "account_id", *NOTICE_ORDER, "origin_id", "notice_count"
+        )
         upsert(release, REGISTER_TABLE, changes, bucket, lambda rows: _pooled(rows, "account_id"))
 
     return into_store(upgrade_notices(notifications), store, update)
 
 
 def _pooled(notices: DataFrame, key: str) -> DataFrame:
-    """The earliest notice of each key, with the notices of all its rows counted."""
-    earliest = F.min(F.struct(*[name for name in (*NOTICE_ORDER, "origin_id") if name != key]))
-    return (
-        notices.groupBy(key)
-        .agg(earliest.alias("earliest"), sum_counts("notice_count").alias("notice_count"))
-        .select(key, "earliest.*", "notice_count")
-    )
+    return earliest_per_key(notices, [key], NOTICE_ORDER, summed=["notice_count"])
 
 
 def follow_post_upgrade_revenue(

@@ -9,7 +9,7 @@ from recoup.functions.columns import first_tag_where, sum_counts
 from recoup.functions.dates import month_of
 from recoup.functions.money import money, ratio, sum_money
 from recoup.ledgers.readings import DAY_KEY
-from recoup.operators.frames import stack
+from recoup.operators.frames import computed_once, stack
 from recoup.operators.running import accumulate, in_even_blocks
 from recoup.settings import PORTFOLIO_START
 from recoup.workspace import stage
@@ -31,10 +31,11 @@ def monthly_revenue(
         .agg(sum_money("income").alias("ad_revenue"))
         .join(directory, "origin_id")
     )
+    novel, deals = (computed_once(ledger, "date").where(dated) for ledger in (novel, deals))
     sources = stack(
         ads.select("account_id", "month", "ad_revenue"),
-        novel.where(dated).select("account_id", month, F.col("amount").alias("novel_revenue")),
-        deals.where(dated).select("account_id", month, F.col("amount").alias("deal_revenue")),
+        novel.select("account_id", month, F.col("amount").alias("novel_revenue")),
+        deals.select("account_id", month, F.col("amount").alias("deal_revenue")),
     )
     parts = ["ad_revenue", "novel_revenue", "deal_revenue"]
     return (

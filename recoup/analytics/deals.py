@@ -9,7 +9,7 @@ from recoup.functions.columns import sum_counts
 from recoup.functions.dates import month_of, months_apart
 from recoup.functions.money import money_or_zero, ratio, sum_money
 from recoup.ledgers.deals import LINE_KEY, STATEMENT_ORDER
-from recoup.operators.frames import calendar, stack
+from recoup.operators.frames import calendar, computed_once, stack
 from recoup.operators.joins import as_of_join
 from recoup.operators.quantiles import exact_quantiles
 from recoup.operators.running import accumulate, in_even_blocks
@@ -51,7 +51,8 @@ def rate_cards(deals: DataFrame, as_of: date) -> DataFrame:
     """Range, exact quartiles and latest price of the paid deals of each handle and placement."""
     keys = ["account_id", "placement"]
     prices = (
-        deals.where(F.col("account_id").isNotNull() & (F.col("amount") > 0))
+        computed_once(deals, "date", "amount")
+        .where(F.col("account_id").isNotNull() & (F.col("amount") > 0))
         .groupBy(*keys, "amount")
         .agg(
             F.count("*").alias("deal_count"),
@@ -88,7 +89,7 @@ def prices_per_follower(
         .withColumn("followers_date", F.col("date"))
     )
     lines = deals.select(*LINE_KEY, "account_id", "date", "amount")
-    lines = lines.dropna(subset=["account_id", "date"])
+    lines = computed_once(lines, "date").dropna(subset=["account_id", "date"])
     price = F.when(F.col("total_followers") > 0, ratio(F.col("amount") * 1000, "total_followers"))
     return as_of_join(lines, audience, "account_id", "date", spread_by=LINE_KEY).select(
         *lines.columns, "followers_date", "total_followers", price.alias("price_per_mille")
@@ -98,7 +99,8 @@ def prices_per_follower(
 def retention(deals: DataFrame, as_of: date) -> DataFrame:
     """For advertisers by the month of their first deal: how many book in each later month."""
     active = (
-        deals.where(F.col("advertiser").isNotNull() & F.col("date").between(PORTFOLIO_START, as_of))
+        computed_once(deals, "date")
+        .where(F.col("advertiser").isNotNull() & F.col("date").between(PORTFOLIO_START, as_of))
         .groupBy("advertiser", month_of("date").alias("month"))
         .agg(sum_money("amount").alias("revenue"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("advertiser")))
@@ -128,7 +130,8 @@ def rolling_reach(deals: DataFrame, first: date, last: date, period_days: int) -
     def sketch(party: str) -> Column:
         return F.hll_sketch_agg(F.when(F.isnotnull(party), F.xxhash64(party)), _SKETCH_BITS)
 
-    daily = deals.groupBy("date").agg(
+    by_day = computed_once(deals, "date").groupBy("date")
+    daily = by_day.agg(
         F.count("*").alias("deal_count"),
         *[sketch(party).alias(name) for name, party in parties.items()],
     )

@@ -12,16 +12,15 @@ from recoup.ledgers.books import Books
 from recoup.ledgers.deals import deal_days_since_upgrade
 from recoup.ledgers.readings import DAY_KEY
 from recoup.operators.frames import stack
-from recoup.operators.joins import salted_join
+from recoup.operators.joins import balanced_join
 from recoup.settings import PORTFOLIO_START
-from recoup.workspace import stage
 
 
 def before_and_after(books: Books, as_of: date, period_days: int) -> DataFrame:
     """Deals, ad income and follower growth in equal periods before and from the upgrade day."""
     complete = F.col("upgrade_date") <= as_of - timedelta(period_days - 1)
-    upgraded = stage(books.upgrades.where(complete).drop("account_name", "source"), "upgrades")
-    accounts = salted_join(books.directory, upgraded, ["account_id"], spread_by=["origin_id"])
+    upgraded = books.upgrades.where(complete).select("account_id", "upgrade_date")
+    accounts = balanced_join(books.directory, upgraded, ["account_id"], spread_by=["origin_id"])
     growth = F.col("new_followers") - F.col("lost_followers")
     account_days = stack(
         books.reported_slots.select(*DAY_KEY, F.col("income").alias("ads")),
@@ -48,9 +47,7 @@ def before_and_after(books: Books, as_of: date, period_days: int) -> DataFrame:
 
 def cohort_curves(upgrades: DataFrame, deal_days: DataFrame, as_of: date) -> DataFrame:
     """Deal revenue by month of upgrade and months since, cumulated per account of the cohort."""
-    members = stage(
-        upgrades.where(F.col("upgrade_date").between(PORTFOLIO_START, as_of)), "upgrades"
-    )
+    members = upgrades.where(F.col("upgrade_date").between(PORTFOLIO_START, as_of))
     cohort_month = month_of("upgrade_date").alias("cohort_month")
     months_so_far = F.sequence(F.lit(0), months_apart(F.lit(as_of), "cohort_month"))
     grid = (

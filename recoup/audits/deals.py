@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 from recoup.functions.cells import has_header
 from recoup.functions.columns import first_tag_where, sum_counts
 from recoup.functions.dates import written_date
-from recoup.functions.money import money, sum_money
+from recoup.functions.money import money, sum_money, times
 from recoup.ledgers.deals import LINE_KEY, interpret_deal_rows
-from recoup.operators.joins import salted_join
+from recoup.operators.frames import computed_once
+from recoup.operators.joins import balanced_join
 from recoup.operators.similar_sets import similar_sets
 from recoup.sources.feeds import DEALS
 from recoup.vocabulary import SECOND_AMOUNT_HEADER
 
+_CONTENT = ["account_id", "date", "amount"]
+
+
+def _complete_lines(deals: DataFrame) -> DataFrame:
+    return computed_once(deals, "date", "amount").dropna(subset=_CONTENT)
+
 
 def _lacks_account() -> dict[str, Column]:
     return {"no_name": F.isnull("account_name"), "no_handle": F.isnull("account_id")}
@@ -29,7 +36,8 @@ def unusable_rows(deal_rows: DataFrame) -> DataFrame:
     """The first-sheet rows without a name, handle or date, for their desk to complete."""
     reason = first_tag_where({**_lacks_account(), **_lacks_date()})
     rows = interpret_deal_rows(deal_rows.where(DEALS.owns_row()))
-    return rows.select(*LINE_KEY, reason.alias("reason")).where(F.col("reason").isNotNull())
+    judged = computed_once(rows.select(*LINE_KEY, reason.alias("reason")), "reason")
+    return judged.where(F.col("reason").isNotNull())
 
 
 def row_dispositions(
@@ -53,7 +61,7 @@ def row_dispositions(
     )
     rows = interpret_deal_rows(deal_rows)
     return (
-        salted_join(rows, standing, ["account_id"], "left", spread_by=LINE_KEY)
+        balanced_join(rows, standing, ["account_id"], "left", spread_by=LINE_KEY)
         .groupBy("file_name", disposition.alias("disposition"))
         .agg(F.count("*").alias("row_count"), sum_money("amount").alias("amount"))
     )
@@ -61,21 +69,16 @@ def row_dispositions(
 
 def repeated_deals(deals: DataFrame) -> DataFrame:
     """The deals that were entered more than once, and the revenue that the repeats add."""
-    identity = ["account_id", "date", "amount", "order_no", "advertiser"]
+    identity = [*_CONTENT, "order_no", "advertiser"]
     per_file = (
-        deals.groupBy(*identity, "file_name")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.min("row_no").alias("row_no"),
-            sum_money("amount").alias("entered"),
-        )
-        .dropna(subset=["account_id", "date", "amount"])
+        _complete_lines(deals)
+        .groupBy(*identity, "file_name")
+        .agg(F.count("*").alias("line_count"), F.min("row_no").alias("row_no"))
     )
     groups = per_file.groupBy(*identity).agg(
         sum_counts("line_count").alias("line_count"),
         F.count("*").alias("file_count"),
         F.min(F.struct(*LINE_KEY)).alias("first"),
-        sum_money("entered").alias("entered"),
     )
     return groups.where(F.col("line_count") > 1).select(
         *identity,
@@ -83,7 +86,7 @@ def repeated_deals(deals: DataFrame) -> DataFrame:
         "file_count",
         F.col("first.file_name").alias("first_file"),
         F.col("first.row_no").alias("first_row"),
-        money(F.col("entered") - F.col("amount")).alias("excess_amount"),
+        times("amount", F.col("line_count") - 1).alias("excess_amount"),
     )
 
 
@@ -125,15 +128,14 @@ def recovered_dates(deals: DataFrame, upgrades: DataFrame, as_of: date) -> DataF
     )
     upgraded = upgrades.select("account_id", "upgrade_date")
     in_range = F.col("recovered_date").between(F.col("upgrade_date"), as_of)
-    return salted_join(typed, upgraded, ["account_id"], "left", spread_by=LINE_KEY).select(
+    return balanced_join(typed, upgraded, ["account_id"], "left", spread_by=LINE_KEY).select(
         *typed.columns, in_range.eqNullSafe(True).alias("would_count")
     )
 
 
 def similar_files(deals: DataFrame, threshold: Decimal) -> DataFrame:
     """The pairs of workbooks that share most of their (handle, date, amount) lines."""
-    line = ["account_id", "date", "amount"]
-    members = deals.dropna(subset=line).select(
-        F.col("file_name").alias("set"), F.concat_ws("|", *line).alias("element")
+    members = _complete_lines(deals).select(
+        F.col("file_name").alias("set"), F.concat_ws("|", *_CONTENT).alias("element")
     )
     return similar_sets(members, threshold).toDF("file_a", "file_b", "shared_lines", "similarity")

@@ -8,7 +8,7 @@ from recoup.functions.money import sum_money
 from recoup.functions.text import tidy_handle
 from recoup.operators.components import component_roots
 from recoup.operators.frames import stack
-from recoup.operators.joins import salted_join
+from recoup.operators.joins import balanced_join
 from recoup.operators.spelling import nearest_words
 from recoup.workspace import stage
 
@@ -47,14 +47,14 @@ def identity_clusters(directory: DataFrame, deals: DataFrame) -> DataFrame:
     sightings = stage(seen.where(F.col("account_id") != "").distinct(), "sightings")
     named = sightings.where(F.col("account_name") != "")
     anchors = named.groupBy("account_name").agg(F.min("account_id").alias("anchor"))
-    links = salted_join(named, anchors, ["account_name"], spread_by=["account_id"])
+    links = balanced_join(named, anchors, ["account_name"], spread_by=["account_id"])
     roots = component_roots(links.select("account_id", "anchor")).toDF("account_id", "cluster_id")
 
     sizes = roots.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     candidates = stack(
         sightings.select("account_id", F.col("account_id").alias("cluster_id")),
         sizes.withColumn("account_id", F.col("cluster_id")),
-        salted_join(roots, sizes, ["cluster_id"], spread_by=["account_id"]),
+        balanced_join(roots, sizes, ["cluster_id"], spread_by=["account_id"]),
     )
     return candidates.groupBy("account_id").agg(
         F.min("cluster_id").alias("cluster_id"),

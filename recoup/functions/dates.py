@@ -15,7 +15,7 @@ _WRITTEN_DATE = r"\A[0-9]{4}(?:([-/.])[0-9]{1,2}\1[0-9]{1,2}|年[0-9]{1,2}月[0-
 
 def serial_to_date(serial: Column) -> Column:
     """The day that a spreadsheet's day number stands for; null outside the years 1 to 9999."""
-    days = serial.try_cast("decimal(38,30)").cast("int")
+    days = serial.try_cast("double").try_cast("int")
     in_range = days.between((date.min - SERIAL_EPOCH).days, (date.max - SERIAL_EPOCH).days)
     return F.when(in_range, F.date_add(F.lit(SERIAL_EPOCH), days))
 

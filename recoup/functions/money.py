@@ -27,6 +27,15 @@ def from_cents(cents: Column | str) -> Column:
     return money(as_column(cents) * F.lit(Decimal("0.01")))
 
 
+def times(amount: Column | str, count: Column) -> Column:
+    """An amount multiplied by a whole number.
+
+    Units and fraction are multiplied apart, because Spark would cut the plain product to 6 places.
+    """
+    fraction = (as_column(amount) % 1).cast(DecimalType(8, 8))
+    return money(money((as_column(amount) - fraction) * count) + money(fraction * count))
+
+
 def sum_money(amount: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of the amounts, optionally of some rows only, and zero if there is none.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FULL_WIDTH = "　" + "".join(map(chr, range(0xFF01, 0xFF5F)))
+_FULL_WIDTH = chr(0x3000) + "".join(map(chr, range(0xFF01, 0xFF5F)))
 _ASCII = "".join(map(chr, range(0x20, 0x7F)))
 
 

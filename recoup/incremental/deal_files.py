@@ -9,7 +9,7 @@ from recoup.functions.dates import month_of
 from recoup.incremental.merging import partition_keys
 from recoup.ledgers.deals import LINE_COLUMNS, deal_lines
 from recoup.operators.frames import stack
-from recoup.operators.joins import salted_join
+from recoup.operators.joins import balanced_join
 from recoup.operators.winners import greatest_per_key
 from recoup.sinks.store import Release, Tables
 from recoup.vocabulary import RESAVED_FILE_MARK
@@ -42,9 +42,9 @@ def ingest_files(release: Release, versions: DataFrame, deal_rows: DataFrame) ->
     entering = changes.where(F.col("change") > 0).drop("change")
     leaving = changes.where(F.col("change") < 0)
     lines = deal_lines(deal_rows).select(*LINE_COLUMNS)
-    added = salted_join(lines, entering, ["file_name"], spread_by=["row_no"])
+    added = balanced_join(lines, entering, ["file_name"], spread_by=["row_no"])
     stored = release.read(LINES_TABLE, months, added.schema)
-    kept = salted_join(stored, leaving, ["file_name"], "left_anti", spread_by=["row_no"])
+    kept = balanced_join(stored, leaving, ["file_name"], "left_anti", spread_by=["row_no"])
     release.replace_partitions(LINES_TABLE, stack(kept, added), month_of("saved_at"), months)
 
 

@@ -14,7 +14,7 @@ from recoup.functions.columns import or_zero, sum_counts
 from recoup.functions.money import WIDE_INTEGER, from_cents, money, money_or_zero
 from recoup.ledgers.readings import DAY_KEY, FOLLOWER_COUNTS, SLOT_KEY, in_reported_slot
 from recoup.operators.frames import stack
-from recoup.operators.joins import salted_join
+from recoup.operators.joins import balanced_join
 from recoup.settings import STANDARD_RULES, Rules
 from recoup.vocabulary import AD_TITLES, BOTTOM_SLOT, HISTORY_FILE_TOKEN, INLINE_SLOT
 
@@ -48,7 +48,7 @@ def database_ad_rows(
     """The ledger rows of the given accounts. An ad day without a follower row has none."""
     reported = F.col("date") >= rules.ad_start
     names = accounts.select("origin_id", "account_name")
-    days = salted_join(followers.where(reported), names, ["origin_id"], spread_by=_FOLLOWER_ROW)
+    days = balanced_join(followers.where(reported), names, ["origin_id"], spread_by=_FOLLOWER_ROW)
     income = money_or_zero if rules.missing_slot_as_zero else F.col
     return (
         days.join(slots_side_by_side(slots.where(reported)), DAY_KEY, "left")

@@ -14,7 +14,7 @@ from recoup.workspace import stage
 
 
 class Books:
-    """The ledgers as lazy DataFrames. An input is opened only when a ledger needs it.
+    """The ledgers as DataFrames. An input is opened only when a ledger needs it.
 
     Args:
         table: Gives an input table by its name in ``sources.schemas``, for example
@@ -94,8 +94,13 @@ class Books:
 
     @cached_property
     def upgrades(self) -> DataFrame:
-        """One upgrade record per roster handle that has a notice or a supplement row."""
-        return upgrades.backfill_upgrades(self.first_notices, self.hand_kept_upgrades, self.roster)
+        """One upgrade record per roster handle that has a notice or a supplement row.
+
+        They are staged on first use. The far larger deal ledger is joined to them, and only their
+        true size tells whether that needs a shuffle.
+        """
+        noticed, hand_kept = self.first_notices, self.hand_kept_upgrades
+        return stage(upgrades.backfill_upgrades(noticed, hand_kept, self.roster), "upgrades")
 
     @cached_property
     def deals(self) -> DataFrame:

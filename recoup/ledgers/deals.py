@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from recoup.functions.cells import cell_date, has_header, typed_text
 from recoup.functions.money import money, sum_money
 from recoup.functions.text import handle
-from recoup.operators.joins import salted_join
+from recoup.operators.frames import computed_once
+from recoup.operators.joins import balanced_join
 from recoup.sources import feeds
 from recoup.vocabulary import ISSUE_DATE_HEADER, SECOND_AMOUNT_HEADER
 
@@ -54,16 +55,15 @@ def deal_day_totals(deals: DataFrame) -> DataFrame:
     Reports that only add deals up start from here, where even the busiest handle has no more rows
     than the calendar has days.
     """
-    return deals.groupBy("account_id", "date").agg(
-        F.count("*").alias("deal_count"), sum_money("amount").alias("amount")
-    )
+    days = computed_once(deals, "date").groupBy("account_id", "date")
+    return days.agg(F.count("*").alias("deal_count"), sum_money("amount").alias("amount"))
 
 
 def deals_since_upgrade(deals: DataFrame, upgrades: DataFrame, as_of: date) -> DataFrame:
     """The deals from their handle's upgrade day to ``as_of``, both inclusive."""
     upgraded = upgrades.select("account_id", "upgrade_date")
     return (
-        salted_join(deals, upgraded, ["account_id"], spread_by=LINE_KEY)
+        balanced_join(computed_once(deals, "date"), upgraded, ["account_id"], spread_by=LINE_KEY)
         .where(F.col("date").between(F.col("upgrade_date"), as_of))
         .select(*LINE_COLUMNS, "upgrade_date")
     )

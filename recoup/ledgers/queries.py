@@ -11,6 +11,7 @@ from recoup.ledgers.books import Books
 from recoup.ledgers.deals import STATEMENT_ORDER, deals_since_upgrade
 from recoup.ledgers.roster import cohort_members
 from recoup.ledgers.topups import ROW_KEY
+from recoup.operators.frames import sorted_by
 from recoup.settings import AS_OF
 
 
@@ -45,7 +46,7 @@ def deal_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_upgrade_deals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The deals that roster handles ran from their upgrade day on, by handle and date."""
     books = Books.open(spark, data_dir)
-    return deals_since_upgrade(books.deals, books.upgrades, as_of).orderBy(*STATEMENT_ORDER)
+    return sorted_by(deals_since_upgrade(books.deals, books.upgrades, as_of), *STATEMENT_ORDER)
 
 
 def ad_slots_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +71,4 @@ def novel_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dispatch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-ups from dispatched orders by date, undated last, with their other columns kept."""
-    return Books.open(spark, data_dir).dispatch.orderBy(F.asc_nulls_last("date"), *ROW_KEY)
+    return sorted_by(Books.open(spark, data_dir).dispatch, F.asc_nulls_last("date"), *ROW_KEY)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recoup.functions.cells import typed_text
 from recoup.functions.columns import tags_where
 from recoup.functions.text import handle
-from recoup.operators.joins import salted_join
+from recoup.operators.joins import balanced_join
 from recoup.operators.winners import greatest_per_key
 from recoup.settings import STANDARD_RULES, Rules
 from recoup.sources import feeds
@@ -41,7 +41,7 @@ def cohort_handles(roster_rows: DataFrame, rules: Rules = STANDARD_RULES) -> Dat
     if not rules.every_label:
         introduced = listed.groupBy(*_SHEET, "label").agg(F.min("row_no").alias("first_row"))
         last = greatest_per_key(introduced, _SHEET, ["first_row"])
-        listed = salted_join(listed, last, [*_SHEET, "label"], "left_semi", spread_by=["row_no"])
+        listed = balanced_join(listed, last, [*_SHEET, "label"], "left_semi", spread_by=["row_no"])
     return listed.select("account_id").where(F.col("account_id").isNotNull()).distinct()
 
 
@@ -74,4 +74,4 @@ def account_directory(accounts: DataFrame) -> DataFrame:
 
 def accounts_in_roster(directory: DataFrame, roster: DataFrame) -> DataFrame:
     """The accounts whose handle is in the roster. Migrated accounts share one handle."""
-    return salted_join(directory, roster, ["account_id"], "left_semi", spread_by=["origin_id"])
+    return balanced_join(directory, roster, ["account_id"], "left_semi", spread_by=["origin_id"])

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recoup.functions.cells import cell_amount, cell_date, cell_text, typed_text
+from recoup.functions.cells import cell_amount, cell_date, cell_text, cell_under, typed_text
 from recoup.functions.text import handle
 from recoup.sources.feeds import DISPATCH, NOVEL
 from recoup.vocabulary import (
+    CHANNEL_HEADER,
     DATE_HEADER,
     DISPATCH_AMOUNT_HEADER,
     FIRST_BATCH_TOKEN,
@@ -18,17 +19,25 @@ ROW_KEY = ["file_name", "sheet_index", "row_no"]
 
 def novel_topups(topup_rows: DataFrame, *also: Column) -> DataFrame:
     """The novel ledger. ``also`` adds columns computed from the sheet row."""
-    return topup_rows.where(NOVEL.owns_row() & NOVEL.header("amount").isNotNull()).select(
+    return topup_rows.where(_is_novel_row()).select(
         *ROW_KEY,
         cell_date(NOVEL.cell("date")).alias("date"),
         cell_text(NOVEL.cell("name")).alias("account_name"),
         handle(cell_text(NOVEL.cell("handle"))).alias("account_id"),
         cell_amount(NOVEL.cell("amount")).alias("amount"),
-        F.concat("file_name", "sheet_name").alias("source_tag"),
+        _source_tag().alias("source_tag"),
         *also,
     )
 
 
+def _is_novel_row() -> Column:
+    return NOVEL.owns_row() & NOVEL.header("amount").isNotNull()
+
+
+def _source_tag() -> Column:
+    return F.concat("file_name", "sheet_name")
+
+
 def in_first_batch() -> Column:
     """Whether a novel row's file or sheet name marks it as one of the first batch."""
     return F.col("source_tag").contains(FIRST_BATCH_TOKEN)
@@ -60,3 +69,20 @@ def _cells_except(*headers: str) -> Column:
         return F.when(leftmost & ~header.isin(*headers) & text.isNotNull(), F.struct(header, text))
 
     return F.map_from_entries(F.array_compact(F.transform("headers", entry)))
+
+
+def topup_entries(topup_rows: DataFrame) -> DataFrame:
+    """The rows of both ledgers as revenue entries, in one pass over the sheets or a stream."""
+    lines = F.array(F.when(_is_novel_row(), NOVEL.name), F.when(DISPATCH.owns_row(), DISPATCH.name))
+    rows = topup_rows.withColumn("line", F.explode(lines)).where(F.col("line").isNotNull())
+    is_novel = F.col("line") == NOVEL.name
+    account = handle(cell_text(NOVEL.cell("handle")))
+    channel = cell_text(cell_under(CHANNEL_HEADER))
+    amount_header = F.when(is_novel, NOVEL.header("amount")).otherwise(DISPATCH_AMOUNT_HEADER)
+    return rows.withColumn("amount_cell", cell_under(amount_header)).select(
+        "line",
+        F.when(is_novel, account).otherwise(channel).alias("earner"),
+        cell_date(cell_under(DATE_HEADER)).alias("date"),
+        cell_amount("amount_cell").alias("amount"),
+        F.when(is_novel, _source_tag()).alias("source_tag"),
+    )

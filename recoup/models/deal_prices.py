@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from recoup.functions.columns import repeatable_sum
 from recoup.functions.text import tidy_handle
+from recoup.operators.frames import computed_once
 from recoup.sinks.store import Release, Tables
 from recoup.workspace import stage
 
@@ -67,7 +68,8 @@ def errors(predicted: DataFrame, deals: DataFrame, before: date) -> DataFrame:
 
 
 def _training_rows(deals: DataFrame, before: date) -> DataFrame:
-    return deals.where((F.col("amount") > 0) & (F.col("date") < before))
+    parsed = computed_once(deals, "date", "amount")
+    return parsed.where((F.col("amount") > 0) & (F.col("date") < before))
 
 
 def _levels(model: Tables) -> dict[str, Column]:
@@ -83,6 +85,9 @@ def _levels(model: Tables) -> dict[str, Column]:
 
 
 def _apply(model: Tables, factor: str, rows: DataFrame) -> DataFrame:
-    joined = rows.join(model.read(f"{factor}_effects"), f"{factor}_level", "left")
+    effects = model.read(f"{factor}_effects")
+    if factor == "period":
+        effects = F.broadcast(effects)
+    joined = rows.join(effects, f"{factor}_level", "left")
     log_price = F.col("log_price") + F.coalesce("effect", F.lit(0.0))
     return joined.withColumn("log_price", log_price).drop("effect")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.money import sum_money
+from recoup.operators.frames import computed_once
 from recoup.settings import PORTFOLIO_START
 
 _LEAST_DAYS = 14
@@ -17,7 +18,7 @@ def decay_curves(novel: DataFrame, as_of: date) -> DataFrame:
 
     A growing account is projected at its last fitted level, because growth does not last.
     """
-    dated = novel.where(F.col("date").between(PORTFOLIO_START, as_of))
+    dated = computed_once(novel, "date").where(F.col("date").between(PORTFOLIO_START, as_of))
     days = (
         dated.where(F.col("account_id").isNotNull())
         .groupBy("account_id", "date")

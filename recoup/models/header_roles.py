@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from recoup.functions.cells import cell_date, cell_text
 from recoup.functions.columns import first_tag_where, repeatable_sum, tags_where
 from recoup.operators.frames import stack
+from recoup.operators.joins import balanced_join
 from recoup.settings import PORTFOLIO_START
 from recoup.sources.feeds import ALL_FEEDS, DISPATCH, NOVEL
 from recoup.workspace import stage
@@ -69,10 +70,11 @@ def suggest_roles(shapes: DataFrame) -> DataFrame:
     A suggestion for a sheet that no job reads is ``proposed``.
     """
     tokens = _tokens(stage(shapes, "cell-shapes")).select("*", F.inline(_rule_choices()))
+    mean_evidence = repeatable_sum(F.col("say") * F.col("evidence")) / repeatable_sum("say")
     columns = (
         _with_evidence(tokens)
         .groupBy(*_COLUMN, "role", "rule_header", "aspect")
-        .agg(repeatable_sum(F.col("weight") * F.col("evidence")).alias("evidence"))
+        .agg(mean_evidence.alias("evidence"))
         .groupBy(*_COLUMN, "role", "rule_header")
         .agg(F.sqrt(F.product("evidence")).alias("confidence"))
     )
@@ -134,7 +136,10 @@ def _rule_choices() -> Column:
 
 
 def _with_evidence(tokens: DataFrame) -> DataFrame:
-    """Add how often, in all other layouts, a column with the token has the role."""
+    """Add how often, in all other layouts, a column with the token has the role.
+
+    A token that those layouts rarely have tells little, so it gets less of a ``say``.
+    """
     lesson = ["role", "aspect", "token"]
     seen = F.when(F.col("teaches"), F.col("weight")).otherwise(0.0)
     held = F.when(F.col("header") == F.col("rule_header"), seen).otherwise(0.0)
@@ -144,5 +149,10 @@ def _with_evidence(tokens: DataFrame) -> DataFrame:
     own_layout = Window.partitionBy(*_LAYOUT, *lesson)
     seen_elsewhere = F.col("seen") - F.sum(seen).over(own_layout)
     held_elsewhere = F.col("held") - F.sum(held).over(own_layout)
-    evidence = (held_elsewhere + _PRIOR * _PRIOR_WEIGHT) / (seen_elsewhere + _PRIOR_WEIGHT)
-    return tokens.join(everywhere, lesson).withColumn("evidence", evidence)
+    support = seen_elsewhere + _PRIOR_WEIGHT
+    return balanced_join(tokens, everywhere, lesson, spread_by=_COLUMN).withColumns(
+        {
+            "evidence": (held_elsewhere + _PRIOR * _PRIOR_WEIGHT) / support,
+            "say": F.col("weight") * support / (support + 1),
+        }
+    )

@@ -1,25 +1,31 @@
 """When each business line will have earned back its spend.
 
-The spend bought the earners that a line has now: accounts, or channels for dispatched orders. Their
-revenue is carried forward week by week. It shrinks by decay, as those who keep earning earn less,
-and by churn, as others stop, and it is spread over the week in the line's usual pattern. Earners
-who have yet to join would need new spend, so they are left out.
+A line's revenue comes from earners: accounts, or channels for dispatched orders. It is carried
+forward week by week. It shrinks by decay, as those who keep earning earn less, and by churn, as
+others stop, and newcomers refill it. Each week is spread over its days in the line's usual pattern.
+All rates are measured over the last eight weeks.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recoup.functions.columns import first_tag_where, translated
 from recoup.functions.money import ratio, sum_money
-from recoup.reports.lines import LINE_NUMBERS, spend_with_subtotals, with_batches, with_subtotals
+from recoup.reports.lines import (
+    LINE_NUMBERS,
+    amounts_with_batches,
+    spend_with_subtotals,
+    with_subtotals,
+)
 from recoup.reports.trends import cumulative_revenue
 from recoup.workspace import stage
 
 _WEEKS = 9
+_LEVEL_WEEKS = 3
 _HORIZON_DAYS = 3 * 365
-# Standard errors by which each scenario departs from the estimate; together an 80% range.
+# Standard errors by which level, retention and newcomers depart from their estimates in a scenario.
 _SCENARIOS = {"earliest_on": 1.28, "expected_on": 0.0, "latest_on": -1.28}
 
 
@@ -29,17 +35,14 @@ def forecast_payback(entries: DataFrame, line_spend: DataFrame, as_of: date) ->
     For a line that has already paid back, all three days are the day on which it did.
     """
     week = F.least(F.floor(F.datediff(F.lit(as_of), "date") / 7), F.lit(_WEEKS)).alias("week")
-    earned = stage(
-        with_batches(entries.where(F.col("date") <= as_of))
-        .groupBy("line", F.concat_ws(":", "line", "earner").alias("earner"), "date")
-        .agg(sum_money("amount").alias("revenue")),
-        "earner-days",
-    )
-    weekly = earned.groupBy("line", "earner", week).agg(F.sum("revenue").alias("revenue"))
-    daily = earned.groupBy("line", "date").agg(F.sum("revenue").alias("revenue"))
+    earner = F.concat_ws(":", "line", "earner").alias("earner")
+    earned = stage(amounts_with_batches(entries.where(F.col("date") <= as_of), earner), "earners")
+    weekly = earned.groupBy("line", "earner", week).agg(F.sum("amount").alias("revenue"))
+    daily = earned.groupBy("line", "date").agg(F.sum("amount").alias("revenue"))
     daily = with_subtotals(daily).groupBy("line", "date").agg(sum_money("revenue").alias("revenue"))
 
     paid_back = (F.col("spend") > 0) & (F.col("cumulative") >= F.col("spend"))
+    last_weeks = [sum_money("revenue", where=week == age) for age in range(_LEVEL_WEEKS)]
     by_weekday = [
         sum_money("revenue", where=(week < _WEEKS) & (F.weekday("date") == day)) for day in range(7)
     ]
@@ -49,7 +52,7 @@ def forecast_payback(entries: DataFrame, line_spend: DataFrame, as_of: date) ->
         .groupBy("line", "spend")
         .agg(
             sum_money("revenue").alias("earned"),
-            sum_money("revenue", where=week == 0).alias("last_week"),
+            F.array(*last_weeks).alias("last_weeks"),
             F.min(F.when(paid_back, F.col("date"))).alias("paid_back_on"),
             F.array(*[ratio(day, sum(by_weekday)) for day in by_weekday]).alias("weekday_shares"),
         )
@@ -59,7 +62,7 @@ def forecast_payback(entries: DataFrame, line_spend: DataFrame, as_of: date) ->
 
 
 def _weekly_rates(weekly: DataFrame) -> DataFrame:
-    """Decay and churn per line, and the spread of their combined effect from week to week.
+    """Decay, churn and newcomers per line, and the spread of the change from week to week.
 
     Weeks count back from 0. The last stands for all earlier time, and only shows who is not new.
     """
@@ -86,28 +89,46 @@ def _weekly_rates(weekly: DataFrame) -> DataFrame:
     steps = weeks.withColumn("before", F.sum("everyone").over(week_before)).where(
         (F.col("week") < _WEEKS - 1) & F.isnotnull("before")
     )
-    change = F.log(ratio("not_new", "before"))
+    change = F.log(ratio("everyone", "before"))
+    newcomers = F.col("everyone") - F.col("not_new")
     return steps.groupBy("line").agg(
         ratio(F.sum("continued"), F.sum("continued_before")).alias("kept"),
         ratio(F.sum("not_new"), F.sum("before")).alias("retention"),
+        F.avg(newcomers).cast("double").alias("weekly_newcomers"),
+        F.coalesce(F.stddev_samp(newcomers), F.lit(0.0)).alias("newcomer_spread"),
         F.coalesce(F.stddev_samp(change), F.lit(0.0)).alias("spread"),
         F.count("*").alias("steps"),
     )
 
 
+def _carried(revenue: Column, weeks: Column, errors: float = 0.0) -> Column:
+    """What a week's revenue becomes some weeks later, with the newcomers of the weeks between."""
+    shift = errors / F.sqrt("steps")
+    retention = F.least(F.col("retention") * F.exp(shift * F.col("spread")), F.lit(1.0))
+    newcomers = F.greatest(F.col("weekly_newcomers") + shift * F.col("newcomer_spread"), F.lit(0.0))
+    left = F.pow(retention, weeks)
+    intakes = F.coalesce(ratio(1 - left, 1 - retention), weeks)
+    return revenue * left + newcomers * intakes
+
+
 def _break_even_days(lines: DataFrame, as_of: date) -> DataFrame:
-    """Run each line forward day by day under every scenario. Growth is never projected."""
+    """Run each line forward day by day under every scenario.
+
+    Only newcomers can make a line grow. Its starting level is the mean of what its last weeks would
+    each be worth by now, so that one odd week does not set it.
+    """
     horizon = F.sequence(F.lit(as_of + timedelta(1)), F.lit(as_of + timedelta(_HORIZON_DAYS)))
     weeks_ahead = F.ceil(F.datediff("date", F.lit(as_of)) / 7)
     so_far = Window.partitionBy("line").orderBy("date")
     outstanding = F.when(F.col("spend") > 0, F.col("spend") - F.col("earned"))
 
+    worth_now = [_carried(F.col("last_weeks")[age], F.lit(age)) for age in range(_LEVEL_WEEKS)]
+    lines = lines.withColumn("level", sum(worth_now) / _LEVEL_WEEKS)
+
     reached = {}
     for scenario, errors in _SCENARIOS.items():
-        level = F.col("last_week") * F.exp(errors * F.col("spread"))
-        retention = F.col("retention") * F.exp(errors * F.col("spread") / F.sqrt("steps"))
-        fading = F.pow(F.least(retention, F.lit(1.0)), weeks_ahead)
-        revenue = level * fading * F.get("weekday_shares", F.weekday("date"))
+        week = _carried(F.col("level") * F.exp(errors * F.col("spread")), weeks_ahead, errors)
+        revenue = week * F.get("weekday_shares", F.weekday("date"))
         reached[scenario] = F.when(F.sum(revenue).over(so_far) >= outstanding, F.col("date"))
 
     status = first_tag_where(
@@ -121,16 +142,17 @@ def _break_even_days(lines: DataFrame, as_of: date) -> DataFrame:
     return (
         lines.withColumn("date", F.explode(horizon))
         .withColumns(reached)
-        .groupBy("line", "spend", "earned", "last_week", "kept", "retention", "paid_back_on")
+        .groupBy(*lines.columns)
         .agg(*[F.min(scenario).alias(scenario) for scenario in _SCENARIOS])
         .select(
             translated("line", LINE_NUMBERS).alias("line_no"),
             "line",
             "spend",
             "earned",
-            "last_week",
+            F.col("last_weeks")[0].alias("last_week"),
             (1 - F.col("kept")).alias("weekly_decay"),
             (1 - ratio("retention", "kept")).alias("weekly_churn"),
+            "weekly_newcomers",
             status.alias("status"),
             *[F.coalesce("paid_back_on", scenario).alias(scenario) for scenario in _SCENARIOS],
         )

@@ -16,6 +16,7 @@ from recoup.models import ad_forecast, ad_rates, deal_prices, dormancy, header_r
 from recoup.models.decay import decay_curves
 from recoup.models.payback_forecast import forecast_payback
 from recoup.models.returns import rates_of_return
+from recoup.operators.frames import computed_once
 from recoup.reports.lines import revenue_entries
 from recoup.settings import AS_OF
 from recoup.sinks.store import output_store
@@ -56,7 +57,8 @@ def deal_price_model(
     deals, cutoff = Books.open(spark, data_dir).deals, _last_full_month(as_of)
     with output_store(spark, output_dir).release() as release:
         deal_prices.train(release, deals, cutoff)
-        priced = deal_prices.predict(release, deals.where(F.col("date") >= cutoff))
+        recent = computed_once(deals, "date").where(F.col("date") >= cutoff)
+        priced = deal_prices.predict(release, recent)
         columns = [*LINE_KEY, "account_id", "date", "amount", "predicted_amount"]
         release.replace("priced_deals", priced.select(*columns))
         release.replace("errors", deal_prices.errors(release.read("priced_deals"), deals, cutoff))

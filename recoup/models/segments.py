@@ -36,8 +36,9 @@ def audience_figures(current_followers: DataFrame) -> DataFrame:
 def assign_segments(figures: DataFrame, segments: int) -> DataFrame:
     """Add a ``segment`` by k-means on the standardized figures, numbered from small to large."""
     figures = stage(figures, "audience-figures")
-    accounts = figures.count()
-    if not accounts:
+    point = F.struct(*FIGURES)
+    accounts, differ = figures.agg(F.count("*"), F.min(point) != F.max(point)).first()
+    if not differ:
         return figures.withColumn("segment", F.lit(0))
 
     # The seeded start draws rows by their position, so positions must depend on the data alone.

@@ -7,7 +7,7 @@ This is the alternating algorithm of Kiveris et al., "Connected Components in Ma
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoup.operators.joins import salted_join
+from recoup.operators.joins import balanced_join
 from recoup.workspace import stage
 
 
@@ -28,14 +28,14 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge at the smallest neighbour of its smaller end."""
     onward = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    moved = salted_join(edges, onward, ["root"], "left", spread_by=["node"])
+    moved = balanced_join(edges, onward, ["root"], "left", spread_by=["node"])
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node, and all of its smaller neighbours, at the smallest of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    paired = salted_join(edges, least, ["node"], spread_by=["root"])
+    paired = balanced_join(edges, least, ["node"], spread_by=["root"])
     mover = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return paired.select(mover.alias("node"), F.col("smallest").alias("root")).distinct()
 

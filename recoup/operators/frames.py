@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,26 @@ def renamed(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return rows.toDF(*[names.get(column, column) for column in rows.columns])
 
 
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, on which filters and joins can use the named columns at no further cost.
+
+    Spark moves a condition on a computed column towards the scan by repeating the column's whole
+    expression in every comparison. For a parsed cell that skips no data and multiplies the parsing.
+    A generator's output is where that stops.
+    """
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*rows.columns)
+
+
+def sorted_by(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows that are costly to compute.
+
+    A sort first samples its input for range bounds. Shuffling the rows beforehand lets it sample
+    the shuffle's files instead of computing them twice.
+    """
+    return rows.hint("rebalance").orderBy(*order)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame, of a kind that the optimizer removes from joins and unions."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

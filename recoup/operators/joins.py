@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recoup.operators.frames import stack
+from recoup.workspace import stage
 
 _SLICES_PER_PARTITION = 4
+_BUCKETS_PER_SLICE = 16
 _ROW_WISE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def salted_join(
+def balanced_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
@@ -19,34 +21,53 @@ def salted_join(
     *,
     spread_by: Sequence[str],
 ) -> DataFrame:
-    """``rows.join(lookup, keys, how)``, with the hot keys of ``rows`` spread over many tasks.
+    """``rows.join(lookup, keys, how)``, without sending a hot key of ``rows`` to a single task.
 
-    A pass over the key columns finds the hot keys. Their rows are dealt into slices by the hash of
-    the ``spread_by`` columns, which should tell rows apart, and only their lookup rows are copied
-    to each slice. The salt depends on nothing but the row, so a retried task deals the same way.
+    A lookup within the session's broadcast threshold is broadcast. A larger one is joined with a
+    salt: the rows of hot keys are dealt into slices by the hash of the ``spread_by`` columns, which
+    should tell rows apart, and only those keys' lookup rows are copied to each slice. The salt
+    depends on nothing but the row, so a retried task deals the same way.
     """
     if how not in _ROW_WISE_JOINS:
-        raise ValueError(f"a salted join must be one of {_ROW_WISE_JOINS}, got {how!r}")
-    keys = list(keys)
-    hot = F.broadcast(_hot_keys(rows, keys))
+        raise ValueError(f"a balanced join must be one of {_ROW_WISE_JOINS}, got {how!r}")
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+
+    slice_count = _SLICES_PER_PARTITION * shuffle_partitions(rows)
+    same_typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
+    bucket = F.pmod(F.xxhash64(*same_typed_keys), slice_count * _BUCKETS_PER_SLICE)
+    hot = F.broadcast(_hot_buckets(rows, bucket, slice_count))
     slices = F.coalesce("_slices", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), slices))
-    copied = lookup.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
-    return dealt.drop("_slices").join(copied.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sliced = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
+        return sliced.select(*side.columns, salt.alias("_salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), slices))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of shuffle partitions, which a cluster sets in proportion to its data."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    """The check that Spark makes for a plain join, which the salt would hide from it."""
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more rows than one slice holds, and how many slices each needs.
+def _hot_buckets(rows: DataFrame, bucket: Column, slice_count: int) -> DataFrame:
+    """The buckets of keys that hold more than one slice of all rows, and the slices each needs.
 
-    A slice is a fixed fraction of all rows, so there are fewer hot keys than slices however large
-    the data is. That bound is what makes them safe to broadcast.
+    Fewer than ``slice_count`` buckets can do so, however large the data is. That bound is what
+    makes them safe to broadcast.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    slice_rows = counts.agg(F.sum("_rows") / (partitions * _SLICES_PER_PARTITION)).scalar()
-    needed = counts.select(*keys, F.ceil(F.col("_rows") / slice_rows).alias("_slices"))
+    counts = stage(rows.groupBy(bucket.alias("_bucket")).count(), "key-counts")
+    slice_rows = counts.agg(F.sum("count") / slice_count).scalar()
+    needed = counts.select("_bucket", F.ceil(F.col("count") / slice_rows).alias("_slices"))
     return needed.where(F.col("_slices") > 1)
 
 
@@ -69,4 +90,4 @@ def as_of_join(
         .where("_asked")
         .select(key, day, "_known.*")
     )
-    return salted_join(rows, answers, [key, day], "left", spread_by=spread_by)
+    return balanced_join(rows, answers, [key, day], "left", spread_by=spread_by)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recoup.operators.joins import salted_join
+from recoup.operators.joins import balanced_join
 from recoup.operators.running import accumulate, in_even_blocks
 
 
@@ -33,7 +33,7 @@ def exact_quantiles(
     """
     blocks = in_even_blocks(counted, [*keys, value]).withColumn("_group", F.struct(*keys))
     sizes = blocks.groupBy("_group").agg(F.sum(count).alias("_size"))
-    sized = salted_join(blocks, sizes, ["_group"], spread_by=[value]).drop("_group")
+    sized = balanced_join(blocks, sizes, ["_group"], spread_by=[value]).drop("_group")
     ranked = accumulate(sized, keys, [value], totals={"_through": F.col(count)})
 
     def holds(position: Column) -> Column:

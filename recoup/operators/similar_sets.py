@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.operators.frames import stack
-from recoup.operators.joins import salted_join
+from recoup.operators.joins import balanced_join
 from recoup.operators.running import accumulate, in_even_blocks
 from recoup.workspace import stage
 
@@ -38,15 +38,15 @@ def _copies(members: DataFrame) -> DataFrame:
     hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in range(3)]
     sets = members.groupBy("set").agg(F.count("*").alias("size"), F.array(*hashes).alias("digest"))
     firsts = sets.groupBy("size", "digest").agg(F.min("set").alias("original"))
-    return salted_join(sets, firsts, ["size", "digest"], spread_by=["set"]).drop("digest")
+    return balanced_join(sets, firsts, ["size", "digest"], spread_by=["set"]).drop("digest")
 
 
 def _shared_members(members: DataFrame, originals: DataFrame) -> DataFrame:
     """The members of the originals that occur in another one too, in blocks from rare to common."""
-    sized = salted_join(members, originals, ["set"], spread_by=["element"])
+    sized = balanced_join(members, originals, ["set"], spread_by=["element"])
     frequencies = sized.groupBy("element").agg(F.count("*").alias("frequency"))
     repeated = frequencies.where(F.col("frequency") > 1)
-    shared = salted_join(sized, repeated, ["element"], spread_by=["set"])
+    shared = balanced_join(sized, repeated, ["element"], spread_by=["set"])
     return in_even_blocks(shared, ["set", -F.col("frequency"), "element"])
 
 
@@ -60,7 +60,7 @@ def _candidates(shared: DataFrame, threshold: Decimal) -> DataFrame:
     )
     prefixes = ranked.where(F.col("from_commonest") >= F.col("size") * threshold)
     prefixes = stage(prefixes.select("element", "set", "size"), "prefixes")
-    pairs = salted_join(
+    pairs = balanced_join(
         prefixes.toDF("element", "set_a", "size_a"),
         prefixes.toDF("element", "set_b", "size_b"),
         ["element"],
@@ -75,7 +75,7 @@ def _candidates(shared: DataFrame, threshold: Decimal) -> DataFrame:
 def _overlaps(candidates: DataFrame, shared: DataFrame) -> DataFrame:
     """How many elements each candidate pair has in both sets and in either."""
     elements = shared.select("set", "element")
-    asked = salted_join(
+    asked = balanced_join(
         elements.toDF("set_a", "element"), candidates, ["set_a"], spread_by=["element"]
     )
     return (
@@ -91,7 +91,7 @@ def _between_copies(alike: DataFrame, originals: DataFrame, copies: DataFrame) -
     matches = stack(alike, originals.select("set", "set", "size", "size").toDF(*alike.columns))
     for side in ("a", "b"):
         named = copies.select(F.col("original").alias(f"set_{side}"), F.col("set").alias(side))
-        matches = salted_join(named, matches, [f"set_{side}"], spread_by=[side])
+        matches = balanced_join(named, matches, [f"set_{side}"], spread_by=[side])
     once = (F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))
     return matches.where(once).select(
         F.least("a", "b").alias("set_a"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from recoup.functions.money import MONEY, sum_money
 from recoup.ledgers.books import Books
 from recoup.operators.frames import stack
+from recoup.parallel import side_by_side
 from recoup.plans.deal_report import DealReport, publish_deal_report
 from recoup.plans.payback_report import publish_payback_report
 from recoup.sinks.store import Release, Store
@@ -24,9 +25,14 @@ def take_in_workbooks(
 ) -> Books:
     """Books whose sheets come from ``files``. What could not be used is listed in the release."""
     intake = Intake(files, needed, books.rules.every_history_file)
-    release.replace(UNREADABLE_TABLE, intake.unreadable_files())
-    release.replace(INCOMPLETE_TABLE, intake.incomplete_sheets())
-    return books.with_sheets_from(intake)
+    books = books.with_sheets_from(intake)
+    side_by_side(
+        release.spark,
+        books.stage_roster,
+        lambda: release.replace(UNREADABLE_TABLE, intake.unreadable_files()),
+        lambda: release.replace(INCOMPLETE_TABLE, intake.incomplete_sheets()),
+    )
+    return books
 
 
 def close_day(books: Books, files: DataFrame, output_dir: str, as_of: date) -> DataFrame:
@@ -37,9 +43,11 @@ def close_day(books: Books, files: DataFrame, output_dir: str, as_of: date) -> D
     books.require("accounts", "notifications", "follower_daily", "ad_slot_daily", "line_spend")
     with Store(files.sparkSession, f"{output_dir}/{as_of}").release() as release:
         books = take_in_workbooks(release, books, files, ALL_FEEDS)
-        books.stage_roster()
-        deal_report = publish_deal_report(release, books, as_of)
-        payback = publish_payback_report(release, books, as_of)
+        deal_report, payback = side_by_side(
+            release.spark,
+            lambda: publish_deal_report(release, books, as_of),
+            lambda: publish_payback_report(release, books, as_of),
+        )
     return _stored_outputs(deal_report, payback, as_of)
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from recoup.ledgers.books import Books
 from recoup.ledgers.deals import STATEMENT_ORDER, deals_since_upgrade
-from recoup.operators.frames import renamed, stack
+from recoup.operators.frames import renamed, sorted_by, stack
+from recoup.parallel import side_by_side
 from recoup.reports.reconciliation import handles_without_record, reconcile
 from recoup.sinks.store import Release
 from recoup.vocabulary import DEAL_TITLES, DEALS_TABLE, UPGRADES_TABLE
-from recoup.workspace import stage
 
 MISSING_HANDLES_TABLE = "missing_handles"
 DEAL_REPORT_INPUTS = ("deal_rows", "roster_rows", "accounts", "notifications", "upgrade_supplement")
@@ -43,7 +43,7 @@ def publish_deal_report(release: Release, books: Books, as_of: date) -> DealRepo
     A handle without a record would silently lose all of its deals. In that case the release holds
     the list of such handles and neither table.
     """
-    records = stage(books.upgrades, "upgrades")
+    records = books.upgrades
     check = reconcile(books.roster, {"backfilled": records}).first()
     release.notes["reconciliation"] = check.asDict()
 
@@ -56,9 +56,13 @@ def publish_deal_report(release: Release, books: Books, as_of: date) -> DealRepo
         release.withdraw(DEALS_TABLE)
         return DealReport(upgrades, deals.select(*DEAL_TITLES), published=False)
 
-    ordered_deals = deals.orderBy(*STATEMENT_ORDER).select(*DEAL_TITLES)
-    release.replace(UPGRADES_TABLE, renamed(upgrades.orderBy("account_id"), DEAL_TITLES))
-    release.replace(DEALS_TABLE, renamed(ordered_deals, DEAL_TITLES))
+    ordered_deals = sorted_by(deals, *STATEMENT_ORDER).select(*DEAL_TITLES)
+    ordered_upgrades = upgrades.orderBy("account_id")
+    side_by_side(
+        release.spark,
+        lambda: release.replace(DEALS_TABLE, renamed(ordered_deals, DEAL_TITLES)),
+        lambda: release.replace(UPGRADES_TABLE, renamed(ordered_upgrades, DEAL_TITLES)),
+    )
     release.withdraw(MISSING_HANDLES_TABLE)
     return DealReport(
         release.read(UPGRADES_TABLE).toDF(*upgrades.columns),

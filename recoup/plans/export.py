@@ -1,6 +1,7 @@
 """Exporting the detail ledgers as CSV, with control totals taken from the files themselves."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from recoup.functions.dates import day_of, month_of
 from recoup.functions.money import MONEY, sum_money
 from recoup.ledgers.books import Books
 from recoup.operators.frames import renamed, stack
+from recoup.parallel import side_by_side
 from recoup.sinks.formats import CSV_DATE_FORMAT
-from recoup.sinks.store import Store, Tables
+from recoup.sinks.store import Release, Store, Tables
 
 
 @dataclass(frozen=True)
@@ -38,11 +40,14 @@ def export_ledgers(store: Store, books: Books) -> DataFrame:
         _Dataset("novel", books.novel, words.NOVEL_TITLES, "amount"),
     ]
     with store.release() as release:
-        for dataset in datasets:
-            release.replace(dataset.name, renamed(dataset.rows, dataset.titles), "csv")
+        side_by_side(store.spark, *[partial(_write, release, dataset) for dataset in datasets])
     return _monthly_totals(stack(*[_read_back(release, dataset) for dataset in datasets]))
 
 
+def _write(release: Release, dataset: _Dataset) -> None:
+    release.replace(dataset.name, renamed(dataset.rows, dataset.titles), "csv")
+
+
 def _read_back(tables: Tables, dataset: _Dataset) -> DataFrame:
     """Date and amount of each exported row. The date stays the text that was written."""
     schema = StructType(

@@ -67,7 +67,6 @@ def deal_report_from_workbooks(
     files = workbook_files(spark, data_dir, workbook_dir)
     with output_store(spark, output_dir).release() as release:
         books = take_in_workbooks(release, books, files, DEAL_REPORT_FEEDS)
-        books.stage_roster()
         return publish_deal_report(release, books, as_of_day(run_date, lag)).rows()
 
 

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from recoup.functions.columns import sum_counts
 from recoup.functions.money import sum_money
 from recoup.ledgers.books import Books
-from recoup.ledgers.topups import in_first_batch, in_second_batch
+from recoup.ledgers.topups import in_first_batch, in_second_batch, topup_entries
 from recoup.operators.frames import one_row_per, stack
-from recoup.vocabulary import CHANNEL_HEADER
 
 # Rows of the payback report. Number 7 is the blank row of the printed form.
 LINE_NUMBERS = {
@@ -36,34 +35,24 @@ TOPUP_LINES = ("novel", "novel_batch_1", "novel_batch_2", "dispatch")
 BASE_LINES = tuple(line for line in LINE_NUMBERS if line not in SUBTOTALS)
 
 
-def topup_entries(novel: DataFrame, dispatch: DataFrame) -> DataFrame:
-    """The entries of the novel and dispatch ledgers; works on streams too."""
-    rows = stack(
-        novel.withColumns({"line": F.lit("novel"), "earner": F.col("account_id")}),
-        dispatch.withColumns({"line": F.lit("dispatch"), "earner": F.col("extra")[CHANNEL_HEADER]}),
-    )
-    return rows.select(
-        "line",
-        "earner",
-        "date",
-        "amount",
-        "source_tag",
-        F.lit(1).cast("long").alias("row_count"),
-        F.isnull("amount").cast("long").alias("null_amounts"),
-    )
-
-
 def revenue_entries(books: Books) -> DataFrame:
     """The entries of the three lines that earn money."""
+    topups = topup_entries(books.table("topup_rows")).withColumns(
+        {"row_count": F.lit(1), "null_amounts": F.isnull("amount").cast("int")}
+    )
     ads = books.ad_totals.drop("followers_gained").withColumnRenamed("origin_id", "earner")
-    return stack(topup_entries(books.novel, books.dispatch), ads.withColumn("line", F.lit("ads")))
+    return stack(topups, ads.withColumn("line", F.lit("ads")))
 
 
-def with_batches(entries: DataFrame) -> DataFrame:
-    """Repeat each novel entry under the batches that it belongs to."""
-    return _repeated_under(
-        entries, {"novel_batch_1": in_first_batch(), "novel_batch_2": in_second_batch()}
-    )
+def amounts_with_batches(entries: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partial sums by line, day and ``keys``, those of novel also under its batches.
+
+    Works on streams too, with a state of a few rows per day.
+    """
+    batches = {"novel_batch_1": in_first_batch(), "novel_batch_2": in_second_batch()}
+    marks = [applies.alias(batch) for batch, applies in batches.items()]
+    sums = entries.groupBy("line", "date", *keys, *marks).agg(sum_money("amount").alias("amount"))
+    return _repeated_under(sums, {batch: F.col(batch) for batch in batches}).drop(*batches)
 
 
 def with_subtotals(rows: DataFrame) -> DataFrame:

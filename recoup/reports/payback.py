@@ -12,36 +12,33 @@ from recoup.operators.frames import calendar, renamed, stack
 from recoup.reports.lines import (
     BASE_LINES,
     LINE_NUMBERS,
+    amounts_with_batches,
     revenue_entries,
     spend_by_line,
     spend_with_subtotals,
-    with_batches,
     with_subtotals,
 )
-from recoup.reports.periods import PERIOD_SUMS, added_period_sums, daily_average, period_sums
+from recoup.reports.periods import PERIOD_SUMS, daily_average, period_sums
 from recoup.settings import STANDARD_RULES, Rules
 from recoup.vocabulary import LINE_LABELS, PAYBACK_TITLES
 
 
-def line_sums(entries: DataFrame, as_of: date, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Total, day and month revenue of each line and batch that has entries; works on streams."""
-    return with_batches(entries).groupBy("line").agg(*period_sums(as_of, rules))
-
-
-def payback_lines(sums: DataFrame, line_spend: DataFrame, as_of: date) -> DataFrame:
-    """The report's eight rows from ``line_sums`` and the recorded spend."""
+def payback_lines(
+    amounts: DataFrame, line_spend: DataFrame, as_of: date, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """The report's eight rows from ``amounts_with_batches`` and the recorded spend."""
     lines = (
-        with_subtotals(stack(sums, spend_by_line(line_spend)))
+        with_subtotals(stack(amounts, spend_by_line(line_spend)))
         .groupBy("line")
-        .agg(sum_money("spend").alias("spend"), *added_period_sums())
+        .agg(sum_money("spend").alias("spend"), *period_sums(as_of, rules))
     )
     return lines.select(*_report_columns(F.lit(as_of)))
 
 
 def report_on(books: Books, as_of: date) -> DataFrame:
     """The report on a portfolio's books, under their rules."""
-    sums = line_sums(revenue_entries(books), as_of, books.rules)
-    return payback_lines(sums, books.table("line_spend"), as_of)
+    amounts = amounts_with_batches(revenue_entries(books))
+    return payback_lines(amounts, books.table("line_spend"), as_of, books.rules)
 
 
 def past_reports(entries: DataFrame, line_spend: DataFrame, first: date, last: date) -> DataFrame:
@@ -53,9 +50,8 @@ def past_reports(entries: DataFrame, line_spend: DataFrame, first: date, last: d
     every_day = calendar(entries.sparkSession, first, last).withColumn(
         "line", F.explode(F.lit(list(BASE_LINES)))
     )
-    earned = with_batches(entries).groupBy("line", "date").agg(sum_money("amount").alias("amount"))
     daily = (
-        with_subtotals(stack(earned, every_day))
+        with_subtotals(stack(amounts_with_batches(entries), every_day))
         .where(F.col("date") <= last)
         .groupBy("line", F.col("date").alias("as_of"))
         .agg(sum_money("amount").alias("day_revenue"))

@@ -2,18 +2,18 @@
 
 CSV_DATE_FORMAT = "yyyy/MM/dd"
 
-FORMAT_OPTIONS = {
-    "parquet": {},
-    # Quoting as spreadsheet programs expect it. Line breaks and edge spaces are part of the text.
-    "csv": {
-        "header": "true",
-        "encoding": "UTF-8",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "dateFormat": CSV_DATE_FORMAT,
-        "timestampNTZFormat": f"{CSV_DATE_FORMAT} HH:mm:ss.SSSSSS",
-    },
+# Quoting as spreadsheet programs expect it. Line breaks and edge spaces are part of the text.
+_CSV = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": CSV_DATE_FORMAT,
+    "timestampNTZFormat": f"{CSV_DATE_FORMAT} HH:mm:ss.SSSSSS",
 }
+
+WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+# A blank field is always read as null. With a null marker that no text can be, "" stays empty text.
+READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": chr(0xFFFF)}}

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from recoup.filesystem import FileSystem
 from recoup.operators.frames import no_rows
-from recoup.sinks.formats import FORMAT_OPTIONS
+from recoup.sinks.formats import READ_OPTIONS, WRITE_OPTIONS
 from recoup.workspace import new_folder
 
 _PARTITION = "_partition"
@@ -64,7 +64,7 @@ class Tables:
         if not folders:
             return no_rows(self.spark, schema)
         file_format = self._manifest["tables"][table]["format"]
-        return self.spark.read.load(folders, file_format, schema, **FORMAT_OPTIONS[file_format])
+        return self.spark.read.load(folders, file_format, schema, **READ_OPTIONS[file_format])
 
     def _folders_by_key(self, table: str) -> dict[str, list[str]]:
         return self._manifest["tables"][table]["folders"] if table in self else {}
@@ -97,7 +97,7 @@ class Release(Tables):
         self, table: str, rows: DataFrame, partition: Column | None, kept: dict, file_format: str
     ) -> None:
         folder = f"{table}/{self._manifest['number']}-{uuid.uuid4().hex[:12]}"
-        path, options = f"{self.root}/{folder}", FORMAT_OPTIONS[file_format]
+        path, options = f"{self.root}/{folder}", WRITE_OPTIONS[file_format]
         if partition is None:
             rows.write.save(path, file_format, **options)
             written = {_WHOLE: folder}

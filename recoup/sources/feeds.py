@@ -25,6 +25,10 @@ class Header:
             return first_header_containing(self.token)
         return F.coalesce(*[F.when(has_header(name), name) for name in self.names])
 
+    def cell(self) -> Column:
+        """The row's cell under the chosen header."""
+        return cell_under(self.names[0] if len(self.names) == 1 else self.chosen())
+
 
 def _named(*names: str) -> Header:
     return Header(names=names)
@@ -65,7 +69,7 @@ class Feed:
 
     def cell(self, column: str) -> Column:
         """The row's cell in a required column."""
-        return cell_under(self.header(column))
+        return self.columns[column].cell()
 
     def missing_columns(self) -> Column:
         """The required columns that the row's sheet lacks."""

@@ -9,7 +9,7 @@ from recoup import vocabulary as words
 from recoup.functions.cells import cell_amount, cell_text, cell_under
 from recoup.functions.columns import tags_where
 from recoup.functions.text import file_name_of
-from recoup.operators.joins import salted_join
+from recoup.operators.joins import balanced_join
 from recoup.sources import feeds
 from recoup.sources.feeds import Feed
 from recoup.sources.schemas import INPUT_COLUMNS
@@ -46,7 +46,7 @@ def route_files(files: DataFrame) -> DataFrame:
     roles = tags_where({**read_by, "unused_history": unused, "lock": is_lock_file()})
     originals = listing.groupBy("digest").agg(F.min("file_path").alias("original"))
     return (
-        salted_join(listing, originals, ["digest"], spread_by=["file_path"])
+        balanced_join(listing, originals, ["digest"], spread_by=["file_path"])
         .withColumn("role", F.explode_outer(roles))
         .select(
             "file_path",

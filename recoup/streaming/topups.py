@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from recoup.ledgers.topups import dispatch_topups, novel_topups
-from recoup.reports.lines import TOPUP_LINES, topup_entries
-from recoup.reports.payback import line_sums, payback_lines
+from recoup.ledgers.topups import topup_entries
+from recoup.reports.lines import TOPUP_LINES, amounts_with_batches
+from recoup.reports.payback import payback_lines
 from recoup.sinks.store import Release, Store
 from recoup.streaming.batches import into_store
 
@@ -18,11 +18,11 @@ REPORT_TABLE = "topup_payback"
 def follow_topup_payback(
     topup_rows: DataFrame, line_spend: DataFrame, store: Store, as_of: date
 ) -> DataStreamWriter:
-    """Refresh the novel and dispatch lines with every batch. The state is one row per line."""
+    """Refresh the novel and dispatch lines with every batch, from sums per line and day."""
 
     def refresh(release: Release, sums: DataFrame) -> None:
         report = payback_lines(sums, line_spend, as_of)
         release.replace(REPORT_TABLE, report.where(F.col("line").isin(*TOPUP_LINES)).coalesce(1))
 
-    entries = topup_entries(novel_topups(topup_rows), dispatch_topups(topup_rows))
-    return into_store(line_sums(entries, as_of), store, refresh).outputMode("complete")
+    amounts = amounts_with_batches(topup_entries(topup_rows))
+    return into_store(amounts, store, refresh).outputMode("complete")

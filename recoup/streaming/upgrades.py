@@ -13,10 +13,12 @@ from recoup.incremental.merging import upsert
 from recoup.ledgers.books import Books
 from recoup.ledgers.deals import deal_days_since_upgrade, deal_lines
 from recoup.ledgers.upgrades import NOTICE_ORDER, backfill_upgrades, first_notices, upgrade_notices
-from recoup.operators.frames import stack
+from recoup.operators.frames import computed_once, stack
+from recoup.operators.joins import shuffle_partitions
 from recoup.operators.winners import earliest_per_key
 from recoup.sinks.store import Release, Store
 from recoup.streaming.batches import into_store
+from recoup.workspace import stage
 
 REGISTER_TABLE = "upgrade_register"
 NOTICES_TABLE = "first_notices"
@@ -33,8 +35,8 @@ def follow_first_upgrades(
 
     def update(release: Release, batch: DataFrame) -> None:
         # The first batch fixes the number of buckets, because a handle must stay in its bucket.
-        partitions = int(release.spark.conf.get("spark.sql.shuffle.partitions"))
-        bucket = F.pmod(F.hash("account_id"), release.notes.setdefault("buckets", partitions))
+        buckets = release.notes.setdefault("buckets", shuffle_partitions(batch))
+        bucket = F.pmod(F.hash("account_id"), buckets)
         per_account = _pooled(batch.withColumn("notice_count", F.lit(1)), "origin_id")
         changes = per_account.join(handles, "origin_id").select(
             "account_id", *NOTICE_ORDER, "origin_id", "notice_count"
@@ -56,11 +58,12 @@ def follow_post_upgrade_revenue(
     All deals are kept as sums per handle and day, since a later notice can make any of them count.
     A batch restates the months that gained deals or that a moved upgrade day reaches into.
     """
-    deals = deal_lines(deal_rows).where(F.col("account_id").isNotNull() & (F.col("date") <= as_of))
+    deals = computed_once(deal_lines(deal_rows), "date")
+    deals = deals.where(F.col("account_id").isNotNull() & (F.col("date") <= as_of))
     events = stack(deals.select("account_id", "date", "amount"), upgrade_notices(notifications))
 
     def restate(release: Release, batch: DataFrame) -> None:
-        is_notice = F.col("notice_id").isNotNull()
+        batch, is_notice = stage(batch, "batch"), F.col("notice_id").isNotNull()
         new_deals = batch.where(~is_notice).select(
             "account_id", "date", F.lit(1).cast("long").alias("deal_count"), "amount"
         )

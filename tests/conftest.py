@@ -18,26 +18,23 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("FATAL")
     return session
 
 
-@pytest.fixture
-def configure(spark):
-    """Changes session settings for the length of one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+@pytest.fixture(scope="session")
+def spark_at_scale(spark):
+    """A session in which small inputs take the paths of large ones, and cross joins are errors.
+
+    Nothing is broadcast for its size and no partitions are merged. The time zone is far from UTC.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.crossJoin.enabled", "false")
+    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +59,9 @@ def messy_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """Every input table, without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    """A folder for a job's outputs that does not exist yet."""
+    return str(tmp_path / "out put")

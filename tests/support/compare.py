@@ -2,10 +2,12 @@
 
 import math
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from recoup.definitions import definition
 from recoup.sources.schemas import INPUT_COLUMNS
 
 _SPARK_TYPES = {
@@ -28,6 +30,13 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def defined_rows(name: str, data_dir) -> list:
+    """The rows that a SQL definition gives, with their columns as attributes."""
+    with connect(data_dir) as connection:
+        result = connection.sql(definition(name))
+        return [SimpleNamespace(**dict(zip(result.columns, row))) for row in result.fetchall()]
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples in a fixed order, nulls first."""
     return in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))

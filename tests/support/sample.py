@@ -4,7 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from recoup.vocabulary import UPGRADE_NOTICE_TITLE
-from tests.support.tables import SAVED_AT, sheet_rows
+from tests.support.tables import SAVED_AT, sheet_tables
 from tests.support.workbooks import workbook
 
 _NOVEL = ["日期", "昵称", "ID"]
@@ -78,14 +78,18 @@ WORKBOOKS = {
     },
 }
 
-_SHEET_TABLES = {
-    "roster/": "roster_rows",
-    "supplement/": "upgrade_supplement",
-    "deals/": "deal_rows",
-    "daily/流量": "ad_history",
-    "daily/派单": "topup_rows",
-    "daily/回本": "topup_rows",
-}
+# Line number, line, spend, total, day and month revenue, daily average and payback ratio.
+PAYBACK = [
+    (1, "novel", 100, 83, 18, 58, 5.8, 0.83),
+    (2, "novel_batch_1", 70, 35, 10, 10, 1.0, 0.5),
+    (3, "novel_batch_2", 20, 45, 0, 40, 4.0, 2.25),
+    (4, "ads", 150, 75, 20, 60, 6.0, 0.5),
+    (5, "idle", 50, None, None, None, None, 0.0),
+    (6, "placed_total", 300, 158, 38, 118, 11.8, 158 / 300),
+    (8, "dispatch", 100, 200, 100, 170, 17.0, 2.0),
+    (9, "grand_total", 400, 358, 138, 288, 28.8, 0.895),
+]
+
 _FOLLOWER_DAYS = [
     ("gh_a", date(2018, 8, 31)),
     ("gh_a", date(2018, 9, 1)),
@@ -120,7 +124,7 @@ _SPEND = {
 
 def tables(workbooks: dict = WORKBOOKS) -> dict[str, list]:
     """All input tables. The sheets appear both as sheet tables and as raw workbooks."""
-    rows = {
+    return {
         "accounts": [
             ("gh_a", "Alpha", "Aa01", 2, 1),
             ("gh_b", "Beta", "bb02", 2, 1),
@@ -138,9 +142,5 @@ def tables(workbooks: dict = WORKBOOKS) -> dict[str, list]:
         ],
         "line_spend": [(line, Decimal(spend)) for line, spend in _SPEND.items()],
         "workbook_files": [(path, SAVED_AT, workbook(book)) for path, book in workbooks.items()],
+        **sheet_tables(workbooks),
     }
-    for prefix, table in _SHEET_TABLES.items():
-        for path, book in workbooks.items():
-            if path.startswith(prefix):
-                rows.setdefault(table, []).extend(sheet_rows(path.partition("/")[2], book))
-    return rows

@@ -1,5 +1,6 @@
 """Writing input tables from rows that a test builds."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from recoup.sources.schemas import CELL, INPUT_COLUMNS
+from tests.support.workbooks import read_sheets
 
 SAVED_AT = datetime(2019, 3, 11, 8)
 
@@ -24,6 +26,13 @@ _ARROW_TYPES = {
     CELL: _CELL,
     f"array<{CELL}>": pa.list_(_CELL),
 }
+_SHEET_TABLE_PATHS = {
+    "deal_rows": "deals/[^/]*",
+    "roster_rows": "roster/[^/]*",
+    "upgrade_supplement": "supplement/[^/]*",
+    "ad_history": "daily/[^/]*流量[^/]*",
+    "topup_rows": "daily/[^/]*(派单|回本)[^/]*",
+}
 
 
 def cell(value) -> dict | None:
@@ -55,6 +64,34 @@ def write_tables(folder, tables: dict[str, list]) -> str:
     return str(folder)
 
 
+def read_tables(folder) -> dict[str, list]:
+    """The rows of every input table of a folder."""
+    return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in INPUT_COLUMNS}
+
+
+def sheet_tables(workbooks: dict[str, dict[str, list[list]]]) -> dict[str, list]:
+    """The sheet tables that hold the given workbooks, which are named by their path."""
+    return {
+        table: [
+            row
+            for path, sheets in sorted(workbooks.items())
+            if re.fullmatch(pattern, path)
+            for row in sheet_rows(path.partition("/")[2], sheets)
+        ]
+        for table, pattern in _SHEET_TABLE_PATHS.items()
+    }
+
+
+def unpack_workbooks(data_dir, folder) -> str:
+    """Copy a portfolio, with its sheet tables replaced by what its raw workbooks hold."""
+    tables = read_tables(data_dir)
+    files = tables["workbook_files"]
+    tables |= sheet_tables({row["file_path"]: read_sheets(row["content"]) for row in files})
+    for row_no, row in enumerate(tables["upgrade_supplement"]):
+        row["row_no"] = row_no
+    return write_tables(folder, tables)
+
+
 def sheet_rows(file_name: str, sheets: dict[str, list[list]], saved_at=SAVED_AT) -> list[dict]:
     """The rows of a workbook, given as header row and value rows per sheet, for any sheet table."""
     rows = []
@@ -77,13 +114,17 @@ def sheet_rows(file_name: str, sheets: dict[str, list[list]], saved_at=SAVED_AT)
                     "label_cell": cell(under("类型")),
                     "date_cell": cell(under("日期")),
                     "issue_cell": cell(under("发号日期")),
-                    "amount_first": under("金额"),
-                    "amount_second": under("金额.1"),
+                    "amount_first": _number(under("金额")),
+                    "amount_second": _number(under("金额.1")),
                     "order_no": under("单号"),
                     "advertiser": under("客户"),
                     "placement": under("位置"),
-                    "new_followers": under("新增用户"),
-                    "total_income": under("收入合计"),
+                    "new_followers": _number(under("新增用户")),
+                    "total_income": _number(under("收入合计")),
                 }
             )
     return rows
+
+
+def _number(value):
+    return value if type(value) in (int, float) else None

@@ -1,9 +1,12 @@
 """Building ``.xlsx`` files, and reading them in the plainest way as a second opinion."""
 
 import io
+import json
 import re
 import zipfile
 from datetime import date, datetime, timedelta
+from itertools import groupby
+from pathlib import Path
 from xml.dom import minidom
 from xml.sax.saxutils import escape, quoteattr
 
@@ -60,6 +63,14 @@ def workbook(sheets: dict[str, list[list]]) -> bytes:
     )
 
 
+def write_tree(root: Path, files: dict[str, bytes]) -> str:
+    """Put files into a folder tree."""
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return str(root)
+
+
 def _cell_xml(value) -> str:
     if value is None:
         return "<c/>"
@@ -83,7 +94,7 @@ def _links(targets: list[tuple[str, str]]) -> str:
     return f"<Relationships>{links}</Relationships>"
 
 
-def read_cells(content: bytes) -> list[tuple]:
+def read_cells(content: bytes, first_row: int = 2) -> list[tuple]:
     """(sheet_index, sheet_name, row_no, col_no, header, kind, value) of a well-behaved workbook."""
     if not zipfile.is_zipfile(io.BytesIO(content)):
         return []
@@ -119,11 +130,28 @@ def read_cells(content: bytes) -> list[tuple]:
         for (row_no, column), found in grid.items():
             repeats = names[:column].count(names[column])
             header = f"{names[column]}.{repeats}" if repeats else names[column]
-            if row_no > 1:
+            if row_no >= first_row:
                 cells.append((index, tab.getAttribute("name"), row_no, column, header, *found))
     return cells
 
 
+def read_sheets(content: bytes) -> dict[str, list[list]]:
+    """The inverse of ``workbook``."""
+    parse = {"text": str, "number": json.loads, "bool": json.loads}
+    sheets = {}
+    for name, cells in groupby(read_cells(content, first_row=1), key=lambda cell: cell[1]):
+        grid = {
+            (row_no, column): parse.get(kind, datetime.fromisoformat)(value)
+            for _, _, row_no, column, _, kind, value in cells
+        }
+        rows, columns = map(max, zip(*grid))
+        sheets[name] = [
+            [grid.get((row_no, column)) for column in range(columns + 1)]
+            for row_no in range(1, rows + 1)
+        ]
+    return sheets
+
+
 def _kind_and_value(node, strings: list[str], shows_day: list[bool], epoch: datetime) -> tuple:
     stored = _text(node, "v")
     match node.getAttribute("t"):

@@ -4,21 +4,32 @@ import pytest
 
 from recoup import catalog
 from recoup.definitions import definition, has_definition
+from recoup.parallel import side_by_side
 from tests.support.compare import assert_matches_sql
 
 QUERIES = catalog.queries()
 DEFINED = [name for name in QUERIES if has_definition(name)]
 
 
-@pytest.mark.parametrize("portfolio", ["given_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, portfolio):
-    data_dir = request.getfixturevalue(portfolio)
-    assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
+def test_query_matches_its_definition(spark, spark_at_scale, given_dir, messy_dir, empty_dir, name):
+    def check(session, data_dir):
+        assert_matches_sql(QUERIES[name](session, data_dir), definition(name), data_dir)
+
+    side_by_side(
+        spark,
+        lambda: check(spark, given_dir),
+        lambda: check(spark_at_scale, messy_dir),
+        lambda: check(spark, empty_dir),
+    )
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - DEFINED))
-def test_query_without_definition_keeps_its_columns_on_any_input(spark, messy_dir, empty_dir, name):
-    on_messy, on_empty = (QUERIES[name](spark, folder) for folder in (messy_dir, empty_dir))
+def test_other_query_keeps_its_columns_on_any_input(spark_at_scale, messy_dir, empty_dir, name):
+    on_messy, on_empty = side_by_side(
+        spark_at_scale,
+        lambda: QUERIES[name](spark_at_scale, messy_dir),
+        lambda: QUERIES[name](spark_at_scale, empty_dir),
+    )
     assert on_empty.dtypes == on_messy.dtypes
     assert len(on_empty.collect()) <= len(on_messy.collect()) > 0

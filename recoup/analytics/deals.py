@@ -15,8 +15,8 @@ from recoup.operators.quantiles import exact_quantiles
 from recoup.operators.running import accumulate, in_even_blocks
 from recoup.settings import PORTFOLIO_START
 
-# Sketches with 2^15 registers have a standard error of about 0.6%.
-_SKETCH_BITS = 15
+# Sketches with 2^14 registers have a standard error of about 0.8%.
+_SKETCH_BITS = 14
 
 
 def statements(reported_deals: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recoup.audits import deals, feeds, handles, layouts, sampling, topups, upgrades
+from recoup.audits import deals, feeds, handles, layouts, overcount, sampling, topups, upgrades
 from recoup.ledgers.books import Books
 from recoup.ledgers.deals import deals_since_upgrade
 from recoup.settings import AS_OF
@@ -113,6 +113,11 @@ def ad_income_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ad_income_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad income that the payback report counts more than once, by month and cause."""
+    return overcount.overcount_by_month(Books.open(spark, data_dir))
+
+
 def follower_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a follower total does not follow from the day before, gains and losses."""
     return feeds.unbalanced_follower_days(Books.open(spark, data_dir).current_followers)
@@ -127,3 +132,13 @@ def follower_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def topup_running_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-kept running totals in novel sheets that disagree with the daily top-ups."""
     return topups.broken_running_totals(Books.open(spark, data_dir).table("topup_rows"))
+
+
+def topup_row_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of a novel or dispatch workbook as counted, or left out for one stated reason."""
+    return topups.row_dispositions(Books.open(spark, data_dir).table("topup_rows"))
+
+
+def duplicate_topups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Novel top-ups entered more than once for a handle and day, and the revenue they overstate."""
+    return topups.repeated_topups(Books.open(spark, data_dir).novel)

@@ -1,13 +1,15 @@
-"""Audit of the running totals that some novel sheets keep by hand."""
+"""Audits of the top-up workbooks: rows that are lost or doubled, and totals that are off."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoup.functions.cells import cell_amount, cell_under, has_header
-from recoup.functions.money import money
+from recoup.functions.cells import cell_amount, cell_date, cell_text, cell_under, has_header
+from recoup.functions.columns import first_tag_where
+from recoup.functions.money import money, sum_money, times
 from recoup.ledgers.topups import ROW_KEY, novel_topups
+from recoup.operators.frames import computed_once, stack
 from recoup.operators.running import BLOCK, accumulate
-from recoup.sources.feeds import NOVEL
+from recoup.sources.feeds import DISPATCH, NOVEL, Feed
 from recoup.vocabulary import RUNNING_TOPUP_HEADER
 
 _ROWS_PER_BLOCK = 100_000
@@ -38,3 +40,52 @@ def broken_running_totals(topup_rows: DataFrame) -> DataFrame:
         .withColumn("difference", money(F.col("stated_total") - F.col("expected_total")))
         .where(F.col("difference") != 0)
     )
+
+
+def row_dispositions(topup_rows: DataFrame) -> DataFrame:
+    """Rows and money of each file by the first reason that keeps them out of the payback report.
+
+    The money includes amounts that were typed as text. An ``undated`` row counts in a line's total,
+    but in no day or month.
+    """
+    return (
+        stack(_judged(topup_rows, NOVEL), _judged(topup_rows, DISPATCH))
+        .groupBy("line", "file_name", "disposition")
+        .agg(F.count("*").alias("row_count"), sum_money("amount").alias("amount"))
+    )
+
+
+def _judged(topup_rows: DataFrame, feed: Feed) -> DataFrame:
+    disposition = first_tag_where(
+        {
+            "other_sheet": ~feed.sheets.selected(),
+            "no_amount_header": feed.header("amount").isNull(),
+            "blank_amount": cell_text("amount").isNull(),
+            "not_a_number": cell_amount("amount").isNull(),
+            "undated": cell_date(feed.cell("date")).isNull(),
+        },
+        otherwise="counted",
+    )
+    rows = topup_rows.where(F.col("file_name").contains(feed.file_token))
+    return rows.withColumn("amount", feed.cell("amount")).select(
+        F.lit(feed.name).alias("line"),
+        "file_name",
+        disposition.alias("disposition"),
+        money(cell_text("amount")).alias("amount"),
+    )
+
+
+def repeated_topups(novel: DataFrame) -> DataFrame:
+    """The novel rows that agree in handle, day and amount, and the revenue that the repeats add."""
+    identity = ["account_id", "date", "amount"]
+    return (
+        computed_once(novel, *identity)
+        .dropna(subset=identity)
+        .groupBy(*identity)
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("file_name", "sheet_index").alias("sheet_count"),
+        )
+        .where(F.col("line_count") > 1)
+        .withColumn("excess_amount", times("amount", F.col("line_count") - 1))
+    )

@@ -16,9 +16,10 @@ from recoup.session import session_builder
 from recoup.settings import Rules, as_of_day
 from recoup.sinks.store import Store
 from recoup.sources.database import Database
+from recoup.workspace import staging_scope
 
 _CORRECTIONS = ("every_label", "missing_slot_as_zero", "every_history_file", "month_to_date")
-_PARSERS = {date: date.fromisoformat, int: int, float: float, Decimal: Decimal}
+_PARSERS = {str: str, date: date.fromisoformat, int: int, float: float, Decimal: Decimal}
 
 
 def extract(spark: SparkSession, connection: str, output_dir: str) -> DataFrame:
@@ -33,11 +34,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command, save_as = options.pop("command"), options.pop("save_as")
     if corrections := options.pop("corrections", None):
         options["rules"] = Rules(**dict.fromkeys(corrections, True))
-    result = command(session_builder().getOrCreate(), **options)
-    if save_as:
-        result.write.parquet(save_as)
-    else:
-        result.show(truncate=False)
+    spark = session_builder().getOrCreate()
+    with staging_scope(spark):
+        result = command(spark, **options)
+        if save_as:
+            result.write.parquet(save_as)
+        else:
+            result.show(truncate=False)
 
 
 def build_parser(today: date) -> argparse.ArgumentParser:
@@ -67,8 +70,7 @@ def _add_parameters(
         elif isinstance(default, bool):
             options.add_argument(flag, action="store_true")
         elif isinstance(default, tuple):
-            parse = _PARSERS.get(type(default[0]), str)
-            options.add_argument(flag, nargs="*", type=parse, default=default)
-        else:
+            options.add_argument(flag, nargs="*", type=_PARSERS[type(default[0])], default=default)
+        elif default is None or type(default) in _PARSERS:
             parse = _PARSERS.get(type(default), str)
             options.add_argument(flag, type=parse, default=default, help="default: %(default)s")

@@ -47,5 +47,9 @@ class FileSystem:
         if self.exists(name) or not self._fs.rename(draft, self._path(name)):
             raise FileExistsError(self._path(name).toString())
 
+    def remove_root(self) -> None:
+        """Remove the root with all that it holds. Only for a folder that this run has made."""
+        self._fs.delete(self._root, True)
+
     def _path(self, name: str):
         return self._root.suffix(f"/{name}")

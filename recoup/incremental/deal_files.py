@@ -24,8 +24,10 @@ _VERSION = ["file_name", "saved_at"]
 def file_versions(deal_rows: DataFrame) -> DataFrame:
     """Each deal workbook with the time it was saved and the ledger that it is a version of."""
     ledger_name = F.regexp_replace("file_name", rf"{re.escape(RESAVED_FILE_MARK)}\.xlsx\z", ".xlsx")
-    versions = deal_rows.groupBy("file_name").agg(F.max("saved_at").alias("saved_at"))
-    return versions.select(ledger_name.alias("ledger_name"), *_VERSION)
+    versions = deal_rows.groupBy("file_name").agg(
+        F.min("saved_at").alias("first_saved_at"), F.max("saved_at").alias("saved_at")
+    )
+    return versions.select(ledger_name.alias("ledger_name"), *_VERSION, "first_saved_at")
 
 
 def ingest_files(release: Release, versions: DataFrame, deal_rows: DataFrame) -> None:
@@ -39,9 +41,10 @@ def ingest_files(release: Release, versions: DataFrame, deal_rows: DataFrame) ->
     changes = stage(_changes(known, release.read(FILES_TABLE)), "deal-files")
     months = partition_keys(changes, month_of("saved_at"))
 
-    entering = changes.where(F.col("change") > 0).drop("change")
+    entering = changes.where(F.col("change") > 0).select("ledger_name", *_VERSION)
     leaving = changes.where(F.col("change") < 0)
-    lines = deal_lines(deal_rows).select(*LINE_COLUMNS)
+    span = [versions.agg(edge).scalar() for edge in (F.min("first_saved_at"), F.max("saved_at"))]
+    lines = deal_lines(deal_rows.where(F.col("saved_at").between(*span))).select(*LINE_COLUMNS)
     added = balanced_join(lines, entering, ["file_name"], spread_by=["row_no"])
     stored = release.read(LINES_TABLE, months, added.schema)
     kept = balanced_join(stored, leaving, ["file_name"], "left_anti", spread_by=["row_no"])

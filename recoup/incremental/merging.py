@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from recoup.functions.dates import day_of
 from recoup.operators.frames import stack
 from recoup.sinks.store import Release, Store
+from recoup.workspace import staging_scope
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ def apply_loads(
     for load in loads:
         applied = store.current().notes.get("loads", [])
         if load.end is None or str(load) not in applied:
-            with store.release() as release:
+            with staging_scope(store.spark), store.release() as release:
                 merge(release, rows.where(load.holds(arrived_at)))
                 release.notes["loads"] = sorted({*applied, str(load)})
 

@@ -26,9 +26,8 @@ def _distinct_figures(slots: DataFrame) -> DataFrame:
     return slots.where(in_reported_slot()).select(*SLOT_KEY, "views", "clicks", "cents").distinct()
 
 
-def slots_side_by_side(slots: DataFrame) -> DataFrame:
-    """The distinct bottom and in-article readings of each account and day, beside each other."""
-    bottom, inline = (
+def _bottom_and_inline(slots: DataFrame) -> list[DataFrame]:
+    return [
         _distinct_figures(slots)
         .where(F.col("pos_type") == code)
         .select(
@@ -38,7 +37,12 @@ def slots_side_by_side(slots: DataFrame) -> DataFrame:
             from_cents("cents").alias(f"{side}_income"),
         )
         for side, code in _SLOTS.items()
-    )
+    ]
+
+
+def slots_side_by_side(slots: DataFrame) -> DataFrame:
+    """The distinct bottom and in-article readings of each account and day, beside each other."""
+    bottom, inline = _bottom_and_inline(slots)
     return bottom.join(inline, DAY_KEY, "full")
 
 
@@ -49,9 +53,10 @@ def database_ad_rows(
     reported = F.col("date") >= rules.ad_start
     names = accounts.select("origin_id", "account_name")
     days = balanced_join(followers.where(reported), names, ["origin_id"], spread_by=_FOLLOWER_ROW)
+    sides = _bottom_and_inline(slots.where(reported))
     income = money_or_zero if rules.missing_slot_as_zero else F.col
     return (
-        days.join(slots_side_by_side(slots.where(reported)), DAY_KEY, "left")
+        balanced_join(days, sides, DAY_KEY, "left", spread_by=_FOLLOWER_ROW)
         .withColumn("total_income", money(income("bottom_income") + income("inline_income")))
         .select(*AD_TITLES)
     )
@@ -111,6 +116,7 @@ def ad_day_totals(
         (copies * (pairs - priced["bottom"] * priced["inline"])).alias("null_amounts"),
         from_cents(copies * cents).alias("amount"),
         (F.col("gained") * pairs).alias("followers_gained"),
+        copies.alias("follower_rows"),
     )
     return totals.join(accounts.select("origin_id"), "origin_id")
 

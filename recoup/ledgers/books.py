@@ -1,14 +1,14 @@
 """The books of a portfolio: every ledger, wired to its inputs in one place."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recoup.ledgers import ads, deals, readings, roster, topups, upgrades
 from recoup.operators.frames import stack
+from recoup.parallel import side_by_side
 from recoup.settings import STANDARD_RULES, Rules
-from recoup.sources.intake import Intake
 from recoup.sources.tables import read_table
 from recoup.workspace import stage
 
@@ -17,39 +17,35 @@ class Books:
     """The ledgers as DataFrames. An input is opened only when a ledger needs it.
 
     Args:
+        spark: The session that the inputs belong to.
         table: Gives an input table by its name in ``sources.schemas``, for example
             ``spark.table`` for a catalog or ``frames.__getitem__`` for DataFrames at hand.
         rules: What the ledgers count.
     """
 
-    def __init__(self, table: Callable[[str], DataFrame], rules: Rules = STANDARD_RULES):
+    def __init__(
+        self, spark: SparkSession, table: Callable[[str], DataFrame], rules: Rules = STANDARD_RULES
+    ):
+        self.spark = spark
         self.table = cache(table)
         self.rules = rules
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> "Books":
         """The books on a folder of Parquet tables, each checked against its declared schema."""
-        return cls(partial(read_table, spark, data_dir), rules)
-
-    def with_sheets_from(self, intake: Intake) -> "Books":
-        """The same books, with all hand-kept sheets taken from raw workbooks."""
-        sheets = {
-            "deal_rows": intake.deal_rows,
-            "roster_rows": intake.roster_rows,
-            "upgrade_supplement": intake.upgrade_supplement,
-            "topup_rows": intake.topup_rows,
-            "ad_history": intake.ad_history,
-        }
+        return cls(spark, partial(read_table, spark, data_dir), rules)
+
+    def taking(self, names: Collection[str], source: Callable[[str], DataFrame]) -> "Books":
+        """The same books with some inputs from another source, such as raw workbooks."""
 
         def table(name: str) -> DataFrame:
-            return sheets[name]() if name in sheets else self.table(name)
+            return source(name) if name in names else self.table(name)
 
-        return Books(table, self.rules)
+        return Books(self.spark, table, self.rules)
 
     def require(self, *tables: str) -> "Books":
         """Open inputs now, so that a job fails on a bad one before it has written anything."""
-        for name in tables:
-            self.table(name)
+        side_by_side(self.spark, *[partial(self.table, name) for name in tables])
         return self
 
     def stage_roster(self) -> None:
@@ -170,4 +166,4 @@ class Books:
         database = ads.ad_day_totals(
             self.roster_accounts, self.follower_readings, self.slot_readings, self.rules
         )
-        return stack(ads.archived_totals(self.archived_ads), database)
+        return stack(ads.archived_totals(self.archived_ads), database.drop("follower_rows"))

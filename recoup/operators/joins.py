@@ -15,7 +15,7 @@ _ROW_WISE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 def balanced_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookups: DataFrame | Sequence[DataFrame],
     keys: Sequence[str],
     how: str = "inner",
     *,
@@ -27,12 +27,26 @@ def balanced_join(
     salt: the rows of hot keys are dealt into slices by the hash of the ``spread_by`` columns, which
     should tell rows apart, and only those keys' lookup rows are copied to each slice. The salt
     depends on nothing but the row, so a retried task deals the same way.
+
+    Several lookups on the same keys are joined in turn, and share one shuffle of ``rows``.
     """
     if how not in _ROW_WISE_JOINS:
         raise ValueError(f"a balanced join must be one of {_ROW_WISE_JOINS}, got {how!r}")
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-
+    keys, lookups = list(keys), [lookups] if isinstance(lookups, DataFrame) else lookups
+    if all(map(_fits_broadcast, lookups)):
+        lookups = [F.broadcast(lookup) for lookup in lookups]
+    else:
+        rows, *lookups = _salted(rows, lookups, keys, spread_by)
+        keys.append("_salt")
+    for lookup in lookups:
+        rows = rows.join(lookup, keys, how)
+    return rows.drop("_salt")
+
+
+def _salted(
+    rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str], spread_by: Sequence[str]
+) -> list[DataFrame]:
+    """The rows and then each lookup, with a ``_salt`` column."""
     slice_count = _SLICES_PER_PARTITION * shuffle_partitions(rows)
     same_typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
     bucket = F.pmod(F.xxhash64(*same_typed_keys), slice_count * _BUCKETS_PER_SLICE)
@@ -44,8 +58,8 @@ def balanced_join(
         return sliced.select(*side.columns, salt.alias("_salt"))
 
     dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), slices))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    return [dealt, *[salted(lookup, every_slice) for lookup in lookups]]
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of all steps in order. Waits for every step, then raises the first error."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
     return [step.result() for step in running]

@@ -15,6 +15,7 @@ from recoup.plans.payback_report import publish_payback_report
 from recoup.sinks.store import Release, Store
 from recoup.sources.feeds import ALL_FEEDS, Feed
 from recoup.sources.intake import Intake
+from recoup.sources.schemas import DATABASE_TABLES, SHEET_TABLES
 
 UNREADABLE_TABLE = "unreadable_workbooks"
 INCOMPLETE_TABLE = "incomplete_sheets"
@@ -25,7 +26,7 @@ def take_in_workbooks(
 ) -> Books:
     """Books whose sheets come from ``files``. What could not be used is listed in the release."""
     intake = Intake(files, needed, books.rules.every_history_file)
-    books = books.with_sheets_from(intake)
+    books = books.taking(SHEET_TABLES, intake.table)
     side_by_side(
         release.spark,
         books.stage_roster,
@@ -35,18 +36,20 @@ def take_in_workbooks(
     return books
 
 
-def close_day(books: Books, files: DataFrame, output_dir: str, as_of: date) -> DataFrame:
+def close_day(
+    books: Books, files: DataFrame, output_dir: str, as_of: date, file_format: str = "parquet"
+) -> DataFrame:
     """Publish the day's outputs under ``output_dir/<as_of>`` and describe what is stored.
 
     Each day is a store of its own, so running one again replaces its outputs and no others.
     """
-    books.require("accounts", "notifications", "follower_daily", "ad_slot_daily", "line_spend")
-    with Store(files.sparkSession, f"{output_dir}/{as_of}").release() as release:
+    books.require(*DATABASE_TABLES, "line_spend")
+    with Store(books.spark, f"{output_dir}/{as_of}").release() as release:
         books = take_in_workbooks(release, books, files, ALL_FEEDS)
         deal_report, payback = side_by_side(
             release.spark,
-            lambda: publish_deal_report(release, books, as_of),
-            lambda: publish_payback_report(release, books, as_of),
+            lambda: publish_deal_report(release, books, as_of, file_format),
+            lambda: publish_payback_report(release, books, as_of, file_format),
         )
     return _stored_outputs(deal_report, payback, as_of)
 

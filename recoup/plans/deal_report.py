@@ -37,7 +37,9 @@ class DealReport:
         ).withColumn("published", F.lit(self.published))
 
 
-def publish_deal_report(release: Release, books: Books, as_of: date) -> DealReport:
+def publish_deal_report(
+    release: Release, books: Books, as_of: date, file_format: str = "parquet"
+) -> DealReport:
     """Add the report to a release, unless the roster and its upgrade records disagree.
 
     A handle without a record would silently lose all of its deals. In that case the release holds
@@ -56,12 +58,12 @@ def publish_deal_report(release: Release, books: Books, as_of: date) -> DealRepo
         release.withdraw(DEALS_TABLE)
         return DealReport(upgrades, deals.select(*DEAL_TITLES), published=False)
 
-    ordered_deals = sorted_by(deals, *STATEMENT_ORDER).select(*DEAL_TITLES)
-    ordered_upgrades = upgrades.orderBy("account_id")
+    titled_deals = renamed(sorted_by(deals, *STATEMENT_ORDER).select(*DEAL_TITLES), DEAL_TITLES)
+    titled_upgrades = renamed(upgrades.orderBy("account_id"), DEAL_TITLES)
     side_by_side(
         release.spark,
-        lambda: release.replace(DEALS_TABLE, renamed(ordered_deals, DEAL_TITLES)),
-        lambda: release.replace(UPGRADES_TABLE, renamed(ordered_upgrades, DEAL_TITLES)),
+        lambda: release.replace(DEALS_TABLE, titled_deals, file_format),
+        lambda: release.replace(UPGRADES_TABLE, titled_upgrades, file_format),
     )
     release.withdraw(MISSING_HANDLES_TABLE)
     return DealReport(

@@ -14,9 +14,11 @@ PAYBACK_TABLE = "payback"
 PAST_REPORTS_TABLE = "payback_by_day"
 
 
-def publish_payback_report(release: Release, books: Books, as_of: date) -> DataFrame:
+def publish_payback_report(
+    release: Release, books: Books, as_of: date, file_format: str = "parquet"
+) -> DataFrame:
     """Add the titled report to a release, and return its rows as they were stored."""
-    release.replace(PAYBACK_TABLE, titled(report_on(books, as_of)))
+    release.replace(PAYBACK_TABLE, titled(report_on(books, as_of)), file_format)
     return untitled(release.read(PAYBACK_TABLE))
 
 

@@ -1,7 +1,8 @@
 """The whole jobs, started on a folder of input tables.
 
 Each publishes into ``output_dir``, or into a new scratch folder if none is named. Jobs on raw
-workbooks read the tree at ``workbook_dir``, or else the table ``workbook_files``.
+workbooks read the tree at ``workbook_dir``, or else the table ``workbook_files``. The reports'
+``file_format`` is ``parquet`` or ``csv``.
 """
 
 from datetime import date
@@ -14,8 +15,9 @@ from recoup.plans.deal_report import DEAL_REPORT_INPUTS, publish_deal_report
 from recoup.plans.export import export_ledgers
 from recoup.plans.payback_report import backfill_payback_reports, publish_payback_report
 from recoup.settings import AS_OF, REPORTING_START, RUN_DATE, STANDARD_RULES, Rules, as_of_day
-from recoup.sinks.store import output_store
+from recoup.sinks.store import Store, output_store
 from recoup.sources.feeds import DEAL_REPORT_FEEDS, PAYBACK_FEEDS
+from recoup.sources.schemas import DATABASE_TABLES, checked
 from recoup.sources.workbooks import workbook_files
 from recoup.workspace import new_folder
 
@@ -28,13 +30,23 @@ def daily_close_run(
     run_date: date = RUN_DATE,
     lag: int = 1,
     rules: Rules = STANDARD_RULES,
+    file_format: str = "parquet",
+    extract_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the deal report and the payback report for one run date; safe to restart."""
+    """Publish the deal report and the payback report for one run date; safe to restart.
+
+    With ``extract_dir``, the database tables are those of the latest extract published there.
+    """
+    books = Books.open(spark, data_dir, rules)
+    if extract_dir is not None:
+        extract = Store(spark, extract_dir).current()
+        books = books.taking(DATABASE_TABLES, lambda name: checked(extract.read(name), name))
     return close_day(
-        Books.open(spark, data_dir, rules),
+        books,
         workbook_files(spark, data_dir, workbook_dir),
         output_dir or new_folder(spark, "output"),
         as_of_day(run_date, lag),
+        file_format,
     )
 
 
@@ -45,12 +57,13 @@ def reconciled_deal_report(
     run_date: date = RUN_DATE,
     lag: int = 1,
     rules: Rules = STANDARD_RULES,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Publish the roster's upgrades and the deals since, if every handle has an upgrade record."""
     books = Books.open(spark, data_dir, rules).require(*DEAL_REPORT_INPUTS)
     with output_store(spark, output_dir).release() as release:
         books.stage_roster()
-        return publish_deal_report(release, books, as_of_day(run_date, lag)).rows()
+        return publish_deal_report(release, books, as_of_day(run_date, lag), file_format).rows()
 
 
 def deal_report_from_workbooks(
@@ -61,13 +74,14 @@ def deal_report_from_workbooks(
     run_date: date = RUN_DATE,
     lag: int = 1,
     rules: Rules = STANDARD_RULES,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Publish the deal report straight from the deal, roster and supplement workbooks."""
     books = Books.open(spark, data_dir, rules).require("accounts", "notifications")
     files = workbook_files(spark, data_dir, workbook_dir)
     with output_store(spark, output_dir).release() as release:
         books = take_in_workbooks(release, books, files, DEAL_REPORT_FEEDS)
-        return publish_deal_report(release, books, as_of_day(run_date, lag)).rows()
+        return publish_deal_report(release, books, as_of_day(run_date, lag), file_format).rows()
 
 
 def payback_report(
@@ -77,11 +91,12 @@ def payback_report(
     run_date: date = RUN_DATE,
     lag: int = 1,
     rules: Rules = STANDARD_RULES,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Publish spend, revenue and payback ratio of each business line, with subtotals."""
     books = Books.open(spark, data_dir, rules)
     with output_store(spark, output_dir).release() as release:
-        return publish_payback_report(release, books, as_of_day(run_date, lag))
+        return publish_payback_report(release, books, as_of_day(run_date, lag), file_format)
 
 
 def payback_report_from_workbooks(
@@ -92,6 +107,7 @@ def payback_report_from_workbooks(
     run_date: date = RUN_DATE,
     lag: int = 1,
     rules: Rules = STANDARD_RULES,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Publish the payback report straight from the roster and daily workbooks."""
     books = Books.open(spark, data_dir, rules)
@@ -99,7 +115,7 @@ def payback_report_from_workbooks(
     files = workbook_files(spark, data_dir, workbook_dir)
     with output_store(spark, output_dir).release() as release:
         books = take_in_workbooks(release, books, files, PAYBACK_FEEDS)
-        return publish_payback_report(release, books, as_of_day(run_date, lag))
+        return publish_payback_report(release, books, as_of_day(run_date, lag), file_format)
 
 
 def payback_report_backfill(

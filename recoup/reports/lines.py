@@ -34,9 +34,19 @@ EARNING_LINES = ("novel", "ads", "dispatch")
 TOPUP_LINES = ("novel", "novel_batch_1", "novel_batch_2", "dispatch")
 BASE_LINES = tuple(line for line in LINE_NUMBERS if line not in SUBTOTALS)
 
+_REVENUE_INPUTS = (
+    "topup_rows",
+    "roster_rows",
+    "accounts",
+    "follower_daily",
+    "ad_slot_daily",
+    "ad_history",
+)
+
 
 def revenue_entries(books: Books) -> DataFrame:
     """The entries of the three lines that earn money."""
+    books.require(*_REVENUE_INPUTS)
     topups = topup_entries(books.table("topup_rows")).withColumns(
         {"row_count": F.lit(1), "null_amounts": F.isnull("amount").cast("int")}
     )

@@ -4,13 +4,15 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recoup.ledgers.books import Books
-from recoup.operators.frames import stack
+from recoup.ledgers.deals import deal_days_since_upgrade
+from recoup.operators.frames import one_row_per, stack
 from recoup.reports import payback, periods, trends
-from recoup.reports.lines import daily_revenue, revenue_entries
+from recoup.reports.lines import EARNING_LINES, daily_revenue, revenue_entries
 from recoup.reports.reconciliation import reconcile
-from recoup.settings import AS_OF, CORRECTED_RULES, REPORTING_START, Rules
+from recoup.settings import AS_OF, CORRECTED_RULES, REPORTING_START, STANDARD_RULES, Rules
 
 
 def roster_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,20 @@ def roster_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(books.roster, stages)
 
 
+def period_summary(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Total, day, month and daily average of each of the four kinds of revenue, side by side."""
+    books = Books.open(spark, data_dir, rules)
+    deals = deal_days_since_upgrade(books.deal_days, books.upgrades, as_of)
+    entries = stack(
+        revenue_entries(books).select(F.col("line").alias("ledger"), "date", "amount"),
+        deals.select(F.lit("post_upgrade_deals").alias("ledger"), "date", "amount"),
+        one_row_per(spark, "ledger", [*EARNING_LINES, "post_upgrade_deals"]),
+    )
+    return periods.summarize_periods(entries, as_of, ["ledger"], rules)
+
+
 def deal_period_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Total, month, daily average and day of deal revenue, per handle and overall."""
     return periods.summarize_deals(Books.open(spark, data_dir).deals, as_of)
@@ -71,7 +87,7 @@ def payback_report_corrected(
 ) -> DataFrame:
     """The payback report with its known quirks switched off, and how far each total moves."""
     standard = Books.open(spark, data_dir)
-    corrected = Books(standard.table, rules)
+    corrected = Books(spark, standard.table, rules)
     return payback.with_total_change(
         payback.report_on(corrected, as_of), payback.report_on(standard, as_of)
     )

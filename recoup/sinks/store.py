@@ -10,6 +10,7 @@ one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -24,6 +25,7 @@ from recoup.workspace import new_folder
 
 _PARTITION = "_partition"
 _WHOLE = ""
+_DATA_FOLDER = re.compile(r"(?P<release>[0-9]+)-[0-9a-f]{12}")
 
 
 class Tables:
@@ -132,6 +134,27 @@ class Store:
         """A table of the latest release."""
         return self.current().read(table)
 
+    def unused_folders(self) -> list[str]:
+        """Folders that earlier or stopped runs wrote and the latest release no longer lists.
+
+        They may be removed once no reader of an earlier release is left.
+        """
+        manifest = self._latest_manifest()
+        listed = {
+            folder.partition(f"/{_PARTITION}=")[0]
+            for table in manifest["tables"].values()
+            for folders in table["folders"].values()
+            for folder in folders
+        }
+        return [
+            f"{self.root}/{table}/{name}"
+            for table in self._files.names("")
+            for name in self._files.names(table)
+            if (written := _DATA_FOLDER.fullmatch(name))
+            and int(written["release"]) <= manifest["number"]
+            and f"{table}/{name}" not in listed
+        ]
+
     @contextmanager
     def release(self) -> Iterator[Release]:
         """Collect changes, and publish them together if the block ends without an error."""

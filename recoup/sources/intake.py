@@ -1,6 +1,8 @@
 """From a tree of workbooks to the sheet tables that the ledgers are built on."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from recoup import vocabulary as words
 from recoup.functions.cells import cell_amount, cell_text, cell_under
 from recoup.functions.columns import tags_where
-from recoup.functions.text import file_name_of
+from recoup.functions.text import file_name_of, folder_of
 from recoup.operators.joins import balanced_join
 from recoup.sources import feeds
 from recoup.sources.feeds import Feed
@@ -82,7 +84,8 @@ class Intake:
         self._reads = {feed.name: _reads_file(feed, files, every_history_file) for feed in needed}
         choices = [F.when(self._reads[feed.name], feed.sheets.literal()) for feed in needed]
         scanned = scan_workbooks(files, F.array_compact(F.array(*choices)))
-        self._scanned = stage(scanned, "sheet-rows")
+        by_folder = scanned.withColumn("folder", folder_of("file_path"))
+        self._scanned = stage(by_folder, "sheet-rows", partition_by="folder")
 
     def unreadable_files(self) -> DataFrame:
         """Path and reason of each needed workbook that could not be read."""
@@ -98,27 +101,32 @@ class Intake:
             )
             for feed in self._needed
         ]
-        sheets = sheet_rows(self._scanned).select(*sheet).distinct()
+        sheets = sheet_rows(self._scanned).select("folder", *sheet).distinct()
         return (
             sheets.withColumn("findings", F.array(*findings))
             .select(*sheet, F.inline("findings"))
             .where(F.size("missing") > 0)
         )
 
-    def deal_rows(self) -> DataFrame:
-        """The first sheets of the deal workbooks."""
-        return deal_columns(self._rows_of(feeds.DEALS))
+    def table(self, name: str) -> DataFrame:
+        """One of the sheet tables that ``sources.schemas`` declares, as the workbooks give it."""
+        tables = {
+            "deal_rows": lambda: deal_columns(self._rows_of(feeds.DEALS)),
+            "topup_rows": lambda: self._rows_of(feeds.NOVEL, feeds.DISPATCH),
+            "roster_rows": self._roster_rows,
+            "upgrade_supplement": self._upgrade_supplement,
+            "ad_history": self._ad_history,
+        }
+        return tables[name]()
 
-    def roster_rows(self) -> DataFrame:
-        """The snapshots of the desks' account lists."""
+    def _roster_rows(self) -> DataFrame:
         return self._rows_of(feeds.ROSTER).select(
             *_PLACE,
             feeds.ROSTER.cell("label").alias("label_cell"),
             cell_text(feeds.ROSTER.cell("handle")).alias("account_id"),
         )
 
-    def upgrade_supplement(self) -> DataFrame:
-        """The hand-kept upgrade dates."""
+    def _upgrade_supplement(self) -> DataFrame:
         return self._rows_of(feeds.SUPPLEMENT).select(
             *_PLACE,
             cell_text(feeds.SUPPLEMENT.cell("name")).alias("account_name"),
@@ -126,12 +134,7 @@ class Intake:
             feeds.SUPPLEMENT.cell("date").alias("date_cell"),
         )
 
-    def topup_rows(self) -> DataFrame:
-        """The novel and dispatch sheets."""
-        return self._rows_of(feeds.NOVEL, feeds.DISPATCH)
-
-    def ad_history(self) -> DataFrame:
-        """The archived ad exports."""
+    def _ad_history(self) -> DataFrame:
         figures = [
             cell_amount(cell_under(words.AD_TITLES[name]))
             .try_cast("bigint" if kind == "bigint" else "decimal(28,8)")
@@ -150,11 +153,8 @@ class Intake:
     def _belongs_to(self, feed: Feed) -> Column:
         if feed.name not in self._reads:
             raise LookupError(f"the {feed.name} workbooks were not taken in")
-        return self._reads[feed.name] & feed.sheets.selected()
-
-    def _rows_of(self, feed: Feed, *others: Feed) -> DataFrame:
-        belongs = self._belongs_to(feed)
-        for other in others:
-            belongs |= self._belongs_to(other)
-        rows = sheet_rows(self._scanned).where(belongs)
-        return rows.withColumn("file_name", file_name_of("file_path")).drop("file_path")
+        return (F.col("folder") == feed.folder) & self._reads[feed.name] & feed.sheets.selected()
+
+    def _rows_of(self, *chosen: Feed) -> DataFrame:
+        rows = sheet_rows(self._scanned).where(reduce(or_, map(self._belongs_to, chosen)))
+        return rows.withColumn("file_name", file_name_of("file_path")).drop("file_path", "folder")

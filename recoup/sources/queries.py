@@ -1,4 +1,9 @@
-"""What the workbooks hold and where it goes, as queries on a folder of input tables."""
+"""What the workbooks hold and where it goes.
+
+Each query reads the folder tree at ``workbook_dir``, or else the input table ``workbook_files``.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +11,7 @@ from recoup.sinks.store import output_store
 from recoup.sources.intake import route_files
 from recoup.sources.workbooks import (
     ALL_SHEETS,
+    FIRST_SHEET,
     Sheets,
     scan_workbooks,
     sheet_cells,
@@ -13,6 +19,7 @@ from recoup.sources.workbooks import (
     unreadable_files,
     workbook_files,
 )
+from recoup.vocabulary import DISPATCH_SHEET_NAME, NOVEL_SHEET_TOKENS
 
 
 def workbook_file_routing(
@@ -35,3 +42,32 @@ def workbook_sheet_scan(
         release.replace("scanned", scan_workbooks(files, sheets))
         release.replace("unreadable_workbooks", unreadable_files(release.read("scanned")))
     return sheet_cells(sheet_rows(release.read("scanned")))
+
+
+def scan_first_sheet(
+    spark: SparkSession, data_dir: str, workbook_dir: str | None = None
+) -> DataFrame:
+    """The rows of each workbook's first sheet, with its headers."""
+    return sheet_rows(scan_workbooks(workbook_files(spark, data_dir, workbook_dir), FIRST_SHEET))
+
+
+def scan_named_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    workbook_dir: str | None = None,
+    name: str = DISPATCH_SHEET_NAME,
+) -> DataFrame:
+    """The rows of the sheet with exactly this name, from each workbook that has one."""
+    files = workbook_files(spark, data_dir, workbook_dir)
+    return sheet_rows(scan_workbooks(files, Sheets(names=(name,))))
+
+
+def scan_matching_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    workbook_dir: str | None = None,
+    tokens: Sequence[str] = NOVEL_SHEET_TOKENS,
+) -> DataFrame:
+    """The rows of every sheet whose name contains one of the tokens."""
+    files = workbook_files(spark, data_dir, workbook_dir)
+    return sheet_rows(scan_workbooks(files, Sheets(tokens=tuple(tokens))))

@@ -95,6 +95,8 @@ INPUT_COLUMNS = {
     "line_spend": {"line": "string", "spend": "decimal(28,8)"},
     "workbook_files": {"file_path": "string", "saved_at": "timestamp_ntz", "content": "binary"},
 }
+DATABASE_TABLES = ("accounts", "follower_daily", "ad_slot_daily", "notifications")
+SHEET_TABLES = ("deal_rows", "topup_rows", "roster_rows", "upgrade_supplement", "ad_history")
 
 
 class SchemaError(ValueError):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from recoup.sinks.store import Release, Store
+from recoup.workspace import staging_scope
 
 
 def into_store(
@@ -29,7 +30,7 @@ def into_store(
             # An aggregation saves its state only when its batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.release() as release:
+        with staging_scope(store.spark), store.release() as release:
             apply(release, batch)
             release.notes["last_batch"] = number
 

@@ -77,7 +77,6 @@ def stream_post_upgrade_revenue(
 ) -> DataFrame:
     """Post-upgrade deal revenue per handle and month, while deals and notices both arrive."""
     store, books = output_store(spark, output_dir), Books.open(spark, data_dir)
-    books.stage_roster()
     deals = stream_table(spark, data_dir, "deal_rows")
     notices = stream_table(spark, data_dir, "notifications")
     catch_up(upgrades.follow_post_upgrade_revenue(deals, notices, books, store, as_of))

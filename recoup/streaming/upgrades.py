@@ -58,6 +58,7 @@ def follow_post_upgrade_revenue(
     All deals are kept as sums per handle and day, since a later notice can make any of them count.
     A batch restates the months that gained deals or that a moved upgrade day reaches into.
     """
+    books.stage_roster()
     deals = computed_once(deal_lines(deal_rows), "date")
     deals = deals.where(F.col("account_id").isNotNull() & (F.col("date") <= as_of))
     events = stack(deals.select("account_id", "date", "amount"), upgrade_notices(notifications))
@@ -92,6 +93,8 @@ def _per_day(deals: DataFrame) -> DataFrame:
 def _update_upgrade_days(release: Release, batch: DataFrame, books: Books) -> str | None:
     """Take in new notices. Returns the first month that an old or new, changed day lies in."""
     notices = batch.select("origin_id", *NOTICE_ORDER)
+    if UPGRADE_DAYS_TABLE in release and notices.isEmpty():
+        return None
     known = stack(release.read(NOTICES_TABLE, schema=notices.schema), notices)
     release.replace(NOTICES_TABLE, earliest_per_key(known, ["origin_id"], NOTICE_ORDER))
 

@@ -1,16 +1,22 @@
 """Scratch space on storage that every executor shares.
 
-Intermediate results are written there, so that losing an executor loses none of them. Each use
-takes a new folder and nothing is deleted: expiring old runs is left to the storage's retention.
+Intermediate results are written there, so that losing an executor loses none of them.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recoup.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -29,13 +35,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/recoup/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table and return that table.
+def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table and return that table.
 
     Besides cutting the lineage, this tells the optimizer the true size of the rows and lets each
     later reader skip the columns it does not need.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
+    if (staged := _staged_in_scope.get()) is not None:
+        staged.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are staged within the block when it ends, and nothing else.
+
+    Outside such a block they stay, because a DataFrame that reads them may be used at any time.
+    """
+    staged: list[str] = []
+    token = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for folder in staged:
+            FileSystem(spark, folder).remove_root()

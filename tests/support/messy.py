@@ -143,7 +143,7 @@ class _Maker:
         return [
             row
             for name in ("关注.xlsx", "流量b.xlsx", "流量a.xlsx")
-            for row in sheet_rows(name, {"存档": self.sheet(headers, 120)})
+            for row in sheet_rows(name, {"存档": self.sheet(headers, 500)})
         ]
 
     def sheet(self, headers: list[str], length: int) -> list[list]:

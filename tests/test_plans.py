@@ -15,12 +15,14 @@ from recoup.plans.deal_report import MISSING_HANDLES_TABLE
 from recoup.plans.payback_report import PAST_REPORTS_TABLE, PAYBACK_TABLE
 from recoup.settings import AS_OF
 from recoup.sinks.store import Store
-from recoup.sources.schemas import SchemaError
+from recoup.sources.schemas import DATABASE_TABLES, SchemaError
+from recoup.sources.tables import read_table
 from recoup.vocabulary import DEALS_TABLE, UPGRADES_TABLE
 from tests.support import sample
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.stops import stopped_at_release
 from tests.support.tables import SAVED_AT, unpack_workbooks, write_tables
+from tests.support.workbooks import write_tree
 
 CLOSED = [
     ("deals", AS_OF, True, 4, 590),
@@ -100,6 +102,25 @@ def test_a_stopped_close_shows_nothing_and_a_restart_completes_it(spark, sample_
         assert store.read(DEALS_TABLE).count() == 4
 
 
+def test_a_close_runs_from_an_extract_and_a_folder_tree_to_csv(spark, sample_dir, tmp_path):
+    tables = sample.tables()
+    with Store(spark, tmp_path / "extract").release() as extract:
+        for table in DATABASE_TABLES:
+            extract.replace(table, read_table(spark, sample_dir, table))
+    files = {path: content for path, _, content in tables["workbook_files"]}
+    closed = jobs.daily_close_run(
+        spark,
+        write_tables(tmp_path / "data", {"line_spend": tables["line_spend"]}),
+        workbook_dir=write_tree(tmp_path / "tree", files),
+        output_dir=str(tmp_path / "out"),
+        file_format="csv",
+        extract_dir=extract.root,
+    )
+    assert rows_of(closed) == CLOSED
+    (deals,) = (tmp_path / "out" / str(AS_OF) / DEALS_TABLE).glob("*/*.csv")
+    assert deals.read_text("utf-8").startswith("账号,ID,日期,金额\nAlpha,aa01,2019/01/10,300.0")
+
+
 def test_a_close_with_faults_lists_them_and_leaves_other_days_alone(
     spark, sample_dir, unreconciled_dir, output_dir
 ):

@@ -50,7 +50,7 @@ def test_ad_totals_equal_the_sums_of_the_ledger_rows(spark, messy_dir, missing_s
     totals = ads.ad_day_totals(
         books.roster_accounts, books.follower_readings, books.slot_readings, books.rules
     )
-    assert rows_of(totals) == rows_of(summed)
+    assert rows_of(totals.drop("follower_rows")) == rows_of(summed)
 
 
 def test_a_day_with_a_trillion_ledger_rows_is_added_up_without_forming_them(spark):

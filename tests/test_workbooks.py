@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from recoup.sinks.store import Store
+from recoup.sources import queries
 from recoup.sources.queries import workbook_file_routing, workbook_sheet_scan
 from recoup.sources.schemas import ddl
 from recoup.sources.workbooks import (
@@ -136,3 +137,18 @@ def test_the_scan_agrees_with_a_plain_reader_on_realistic_files(spark, given_dir
     expected = [(row["file_path"], *cell) for row in files for cell in read_cells(row["content"])]
     assert len(expected) > 10_000
     assert rows_of(workbook_sheet_scan(spark, given_dir)) == in_order(expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "is_chosen"),
+    [
+        (queries.scan_first_sheet, lambda index, name: index == 0),
+        (queries.scan_named_sheet, lambda index, name: name == "明细表"),
+        (queries.scan_matching_sheets, lambda index, name: "充值" in name or "绑定平台服务号" in name),
+    ],
+)
+def test_selective_scans_agree_with_a_plain_reader(spark, given_dir, query, is_chosen):
+    files = pq.read_table(f"{given_dir}/workbook_files.parquet").to_pylist()
+    cells = [(row["file_path"], *cell) for row in files for cell in read_cells(row["content"])]
+    expected = in_order(cell for cell in cells if is_chosen(*cell[1:3]))
+    assert expected and rows_of(sheet_cells(query(spark, given_dir))) == expected

@@ -110,7 +110,8 @@ def ad_day_totals(
     pairs = rows["bottom"] * rows["inline"]
     cents = or_zero("bottom_cents") * priced["inline"] + or_zero("inline_cents") * priced["bottom"]
     copies = F.col("copies")
-    totals = follower_days.join(slot_days, DAY_KEY, "left").select(
+    # Both sides are already partitioned by account and day, so a broadcast could only add work.
+    totals = follower_days.join(slot_days.hint("merge"), DAY_KEY, "left").select(
         *DAY_KEY,
         (copies * pairs).alias("row_count"),
         (copies * (pairs - priced["bottom"] * priced["inline"])).alias("null_amounts"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.cells import cell_date
-from recoup.functions.columns import or_zero, sum_counts
+from recoup.functions.columns import sum_counts
 from recoup.functions.money import WIDE_INTEGER, from_cents, money, money_or_zero
 from recoup.ledgers.readings import DAY_KEY, FOLLOWER_COUNTS, SLOT_KEY, in_reported_slot
 from recoup.operators.frames import stack
@@ -94,32 +94,30 @@ def ad_day_totals(
     way about, so counts and sums per slot are enough.
     """
     reported = F.col("date") >= rules.ad_start
-    follower_days = (
-        followers.where(reported)
-        .groupBy(*DAY_KEY)
-        .agg(F.count("*").alias("copies"), sum_counts(_followers_gained()).alias("gained"))
+    feed_rows = stack(
+        followers.where(reported).select(*DAY_KEY, _followers_gained().alias("gained")),
+        _distinct_figures(slots.where(reported)),
     )
-    slot_days = (
-        _distinct_figures(slots.where(reported))
-        .groupBy(*DAY_KEY)
-        .agg(*[figure for side in _SLOTS for figure in _slot_summary(side)])
+    days = feed_rows.groupBy(*DAY_KEY).agg(
+        F.count("gained").alias("follower_rows"),
+        F.sum("gained").alias("gained"),
+        *[figure for side in _SLOTS for figure in _slot_summary(side)],
     )
 
+    copies = F.col("follower_rows")
     rows = {side: F.greatest(f"{side}_rows", F.lit(1)) for side in _SLOTS}
-    priced = rows if rules.missing_slot_as_zero else {s: or_zero(f"{s}_priced") for s in _SLOTS}
+    priced = rows if rules.missing_slot_as_zero else {s: F.col(f"{s}_priced") for s in _SLOTS}
     pairs = rows["bottom"] * rows["inline"]
-    cents = or_zero("bottom_cents") * priced["inline"] + or_zero("inline_cents") * priced["bottom"]
-    copies = F.col("copies")
-    # Both sides are already partitioned by account and day, so a broadcast could only add work.
-    totals = follower_days.join(slot_days.hint("merge"), DAY_KEY, "left").select(
+    cents = F.col("bottom_cents") * priced["inline"] + F.col("inline_cents") * priced["bottom"]
+    counted = days.where(copies > 0).join(accounts, "origin_id", "left_semi")
+    return counted.select(
         *DAY_KEY,
         (copies * pairs).alias("row_count"),
         (copies * (pairs - priced["bottom"] * priced["inline"])).alias("null_amounts"),
         from_cents(copies * cents).alias("amount"),
         (F.col("gained") * pairs).alias("followers_gained"),
-        copies.alias("follower_rows"),
+        "follower_rows",
     )
-    return totals.join(accounts.select("origin_id"), "origin_id")
 
 
 def archived_totals(archived: DataFrame) -> DataFrame:
@@ -143,5 +141,5 @@ def _slot_summary(side: str) -> list[Column]:
     return [
         F.count_if(in_slot).alias(f"{side}_rows"),
         F.count(cents).alias(f"{side}_priced"),
-        F.sum(cents).cast(WIDE_INTEGER).alias(f"{side}_cents"),
+        sum_counts(cents).cast(WIDE_INTEGER).alias(f"{side}_cents"),
     ]

@@ -22,9 +22,10 @@ def rate_index(slots: DataFrame, passes: int) -> DataFrame:
     """
     if passes < 1:
         raise ValueError(f"at least one pass is needed, got {passes}")
+    usable = slots.where((F.col("views") > 0) & (F.col("income") > 0))
+    usable = stage(usable.select(*DAY_KEY, "views", "income"), "ad-readings")
     cells = (
-        slots.where((F.col("views") > 0) & (F.col("income") > 0))
-        .repartition("origin_id")
+        usable.repartition(max(usable.rdd.getNumPartitions(), 1), "origin_id")
         .groupBy(*DAY_KEY)
         .agg(
             F.sum("views").cast("double").alias("views"),

@@ -47,7 +47,8 @@ def _salted(
     rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str], spread_by: Sequence[str]
 ) -> list[DataFrame]:
     """The rows and then each lookup, with a ``_salt`` column."""
-    slice_count = _SLICES_PER_PARTITION * shuffle_partitions(rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_count = partitions * _SLICES_PER_PARTITION
     same_typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
     bucket = F.pmod(F.xxhash64(*same_typed_keys), slice_count * _BUCKETS_PER_SLICE)
     hot = F.broadcast(_hot_buckets(rows, bucket, slice_count))
@@ -62,11 +63,6 @@ def _salted(
     return [dealt, *[salted(lookup, every_slice) for lookup in lookups]]
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of shuffle partitions, which a cluster sets in proportion to its data."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _fits_broadcast(lookup: DataFrame) -> bool:
     """The check that Spark makes for a plain join, which the salt would hide from it."""
     size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -20,10 +20,10 @@ def in_even_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add a ``block`` number that cuts the ascending ``order`` into ranges of similar size.
 
     The range bounds come from a sample, so the result is staged: everything that reads it must see
-    the same blocks.
+    the same blocks. As in ``frames.sorted_by``, a first shuffle spares computing the rows twice.
     """
-    numbered = rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
-    return stage(numbered, "blocks")
+    ranges = rows.hint("rebalance").repartitionByRange(*order)
+    return stage(ranges.withColumn(BLOCK, F.spark_partition_id()), "blocks")
 
 
 def accumulate(

@@ -98,9 +98,20 @@ INPUT_COLUMNS = {
 DATABASE_TABLES = ("accounts", "follower_daily", "ad_slot_daily", "notifications")
 SHEET_TABLES = ("deal_rows", "topup_rows", "roster_rows", "upgrade_supplement", "ad_history")
 
+# Types that other tools write for the same values.
+_WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+_NUMBERS = (*_WHOLE_NUMBERS, "float", "double", "decimal")
+_ALSO_ACCEPTED = {
+    "int": _WHOLE_NUMBERS,
+    "bigint": _WHOLE_NUMBERS,
+    "double": _NUMBERS,
+    "decimal(28,8)": _NUMBERS,
+    "timestamp_ntz": ("timestamp",),
+}
+
 
 class SchemaError(ValueError):
-    """An input lacks a declared column or holds it with another type."""
+    """An input lacks a declared column or holds another kind of value in it."""
 
 
 def ddl(table: str) -> str:
@@ -109,13 +120,25 @@ def ddl(table: str) -> str:
 
 
 def checked(rows: DataFrame, table: str) -> DataFrame:
-    """The declared columns of ``rows``. Raises one error that names every departure."""
-    found = dict(rows.dtypes)
+    """The declared columns of ``rows`` in their declared types.
+
+    Raises one error that names every column that is missing or of another kind.
+    """
+    declared, found = INPUT_COLUMNS[table], dict(rows.dtypes)
     problems = [
         f"{name} is {found[name]}, not {kind}" if name in found else f"{name} is missing"
-        for name, kind in INPUT_COLUMNS[table].items()
-        if found.get(name) != kind
+        for name, kind in declared.items()
+        if name not in found or not _converts(found[name], kind)
     ]
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return rows.select(*INPUT_COLUMNS[table])
+    return rows.selectExpr(
+        *[
+            name if found[name] == kind else f"CAST({name} AS {kind})"
+            for name, kind in declared.items()
+        ]
+    )
+
+
+def _converts(found: str, declared: str) -> bool:
+    return found == declared or found.partition("(")[0] in _ALSO_ACCEPTED.get(declared, ())

@@ -14,7 +14,6 @@ from recoup.ledgers.books import Books
 from recoup.ledgers.deals import deal_days_since_upgrade, deal_lines
 from recoup.ledgers.upgrades import NOTICE_ORDER, backfill_upgrades, first_notices, upgrade_notices
 from recoup.operators.frames import computed_once, stack
-from recoup.operators.joins import shuffle_partitions
 from recoup.operators.winners import earliest_per_key
 from recoup.sinks.store import Release, Store
 from recoup.streaming.batches import into_store
@@ -28,15 +27,14 @@ REVENUE_TABLE = "post_upgrade_revenue"
 
 
 def follow_first_upgrades(
-    notifications: DataFrame, directory: DataFrame, store: Store
+    notifications: DataFrame, directory: DataFrame, store: Store, buckets: int = 16
 ) -> DataStreamWriter:
     """Keep a register of each handle's earliest upgrade notice and its number of such notices."""
     handles = directory.where(F.col("account_id") != "").select("origin_id", "account_id")
 
     def update(release: Release, batch: DataFrame) -> None:
         # The first batch fixes the number of buckets, because a handle must stay in its bucket.
-        buckets = release.notes.setdefault("buckets", shuffle_partitions(batch))
-        bucket = F.pmod(F.hash("account_id"), buckets)
+        bucket = F.pmod(F.hash("account_id"), release.notes.setdefault("buckets", buckets))
         per_account = _pooled(batch.withColumn("notice_count", F.lit(1)), "origin_id")
         changes = per_account.join(handles, "origin_id").select(
             "account_id", *NOTICE_ORDER, "origin_id", "notice_count"

@@ -14,11 +14,12 @@ FOLLOWERS_TABLE = "current_followers"
 def merge_slot_rows(release: Release, ad_slot_daily: DataFrame) -> list[str]:
     """Merge new, late, repeated and corrected ad rows. Returns the months that changed."""
     changes = readings.slot_readings(ad_slot_daily)
-    return upsert(release, SLOTS_TABLE, changes, month_of("date"), readings.latest_slot_readings)
+    latest = readings.latest_slot_readings
+    return upsert(release, SLOTS_TABLE, changes, readings.SLOT_KEY, month_of("date"), latest)
 
 
 def merge_follower_rows(release: Release, follower_daily: DataFrame) -> list[str]:
     """Merge new, late, repeated and corrected follower rows. Returns the months that changed."""
     changes = readings.follower_readings(follower_daily)
     latest = readings.latest_follower_readings
-    return upsert(release, FOLLOWERS_TABLE, changes, month_of("date"), latest)
+    return upsert(release, FOLLOWERS_TABLE, changes, readings.DAY_KEY, month_of("date"), latest)

@@ -15,6 +15,8 @@ from recoup.workspace import stage
 OBSERVATIONS_TABLE = "label_observations"
 HISTORY_TABLE = "label_history"
 
+_MOMENT = ["account_id", "saved_at"]
+
 
 def merge_snapshots(release: Release, roster_rows: DataFrame) -> None:
     """Merge roster snapshots into the history, whether they are later or earlier than it.
@@ -23,7 +25,8 @@ def merge_snapshots(release: Release, roster_rows: DataFrame) -> None:
     the observations behind them need not be read again.
     """
     observed = labelled_rows(roster_rows).where(F.col("account_id").isNotNull())
-    touched = upsert(release, OBSERVATIONS_TABLE, observed, month_of("saved_at"), _one_per_moment)
+    by_month = month_of("saved_at")
+    touched = upsert(release, OBSERVATIONS_TABLE, observed, _MOMENT, by_month, _one_per_moment)
     if HISTORY_TABLE in release and not touched:
         return
 
@@ -38,8 +41,7 @@ def merge_snapshots(release: Release, roster_rows: DataFrame) -> None:
 
 
 def _one_per_moment(observed: DataFrame) -> DataFrame:
-    place = ["file_name", "sheet_index", "row_no"]
-    return greatest_per_key(observed, ["account_id", "saved_at"], place)
+    return greatest_per_key(observed, _MOMENT, ["file_name", "sheet_index", "row_no"])
 
 
 def label_periods(observations: DataFrame) -> DataFrame:

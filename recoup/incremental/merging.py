@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recoup.functions.dates import day_of
 from recoup.operators.frames import stack
+from recoup.operators.joins import fits_broadcast
 from recoup.sinks.store import Release, Store
 from recoup.workspace import staging_scope
 
@@ -65,15 +66,25 @@ def upsert(
     release: Release,
     table: str,
     changes: DataFrame,
+    keys: Sequence[str],
     partition: Column,
     combine: Callable[[DataFrame], DataFrame],
 ) -> list[str]:
     """Merge changes into a table, and return the partitions that were rewritten.
 
-    ``combine`` reduces stored and new rows, which have the same columns, to the rows to keep. Only
-    the partitions that the changes fall into are read or written.
+    ``combine`` reduces stored and new rows, which have the same columns, to one row per key. Only
+    the partitions that the changes fall into are read or written. If the changes are few, the other
+    rows of those partitions are copied without a shuffle.
     """
     touched = partition_keys(changes, partition)
     stored = release.read(table, touched, changes.schema)
-    release.replace_partitions(table, combine(stack(stored, changes)), partition, touched)
+    changed = changes.select(F.struct(*keys).alias("_changed"))
+    if release.folders(table, touched) and fits_broadcast(changes):
+        same_key = F.struct(*keys) == F.col("_changed")
+        contested = stored.join(F.broadcast(changed), same_key, "left_semi")
+        unchanged = stored.join(F.broadcast(changed), same_key, "left_anti")
+        merged = stack(unchanged, combine(stack(contested, changes)))
+    else:
+        merged = combine(stack(stored, changes))
+    release.replace_partitions(table, merged, partition, touched)
     return touched

@@ -74,7 +74,8 @@ def _cells_except(*headers: str) -> Column:
 def topup_entries(topup_rows: DataFrame) -> DataFrame:
     """The rows of both ledgers as revenue entries, in one pass over the sheets or a stream."""
     lines = F.array(F.when(_is_novel_row(), NOVEL.name), F.when(DISPATCH.owns_row(), DISPATCH.name))
-    rows = topup_rows.withColumn("line", F.explode(lines)).where(F.col("line").isNotNull())
+    rows = topup_rows.where(NOVEL.owns_row() | DISPATCH.owns_row())
+    rows = rows.withColumn("line", F.explode(lines)).where(F.col("line").isNotNull())
     is_novel = F.col("line") == NOVEL.name
     account = handle(cell_text(NOVEL.cell("handle")))
     channel = cell_text(cell_under(CHANNEL_HEADER))

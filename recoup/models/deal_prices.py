@@ -2,7 +2,6 @@
 
 A price is a base times one factor each for the placement, the handle, the advertiser and whether
 the deal is recent. The model is a set of tables, because it has a row per handle and advertiser.
-Spark broadcasts such a table if its stored size allows, and otherwise splits its busy keys.
 """
 
 from datetime import date, timedelta
@@ -12,7 +11,9 @@ from pyspark.sql import functions as F
 
 from recoup.functions.columns import repeatable_sum
 from recoup.functions.text import tidy_handle
+from recoup.ledgers.deals import LINE_KEY
 from recoup.operators.frames import computed_once
+from recoup.operators.joins import balanced_join
 from recoup.sinks.store import Release, Tables
 from recoup.workspace import stage
 
@@ -25,9 +26,10 @@ _RECENT_DAYS = 45
 def train(release: Release, deals: DataFrame, before: date) -> None:
     """Fit the model on the paid deals dated before a day, and store it in the release."""
     release.notes["recent_from"] = str(before - timedelta(_RECENT_DAYS))
-    levels = [level.alias(f"{name}_level") for name, level in _levels(release).items()]
+    levels = _levels(release)
     cells = stage(
         _training_rows(deals, before)
+        .withColumns(levels)
         .groupBy(*levels)
         .agg(F.count("*").alias("deals"), repeatable_sum(F.log("amount")).alias("log_total")),
         "price-cells",
@@ -41,19 +43,15 @@ def train(release: Release, deals: DataFrame, before: date) -> None:
             (unexplained / (F.sum("deals") + shrinkage)).alias("effect")
         )
         release.replace(f"{factor}_effects", effects)
-        fitted = _apply(release, factor, fitted)
+        fitted = _apply(release, factor, fitted, list(levels))
 
 
 def predict(model: Tables, deals: DataFrame) -> DataFrame:
     """Add ``predicted_amount`` to deals from a stored model. An unseen level has no effect."""
-    priced = deals.withColumns(
-        {
-            **{f"{name}_level": level for name, level in _levels(model).items()},
-            "log_price": F.lit(model.notes["log_base"]).cast("double"),
-        }
-    )
+    base = F.lit(model.notes["log_base"]).cast("double")
+    priced = deals.withColumns({**_levels(model), "log_price": base})
     for factor in _SHRINKAGE:
-        priced = _apply(model, factor, priced)
+        priced = _apply(model, factor, priced, LINE_KEY)
     return priced.select(*deals.columns, F.exp("log_price").alias("predicted_amount"))
 
 
@@ -81,13 +79,11 @@ def _levels(model: Tables) -> dict[str, Column]:
         "advertiser": F.col("advertiser"),
         "period": F.when(recent, "recent"),
     }
-    return {name: F.coalesce(level, F.lit("")) for name, level in levels.items()}
+    return {f"{name}_level": F.coalesce(level, F.lit("")) for name, level in levels.items()}
 
 
-def _apply(model: Tables, factor: str, rows: DataFrame) -> DataFrame:
+def _apply(model: Tables, factor: str, rows: DataFrame, row_key: list[str]) -> DataFrame:
     effects = model.read(f"{factor}_effects")
-    if factor == "period":
-        effects = F.broadcast(effects)
-    joined = rows.join(effects, f"{factor}_level", "left")
+    joined = balanced_join(rows, effects, [f"{factor}_level"], "left", spread_by=row_key)
     log_price = F.col("log_price") + F.coalesce("effect", F.lit(0.0))
     return joined.withColumn("log_price", log_price).drop("effect")

@@ -33,7 +33,7 @@ def balanced_join(
     if how not in _ROW_WISE_JOINS:
         raise ValueError(f"a balanced join must be one of {_ROW_WISE_JOINS}, got {how!r}")
     keys, lookups = list(keys), [lookups] if isinstance(lookups, DataFrame) else lookups
-    if all(map(_fits_broadcast, lookups)):
+    if all(map(fits_broadcast, lookups)):
         lookups = [F.broadcast(lookup) for lookup in lookups]
     else:
         rows, *lookups = _salted(rows, lookups, keys, spread_by)
@@ -63,8 +63,8 @@ def _salted(
     return [dealt, *[salted(lookup, every_slice) for lookup in lookups]]
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    """The check that Spark makes for a plain join, which the salt would hide from it."""
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark's estimate of the frame's size is within the session's broadcast threshold."""
     size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
 

@@ -51,6 +51,7 @@ def accumulate(
         *[F.sum(name).alias(name) for name in totals],
         *[F.max_by(name, F.struct(*order)).alias(name) for name in previous],
     )
+    # This window sees one row per block, however many rows the group has.
     by_block = Window.partitionBy(*keys).orderBy(BLOCK)
     earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
     openings = summaries.withColumns(

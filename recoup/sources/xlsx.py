@@ -9,7 +9,6 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from datetime import datetime, timedelta
@@ -33,51 +32,46 @@ ROW_TYPE = pa.struct(
     ]
 )
 
-_ROWS_PER_BATCH = 10_000
+_CELLS_PER_BATCH = 100_000
 _MAX_COLUMNS = 16_384
 # Built-in number formats that show a date or time, the East Asian ones included (ECMA-376).
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
 # Parts of a format code that print as they are or select a colour, unlike elapsed time such as [h].
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?!(?:h+|m+|s+)\])[^\]]*\]', re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-F]|005F)_")
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
 
 
 def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn batches of (file_path, saved_at, content, wanted) into batches of ``ROW_TYPE``."""
-    pending: list[tuple] = []
+    pending, cells = [], 0
     for batch in batches:
         for file in zip(*batch.columns):
             for row in _file_rows(*(field.as_py() for field in file)):
                 pending.append(row)
-                if len(pending) == _ROWS_PER_BATCH:
+                cells += len(row.get("headers", ())) + 1
+                if cells >= _CELLS_PER_BATCH:
                     yield pa.RecordBatch.from_struct_array(pa.array(pending, ROW_TYPE))
-                    pending = []
+                    pending, cells = [], 0
     if pending:
         yield pa.RecordBatch.from_struct_array(pa.array(pending, ROW_TYPE))
 
 
-def _file_rows(path: str, saved_at: datetime, content: bytes, wanted: list[dict]) -> list[tuple]:
+def _file_rows(path: str, saved_at: datetime, content: bytes, wanted: list[dict]) -> list[dict]:
     """All rows of the wanted sheets, or else a single row with the reason; never a part."""
+    file = {"file_path": path, "saved_at": saved_at}
     try:
         book = _Workbook(content)
         return [
-            (path, saved_at, index, name, *row, None)
+            {**file, "sheet_index": index, "sheet_name": name, **row}
             for index, (name, part) in enumerate(book.sheets)
             if any(_selects(index, name, **selector) for selector in wanted)
             for row in book.rows(part)
         ]
-    except _DAMAGE as error:
-        return [(path, saved_at, None, None, None, None, None, f"{type(error).__name__}: {error}")]
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Damage can surface as almost any error of the archive and XML readers.
+        return [{**file, "error": f"{type(error).__name__}: {error}"}]
 
 
 def _selects(index: int, name: str, first: bool, names: list[str], tokens: list[str]) -> bool:
@@ -103,21 +97,27 @@ class _Workbook:
         )
         self._epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
         shared = self._xml(parts["sharedStrings"]) if "sharedStrings" in parts else ()
-        self._strings = [self._text(item) for item in shared]
+        self._strings = dict(enumerate(map(self._text, shared)))
         self._date_styles = _date_styles(self._xml(parts["styles"])) if "styles" in parts else ()
 
-    def rows(self, part: str) -> list[tuple[int, list[str], list[Cell]]]:
+    def rows(self, part: str) -> list[dict]:
         """Row number, headers and cells of each row below the first that is not blank."""
         filled, row_no, row_tag = {}, 0, self._namespace + "row"
         with self._archive.open(part) as sheet:
             for _, element in ElementTree.iterparse(sheet):
                 if element.tag == row_tag:
                     row_no = int(element.get("r", row_no + 1))
+                    if not 0 < row_no < 2**63:
+                        raise ValueError(f"invalid row number {row_no}")
                     if cells := self._cells(element):
                         filled[row_no] = cells
                     element.clear()
         headers = _headers(filled.get(1, []), max(map(len, filled.values()), default=0))
-        return [(row_no, headers, cells) for row_no, cells in filled.items() if row_no > 1]
+        return [
+            {"row_no": row_no, "headers": headers, "cells": cells}
+            for row_no, cells in filled.items()
+            if row_no > 1
+        ]
 
     def _cells(self, row: Element) -> list[Cell]:
         filled, column = {}, -1

@@ -85,13 +85,8 @@ def _revise_bursts(release: Release, batch: DataFrame) -> None:
         F.col("update_time").alias("ended_at"),
         F.lit(1).cast("long").alias("notice_count"),
     )
-    upsert(
-        release,
-        BURSTS.events_table,
-        notices,
-        month_of("started_at"),
-        lambda rows: _merged(rows, ["origin_id", "slot", "title"]),
-    )
+    keys, by_month = ["origin_id", "slot", "title"], month_of("started_at")
+    upsert(release, BURSTS.events_table, notices, keys, by_month, lambda rows: _merged(rows, keys))
     changes = notices.select("origin_id", F.col("started_at").alias("position"))
     BURSTS.revise(release, changes, _bursts)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from recoup.functions.dates import month_of
 from recoup.operators.frames import stack
+from recoup.operators.joins import balanced_join
 from recoup.sinks.store import Release
 from recoup.workspace import stage
 
@@ -66,7 +67,8 @@ class Runs:
         )
         stored = release.read(self.table).join(spans, "origin_id", "left")
         months = self._months_to_read(release, spans, stored.where(self._touches_span()))
-        events = release.read(self.events_table, months).join(spans, "origin_id", "left_semi")
+        events = release.read(self.events_table, months)
+        events = balanced_join(events, spans, ["origin_id"], "left_semi", spread_by=events.columns)
         revised = find(events).join(spans, "origin_id").where(self._touches_span())
         kept = stored.where(~self._touches_span())
         release.replace(self.table, stack(kept, revised).drop("span_from", "span_to"))

@@ -25,6 +25,8 @@ UPGRADE_DAYS_TABLE = "upgrade_days"
 DEAL_DAYS_TABLE = "deal_days"
 REVENUE_TABLE = "post_upgrade_revenue"
 
+_HANDLE_DAY = ["account_id", "date"]
+
 
 def follow_first_upgrades(
     notifications: DataFrame, directory: DataFrame, store: Store, buckets: int = 16
@@ -39,12 +41,12 @@ def follow_first_upgrades(
         changes = per_account.join(handles, "origin_id").select(
             "account_id", *NOTICE_ORDER, "origin_id", "notice_count"
         )
-        upsert(release, REGISTER_TABLE, changes, bucket, lambda rows: _pooled(rows, "account_id"))
+        upsert(release, REGISTER_TABLE, changes, ["account_id"], bucket, _pooled)
 
     return into_store(upgrade_notices(notifications), store, update)
 
 
-def _pooled(notices: DataFrame, key: str) -> DataFrame:
+def _pooled(notices: DataFrame, key: str = "account_id") -> DataFrame:
     return earliest_per_key(notices, [key], NOTICE_ORDER, summed=["notice_count"])
 
 
@@ -66,7 +68,8 @@ def follow_post_upgrade_revenue(
         new_deals = batch.where(~is_notice).select(
             "account_id", "date", F.lit(1).cast("long").alias("deal_count"), "amount"
         )
-        months = set(upsert(release, DEAL_DAYS_TABLE, new_deals, month_of("date"), _per_day))
+        by_month = month_of("date")
+        months = set(upsert(release, DEAL_DAYS_TABLE, new_deals, _HANDLE_DAY, by_month, _per_day))
         if moved := _update_upgrade_days(release, batch.where(is_notice), books):
             months |= {month for month in release.partitions(DEAL_DAYS_TABLE) if month >= moved}
         counted = deal_days_since_upgrade(
@@ -83,13 +86,13 @@ def follow_post_upgrade_revenue(
 
 
 def _per_day(deals: DataFrame) -> DataFrame:
-    return deals.groupBy("account_id", "date").agg(
+    return deals.groupBy(*_HANDLE_DAY).agg(
         sum_counts("deal_count").alias("deal_count"), sum_money("amount").alias("amount")
     )
 
 
 def _update_upgrade_days(release: Release, batch: DataFrame, books: Books) -> str | None:
-    """Take in new notices. Returns the first month that an old or new, changed day lies in."""
+    """Take in new notices. Returns the first month from which a changed upgrade day matters."""
     notices = batch.select("origin_id", *NOTICE_ORDER)
     if UPGRADE_DAYS_TABLE in release and notices.isEmpty():
         return None

@@ -10,9 +10,10 @@ from tests.support.tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that, like a cluster, tries a failed task again."""
     session = (
         session_builder("recoup-tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.showConsoleProgress", "false")

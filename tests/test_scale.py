@@ -3,14 +3,19 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from recoup.analytics.deals import statements
+from recoup.definitions import definition
 from recoup.ledgers import ads
 from recoup.ledgers.books import Books
 from recoup.ledgers.deals import deals_since_upgrade
 from recoup.reports.payback import report_on
 from recoup.settings import AS_OF, Rules
-from tests.support.compare import rows_of
+from recoup.sinks.store import Store
+from recoup.sources.tables import read_table
+from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.plans import plan_of
 
 
@@ -63,3 +68,22 @@ def test_a_day_with_a_trillion_ledger_rows_is_added_up_without_forming_them(spar
     slots = readings.withColumn("pos_type", F.explode(F.lit([1, 4])))
     totals = ads.ad_day_totals(readings.select("origin_id").distinct(), readings, slots)
     assert rows_of(totals, "row_count", "amount") == [(10**12, 10**12)]
+
+
+def test_tasks_that_fail_midway_lose_and_double_nothing(spark_at_scale, messy_dir, output_dir):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    def unreliable(name: str):
+        rows = read_table(spark_at_scale, messy_dir, name)
+        return rows.mapInArrow(fail_once, rows.schema)
+
+    books = Books(spark_at_scale, unreliable)
+    with Store(spark_at_scale, output_dir).release() as release:
+        reported = deals_since_upgrade(books.deals, books.upgrades, AS_OF)
+        release.replace("deal_ledger", books.deals)
+        release.replace("account_deal_statement", statements(reported))
+    for name in ("deal_ledger", "account_deal_statement"):
+        assert_matches_sql(release.read(name), definition(name), messy_dir)

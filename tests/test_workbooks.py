@@ -103,6 +103,7 @@ def test_a_damaged_workbook_is_quarantined_whole(spark, tmp_path, output_dir):
         "cut off.xlsx": whole[: len(whole) // 2],
         "empty.xlsx": b"",
         "plain text.xlsx": "账号,ID\n".encode(),
+        "row out of range.xlsx": archive({"sheet": f'<row r="{10**30}"><c><v>1</v></c></row>'}),
         "second sheet broken.xlsx": archive({**second_row("<c><v>1</v></c>"), "other": "<row>"}),
         "string missing.xlsx": archive(second_row('<c t="s"><v>9</v></c>')),
         "wrong address.xlsx": archive(second_row('<c r="ZZZZZZ2"><v>1</v></c>')),

@@ -14,12 +14,20 @@ from recoup import catalog
 from recoup.plans.extract import extract_tables
 from recoup.session import session_builder
 from recoup.settings import Rules, as_of_day
+from recoup.sinks.formats import WRITE_OPTIONS
 from recoup.sinks.store import Store
 from recoup.sources.database import Database
 from recoup.workspace import staging_scope
 
 _CORRECTIONS = ("every_label", "missing_slot_as_zero", "every_history_file", "month_to_date")
 _PARSERS = {str: str, date: date.fromisoformat, int: int, float: float, Decimal: Decimal}
+_HELP = {
+    "data_dir": "the folder of the input tables",
+    "workbook_dir": "a folder tree of workbooks, read instead of the table workbook_files",
+    "extract_dir": "the output of the extract command, read instead of the database tables",
+    "output_dir": "where to publish the outputs",
+    "connection": "a JSON file with the database's url and properties",
+}
 
 
 def extract(spark: SparkSession, connection: str, output_dir: str) -> DataFrame:
@@ -64,13 +72,23 @@ def _add_parameters(
         flag = "--" + parameter.name.replace("_", "-")
         default = days.get(parameter.name, parameter.default)
         if default is parameter.empty:
-            options.add_argument(flag, required=True)
+            options.add_argument(flag, required=True, help=_HELP.get(parameter.name))
+        elif default is None:
+            options.add_argument(flag, help=_HELP.get(parameter.name))
         elif isinstance(default, Rules):
-            options.add_argument("--corrections", nargs="+", choices=_CORRECTIONS)
+            any_of = f"any of {', '.join(_CORRECTIONS)}"
+            options.add_argument(
+                "--corrections", nargs="+", choices=_CORRECTIONS, metavar="NAME", help=any_of
+            )
         elif isinstance(default, bool):
             options.add_argument(flag, action="store_true")
         elif isinstance(default, tuple):
             options.add_argument(flag, nargs="*", type=_PARSERS[type(default[0])], default=default)
-        elif default is None or type(default) in _PARSERS:
-            parse = _PARSERS.get(type(default), str)
-            options.add_argument(flag, type=parse, default=default, help="default: %(default)s")
+        elif type(default) in _PARSERS:
+            options.add_argument(
+                flag,
+                type=_PARSERS[type(default)],
+                choices=WRITE_OPTIONS if parameter.name == "file_format" else None,
+                default=default,
+                help="default: %(default)s",
+            )

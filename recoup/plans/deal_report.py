@@ -13,8 +13,11 @@ from recoup.operators.frames import renamed, sorted_by, stack
 from recoup.parallel import side_by_side
 from recoup.reports.reconciliation import handles_without_record, reconcile
 from recoup.sinks.store import Release
-from recoup.vocabulary import DEAL_TITLES, DEALS_TABLE, UPGRADES_TABLE
+from recoup.vocabulary import DEAL_TITLES, TABLE_TITLES
 
+# Table names become folders, which a JVM without a UTF-8 locale can create only in ASCII.
+UPGRADES_TABLE = "upgrades"
+DEALS_TABLE = "deals"
 MISSING_HANDLES_TABLE = "missing_handles"
 DEAL_REPORT_INPUTS = ("deal_rows", "roster_rows", "accounts", "notifications", "upgrade_supplement")
 
@@ -66,6 +69,7 @@ def publish_deal_report(
         lambda: release.replace(UPGRADES_TABLE, titled_upgrades, file_format),
     )
     release.withdraw(MISSING_HANDLES_TABLE)
+    release.notes["titles"] = TABLE_TITLES
     return DealReport(
         release.read(UPGRADES_TABLE).toDF(*upgrades.columns),
         release.read(DEALS_TABLE).toDF(*DEAL_TITLES),

@@ -22,6 +22,7 @@ from recoup.vocabulary import LOCK_FILE_PREFIX
 
 cloudpickle.register_pickle_by_value(xlsx)
 
+_SPLITS_PER_CORE = 4
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -107,10 +108,12 @@ def scan_workbooks(files: DataFrame, sheets: Sheets | Column = ALL_SHEETS) -> Da
     work = files.select("file_path", "saved_at", "content", wanted.alias("wanted")).where(
         ~is_lock_file() & (F.size("wanted") > 0)
     )
-    # Decoding costs far more than moving the zipped bytes, so no core is left without files.
+    # Decoding costs far more than moving the zipped bytes. Splits can be uneven or even empty, so
+    # the files are dealt out anew unless every core gets several splits anyway.
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or files.rdd.getNumPartitions() < cores:
-        work = work.repartition(cores, "file_path")
+    splits = 0 if files.isStreaming else files.rdd.getNumPartitions()
+    if splits < cores * _SPLITS_PER_CORE:
+        work = work.repartition(max(cores, splits), "file_path")
     return work.mapInArrow(xlsx.decode_batches, from_arrow_schema(xlsx.ROW_TYPE, True))
 
 

@@ -42,9 +42,8 @@ INLINE_SLOT = 4
 REPORTED_SLOTS = (BOTTOM_SLOT, INLINE_SLOT)
 UPGRADE_NOTICE_TITLE = "帐号成功转为服务号的通知"
 
-# Names and column titles of the published tables.
-UPGRADES_TABLE = "账号升级"
-DEALS_TABLE = "商务收入"
+# Titles of the published tables and of their columns.
+TABLE_TITLES = {"upgrades": "账号升级", "deals": "商务收入"}
 DEAL_TITLES = {
     "account_name": NAME_HEADER,
     "account_id": HANDLE_HEADER,

@@ -11,13 +11,12 @@ import pytest
 from recoup.definitions import definition
 from recoup.plans import queries as jobs
 from recoup.plans.daily_close import INCOMPLETE_TABLE, UNREADABLE_TABLE
-from recoup.plans.deal_report import MISSING_HANDLES_TABLE
+from recoup.plans.deal_report import DEALS_TABLE, MISSING_HANDLES_TABLE, UPGRADES_TABLE
 from recoup.plans.payback_report import PAST_REPORTS_TABLE, PAYBACK_TABLE
 from recoup.settings import AS_OF
 from recoup.sinks.store import Store
 from recoup.sources.schemas import DATABASE_TABLES, SchemaError
 from recoup.sources.tables import read_table
-from recoup.vocabulary import DEALS_TABLE, UPGRADES_TABLE
 from tests.support import sample
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.stops import stopped_at_release
@@ -51,6 +50,7 @@ def test_the_deal_report_is_published_titled_and_in_order(spark_at_scale, sample
     assert set(rows_of(report, "dataset", "published")) == {("upgrades", True), ("deals", True)}
 
     store = Store(spark_at_scale, output_dir)
+    assert store.current().notes["titles"] == {UPGRADES_TABLE: "账号升级", DEALS_TABLE: "商务收入"}
     assert [row["ID"] for row in in_file_order(store, UPGRADES_TABLE)] == ["aa01", "bb02", "cc03"]
     assert in_file_order(store, DEALS_TABLE) == [
         {"账号": "Alpha", "ID": "aa01", "日期": date(2019, 1, 10), "金额": 300},

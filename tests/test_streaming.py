@@ -9,8 +9,9 @@ import pytest
 from recoup import catalog
 from recoup.definitions import definition
 from recoup.sinks.store import Store
+from recoup.sources.tables import stream_table
 from recoup.streaming import queries as streams
-from recoup.streaming.ads import UNTIMELY_TABLE
+from recoup.streaming.ads import TOTALS_TABLE, UNTIMELY_TABLE, follow_ad_totals
 from recoup.streaming.workbooks import quarantined_workbooks
 from recoup.vocabulary import UPGRADE_NOTICE_TITLE
 from tests.support import messy, sample
@@ -49,6 +50,21 @@ def test_arrival_order_stops_and_replays_change_nothing(spark, tmp_path, output_
         assert_matches_sql(run(), definition(name), data_dir)
 
 
+def test_a_running_stream_takes_in_files_one_batch_at_a_time(spark, tmp_path, output_dir):
+    rows, store = messy.tables()["ad_slot_daily"], Store(spark, output_dir)
+    data_dir = str(tmp_path / "data")
+    for third in range(3):
+        add_file(data_dir, "ad_slot_daily", rows[third::3])
+    feed = stream_table(spark, data_dir, "ad_slot_daily", bytes_per_batch=1)
+    running = follow_ad_totals(feed, store).start()
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert store.current().notes["last_batch"] == 2
+    assert_matches_sql(store.read(TOTALS_TABLE), definition("stream_ad_daily_totals"), data_dir)
+
+
 def test_late_rows_connect_extend_and_split_loss_alerts_across_months(spark, tmp_path, output_dir):
     def arrive(offsets, lost: int = 3, delay: int = 0) -> list[tuple]:
         loaded_at = SAVED_AT + timedelta(delay)

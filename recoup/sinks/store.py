@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from recoup.filesystem import FileSystem
-from recoup.operators.frames import no_rows
+from recoup.operators.frames import no_rows, stack
 from recoup.sinks.formats import READ_OPTIONS, WRITE_OPTIONS
 from recoup.workspace import new_folder
 
+MOST_FOLDERS = 64
+
 _PARTITION = "_partition"
 _WHOLE = ""
 _DATA_FOLDER = re.compile(r"(?P<release>[0-9]+)-[0-9a-f]{12}")
@@ -80,7 +82,7 @@ class Release(Tables):
         self._write(table, rows, None, {}, file_format)
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, partition: Column, keys: Iterable[str]
+        self, table: str, rows: DataFrame, partition: Column | None, keys: Iterable[str]
     ) -> None:
         """Make ``rows`` the content of the partitions ``keys``, and leave the others alone."""
         replaced = set(keys)
@@ -88,8 +90,11 @@ class Release(Tables):
         self._write(table, rows, partition, kept, "parquet")
 
     def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
-        """Add ``rows`` to the table."""
-        self._write(table, rows, partition, self._folders_by_key(table), "parquet")
+        """Add ``rows`` to the table. A partition that has gathered many folders is made one."""
+        stored = self._folders_by_key(table)
+        crowded = [key for key, folders in stored.items() if len(folders) >= MOST_FOLDERS]
+        rows = stack(self.read(table, crowded, rows.schema), rows)
+        self.replace_partitions(table, rows, partition, crowded)
 
     def withdraw(self, table: str) -> None:
         """Leave a table out of this release. Its files stay where they are."""
@@ -106,11 +111,7 @@ class Release(Tables):
         else:
             keyed = rows.withColumn(_PARTITION, partition.cast("string"))
             keyed.write.save(path, file_format, partitionBy=_PARTITION, **options)
-            written = {
-                name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}"
-                for name in FileSystem(self.spark, self.root).names(folder)
-                if name.startswith(f"{_PARTITION}=")
-            }
+            written = _partition_folders(FileSystem(self.spark, self.root), folder)
         self._manifest["tables"][table] = {
             "format": file_format,
             "schema": rows.schema.jsonValue(),
@@ -140,20 +141,21 @@ class Store:
         They may be removed once no reader of an earlier release is left.
         """
         manifest = self._latest_manifest()
-        listed = {
-            folder.partition(f"/{_PARTITION}=")[0]
-            for table in manifest["tables"].values()
-            for folders in table["folders"].values()
-            for folder in folders
-        }
-        return [
-            f"{self.root}/{table}/{name}"
+        current = Tables(self.spark, self.root, manifest)
+        listed = {folder for table in manifest["tables"] for folder in current.folders(table)}
+        finished = [
+            f"{table}/{name}"
             for table in self._files.names("")
             for name in self._files.names(table)
             if (written := _DATA_FOLDER.fullmatch(name))
             and int(written["release"]) <= manifest["number"]
-            and f"{table}/{name}" not in listed
         ]
+        leaves = [
+            f"{self.root}/{leaf}"
+            for folder in finished
+            for leaf in _partition_folders(self._files, folder).values() or [folder]
+        ]
+        return [leaf for leaf in leaves if leaf not in listed]
 
     @contextmanager
     def release(self) -> Iterator[Release]:
@@ -182,5 +184,11 @@ def output_store(spark: SparkSession, output_dir: str | None) -> Store:
     return Store(spark, output_dir or new_folder(spark, "output"))
 
 
+def _partition_folders(files: FileSystem, folder: str) -> dict[str, str]:
+    prefix = f"{_PARTITION}="
+    names = [name for name in files.names(folder) if name.startswith(prefix)]
+    return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
+
+
 def _manifest_name(number: int) -> str:
     return f"_releases/{number}.json"

@@ -2,12 +2,15 @@
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from recoup.sources.schemas import checked, ddl
 
 BYTES_PER_BATCH = 256 * 1024**3
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where an input table lies."""
@@ -22,7 +25,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Read an input table, and the files added to it later, as a stream of its declared schema."""
+    """Read an input table, and the files added to it later, as a stream of its declared schema.
+
+    A stream would read a missing column as nulls, so the files that are already there are checked.
+    """
+    try:
+        read_table(spark, data_dir, table)
+    except AnalysisException as error:
+        if error.getCondition() != _NO_FILES_YET:
+            raise
     # The file source takes a plain path only if it is a folder; a pattern may match a file too.
     pattern = re.sub(r"[^/]+$", r"{\g<0>}", table_path(data_dir, table))
     reader = spark.readStream.schema(ddl(table)).option("maxBytesPerTrigger", bytes_per_batch)

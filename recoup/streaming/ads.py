@@ -53,13 +53,15 @@ def pair_ad_slots(ad_slot_daily: DataFrame, store: Store) -> DataStreamWriter:
 def _append_pairs(release: Release, batch: DataFrame) -> None:
     """Only an income that was not seen before makes pairs, so none is ever appended twice."""
     timely = F.datediff(day_of("loaded_at"), "date").between(0, TIMELY_DAYS)
-    release.append(UNTIMELY_TABLE, batch.where(~timely))
+    by_month = month_of("date")
+    release.append(UNTIMELY_TABLE, batch.where(~timely), by_month)
 
     incomes = batch.where(timely).select(*SLOT_KEY, "income")
-    seen = release.read(INCOMES_TABLE, partition_keys(incomes, month_of("date")), incomes.schema)
+    seen = release.read(INCOMES_TABLE, partition_keys(incomes, by_month), incomes.schema)
     fresh = stage(incomes.subtract(seen), "incomes")
-    release.append(INCOMES_TABLE, fresh, month_of("date"))
-    release.append(PAIRS_TABLE, stack(_pairs(fresh, stack(seen, fresh)), _pairs(seen, fresh)))
+    pairs = stack(_pairs(fresh, stack(seen, fresh)), _pairs(seen, fresh))
+    release.append(INCOMES_TABLE, fresh, by_month)
+    release.append(PAIRS_TABLE, pairs, by_month)
 
 
 def _pairs(bottom_from: DataFrame, inline_from: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from recoup.sinks.store import Store
 from recoup.sources.schemas import ddl
 from recoup.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.plans import plan_of
 from tests.support.stops import stopped_at_release
 
 FIRST, SECOND, LAST = loads_cut_at(LOAD_DAYS)
@@ -77,6 +78,11 @@ def test_a_restart_applies_only_the_loads_that_are_left(spark, messy_dir, store,
     assert_matches_sql(query(spark, messy_dir, store.root), definition(name), messy_dir)
 
 
+def test_a_load_is_picked_out_by_the_scan(spark, messy_dir):
+    load = read_table(spark, messy_dir, "ad_slot_daily").where(SECOND.holds("loaded_at"))
+    assert "GreaterThanOrEqual(loaded_at,2019-01-01T00:00)" in plan_of(load)
+
+
 def test_a_load_rewrites_only_the_months_that_it_touches(spark, store):
     def merge(*days: date) -> set[str]:
         rows = [("gh_a", day, 1, 5, 1, 100, datetime(2019, 3, 11)) for day in days]

@@ -1,8 +1,11 @@
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from recoup.sources.schemas import INPUT_COLUMNS, SchemaError, checked
+from recoup.sources.tables import stream_table
 
 
 def test_related_types_are_converted_and_other_columns_left_out(spark):
@@ -23,3 +26,12 @@ def test_one_error_names_every_departure(spark):
         "notifications: notice_id is double, not bigint; title is missing;"
         " update_time is string, not timestamp_ntz"
     )
+
+
+def test_a_stream_may_start_without_files_but_not_on_wrong_ones(spark, tmp_path):
+    folder = tmp_path / "line_spend.parquet"
+    folder.mkdir()
+    assert stream_table(spark, tmp_path, "line_spend").isStreaming
+    pq.write_table(pa.table({"line": ["ads"]}), folder / "part.parquet")
+    with pytest.raises(SchemaError, match="spend is missing"):
+        stream_table(spark, tmp_path, "line_spend")

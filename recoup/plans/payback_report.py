@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.ledgers.books import Books
-from recoup.reports.lines import revenue_entries
+from recoup.reports.lines import line_amounts
 from recoup.reports.payback import past_reports, report_on, titled, untitled
 from recoup.sinks.store import Release, Store
 
@@ -35,7 +35,7 @@ def backfill_payback_reports(
         raise ValueError(f"the first as-of day {first} lies after the last, {last}")
     stored = set() if rebuild else set(store.current().partitions(PAST_REPORTS_TABLE))
     if due := [day for day in days if str(day) not in stored]:
-        reports = past_reports(revenue_entries(books), books.table("line_spend"), due[0], due[-1])
+        reports = past_reports(line_amounts(books), books.table("line_spend"), due[0], due[-1])
         writers = min(len(due), store.spark.sparkContext.defaultParallelism)
         by_day = reports.where(F.col("as_of").isin(due)).repartition(writers, "as_of")
         with store.release() as release:

@@ -65,6 +65,18 @@ def amounts_with_batches(entries: DataFrame, *keys: Column | str) -> DataFrame:
     return _repeated_under(sums, {batch: F.col(batch) for batch in batches}).drop(*batches)
 
 
+def line_amounts(books: Books) -> DataFrame:
+    """Partial sums by day for every line and batch that earns money.
+
+    Top-ups and ads are summed apart, so neither waits for the other, and two reports under
+    different rules share one pass over the top-ups.
+    """
+    books.require(*_REVENUE_INPUTS)
+    ads = books.ad_totals.groupBy("date").agg(sum_money("amount").alias("amount"))
+    topups = amounts_with_batches(topup_entries(books.table("topup_rows")))
+    return stack(topups, ads.withColumn("line", F.lit("ads")))
+
+
 def with_subtotals(rows: DataFrame) -> DataFrame:
     """Repeat each row under the subtotals that include its line, ready to be added up by line."""
     return _repeated_under(

@@ -12,8 +12,7 @@ from recoup.operators.frames import calendar, renamed, stack
 from recoup.reports.lines import (
     BASE_LINES,
     LINE_NUMBERS,
-    amounts_with_batches,
-    revenue_entries,
+    line_amounts,
     spend_by_line,
     spend_with_subtotals,
     with_subtotals,
@@ -26,7 +25,7 @@ from recoup.vocabulary import LINE_LABELS, PAYBACK_TITLES
 def payback_lines(
     amounts: DataFrame, line_spend: DataFrame, as_of: date, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """The report's eight rows from ``amounts_with_batches`` and the recorded spend."""
+    """The report's eight rows from ``line_amounts`` and the recorded spend."""
     lines = (
         with_subtotals(stack(amounts, spend_by_line(line_spend)))
         .groupBy("line")
@@ -37,21 +36,20 @@ def payback_lines(
 
 def report_on(books: Books, as_of: date) -> DataFrame:
     """The report on a portfolio's books, under their rules."""
-    amounts = amounts_with_batches(revenue_entries(books))
-    return payback_lines(amounts, books.table("line_spend"), as_of, books.rules)
+    return payback_lines(line_amounts(books), books.table("line_spend"), as_of, books.rules)
 
 
-def past_reports(entries: DataFrame, line_spend: DataFrame, first: date, last: date) -> DataFrame:
-    """The report for every as-of day in a range, each from the entries dated up to that day.
+def past_reports(amounts: DataFrame, line_spend: DataFrame, first: date, last: date) -> DataFrame:
+    """The report for every as-of day in a range, each from the amounts dated up to that day.
 
     The ledgers are read once, however many days there are: the reports are running sums over a
     table with one row per line and day.
     """
-    every_day = calendar(entries.sparkSession, first, last).withColumn(
+    every_day = calendar(amounts.sparkSession, first, last).withColumn(
         "line", F.explode(F.lit(list(BASE_LINES)))
     )
     daily = (
-        with_subtotals(stack(amounts_with_batches(entries), every_day))
+        with_subtotals(stack(amounts, every_day))
         .where(F.col("date") <= last)
         .groupBy("line", F.col("date").alias("as_of"))
         .agg(sum_money("amount").alias("day_revenue"))

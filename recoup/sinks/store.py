@@ -2,8 +2,8 @@
 
 Overwriting a Parquet folder is neither atomic nor safe to interrupt. A release therefore has Spark
 write into new folders, and then adds one small numbered manifest that lists the current folders of
-every table. A run that stops before that has changed nothing. Nothing is deleted, and a store has
-one writer at a time.
+every table. A run that stops before that has changed nothing. A store has one writer at a time.
+Nothing is deleted, and a retention job must leave the manifests in place.
 
     <root>/_releases/7.json
     <root>/<table>/<release>-<id>/[_partition=<key>/]part-*

@@ -12,7 +12,7 @@ from operator import or_
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
 from recoup.filesystem import FileSystem
 from recoup.functions.text import file_name_of
@@ -23,6 +23,7 @@ from recoup.vocabulary import LOCK_FILE_PREFIX
 cloudpickle.register_pickle_by_value(xlsx)
 
 _SPLITS_PER_CORE = 4
+_SCANNED_SCHEMA = from_arrow_type(xlsx.ROW_TYPE, prefer_timestamp_ntz=True)
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -114,7 +115,7 @@ def scan_workbooks(files: DataFrame, sheets: Sheets | Column = ALL_SHEETS) -> Da
     splits = 0 if files.isStreaming else files.rdd.getNumPartitions()
     if splits < cores * _SPLITS_PER_CORE:
         work = work.repartition(max(cores, splits), "file_path")
-    return work.mapInArrow(xlsx.decode_batches, from_arrow_schema(xlsx.ROW_TYPE, True))
+    return work.mapInArrow(xlsx.decode_batches, _SCANNED_SCHEMA)
 
 
 def sheet_rows(scanned: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ Every job in this package returns a writer, and leaves the trigger to its caller
 """
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,6 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from recoup.sinks.store import Release, Store
 from recoup.workspace import staging_scope
 
+# PySpark prepares its callbacks on first use, which two threads must not do at once.
+_REGISTERING = Lock()
+
 
 def into_store(
     stream: DataFrame, store: Store, apply: Callable[[Release, DataFrame], object]
@@ -35,7 +39,8 @@ def into_store(
             release.notes["last_batch"] = number
 
     checkpoint = f"{store.root}/_stream"
-    return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
+    with _REGISTERING:
+        return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -1,10 +1,12 @@
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from recoup.filesystem import FileSystem
 from recoup.session import session_builder
-from tests.support import messy, sample
+from tests.support import messy, sample, stops
 from tests.support.tables import write_tables
 
 
@@ -38,6 +40,13 @@ def spark_at_scale(spark):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_releases():
+    """Lets ``stops.stopped_at_release`` interrupt a job."""
+    with patch.object(FileSystem, "create_text", stops.create_text_or_stop):
+        yield
+
+
 @pytest.fixture(scope="session")
 def given_dir() -> str:
     """A realistic portfolio of about 150 accounts."""

@@ -1,25 +1,37 @@
 """Stopping a job at the moment at which it publishes a release."""
 
 from contextlib import contextmanager
-from unittest.mock import patch
+from itertools import count
 
 import pytest
 
 from recoup.filesystem import FileSystem
 
+_create_text = FileSystem.create_text
+_stops_by_root = {}
+
+
+def create_text_or_stop(files: FileSystem, name: str, text: str) -> None:
+    """Stands in for ``FileSystem.create_text`` during the tests."""
+    root = files.qualified_root().removeprefix("file:")
+    _stops_by_root.get(root, _create_text)(files, name, text)
+
 
 @contextmanager
-def stopped_at_release(number: int = 1, published: bool = False):
-    """The block must fail just before, or just after, it publishes its n-th release."""
-    create_text, attempts = FileSystem.create_text, []
+def stopped_at_release(root: str, number: int = 1, published: bool = False):
+    """The block must fail just before, or just after, it publishes its n-th release in ``root``."""
+    attempts = count(1)
 
     def stop(files: FileSystem, name: str, text: str) -> None:
-        attempts.append(name)
-        if len(attempts) < number or published:
-            create_text(files, name, text)
-        if len(attempts) == number:
+        attempt = next(attempts)
+        if attempt < number or published:
+            _create_text(files, name, text)
+        if attempt == number:
             raise RuntimeError("stopped by the test")
 
-    with patch.object(FileSystem, "create_text", stop):
+    _stops_by_root[root] = stop
+    try:
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+    finally:
+        del _stops_by_root[root]

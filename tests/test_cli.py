@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -6,11 +7,16 @@ from recoup import catalog, cli
 from tests.support.compare import rows_of
 
 
-@pytest.mark.parametrize("name", catalog.queries())
-def test_every_query_is_a_command_with_help(name, capsys):
-    with pytest.raises(SystemExit) as stop:
-        cli.main([name, "--help"])
-    assert stop.value.code == 0 and "--data-dir" in capsys.readouterr().out
+def test_every_query_is_a_command_with_help(capsys):
+    for name in catalog.queries():
+        with pytest.raises(SystemExit) as stop:
+            cli.main([name, "--help"])
+        assert stop.value.code == 0 and "--data-dir" in capsys.readouterr().out, name
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in catalog.queries() if f"| `{name}` |" not in readme] == []
 
 
 def test_days_default_to_a_run_today():

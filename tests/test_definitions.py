@@ -4,32 +4,45 @@ import pytest
 
 from recoup import catalog
 from recoup.definitions import definition, has_definition
-from recoup.parallel import side_by_side
 from tests.support.compare import assert_matches_sql
+from tests.support.together import run_together
 
 QUERIES = catalog.queries()
 DEFINED = [name for name in QUERIES if has_definition(name)]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, spark_at_scale, given_dir, messy_dir, empty_dir, name):
-    def check(session, data_dir):
+@pytest.fixture(scope="module")
+def comparisons(request, spark, spark_at_scale, given_dir, messy_dir, empty_dir):
+    portfolios = {
+        "given": (spark, given_dir),
+        "messy": (spark_at_scale, messy_dir),
+        "empty": (spark, empty_dir),
+    }
+
+    def compare(name: str, portfolio: str) -> None:
+        session, data_dir = portfolios[portfolio]
         assert_matches_sql(QUERIES[name](session, data_dir), definition(name), data_dir)
 
-    side_by_side(
-        spark,
-        lambda: check(spark, given_dir),
-        lambda: check(spark_at_scale, messy_dir),
-        lambda: check(spark, empty_dir),
-    )
+    return run_together(request, compare)
+
+
+@pytest.mark.parametrize("portfolio", ["given", "messy", "empty"])
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition(request, comparisons, name, portfolio):
+    comparisons[request.node.name].result()
+
+
+@pytest.fixture(scope="module")
+def trial_runs(request, spark_at_scale, messy_dir, empty_dir):
+    def run(name: str) -> None:
+        on_messy = QUERIES[name](spark_at_scale, messy_dir)
+        on_empty = QUERIES[name](spark_at_scale, empty_dir)
+        assert on_empty.dtypes == on_messy.dtypes
+        assert len(on_empty.collect()) <= len(on_messy.collect()) > 0
+
+    return run_together(request, run)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - DEFINED))
-def test_other_query_keeps_its_columns_on_any_input(spark_at_scale, messy_dir, empty_dir, name):
-    on_messy, on_empty = side_by_side(
-        spark_at_scale,
-        lambda: QUERIES[name](spark_at_scale, messy_dir),
-        lambda: QUERIES[name](spark_at_scale, empty_dir),
-    )
-    assert on_empty.dtypes == on_messy.dtypes
-    assert len(on_empty.collect()) <= len(on_messy.collect()) > 0
+def test_other_query_keeps_its_columns_on_any_input(request, trial_runs, name):
+    trial_runs[request.node.name].result()

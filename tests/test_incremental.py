@@ -68,11 +68,11 @@ def test_deal_files_commute_and_each_is_recorded_once(spark, messy_dir, store):
 @pytest.mark.parametrize("name", ["ad_slot_upsert", "follower_upsert", "deal_ledger_incremental"])
 def test_a_restart_applies_only_the_loads_that_are_left(spark, messy_dir, store, name):
     query = catalog.queries("incremental")[name]
-    with stopped_at_release(2):
+    with stopped_at_release(store.root, 2):
         query(spark, messy_dir, store.root)
     assert store.current().notes["loads"] == [str(FIRST)]
 
-    with stopped_at_release(1, published=True):
+    with stopped_at_release(store.root, 1, published=True):
         query(spark, messy_dir, store.root)
     assert store.current().notes["loads"] == [str(FIRST), str(SECOND)]
     assert_matches_sql(query(spark, messy_dir, store.root), definition(name), messy_dir)

@@ -93,7 +93,7 @@ def test_a_bad_input_fails_the_close_before_anything_is_written(spark, tmp_path,
 
 def test_a_stopped_close_shows_nothing_and_a_restart_completes_it(spark, sample_dir, output_dir):
     store = Store(spark, f"{output_dir}/{AS_OF}")
-    with stopped_at_release():
+    with stopped_at_release(store.root):
         jobs.daily_close_run(spark, sample_dir, output_dir=output_dir)
     assert PAYBACK_TABLE not in store.current() and DEALS_TABLE not in store.current()
 
@@ -163,7 +163,7 @@ def test_a_backfill_resumes_and_rewrites_only_the_days_it_is_told_to(spark, samp
 
     backfill(7, 8)
     before = folders()
-    with stopped_at_release():
+    with stopped_at_release(output_dir):
         backfill(6, 10)
     assert folders() == before
 

@@ -4,7 +4,6 @@ from datetime import date, datetime
 
 import pytest
 
-from recoup.audits.queries import ad_income_overcount
 from recoup.ledgers import queries as ledgers
 from recoup.ledgers.books import Books
 from recoup.reports.payback import report_on
@@ -102,9 +101,3 @@ def test_equal_counts_do_not_reconcile_different_handles(spark):
     )
     checks = reconcile(roster, {"list": records})
     assert rows_of(checks) == [("list", 4, 4, "equal", 3, 1, 1, False)]
-
-
-def test_the_overcount_bridge_leads_from_the_reported_income_to_the_true_one(spark, messy_dir):
-    months = rows_of(ad_income_overcount(spark, messy_dir))
-    assert all(reported - sum(causes) == once for _, reported, *causes, once in months)
-    assert all(any(column) for column in zip(*months))

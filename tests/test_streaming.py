@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from functools import partial
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -18,6 +19,7 @@ from tests.support import messy, sample
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.stops import stopped_at_release
 from tests.support.tables import SAVED_AT, add_file, unpack_workbooks, write_tables
+from tests.support.together import run_together
 from tests.support.workbooks import workbook, write_tree
 
 STREAMED_TABLES = {
@@ -31,25 +33,36 @@ STREAMED_TABLES = {
 }
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_arrival_order_stops_and_replays_change_nothing(spark, tmp_path, output_dir, name):
-    tables = messy.tables(seed=2)
+def deliver_in_thirds(spark, folder: Path, name: str) -> None:
+    """Shuffled rows arrive in three parts. One run stops before it publishes, and one after."""
+    tables, output_dir = messy.tables(seed=2), str(folder / name / "output")
     streamed = {table: tables[table] for table in STREAMED_TABLES[name]}
     for rows in streamed.values():
         Random(7).shuffle(rows)
     first_third = {table: rows[::3] for table, rows in streamed.items()}
-    data_dir = write_tables(tmp_path / "data", tables | first_third)
+    data_dir = write_tables(folder / name / "data", tables | first_third)
     run = partial(catalog.queries("streaming")[name], spark, data_dir, output_dir)
     assert_matches_sql(run(), definition(name), data_dir)
 
     for third, published in ((1, False), (2, True)):
         for table, rows in streamed.items():
             add_file(data_dir, table, rows[third::3])
-        with stopped_at_release(published=published):
+        with stopped_at_release(output_dir, published=published):
             run()
         assert_matches_sql(run(), definition(name), data_dir)
 
 
+@pytest.fixture(scope="module")
+def deliveries(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+    return run_together(request, partial(deliver_in_thirds, spark, folder))
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_arrival_order_stops_and_replays_change_nothing(request, deliveries, name):
+    deliveries[request.node.name].result()
+
+
 def test_a_running_stream_takes_in_files_one_batch_at_a_time(spark, tmp_path, output_dir):
     rows, store = messy.tables()["ad_slot_daily"], Store(spark, output_dir)
     data_dir = str(tmp_path / "data")

@@ -30,7 +30,7 @@ class Rules:
         cohort_token: Text that a roster label must contain to belong to the reported cohort.
         upgrade_title: Title of the notice that announces the upgrade to a service account.
         ad_start: First day for which ad revenue is taken from the database.
-        every_label: Take all matching labels of a roster sheet, not only the last to appear.
+        every_label: Take all matching labels of a roster sheet, not only the last introduced.
         missing_slot_as_zero: Count the income of days on which only one ad slot reported.
         every_history_file: Add all archived ad exports, not only the first by name.
         month_to_date: Let "this month" run from its first day to the as-of day, instead of

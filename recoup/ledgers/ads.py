@@ -14,12 +14,12 @@ from recoup.functions.columns import sum_counts
 from recoup.functions.money import WIDE_INTEGER, from_cents, money, money_or_zero
 from recoup.ledgers.readings import DAY_KEY, FOLLOWER_COUNTS, SLOT_KEY, in_reported_slot
 from recoup.operators.frames import stack
-from recoup.operators.joins import balanced_join
+from recoup.operators.joins import balanced_join, many_to_many_join
 from recoup.settings import STANDARD_RULES, Rules
 from recoup.vocabulary import AD_TITLES, BOTTOM_SLOT, HISTORY_FILE_TOKEN, INLINE_SLOT
 
 _SLOTS = {"bottom": BOTTOM_SLOT, "inline": INLINE_SLOT}
-_FOLLOWER_ROW = ["date", "last_loaded_at", *FOLLOWER_COUNTS]
+_FOLLOWER_ROW = ["date", *FOLLOWER_COUNTS]
 
 
 def _distinct_figures(slots: DataFrame) -> DataFrame:
@@ -42,8 +42,7 @@ def _bottom_and_inline(slots: DataFrame) -> list[DataFrame]:
 
 def slots_side_by_side(slots: DataFrame) -> DataFrame:
     """The distinct bottom and in-article readings of each account and day, beside each other."""
-    bottom, inline = _bottom_and_inline(slots)
-    return bottom.join(inline, DAY_KEY, "full")
+    return many_to_many_join(_bottom_and_inline(slots), DAY_KEY, "full")
 
 
 def database_ad_rows(
@@ -52,11 +51,11 @@ def database_ad_rows(
     """The ledger rows of the given accounts. An ad day without a follower row has none."""
     reported = F.col("date") >= rules.ad_start
     names = accounts.select("origin_id", "account_name")
-    days = balanced_join(followers.where(reported), names, ["origin_id"], spread_by=_FOLLOWER_ROW)
-    sides = _bottom_and_inline(slots.where(reported))
+    counts = followers.where(reported).select("origin_id", *_FOLLOWER_ROW)
+    days = balanced_join(counts, names, ["origin_id"], spread_by=_FOLLOWER_ROW)
     income = money_or_zero if rules.missing_slot_as_zero else F.col
     return (
-        balanced_join(days, sides, DAY_KEY, "left", spread_by=_FOLLOWER_ROW)
+        many_to_many_join([days, *_bottom_and_inline(slots.where(reported))], DAY_KEY, "left")
         .withColumn("total_income", money(income("bottom_income") + income("inline_income")))
         .select(*AD_TITLES)
     )

@@ -1,21 +1,24 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from math import prod
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recoup.operators.frames import stack
+from recoup.operators.frames import computed_once, stack
 from recoup.workspace import stage
 
 _SLICES_PER_PARTITION = 4
 _BUCKETS_PER_SLICE = 16
 _ROW_WISE_JOINS = ("inner", "left", "left_semi", "left_anti")
+_MANY_TO_MANY_JOINS = ("inner", "left", "full")
 
 
 def balanced_join(
     rows: DataFrame,
-    lookups: DataFrame | Sequence[DataFrame],
+    lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     *,
@@ -23,44 +26,69 @@ def balanced_join(
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)``, without sending a hot key of ``rows`` to a single task.
 
-    A lookup within the session's broadcast threshold is broadcast. A larger one is joined with a
-    salt: the rows of hot keys are dealt into slices by the hash of the ``spread_by`` columns, which
-    should tell rows apart, and only those keys' lookup rows are copied to each slice. The salt
-    depends on nothing but the row, so a retried task deals the same way.
-
-    Several lookups on the same keys are joined in turn, and share one shuffle of ``rows``.
+    A lookup within the session's broadcast threshold is broadcast. For a larger one, the rows are
+    first counted in buckets of keys. Those of hot buckets, if there are any, are dealt into slices
+    by the ``spread_by`` columns, and only their lookup rows are copied to each slice. A lookup that
+    can have hot keys of its own needs ``many_to_many_join``.
     """
     if how not in _ROW_WISE_JOINS:
         raise ValueError(f"a balanced join must be one of {_ROW_WISE_JOINS}, got {how!r}")
-    keys, lookups = list(keys), [lookups] if isinstance(lookups, DataFrame) else lookups
-    if all(map(fits_broadcast, lookups)):
-        lookups = [F.broadcast(lookup) for lookup in lookups]
-    else:
-        rows, *lookups = _salted(rows, lookups, keys, spread_by)
-        keys.append("_salt")
-    for lookup in lookups:
-        rows = rows.join(lookup, keys, how)
-    return rows.drop("_salt")
-
-
-def _salted(
-    rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str], spread_by: Sequence[str]
-) -> list[DataFrame]:
-    """The rows and then each lookup, with a ``_salt`` column."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_count = partitions * _SLICES_PER_PARTITION
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+
     same_typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
-    bucket = F.pmod(F.xxhash64(*same_typed_keys), slice_count * _BUCKETS_PER_SLICE)
-    hot = F.broadcast(_hot_buckets(rows, bucket, slice_count))
-    slices = F.coalesce("_slices", F.lit(1))
+    bucket = F.pmod(F.xxhash64(*same_typed_keys), _slice_count(rows) * _BUCKETS_PER_SLICE)
+    buckets = rows.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_work"))
+    buckets = stage(buckets, "key-counts")
+    total, fullest = buckets.agg(F.sum("_work"), F.max("_work")).first()
+    if total is None or fullest * _slice_count(rows) <= total:
+        return rows.join(lookup, list(keys), how)
+    hot = F.broadcast(_above_one_slice(buckets, F.lit(total)))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         sliced = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
         return sliced.select(*side.columns, salt.alias("_salt"))
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), slices))
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    return [dealt, *[salted(lookup, every_slice) for lookup in lookups]]
+    dealt, copied = salted(rows, _own_slice(spread_by)), salted(lookup, F.explode(_every_slice()))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def many_to_many_join(
+    sides: Sequence[DataFrame], keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two or more sides in turn, of which any can hold very many rows of one key.
+
+    A key's work is the product of its row counts. Where that is a large part of all work, the key's
+    rows on its largest side are dealt into slices, and its rows on the others are copied to each.
+    Nothing is counted or sliced if Spark can broadcast the sides that would need it.
+    """
+    if how not in _MANY_TO_MANY_JOINS:
+        raise ValueError(f"a many-to-many join must be one of {_MANY_TO_MANY_JOINS}, got {how!r}")
+
+    def joined(frames: Sequence[DataFrame], *on: str) -> DataFrame:
+        return reduce(lambda left, right: left.join(right, list(on), how), frames)
+
+    # A full join shuffles its first side too, however small the others are.
+    if all(map(fits_broadcast, sides if how == "full" else sides[1:])):
+        return joined(sides, *keys)
+
+    work = _work_per_key(sides, keys)
+    hot = _above_one_slice(work, work.agg(F.sum("_work")).scalar())
+    # Each side's own filters must stay out of the count, or the sides could not share it.
+    hot = F.broadcast(computed_once(hot, *keys))
+    marks = [f"_copy_{number}" for number in range(len(sides))]
+
+    def salted(number: int, side: DataFrame) -> DataFrame:
+        is_copy = (F.col("_largest") != number).eqNullSafe(True)
+        salts = F.when(is_copy, _every_slice()).otherwise(F.array(_own_slice(side.columns)))
+        return side.join(hot, list(keys), "left").select(
+            *side.columns, is_copy.alias(marks[number]), F.explode(salts).alias("_salt")
+        )
+
+    rows = joined([salted(*numbered) for numbered in enumerate(sides)], *keys, "_salt")
+    # In a slice that was dealt no row, an outer join would take the copies for unmatched rows.
+    only_copies = F.least(*marks)
+    return rows.where(~only_copies).drop("_salt", *marks)
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -69,16 +97,42 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return int(str(size)) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_buckets(rows: DataFrame, bucket: Column, slice_count: int) -> DataFrame:
-    """The buckets of keys that hold more than one slice of all rows, and the slices each needs.
+def _work_per_key(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """How many rows joining each key gives at most, and the number of its largest side."""
+    numbers = range(len(sides))
+    mentions = stack(*[sides[n].select(*keys, F.lit(n).alias("_side")) for n in numbers])
+    sizes = [F.count_if(F.col("_side") == n) for n in numbers]
+    return mentions.groupBy(*keys).agg(
+        prod(F.greatest(size, F.lit(1.0)) for size in sizes).alias("_work"),
+        (F.array_position(F.array(*sizes), F.greatest(*sizes)) - 1).alias("_largest"),
+    )
+
+
+def _slice_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
 
-    Fewer than ``slice_count`` buckets can do so, however large the data is. That bound is what
-    makes them safe to broadcast.
+
+def _above_one_slice(groups: DataFrame, total: Column) -> DataFrame:
+    """The groups with more than one slice of the ``total`` work, and the ``_slices`` each needs.
+
+    There are fewer such groups than slices, however large the data is. That bound is what makes
+    them safe to broadcast.
     """
-    counts = stage(rows.groupBy(bucket.alias("_bucket")).count(), "key-counts")
-    slice_rows = counts.agg(F.sum("count") / slice_count).scalar()
-    needed = counts.select("_bucket", F.ceil(F.col("count") / slice_rows).alias("_slices"))
-    return needed.where(F.col("_slices") > 1)
+    one_slice = total / _slice_count(groups)
+    needed = groups.withColumn("_slices", F.ceil(F.col("_work") / one_slice))
+    return needed.where(F.col("_slices") > 1).drop("_work")
+
+
+def _own_slice(spread_by: Sequence[str]) -> Column:
+    """The slice that a row is dealt to. Exact copies are told apart by the partition they are in.
+
+    Nothing depends on chance or on the order of the rows, so a retried task deals the same way.
+    """
+    return F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), F.coalesce("_slices", F.lit(1)))
+
+
+def _every_slice() -> Column:
+    return F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)
 
 
 def as_of_join(

@@ -11,6 +11,7 @@ from recoup.incremental.feeds import SLOTS_TABLE, merge_slot_rows
 from recoup.incremental.merging import partition_keys
 from recoup.ledgers.readings import DAY_KEY, SLOT_KEY, in_reported_slot, slot_readings, with_income
 from recoup.operators.frames import stack
+from recoup.operators.joins import many_to_many_join
 from recoup.sinks.store import Release, Store
 from recoup.streaming.batches import into_store
 from recoup.vocabulary import BOTTOM_SLOT, INLINE_SLOT
@@ -69,8 +70,7 @@ def _pairs(bottom_from: DataFrame, inline_from: DataFrame) -> DataFrame:
         in_slot = incomes.where(F.col("pos_type") == slot)
         return in_slot.select(*DAY_KEY, F.col("income").alias(name))
 
-    return (
-        side(bottom_from, BOTTOM_SLOT, "bottom_income")
-        .join(side(inline_from, INLINE_SLOT, "inline_income"), DAY_KEY)
-        .withColumn("total_income", money(F.col("bottom_income") + F.col("inline_income")))
-    )
+    bottom = side(bottom_from, BOTTOM_SLOT, "bottom_income")
+    inline = side(inline_from, INLINE_SLOT, "inline_income")
+    total = money(F.col("bottom_income") + F.col("inline_income"))
+    return many_to_many_join([bottom, inline], DAY_KEY).withColumn("total_income", total)

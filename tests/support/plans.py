@@ -1,9 +1,11 @@
 """Looking at how Spark would run a query."""
 
 import io
+from collections import Counter
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -11,3 +13,9 @@ def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
+
+
+def busiest_task_share(frame: DataFrame) -> float:
+    """The largest share of the frame's rows that a single task produces."""
+    tasks = Counter(row.task for row in frame.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()

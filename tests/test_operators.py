@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from decimal import Decimal
+from functools import reduce
 from itertools import combinations, product
 from random import Random
 
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from recoup.operators.components import component_roots
 from recoup.operators.frames import renamed, sorted_by
-from recoup.operators.joins import as_of_join, balanced_join
+from recoup.operators.joins import as_of_join, balanced_join, many_to_many_join
 from recoup.operators.quantiles import exact_quantiles
 from recoup.operators.running import BLOCK, accumulate, in_even_blocks
 from recoup.operators.similar_sets import similar_sets
 from recoup.operators.spelling import nearest_words
 from recoup.operators.winners import earliest_per_key, greatest_per_key
 from tests.support.compare import assert_same_rows, in_order, rows_of
+from tests.support.plans import busiest_task_share, plan_of
 
 
 def skewed_rows(count: int) -> list[tuple]:
@@ -48,6 +50,42 @@ def test_a_salted_join_spreads_the_hot_key_over_all_tasks(spark_at_scale, skewed
     assert len(per_task) == 3
 
 
+def test_even_keys_are_joined_without_a_salt(spark_at_scale):
+    rows = spark_at_scale.range(1000)
+    joined = balanced_join(rows, spark_at_scale.range(0, 2000, 2), ["id"], spread_by=["id"])
+    assert "_salt" not in plan_of(joined) and joined.count() == 500
+
+
+def test_a_salted_join_spreads_exact_copies_too(spark_at_scale):
+    copies = spark_at_scale.range(0, 600, 1, 30).select(F.expr("id div 600").alias("key"))
+    lookup = spark_at_scale.createDataFrame([(0, 1)], "key bigint, found int")
+    assert busiest_task_share(balanced_join(copies, lookup, ["key"], spread_by=["key"])) < 0.7
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "full"])
+@pytest.mark.parametrize("side_count", [2, 3])
+def test_a_many_to_many_join_equals_the_plain_join(spark_at_scale, how, side_count):
+    """There are far more slices than rows, so most keys are sliced and most slices stay empty."""
+    session = spark_at_scale.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "100")
+    sizes_by_key = {None: (2, 2, 2), **dict(enumerate(product([0, 1, 4], repeat=3)))}
+    sides = [
+        session.createDataFrame(
+            [(key, n % 3 or None) for key, sizes in sizes_by_key.items() for n in range(sizes[at])],
+            f"key int, value_{at} int",
+        )
+        for at in range(side_count)
+    ]
+    plain = reduce(lambda left, right: left.join(right, "key", how), sides)
+    assert rows_of(many_to_many_join(sides, ["key"], how)) == rows_of(plain)
+
+
+def test_a_many_to_many_join_refuses_kinds_that_keep_only_the_first_side(skewed):
+    with pytest.raises(ValueError, match="must be one of"):
+        many_to_many_join([skewed, skewed], ["key"], "left_anti")
+
+
 def test_a_balanced_join_refuses_kinds_that_would_repeat_lookup_rows(skewed):
     with pytest.raises(ValueError, match="must be one of"):
         balanced_join(skewed, skewed, ["key"], "full", spread_by=["id"])

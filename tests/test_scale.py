@@ -11,12 +11,13 @@ from recoup.definitions import definition
 from recoup.ledgers import ads
 from recoup.ledgers.books import Books
 from recoup.ledgers.deals import deals_since_upgrade
+from recoup.ledgers.readings import FOLLOWER_COUNTS
 from recoup.reports.payback import report_on
 from recoup.settings import AS_OF, Rules
 from recoup.sinks.store import Store
 from recoup.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.plans import plan_of
+from tests.support.plans import busiest_task_share, plan_of
 
 
 def test_the_payback_report_filters_and_prunes_in_the_scans_and_needs_no_python(spark, given_dir):
@@ -70,6 +71,22 @@ def test_a_day_with_a_trillion_ledger_rows_is_added_up_without_forming_them(spar
     assert rows_of(totals, "row_count", "amount") == [(10**12, 10**12)]
 
 
+@pytest.mark.parametrize("crowded_slot", [1, 4])
+def test_the_ledger_rows_of_a_much_corrected_day_come_from_all_tasks(spark_at_scale, crowded_slot):
+    figures = ("views", "clicks", "cents", *FOLLOWER_COUNTS)
+    readings = spark_at_scale.createDataFrame(
+        [("gh_a", "A", date(2019, 3, 1), *[n] * len(figures)) for n in range(600)],
+        ["origin_id", "account_name", "date", *figures],
+    )
+    first = readings.where("views = 0")
+    slots = readings.withColumn("pos_type", F.explode(F.lit([1, 4]))).where(
+        (F.col("pos_type") == crowded_slot) | (F.col("views") < 2)
+    )
+    for rows in (ads.slots_side_by_side(slots), ads.database_ad_rows(first, first, slots)):
+        assert rows.count() == 1200
+        assert busiest_task_share(rows) < 0.7
+
+
 def test_tasks_that_fail_midway_lose_and_double_nothing(spark_at_scale, messy_dir, output_dir):
     def fail_once(batches):
         yield from batches

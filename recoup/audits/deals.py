@@ -3,14 +3,14 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recoup.functions.cells import has_header
 from recoup.functions.columns import first_tag_where, sum_counts
-from recoup.functions.dates import written_date
-from recoup.functions.money import money, sum_money, times
-from recoup.ledgers.deals import LINE_KEY, interpret_deal_rows
+from recoup.functions.dates import month_of, months_apart, written_date
+from recoup.functions.money import money, ratio, sum_money, times
+from recoup.ledgers.deals import LINE_KEY, deal_lines, interpret_deal_rows
 from recoup.operators.frames import computed_once
 from recoup.operators.joins import balanced_join
 from recoup.operators.similar_sets import similar_sets
@@ -133,6 +133,24 @@ def recovered_dates(deals: DataFrame, upgrades: DataFrame, as_of: date) -> DataF
     )
 
 
+def entry_delays(deal_rows: DataFrame) -> DataFrame:
+    """Each month's deals by how many months later their file was saved; negative if booked ahead.
+
+    ``known_share`` is the part of the month's money that had been saved by then, which tells how
+    long a month's figure keeps moving. A file that is saved again makes its lines look later.
+    """
+    lines = computed_once(deal_lines(deal_rows, F.col("saved_at")), "date")
+    months_late = months_apart("saved_at", "date").alias("months_late")
+    delays = (
+        lines.where(F.col("date").isNotNull())
+        .groupBy(month_of("date").alias("month"), months_late)
+        .agg(F.count("*").alias("deal_count"), sum_money("amount").alias("amount"))
+    )
+    month = Window.partitionBy("month")
+    known = F.sum("amount").over(month.orderBy("months_late"))
+    return delays.withColumn("known_share", ratio(known, F.sum("amount").over(month)))
+
+
 def similar_files(deals: DataFrame, threshold: Decimal) -> DataFrame:
     """The pairs of workbooks that share most of their (handle, date, amount) lines."""
     members = _complete_lines(deals).select(

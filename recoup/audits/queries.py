@@ -53,6 +53,11 @@ def order_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return deals.unbalanced_orders(Books.open(spark, data_dir).table("deal_rows"))
 
 
+def deal_entry_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late or early each month's deals were entered, and how much of it was known by when."""
+    return deals.entry_delays(Books.open(spark, data_dir).table("deal_rows"))
+
+
 def text_date_recovery(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Proposed dates for the deals that are dropped because their date was typed as text."""
     books = Books.open(spark, data_dir)
@@ -100,6 +105,14 @@ def upgrade_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lookalike_upgrade_notices(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Notices that just miss the upgrade title, and the deals that counting them would add."""
+    books = Books.open(spark, data_dir)
+    books.stage_roster()
+    lookalikes = upgrades.first_lookalikes(books.table("notifications"), books.roster_accounts)
+    return upgrades.deals_before_record(lookalikes, books.upgrades, books.deal_days, as_of)
+
+
 def ad_income_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and corrected rows changed each day's ad income after it was first reported."""
     return feeds.income_restatements(Books.open(spark, data_dir).slot_readings)

@@ -1,12 +1,16 @@
 """Audits of the upgrade records, with the deal money that depends on them."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.columns import or_zero, sum_counts
 from recoup.functions.dates import day_of
 from recoup.functions.money import money_or_zero, sum_money
 from recoup.operators.frames import stack
+from recoup.settings import STANDARD_RULES, Rules
+from recoup.vocabulary import ACCOUNT_SPELLINGS
 
 
 def handles_without_notice(
@@ -77,3 +81,45 @@ def conflicting_upgrade_days(
             sum_money("amount", where=disputed).alias("disputed_amount"),
         )
     )
+
+
+def first_lookalikes(
+    notifications: DataFrame, roster_accounts: DataFrame, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Each handle's first day with a notice that nearly has the upgrade title, by how it differs."""
+
+    def respelled(title: Column) -> Column:
+        return F.translate(title, *ACCOUNT_SPELLINGS)
+
+    title, wanted = respelled(F.col("title")), respelled(F.lit(rules.upgrade_title))
+    difference = F.when(title == wanted, "spelling").otherwise("added_text").alias("difference")
+    return (
+        notifications.where((F.col("title") != rules.upgrade_title) & title.contains(wanted))
+        .where(F.col("update_time").isNotNull())
+        .groupBy(F.col("originid").alias("origin_id"), difference)
+        .agg(F.min(day_of("update_time")).alias("notice_date"))
+        .join(roster_accounts, "origin_id")
+        .groupBy("account_id", "difference")
+        .agg(F.min("notice_date").alias("notice_date"))
+    )
+
+
+def deals_before_record(
+    lookalikes: DataFrame, upgrades: DataFrame, deal_days: DataFrame, as_of: date
+) -> DataFrame:
+    """The look-alike notices that would bring an upgrade day forward, and the deals that adds."""
+
+    def before_record(day: str) -> Column:
+        return F.isnull("upgrade_date") | (F.col(day) < F.col("upgrade_date"))
+
+    recorded = upgrades.select("account_id", "upgrade_date")
+    earlier = lookalikes.join(recorded, "account_id", "left").where(before_record("notice_date"))
+    missed = F.col("date").between(F.col("notice_date"), as_of) & before_record("date")
+    return (
+        earlier.join(deal_days, "account_id", "left")
+        .groupBy(*earlier.columns)
+        .agg(
+            sum_counts("deal_count", where=missed).alias("missed_deals"),
+            sum_money("amount", where=missed).alias("missed_amount"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.cells import cell_date, has_header, typed_text
@@ -41,11 +41,14 @@ def interpret_deal_rows(deal_rows: DataFrame) -> DataFrame:
     )
 
 
-def deal_lines(deal_rows: DataFrame) -> DataFrame:
-    """The ledger: every row of a first sheet that names an account. Later sheets are drafts."""
+def deal_lines(deal_rows: DataFrame, *also: Column) -> DataFrame:
+    """The ledger: every row of a first sheet that names an account. Later sheets are drafts.
+
+    ``also`` adds columns computed from the sheet row.
+    """
     named = deal_rows.where(feeds.DEALS.owns_row() & F.col("account_name").isNotNull())
     return interpret_deal_rows(named).select(
-        *LINE_COLUMNS, "date_text", "order_no", "advertiser", "placement"
+        *LINE_COLUMNS, "date_text", "order_no", "advertiser", "placement", *also
     )
 
 

@@ -41,6 +41,8 @@ BOTTOM_SLOT = 1
 INLINE_SLOT = 4
 REPORTED_SLOTS = (BOTTOM_SLOT, INLINE_SLOT)
 UPGRADE_NOTICE_TITLE = "帐号成功转为服务号的通知"
+# Two characters that are used for one another in the word for "account".
+ACCOUNT_SPELLINGS = ("账", "帐")
 
 # Titles of the published tables and of their columns.
 TABLE_TITLES = {"upgrades": "账号升级", "deals": "商务收入"}

@@ -1,6 +1,6 @@
 """What all stored tables share: loads, partitions by month, and the merge of changes."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import pairwise
@@ -8,12 +8,16 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recoup.functions.columns import sum_counts
 from recoup.functions.dates import day_of
 from recoup.operators.frames import stack
 from recoup.operators.joins import fits_broadcast
 from recoup.sinks.store import Release, Store
 from recoup.workspace import staging_scope
 
+# Small enough for the checksum of any table to fit into 64 bits.
+_CHECKSUM_VALUES = 2**16
+
 
 @dataclass(frozen=True)
 class Load:
@@ -39,22 +43,30 @@ def loads_cut_at(days: Sequence[date]) -> list[Load]:
 
 def apply_loads(
     store: Store,
-    loads: Iterable[Load],
+    loads: Sequence[Load],
     rows: DataFrame,
     arrived_at: str,
     merge: Callable[[Release, DataFrame], object],
 ) -> None:
     """Merge each load of ``rows`` as one release that also records it, so a restart skips it.
 
-    A load without an end may have grown since, and is merged again. That is harmless, because every
-    merge in this package gives the same table however often it sees a row.
+    A file can land long after it was saved, so a load whose checksum has changed is merged again,
+    as is one without an end. That is harmless, because every merge in this package gives the same
+    table however often it sees a row.
     """
-    for load in loads:
-        applied = store.current().notes.get("loads", [])
-        if load.end is None or str(load) not in applied:
+    for load, checksum in zip(loads, _checksums(loads, rows, arrived_at)):
+        applied = store.current().notes.get("load_checksums", {})
+        if load.end is None or applied.get(str(load)) != checksum:
             with staging_scope(store.spark), store.release() as release:
                 merge(release, rows.where(load.holds(arrived_at)))
                 release.notes["loads"] = sorted({*applied, str(load)})
+                release.notes["load_checksums"] = applied | {str(load): checksum}
+
+
+def _checksums(loads: Sequence[Load], rows: DataFrame, arrived_at: str) -> Sequence[int]:
+    """A number per load that every added row raises, from one pass over the arrival times."""
+    value = F.pmod(F.xxhash64(arrived_at), _CHECKSUM_VALUES) + 1
+    return rows.agg(*[sum_counts(value, where=load.holds(arrived_at)) for load in loads]).first()
 
 
 def partition_keys(rows: DataFrame, partition: Column) -> list[str]:

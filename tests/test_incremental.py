@@ -14,9 +14,11 @@ from recoup.ledgers.readings import with_income
 from recoup.sinks.store import Store
 from recoup.sources.schemas import ddl
 from recoup.sources.tables import read_table
+from tests.support import messy
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.plans import plan_of
 from tests.support.stops import stopped_at_release
+from tests.support.tables import add_file, write_tables
 
 FIRST, SECOND, LAST = loads_cut_at(LOAD_DAYS)
 
@@ -78,6 +80,24 @@ def test_a_restart_applies_only_the_loads_that_are_left(spark, messy_dir, store,
     assert_matches_sql(query(spark, messy_dir, store.root), definition(name), messy_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("deal_ledger_incremental", "deal_rows"), ("roster_label_history", "roster_rows")],
+)
+def test_a_file_that_lands_after_its_load_is_merged(spark, tmp_path, store, name, table):
+    rows = messy.tables()[table]
+    recent = {row["file_name"] for row in rows if row["saved_at"].date() >= LAST.start}
+    on_time = [row for row in rows if row["file_name"] in recent]
+    late = [row for row in rows if row["file_name"] not in recent]
+    assert late
+
+    query = catalog.queries("incremental")[name]
+    data_dir = write_tables(tmp_path / "data", {table: on_time})
+    query(spark, data_dir, store.root)
+    add_file(data_dir, table, late)
+    assert_matches_sql(query(spark, data_dir, store.root), definition(name), data_dir)
+
+
 def test_a_load_is_picked_out_by_the_scan(spark, messy_dir):
     load = read_table(spark, messy_dir, "ad_slot_daily").where(SECOND.holds("loaded_at"))
     assert "GreaterThanOrEqual(loaded_at,2019-01-01T00:00)" in plan_of(load)

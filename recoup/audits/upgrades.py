@@ -86,7 +86,7 @@ def conflicting_upgrade_days(
 def first_lookalikes(
     notifications: DataFrame, roster_accounts: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """Each handle's first day with a notice that nearly has the upgrade title, by how it differs."""
+    """Each handle's first notice that nearly has the upgrade title, by how the title differs."""
 
     def respelled(title: Column) -> Column:
         return F.translate(title, *ACCOUNT_SPELLINGS)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from recoup.sources.schemas import checked, ddl
 
 BYTES_PER_BATCH = 256 * 1024**3
+# By default a file stream ignores files that were written over a week before the newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
 
 _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
@@ -37,4 +39,4 @@ def stream_table(
     # The file source takes a plain path only if it is a folder; a pattern may match a file too.
     pattern = re.sub(r"[^/]+$", r"{\g<0>}", table_path(data_dir, table))
     reader = spark.readStream.schema(ddl(table)).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(pattern)
+    return reader.options(**FILES_OF_ANY_AGE).parquet(pattern)

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from recoup.filesystem import FileSystem
 from recoup.functions.text import file_name_of
 from recoup.sources import xlsx
-from recoup.sources.tables import read_table
+from recoup.sources.tables import FILES_OF_ANY_AGE, read_table
 from recoup.vocabulary import LOCK_FILE_PREFIX
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -75,7 +75,8 @@ def read_folder(spark: SparkSession, root: str, name_contains: str = "") -> Data
 
 def stream_folder(spark: SparkSession, root: str, name_contains: str = "") -> DataFrame:
     """The files of ``read_folder`` as a stream that also delivers those that land later."""
-    reader = spark.readStream.format("binaryFile").options(**_listing_options(name_contains))
+    options = _listing_options(name_contains) | FILES_OF_ANY_AGE
+    reader = spark.readStream.format("binaryFile").options(**options)
     return _relative_to(root, reader.schema(_BINARY_FILE_SCHEMA).load(root))
 
 

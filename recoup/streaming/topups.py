@@ -12,17 +12,30 @@ from recoup.reports.payback import payback_lines
 from recoup.sinks.store import Release, Store
 from recoup.streaming.batches import into_store
 
+SUMS_TABLE = "topup_sums"
 REPORT_TABLE = "topup_payback"
 
 
 def follow_topup_payback(
     topup_rows: DataFrame, line_spend: DataFrame, store: Store, as_of: date
 ) -> DataStreamWriter:
-    """Refresh the novel and dispatch lines with every batch, from sums per line and day."""
+    """Refresh the novel and dispatch lines with every batch, from sums per line and day.
+
+    A report that was stored for another as-of day is refreshed at once, without waiting for rows.
+    """
+    if store.current().notes.get("as_of") not in (None, str(as_of)):
+        with store.release() as release:
+            _publish_report(release, line_spend, as_of)
 
     def refresh(release: Release, sums: DataFrame) -> None:
-        report = payback_lines(sums, line_spend, as_of)
-        release.replace(REPORT_TABLE, report.where(F.col("line").isin(*TOPUP_LINES)).coalesce(1))
+        release.replace(SUMS_TABLE, sums)
+        _publish_report(release, line_spend, as_of)
 
     amounts = amounts_with_batches(topup_entries(topup_rows))
     return into_store(amounts, store, refresh).outputMode("complete")
+
+
+def _publish_report(release: Release, line_spend: DataFrame, as_of: date) -> None:
+    report = payback_lines(release.read(SUMS_TABLE), line_spend, as_of)
+    release.replace(REPORT_TABLE, report.where(F.col("line").isin(*TOPUP_LINES)).coalesce(1))
+    release.notes["as_of"] = str(as_of)

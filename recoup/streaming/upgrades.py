@@ -1,5 +1,6 @@
 """Following upgrade notices: the register of first upgrades, and the deal revenue since."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -55,12 +56,13 @@ def follow_post_upgrade_revenue(
 ) -> DataStreamWriter:
     """Keep post-upgrade deal revenue per handle and month, whichever stream is ahead.
 
-    All deals are kept as sums per handle and day, since a later notice can make any of them count.
-    A batch restates the months that gained deals or that a moved upgrade day reaches into.
+    All deals are kept as sums per handle and day, since a later notice or as-of day can make any of
+    them count. A batch restates the months that gained deals or that a moved upgrade day reaches
+    into. Revenue that was stored for another as-of day is restated at once.
     """
+    _move_as_of(store, as_of)
     books.stage_roster()
-    deals = computed_once(deal_lines(deal_rows), "date")
-    deals = deals.where(F.col("account_id").isNotNull() & (F.col("date") <= as_of))
+    deals = computed_once(deal_lines(deal_rows), "date").dropna(subset=_HANDLE_DAY)
     events = stack(deals.select("account_id", "date", "amount"), upgrade_notices(notifications))
 
     def restate(release: Release, batch: DataFrame) -> None:
@@ -72,19 +74,35 @@ def follow_post_upgrade_revenue(
         months = set(upsert(release, DEAL_DAYS_TABLE, new_deals, _HANDLE_DAY, by_month, _per_day))
         if moved := _update_upgrade_days(release, batch.where(is_notice), books):
             months |= {month for month in release.partitions(DEAL_DAYS_TABLE) if month >= moved}
-        counted = deal_days_since_upgrade(
-            release.read(DEAL_DAYS_TABLE, months), release.read(UPGRADE_DAYS_TABLE), as_of
-        )
-        revenue = counted.groupBy("account_id", month_of("date").alias("month")).agg(
-            sum_counts("deal_count").alias("deal_count"),
-            sum_money("amount").alias("revenue"),
-            F.max("date").alias("last_deal_date"),
-        )
-        release.replace_partitions(REVENUE_TABLE, revenue, F.col("month"), months)
+        _restate_months(release, months, as_of)
 
     return into_store(events, store, restate)
 
 
+def _restate_months(release: Release, months: Collection[str], as_of: date) -> None:
+    counted = deal_days_since_upgrade(
+        release.read(DEAL_DAYS_TABLE, months), release.read(UPGRADE_DAYS_TABLE), as_of
+    )
+    revenue = counted.groupBy("account_id", month_of("date").alias("month")).agg(
+        sum_counts("deal_count").alias("deal_count"),
+        sum_money("amount").alias("revenue"),
+        F.max("date").alias("last_deal_date"),
+    )
+    release.replace_partitions(REVENUE_TABLE, revenue, F.col("month"), months)
+    release.notes["as_of"] = str(as_of)
+
+
+def _move_as_of(store: Store, as_of: date) -> None:
+    """Restate the months between the as-of day of the stored revenue and the given one."""
+    stored = date.fromisoformat(store.current().notes.get("as_of", str(as_of)))
+    if stored == as_of:
+        return
+    first, last = str(min(stored, as_of).replace(day=1)), str(max(stored, as_of))
+    with store.release() as release:
+        months = [month for month in release.partitions(DEAL_DAYS_TABLE) if first <= month <= last]
+        _restate_months(release, months, as_of)
+
+
 def _per_day(deals: DataFrame) -> DataFrame:
     return deals.groupBy(*_HANDLE_DAY).agg(
         sum_counts("deal_count").alias("deal_count"), sum_money("amount").alias("amount")

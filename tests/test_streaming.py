@@ -1,5 +1,6 @@
 """Streams give the batch result after every arrival, across restarts and stops."""
 
+import os
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -120,6 +121,25 @@ def test_a_notice_that_replaces_a_supplement_date_removes_a_month(spark, tmp_pat
     assert revenue() == [("aa01", 0), ("aa01", 900), ("bb02", 200)]
 
 
+def test_deals_booked_ahead_count_once_the_as_of_day_reaches_them(spark, sample_dir, output_dir):
+    def revenue(as_of: date) -> list[tuple]:
+        totals = streams.stream_post_upgrade_revenue(spark, sample_dir, output_dir, as_of)
+        return rows_of(totals, "account_id", "revenue")
+
+    assert revenue(date(2019, 2, 14)) == [("aa01", 0), ("aa01", 300)]
+    assert revenue(date(2019, 3, 11)) == [("aa01", 0), ("aa01", 300), ("bb02", 450), ("cc03", 90)]
+    assert revenue(date(2019, 1, 31)) == [("aa01", 300)]
+
+
+def test_the_top_up_report_follows_the_as_of_day_without_new_rows(spark, sample_dir, output_dir):
+    def dispatched_on(as_of: date) -> list[tuple]:
+        report = streams.stream_topup_payback(spark, sample_dir, output_dir, as_of)
+        return rows_of(report.where("line = 'dispatch'"), "day_revenue")
+
+    assert dispatched_on(date(2019, 3, 10)) == [(100,)]
+    assert dispatched_on(date(2019, 3, 11)) == [(20,)]
+
+
 def test_untimely_ad_rows_go_to_a_side_table(spark, sample_dir, output_dir):
     pairs = streams.stream_ad_slot_pairing(spark, sample_dir, output_dir)
     assert rows_of(pairs) == [("gh_a", date(2019, 3, 10), 12.5, 7.5, 20)]
@@ -141,6 +161,36 @@ def test_workbooks_that_land_in_a_folder_are_appended_once(spark, tmp_path, outp
     assert rows_of(quarantine, "file_path") == [("deals/cut off.xlsx",)]
 
 
+def test_a_workbook_that_was_saved_long_before_it_lands_is_appended(spark, tmp_path, output_dir):
+    book = workbook({"明细": [["账号", "金额"], ["甲", 5]]})
+    tree = write_tree(tmp_path / "tree", {"deals/new.xlsx": book})
+    streams.stream_workbook_ingest(spark, "unused", tree, output_dir)
+
+    write_tree(tmp_path / "tree", {"deals/old.xlsx": book})
+    backdate_files(tree)
+    ledger = streams.stream_workbook_ingest(spark, "unused", tree, output_dir)
+    assert rows_of(ledger, "file_path") == [("deals/new.xlsx",), ("deals/old.xlsx",)]
+
+
+def test_a_table_file_that_was_written_long_before_it_lands_counts(spark, tmp_path, output_dir):
+    def reading(account: str) -> list[tuple]:
+        return [(account, date(2019, 3, 1), 1, 5, 1, 100, SAVED_AT)]
+
+    data_dir = str(tmp_path / "data")
+    add_file(data_dir, "ad_slot_daily", reading("gh_a"))
+    streams.stream_ad_daily_totals(spark, data_dir, output_dir)
+
+    add_file(data_dir, "ad_slot_daily", reading("gh_b"))
+    backdate_files(data_dir)
+    totals = streams.stream_ad_daily_totals(spark, data_dir, output_dir)
+    assert rows_of(totals, "account_count", "income") == [(2, 2)]
+
+
+def backdate_files(folder: str) -> None:
+    for path in Path(folder).rglob("*"):
+        os.utime(path, (SAVED_AT.timestamp(), SAVED_AT.timestamp()))
+
+
 def test_ingested_workbooks_give_the_deal_ledger_of_their_sheets(spark, given_dir, tmp_path):
     ledger = f"""
         SELECT 'deals/' || file_name AS file_path, row_no, account_name, account_id, date, amount

@@ -35,7 +35,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/recoup/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, purpose: str, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table and return that table.
 
     Besides cutting the lineage, this tells the optimizer the true size of the rows and lets each
@@ -43,7 +45,7 @@ def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> Dat
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
+    rows.write.parquet(folder, "errorifexists", partitionBy=partition_by, compression=compression)
     if (staged := _staged_in_scope.get()) is not None:
         staged.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -9,10 +9,11 @@ the node around them, so that articles of any length share one.
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 
 from xxhash import xxh64_intdigest
 
+from recoup.llm.markup import END, START, attributes, html_events
+
 PAGE = (
     "nodes array<struct<node: long, style: long, role: string>>, "
     "blocks array<struct<node: long, text: string, link_chars: int>>"
@@ -28,10 +29,7 @@ _LAYOUT = {
     *("center", "dialog", "fieldset", "hgroup"),
 }
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"}
-_NO_TEXT = {
-    *("title", "script", "style", "noscript", "template", "svg", "iframe", "object", "canvas"),
-    *("select", "textarea", "button", "label", "audio", "video"),
-}
+_NO_TEXT = {"template", "svg", "object", "canvas", "select", "button", "label", "audio", "video"}
 _IMPLIED = {"html", "head", "body"}
 # A start tag, and the open elements that it ends if one of them is the innermost block.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"td", "th", "tr"}}
@@ -68,9 +66,7 @@ class _Node:
 
 def read_page(host: str, html: str) -> tuple[list[tuple], list[tuple]]:
     """The nodes that hold text and the blocks in page order, as in ``PAGE``. Any markup is read."""
-    reader = _Reader()
-    reader.feed(html)
-    reader.close()
+    reader = _Reader(html)
     root, *others = reader.nodes
     root.key = _hash(host)
     for node in others:
@@ -110,9 +106,8 @@ def _assign_roles(nodes: list[_Node], blocks: list[tuple]) -> None:
             node.role = CONTENT if node.role == CONTENT else FURNITURE
 
 
-class _Reader(HTMLParser):
-    def __init__(self):
-        super().__init__()
+class _Reader:
+    def __init__(self, html: str):
         self.nodes = [_Node("body", "body", None)]
         self.blocks: list[tuple[_Node, str, int]] = []
         # Per open element: its tag, the innermost block tag and node, and whether text is unshown.
@@ -120,8 +115,16 @@ class _Reader(HTMLParser):
         self._open: Counter = Counter()
         self._text: list[str] = []
         self._link_chars = 0
+        for kind, value, attrs in html_events(html):
+            if kind == START:
+                self._start(value, attrs)
+            elif kind == END:
+                self._end(value)
+            else:
+                self._add_text(value)
+        self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attrs: str) -> None:
         if tag in _VOID or tag in _IMPLIED:
             if tag == "br":
                 self._text.append(" ")
@@ -132,7 +135,7 @@ class _Reader(HTMLParser):
         if is_block:
             self._end_block()
             while (inner := self._stack[-1][1]) == "p" or inner in _ENDS.get(tag, ()):
-                self.handle_endtag(inner)
+                self._end(inner)
 
         _, block_tag, node, unshown = self._stack[-1]
         names, hidden = _presentation(attrs) if attrs else ("", False)
@@ -143,7 +146,7 @@ class _Reader(HTMLParser):
         self._stack.append((tag, block_tag, node, unshown))
         self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         is_block = tag in _PROSE or tag in _LAYOUT
         if is_block:
             self._end_block()
@@ -155,16 +158,12 @@ class _Reader(HTMLParser):
             if closed == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         if not self._stack[-1][3]:
             self._text.append(data)
             if self._open["a"]:
                 self._link_chars += len(data)
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
     def _enter(self, parent: _Node, tag: str, names: str, is_marked: bool) -> _Node:
         signature = ".".join([tag, *_LETTERS.findall(names)]) if names else tag
         parent.style.append(signature)
@@ -184,9 +183,9 @@ class _Reader(HTMLParser):
             self._text, self._link_chars = [], 0
 
 
-def _presentation(attrs: list[tuple[str, str | None]]) -> tuple[str, bool]:
+def _presentation(attrs: str) -> tuple[str, bool]:
     """An element's class, id and role as one text, and whether it is hidden."""
-    values = {name: (value or "").lower() for name, value in attrs}
+    values = attributes(attrs.lower())
     names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     return names, hidden or bool(_UNSHOWN.search(values.get("style", "")))

@@ -8,7 +8,6 @@ top k draws k documents without replacement in proportion to their weights.
 import re
 from collections.abc import Iterator
 from itertools import chain
-from math import ceil
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,7 +20,7 @@ from recoup.operators.running import BLOCK, in_even_blocks
 from recoup.workspace import staging_scope
 
 _TOKEN = re.compile(f"{WORD.pattern}|[^\\w\\s]+")
-_REPEAT = np.uint64(xxh64_intdigest("<repeat>"))
+_TWICE, _THRICE = (np.uint64(xxh64_intdigest(mark)) for mark in ("<twice>", "<thrice>"))
 # 2^64 divided by the golden ratio, the usual multiplier for mixing hashes.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -43,13 +42,19 @@ def good_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
 
 
 def fit_log_ratios(
-    raw: DataFrame, target: DataFrame, buckets: int = 1 << 16, prior_count: float = 20.0
+    raw: DataFrame,
+    target: DataFrame,
+    buckets: int = 1 << 16,
+    prior_count: float = 20.0,
+    slack: float = 0.5,
 ) -> np.ndarray:
     """For each bucket of n-grams, the log of its probability in ``target`` over that in ``raw``.
 
     Both models count every whole ``text``. ``prior_count`` is added both to a bucket's count in the
     target and to the count that the raw model expects there, so a bucket that is too rare to tell
-    has a ratio near 1. Without target text or raw text, all ratios are 1.
+    has a ratio near 1. N-grams come in whole documents, so a small target can be short of a whole
+    language by chance; the first ``slack`` nats of a deficit are therefore forgiven. Without target
+    text or raw text, all ratios are 1.
     """
     if buckets < 1 or prior_count <= 0:
         raise ValueError("the buckets and the prior count must be positive")
@@ -57,47 +62,54 @@ def fit_log_ratios(
     if not in_raw.any():
         return np.zeros(buckets)
     expected = in_raw * (in_target.sum() / in_raw.sum())
-    return np.log((in_target + prior_count) / (expected + prior_count))
+    log_ratios = np.log((in_target + prior_count) / (expected + prior_count))
+    return log_ratios - np.clip(log_ratios, -slack, 0)
 
 
 def resample(
-    docs: DataFrame, log_ratios: np.ndarray, size: int | None = None, seed: int = 0
+    docs: DataFrame,
+    log_ratios: np.ndarray,
+    size: int | None = None,
+    tolerance: float = 0.2,
+    seed: int = 0,
 ) -> DataFrame:
     """Add each row's ``log_weight``, its noisy ``sample_key``, and ``kept`` for the top ``size``.
 
-    By default the size is the sum of the weights, each counted up to 1: the number of documents
-    that the target explains as well as the raw corpus does. That removes the documents unlike the
-    target and keeps the rest, however few or many those are.
+    By default the size is the number of documents that the target explains about as well as the
+    raw corpus does: worse by at most ``tolerance`` nats per n-gram. The sample then has room for
+    all but the documents unlike the target, however few or many those are.
 
     A null or empty text has weight 1. The noise depends on ``doc_id`` and ``text`` alone, so rows
     that repeat both are kept or dropped together, which can exceed the size. Columns of the three
     new names are replaced. The texts are scored twice rather than shuffled.
     """
+    log_weight = F.col("score.log_weight")
     scored = set_aside(
         docs,
-        log_weight=_log_weight(log_ratios),
+        score=_score(log_ratios),
         noise=-F.log(-F.log(uniform_draw("gumbel", seed, "doc_id", "text"))),
-    ).withColumn("sample_key", F.col("log_weight") + F.col("noise"))
-    kept = F.col("sample_key") >= _lowest_kept_key(scored, size)
-    return restore(scored, docs, log_weight="log_weight", sample_key="sample_key", kept=kept)
+    ).withColumn("sample_key", log_weight + F.col("noise"))
+    is_explained = log_weight >= -tolerance * F.col("score.ngrams")
+    keys = scored.select("sample_key", is_explained.alias("is_explained"))
+    kept = F.col("sample_key") >= _lowest_kept_key(keys, size)
+    return restore(scored, docs, log_weight=log_weight, sample_key="sample_key", kept=kept)
 
 
 def hashed_ngrams(texts: list[str], buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every unigram and bigram, and the number of the text that it is in.
 
-    Tokens are words and runs of punctuation, in their own case. A token that equals one of the two
-    before it becomes one shared token, so that stuttering is recognized whatever the word.
+    Tokens are words and runs of punctuation, in their own case. All bigrams of one token twice are
+    the same feature, as are all further repeats, so that stuttering is recognized whatever the word.
     """
     tokens = [_TOKEN.findall(text) for text in texts]
     owners = np.repeat(np.arange(len(texts)), [len(own) for own in tokens])
     hashes = np.fromiter(map(xxh64_intdigest, chain.from_iterable(tokens)), np.uint64, len(owners))
-    repeats = np.zeros(len(hashes), bool)
-    for gap in (1, 2):
-        repeats[gap:] |= (hashes[gap:] == hashes[:-gap]) & (owners[gap:] == owners[:-gap])
-    hashes[repeats] = _REPEAT
-
     follows = owners[1:] == owners[:-1]
-    grams = np.concatenate([hashes, (hashes[:-1] * _MIXER + hashes[1:])[follows]])
+    repeats = follows & (hashes[1:] == hashes[:-1])
+    bigrams = np.where(repeats, _TWICE, hashes[:-1] * _MIXER + hashes[1:])
+    hashes[2:][repeats[1:] & repeats[:-1]] = _THRICE
+
+    grams = np.concatenate([hashes, bigrams[follows]])
     numbers = ((grams >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
     return numbers, np.concatenate([owners, owners[1:][follows]])
 
@@ -116,21 +128,21 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
     return counts
 
 
-def _log_weight(log_ratios: np.ndarray) -> Column:
-    def weigh(texts: list[str]) -> np.ndarray:
+def _score(log_ratios: np.ndarray) -> Column:
+    def weigh(texts: list[str]) -> list[tuple[float, int]]:
         numbers, owners = hashed_ngrams(texts, len(log_ratios))
-        return np.bincount(owners, log_ratios[numbers], len(texts))
+        log_weights = np.bincount(owners, log_ratios[numbers], len(texts))
+        return [*zip(log_weights.tolist(), np.bincount(owners, minlength=len(texts)).tolist())]
 
-    return per_slice(weigh, "double", "text")
+    return per_slice(weigh, "log_weight double, ngrams long", "text")
 
 
-def _lowest_kept_key(scored: DataFrame, size: int | None) -> float:
+def _lowest_kept_key(keys: DataFrame, size: int | None) -> float:
     """The ``size``-th greatest key, exactly. Only the one range of keys that holds it is sorted."""
-    with staging_scope(scored.sparkSession):
-        keys = in_even_blocks(scored.select("sample_key", "log_weight"), [F.desc("sample_key")])
-        capped_weight = F.exp(F.least("log_weight", F.lit(0.0))).cast("decimal(28,12)")
-        blocks = sorted(keys.groupBy(BLOCK).agg(F.count("*"), F.sum(capped_weight)).collect())
-        wanted = ceil(sum(weight for _, _, weight in blocks)) if size is None else size
+    with staging_scope(keys.sparkSession):
+        keys = in_even_blocks(keys, [F.desc("sample_key")])
+        blocks = sorted(keys.groupBy(BLOCK).agg(F.count("*"), F.count_if("is_explained")).collect())
+        wanted = sum(explained for _, _, explained in blocks) if size is None else size
         if wanted <= 0:
             return float("inf")
         for block, rows, _ in blocks:

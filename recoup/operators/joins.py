@@ -36,7 +36,7 @@ def balanced_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    same_typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
+    same_typed_keys = [F.col(key).cast(dict(rows.dtypes)[key]) for key in keys]
     bucket = F.pmod(F.xxhash64(*same_typed_keys), _slice_count(rows) * _BUCKETS_PER_SLICE)
     buckets = rows.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_work"))
     buckets = stage(buckets, "key-counts")

@@ -24,10 +24,10 @@ def or_empty(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def byte_slices(values: pa.Array) -> Iterator[slice]:
-    """Cut an array of texts or bytes into runs of about ``SLICE_BYTES``. No value is cut."""
+def byte_slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut an array of texts or bytes into runs of about ``size`` bytes. No value is cut."""
     ends = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
     return (slice(a, b) for a, b in pairwise([0, *cuts.tolist(), len(values)]) if a < b)
 
 

@@ -5,21 +5,27 @@ it and four otherwise. Spark moves that far faster than an array of numbers.
 """
 
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import pairwise
 from pathlib import Path
 from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from recoup.llm.carrying import restore, set_aside
-from recoup.llm.texts import per_slice
+from recoup.llm.texts import byte_slices, or_empty
 
 _REMEMBERED_WORDS = 1_000_000
-_TEXTS_PER_CALL = 2048
+_SLICE_BYTES = 8 << 20
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,;:!?#$%&*)]*)")
 
 
 @dataclass(frozen=True)
@@ -29,8 +35,9 @@ class Vocabulary:
     Attributes:
         path: The tokenizer's JSON file. It is read where the job starts and sent to the executors.
         end_id: The id that is appended to every document.
-        word_by_word: Encode each distinct word once and reuse its ids, which is several times
-            faster. Right only for a tokenizer that splits at white space and discards it.
+        word_by_word: Encode each distinct word once and reuse its ids, which is many times faster.
+            Right only for a tokenizer that discards white space, and that encodes each run of
+            letters apart from the punctuation after it.
     """
 
     path: str
@@ -44,15 +51,18 @@ def with_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has only the end id. Columns of these two names are replaced.
     """
     # A broadcast value lives as long as its worker, so the remembered words outlast a task.
-    encoder = docs.sparkSession.sparkContext.broadcast((Path(vocabulary.path).read_text("utf-8"), {}))
+    shared = docs.sparkSession.sparkContext.broadcast((Path(vocabulary.path).read_text("utf-8"), {}))
 
-    def encode(texts: list[str]) -> list[tuple[bytes, int]]:
-        definition, loaded = encoder.value
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        definition, loaded = shared.value
         if not loaded:
-            loaded["encoder"] = _Encoder(definition, vocabulary)
-        return loaded["encoder"].encode(texts)
+            loaded["encoder"] = Encoder(definition, vocabulary)
+        for texts in batches:
+            for part in byte_slices(texts, _SLICE_BYTES):
+                yield loaded["encoder"].encode(texts[part])
 
-    encoded = set_aside(docs, tokens=per_slice(encode, "ids binary, n_tokens long", "text"))
+    tokens = F.arrow_udf(encode, "ids binary, n_tokens long").asNondeterministic()
+    encoded = set_aside(docs, tokens=tokens(or_empty("text")))
     return restore(encoded, docs, ids="tokens.ids", n_tokens="tokens.n_tokens")
 
 
@@ -61,37 +71,64 @@ def as_numbers(ids: bytes, n_tokens: int) -> np.ndarray:
     return np.frombuffer(ids, f"<u{len(ids) // n_tokens}")
 
 
-class _Encoder:
+class Encoder:
+    """A tokenizer within one worker process."""
+
     def __init__(self, definition: str, vocabulary: Vocabulary):
         # Spark gives each task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         greatest = max(vocabulary.end_id, *self._tokenizer.get_vocab().values())
         self._format = "H" if greatest < 1 << 16 else "I"
         self._end = self._packed([vocabulary.end_id])
-        self._encode = self._by_word if vocabulary.word_by_word else self._whole
-        self._words: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[tuple[bytes, int]]:
-        return [(ids + self._end, len(ids) // len(self._end) + 1) for ids in self._encode(texts)]
-
-    def _whole(self, texts: Iterable[str]) -> Iterator[bytes]:
-        texts = iter(texts)
-        while some := list(islice(texts, _TEXTS_PER_CALL)):
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield self._packed(encoding.ids)
-
-    def _by_word(self, texts: list[str]) -> list[bytes]:
-        known = self._words
-        # Frequent words are met early, so the latest are the cheapest to forget.
-        while len(known) > _REMEMBERED_WORDS:
-            known.popitem()
-        split = [text.encode().split() for text in texts]
-        new = set().union(*split).difference(known)
-        known.update(zip(new, self._whole(map(bytes.decode, new))))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        self._letters = self._spell_letters() if vocabulary.word_by_word else None
+        self._words: dict[str, bytes] = {}
+        self._stems: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> pa.StructArray:
+        """(ids, n_tokens) of each text."""
+        encoded = self._by_word(texts) if self._letters else map(self._whole, texts.to_pylist())
+        ids = [own + self._end for own in encoded]
+        counts = [len(own) // len(self._end) for own in ids]
+        return pa.StructArray.from_arrays([ids, counts], ["ids", "n_tokens"])
+
+    def _whole(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return self._packed(encoding.ids)
+
+    def _by_word(self, texts: pa.Array) -> Iterator[bytes]:
+        if len(self._words) + len(self._stems) > _REMEMBERED_WORDS:
+            self._words, self._stems = {}, {}
+        split = pc.ascii_split_whitespace(texts)
+        words, known = split.flatten().dictionary_encode(), self._words.get
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array([known(word) or self._word(word) for word in distinct], pa.large_binary())
+        _, offsets, data = ids.take(words.indices).buffers()
+        ends = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy()].tolist()
+        return (data[a:b].to_pybytes() for a, b in pairwise(ends))
+
+    def _word(self, word: str) -> bytes:
+        """A run of Latin letters goes straight to the model, which is a third of the work."""
+        if plain := _PLAIN_WORD.fullmatch(word):
+            stem, marks = plain[1].translate(self._letters), plain[2]
+            ids = self._stems.get(stem)
+            if ids is None:
+                ids = self._stems[stem] = self._packed([t.id for t in self._model.tokenize(stem)])
+            if marks:
+                ids += self._words.get(marks) or self._word(marks)
+        else:
+            ids = self._whole(word)
+        self._words[word] = ids
+        return ids
+
+    def _spell_letters(self) -> dict[int, str]:
+        """What each Latin letter has become when it reaches the model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalize = normalizer.normalize_str if normalizer else str
+        return {ord(c): splitter.pre_tokenize_str(normalize(c))[0][0] for c in _LATIN_LETTERS}
 
     def _packed(self, ids: list[int]) -> bytes:
         return pack(f"<{len(ids)}{self._format}", *ids)

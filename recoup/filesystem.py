@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any storage that Spark can reach."""
 
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,21 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
 
+    def files_where(self, wanted: Callable[[str, int], bool]) -> Iterator[tuple[str, int, int]]:
+        """Relative path, size and modification time in milliseconds of some files of the tree.
+
+        ``wanted`` is asked with the path and the size of every file, whatever its name.
+        """
+        prefix, folders = len(self.qualified_root().rstrip("/")) + 1, [self._root]
+        while folders:
+            for status in self._fs.listStatus(folders.pop()):
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                    continue
+                path, size = status.getPath().toString()[prefix:], status.getLen()
+                if wanted(path, size):
+                    yield path, size, status.getModificationTime()
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder exists."""
         return self._fs.exists(self._path(name))
@@ -47,6 +63,13 @@ class FileSystem:
         if self.exists(name) or not self._fs.rename(draft, self._path(name)):
             raise FileExistsError(self._path(name).toString())
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. The new name must not exist yet."""
+        target = self._path(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self.exists(new_name) or not self._fs.rename(self._path(name), target):
+            raise OSError(f"cannot move {name} to {target.toString()}")
+
     def remove_root(self) -> None:
         """Remove the root with all that it holds. Only for a folder that this run has made."""
         self._fs.delete(self._root, True)

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from recoup.functions.dates import month_of
 from recoup.functions.money import MONEY, sum_money
-from recoup.incremental.merging import partition_keys
 from recoup.ledgers.readings import DAY_KEY
 from recoup.operators.winners import earliest_per_key
-from recoup.sinks.store import Release
+from recoup.sinks.store import Release, partition_keys
 
 INCOME_TABLE = "ad_income"
 REJECTED_TABLE = "rejected_history_rows"

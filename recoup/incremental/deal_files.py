@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.dates import month_of
-from recoup.incremental.merging import partition_keys
 from recoup.ledgers.deals import LINE_COLUMNS, deal_lines
 from recoup.operators.frames import stack
 from recoup.operators.joins import balanced_join
 from recoup.operators.winners import greatest_per_key
-from recoup.sinks.store import Release, Tables
+from recoup.sinks.store import Release, Tables, partition_keys
 from recoup.vocabulary import RESAVED_FILE_MARK
 from recoup.workspace import stage
 

@@ -12,7 +12,7 @@ from recoup.functions.columns import sum_counts
 from recoup.functions.dates import day_of
 from recoup.operators.frames import stack
 from recoup.operators.joins import fits_broadcast
-from recoup.sinks.store import Release, Store
+from recoup.sinks.store import Release, Store, partition_keys
 from recoup.workspace import staging_scope
 
 # Small enough for the checksum of any table to fit into 64 bits.
@@ -69,11 +69,6 @@ def _checksums(loads: Sequence[Load], rows: DataFrame, arrived_at: str) -> Seque
     return rows.agg(*[sum_counts(value, where=load.holds(arrived_at)) for load in loads]).first()
 
 
-def partition_keys(rows: DataFrame, partition: Column) -> list[str]:
-    """The partitions that rows fall into: months or buckets, so few however many the rows are."""
-    return sorted(key for (key,) in rows.select(partition.cast("string")).distinct().collect())
-
-
 def upsert(
     release: Release,
     table: str,

@@ -1,4 +1,8 @@
-"""Reader and writer options of the file formats that outputs are stored in."""
+"""The file formats that outputs are stored in."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 CSV_DATE_FORMAT = "yyyy/MM/dd"
 
@@ -17,3 +21,20 @@ _CSV = {
 WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 # A blank field is always read as null. With a null marker that no text can be, "" stays empty text.
 READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": chr(0xFFFF)}}
+
+
+def plain_decimal(number: Column, most_places: int, least_places: int = 0) -> Column:
+    """A decimal as text, rounded half up, without exponent, grouping or needless zeros."""
+    pattern = f"0.{'0' * least_places}{'#' * (most_places - least_places)}".rstrip(".")
+    return F.call_function("format_number", F.round(number, most_places), F.lit(pattern))
+
+
+def save(rows: DataFrame, path: str, file_format: str, **options: str) -> None:
+    """Write rows to a new folder. In CSV, decimals are written plainly: 0, not 0E-8."""
+    if file_format == "csv":
+        columns = [
+            plain_decimal(rows[at], kind.scale) if isinstance(kind, DecimalType) else rows[at]
+            for at, kind in enumerate(field.dataType for field in rows.schema)
+        ]
+        rows = rows.select(*columns).toDF(*rows.columns)
+    rows.write.save(path, file_format, **WRITE_OPTIONS[file_format] | options)

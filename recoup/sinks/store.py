@@ -3,31 +3,32 @@
 Overwriting a Parquet folder is neither atomic nor safe to interrupt. A release therefore has Spark
 write into new folders, and then adds one small numbered manifest that lists the current folders of
 every table. A run that stops before that has changed nothing. A store has one writer at a time.
-Nothing is deleted, and a retention job must leave the manifests in place.
+No run deletes what another wrote, and a retention job must leave the manifests in place.
 
     <root>/_releases/7.json
-    <root>/<table>/<release>-<id>/[_partition=<key>/]part-*
+    <root>/<table>/<release>-<id>[+<tier>]/[_partition=<key>/]part-*
 """
 
 import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from recoup.filesystem import FileSystem
-from recoup.operators.frames import no_rows, stack
-from recoup.sinks.formats import READ_OPTIONS, WRITE_OPTIONS
+from recoup.operators.frames import no_rows
+from recoup.sinks.formats import READ_OPTIONS, save
 from recoup.workspace import new_folder
 
-MOST_FOLDERS = 64
+FOLDERS_PER_TIER = 16
 
 _PARTITION = "_partition"
 _WHOLE = ""
-_DATA_FOLDER = re.compile(r"(?P<release>[0-9]+)-[0-9a-f]{12}")
+_DATA_FOLDER = re.compile(r"(?P<release>[0-9]+)-[0-9a-f]{12}(?:\+(?P<tier>[0-9]+))?")
 
 
 class Tables:
@@ -56,6 +57,10 @@ class Tables:
         keys = stored if partitions is None else partitions
         return [f"{self.root}/{folder}" for key in keys for folder in stored.get(key, [])]
 
+    def all_folders(self) -> set[str]:
+        """The folders of all tables."""
+        return {folder for table in self._manifest["tables"] for folder in self.folders(table)}
+
     def read(
         self, table: str, partitions: Iterable[str] | None = None, schema: StructType | None = None
     ) -> DataFrame:
@@ -77,6 +82,10 @@ class Tables:
 class Release(Tables):
     """Changes that readers will see together. The release itself reads them at once."""
 
+    def __init__(self, spark: SparkSession, root: str, manifest: dict):
+        super().__init__(spark, root, manifest)
+        self.written: list[str] = []
+
     def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """Make ``rows`` the whole table."""
         self._write(table, rows, None, {}, file_format)
@@ -89,29 +98,54 @@ class Release(Tables):
         kept = {key: old for key, old in self._folders_by_key(table).items() if key not in replaced}
         self._write(table, rows, partition, kept, "parquet")
 
-    def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
-        """Add ``rows`` to the table. A partition that has gathered many folders is made one."""
-        stored = self._folders_by_key(table)
-        crowded = [key for key, folders in stored.items() if len(folders) >= MOST_FOLDERS]
-        rows = stack(self.read(table, crowded, rows.schema), rows)
-        self.replace_partitions(table, rows, partition, crowded)
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition: Column | None = None,
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add ``rows`` to the table, in a new folder for each partition that they fall into.
+
+        Once a partition has ``FOLDERS_PER_TIER`` folders of one tier, their rows pass through
+        ``compact`` into one folder of the next. Over n appends a row is thus rewritten, and a
+        partition has tiers, only about log n times.
+        """
+        self._write(table, rows, partition, self._folders_by_key(table), "parquet")
+        for tier in count():
+            stored = self._folders_by_key(table)
+            tiers = [[f for f in folders if _tier(f) == tier] for folders in stored.values()]
+            full = {f for folders in tiers if len(folders) >= FOLDERS_PER_TIER for f in folders}
+            if not full:
+                return
+            others = {key: [f for f in folders if f not in full] for key, folders in stored.items()}
+            kept = {key: folders for key, folders in others.items() if folders}
+            merged = self.spark.read.schema(rows.schema).parquet(*[f"{self.root}/{f}" for f in full])
+            self._write(table, compact(merged), partition, kept, "parquet", tier + 1)
 
     def withdraw(self, table: str) -> None:
         """Leave a table out of this release. Its files stay where they are."""
         self._manifest["tables"].pop(table, None)
 
     def _write(
-        self, table: str, rows: DataFrame, partition: Column | None, kept: dict, file_format: str
+        self,
+        table: str,
+        rows: DataFrame,
+        partition: Column | None,
+        kept: dict,
+        file_format: str,
+        tier: int = 0,
     ) -> None:
         folder = f"{table}/{self._manifest['number']}-{uuid.uuid4().hex[:12]}"
-        path, options = f"{self.root}/{folder}", WRITE_OPTIONS[file_format]
+        folder += f"+{tier}" if tier else ""
         if partition is None:
-            rows.write.save(path, file_format, **options)
+            save(rows, f"{self.root}/{folder}", file_format)
             written = {_WHOLE: folder}
         else:
             keyed = rows.withColumn(_PARTITION, partition.cast("string"))
-            keyed.write.save(path, file_format, partitionBy=_PARTITION, **options)
+            save(keyed, f"{self.root}/{folder}", file_format, partitionBy=_PARTITION)
             written = _partition_folders(FileSystem(self.spark, self.root), folder)
+        self.written.extend(f"{self.root}/{new}" for new in written.values())
         self._manifest["tables"][table] = {
             "format": file_format,
             "schema": rows.schema.jsonValue(),
@@ -126,6 +160,8 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
+        # The folders written through this object, and how many releases have done without each.
+        self._unused_for: dict[str, int] = {}
 
     def current(self) -> Tables:
         """The tables of the latest release."""
@@ -141,8 +177,7 @@ class Store:
         They may be removed once no reader of an earlier release is left.
         """
         manifest = self._latest_manifest()
-        current = Tables(self.spark, self.root, manifest)
-        listed = {folder for table in manifest["tables"] for folder in current.folders(table)}
+        listed = Tables(self.spark, self.root, manifest).all_folders()
         finished = [
             f"{table}/{name}"
             for table in self._files.names("")
@@ -157,14 +192,27 @@ class Store:
         ]
         return [leaf for leaf in leaves if leaf not in listed]
 
+    def remove_own_superseded(self, after_releases: int) -> None:
+        """Remove the folders that this object wrote and that so many releases have not listed.
+
+        A job that runs for long calls this, so that the disk holds its state and not its history.
+        """
+        for folder, releases in [*self._unused_for.items()]:
+            if releases >= max(after_releases, 1):
+                FileSystem(self.spark, folder).remove_root()
+                del self._unused_for[folder]
+
     @contextmanager
     def release(self) -> Iterator[Release]:
         """Collect changes, and publish them together if the block ends without an error."""
         manifest = self._latest_manifest()
         manifest["number"] += 1
-        yield Release(self.spark, self.root, manifest)
+        release = Release(self.spark, self.root, manifest)
+        yield release
         text = json.dumps(manifest, ensure_ascii=False, indent=1)
         self._files.create_text(_manifest_name(manifest["number"]), text)
+        own, listed = self._unused_for | dict.fromkeys(release.written, 0), release.all_folders()
+        self._unused_for = {folder: 0 if folder in listed else n + 1 for folder, n in own.items()}
 
     def _latest_manifest(self) -> dict:
         # Releases are numbered without gaps, so the last is found without listing them all.
@@ -184,6 +232,15 @@ def output_store(spark: SparkSession, output_dir: str | None) -> Store:
     return Store(spark, output_dir or new_folder(spark, "output"))
 
 
+def partition_keys(rows: DataFrame, partition: Column) -> list[str]:
+    """The partitions that rows fall into: dates or buckets, so few however many the rows are."""
+    return sorted(key for (key,) in rows.select(partition.cast("string")).distinct().collect())
+
+
+def _tier(folder: str) -> int:
+    return int(_DATA_FOLDER.fullmatch(folder.split("/")[1])["tier"] or 0)
+
+
 def _partition_folders(files: FileSystem, folder: str) -> dict[str, str]:
     prefix = f"{_PARTITION}="
     names = [name for name in files.names(folder) if name.startswith(prefix)]

@@ -7,42 +7,57 @@ from pyspark.sql.streaming import DataStreamWriter
 from recoup.functions.columns import sum_counts
 from recoup.functions.dates import day_of, month_of
 from recoup.functions.money import money, sum_money
-from recoup.incremental.feeds import SLOTS_TABLE, merge_slot_rows
-from recoup.incremental.merging import partition_keys
-from recoup.ledgers.readings import DAY_KEY, SLOT_KEY, in_reported_slot, slot_readings, with_income
+from recoup.ledgers.readings import (
+    DAY_KEY,
+    SLOT_KEY,
+    in_reported_slot,
+    latest_slot_readings,
+    slot_readings,
+    with_income,
+)
 from recoup.operators.frames import stack
 from recoup.operators.joins import many_to_many_join
 from recoup.sinks.store import Release, Store
 from recoup.streaming.batches import into_store
+from recoup.streaming.changes import ChangeLog
 from recoup.vocabulary import BOTTOM_SLOT, INLINE_SLOT
 from recoup.workspace import stage
 
-TOTALS_TABLE = "ad_daily_totals"
-INCOMES_TABLE = "timely_incomes"
+TIMELY_DAYS = 7
+
+_COUNTS = ("account_count", "views", "clicks")
+
+
+def _per_day_and_slot(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("date", "pos_type").agg(
+        *[sum_counts(name).alias(name) for name in _COUNTS], sum_money("income").alias("income")
+    )
+
+
+TOTALS = ChangeLog("ad_daily_totals", _per_day_and_slot)
 PAIRS_TABLE = "slot_pairs"
 UNTIMELY_TABLE = "untimely_rows"
 
-TIMELY_DAYS = 7
+_READINGS = ChangeLog("slot_readings", latest_slot_readings, by_day="date")
+_INCOMES = ChangeLog("timely_incomes", lambda distinct: distinct, by_day="date")
 
 
 def follow_ad_totals(ad_slot_daily: DataFrame, store: Store) -> DataStreamWriter:
     """Keep totals per day and slot, in which a correction replaces the figures it corrects."""
-    return into_store(ad_slot_daily, store, _update_totals)
+    return into_store(slot_readings(ad_slot_daily), store, _update_totals)
 
 
 def _update_totals(release: Release, batch: DataFrame) -> None:
-    months = merge_slot_rows(release, batch)
-    totals = (
-        with_income(release.read(SLOTS_TABLE, months))
-        .groupBy("date", "pos_type")
-        .agg(
-            F.count("*").alias("account_count"),
-            sum_counts("views").alias("views"),
-            sum_counts("clicks").alias("clicks"),
-            sum_money("income").alias("income"),
-        )
+    """The totals gain the new winners of the batch's keys, less the old ones."""
+    arrived = stage(latest_slot_readings(batch), "arrived")
+    old = _READINGS.look_up(release, arrived.select(*SLOT_KEY), like=arrived)
+    added, withdrawn = (
+        with_income(winners).withColumn("account_count", F.lit(1))
+        for winners in (latest_slot_readings(stack(old, arrived)), old)
     )
-    release.replace_partitions(TOTALS_TABLE, totals, month_of("date"), months)
+    withdrawn = withdrawn.withColumns({name: -F.col(name) for name in (*_COUNTS, "income")})
+    TOTALS.add(release, stack(added, withdrawn))
+    _READINGS.add(release, arrived)
 
 
 def pair_ad_slots(ad_slot_daily: DataFrame, store: Store) -> DataStreamWriter:
@@ -54,14 +69,14 @@ def pair_ad_slots(ad_slot_daily: DataFrame, store: Store) -> DataStreamWriter:
 def _append_pairs(release: Release, batch: DataFrame) -> None:
     """Only an income that was not seen before makes pairs, so none is ever appended twice."""
     timely = F.datediff(day_of("loaded_at"), "date").between(0, TIMELY_DAYS)
-    by_month = month_of("date")
+    batch, by_month = stage(batch, "batch"), month_of("date")
     release.append(UNTIMELY_TABLE, batch.where(~timely), by_month)
 
     incomes = batch.where(timely).select(*SLOT_KEY, "income")
-    seen = release.read(INCOMES_TABLE, partition_keys(incomes, by_month), incomes.schema)
-    fresh = stage(incomes.subtract(seen), "incomes")
+    seen = stage(_INCOMES.look_up(release, incomes.select(*DAY_KEY), like=incomes), "seen")
+    fresh = stage(incomes.subtract(seen), "fresh")
     pairs = stack(_pairs(fresh, stack(seen, fresh)), _pairs(seen, fresh))
-    release.append(INCOMES_TABLE, fresh, by_month)
+    _INCOMES.add(release, fresh)
     release.append(PAIRS_TABLE, pairs, by_month)
 
 

@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from recoup.functions.columns import sum_counts
-from recoup.functions.dates import month_of
-from recoup.incremental.feeds import FOLLOWERS_TABLE, merge_follower_rows
-from recoup.incremental.merging import upsert
+from recoup.ledgers.readings import follower_readings, latest_follower_readings
 from recoup.sinks.store import Release, Store
 from recoup.streaming.batches import into_store
+from recoup.streaming.changes import ChangeLog, RevisedTable
 from recoup.streaming.runs import Runs
 
+_TITLE_IN_SLOT = ["origin_id", "slot", "title"]
+
 LOSSES = Runs(
-    table="follower_loss_alerts",
-    events_table=FOLLOWERS_TABLE,
+    runs=RevisedTable("follower_loss_alerts", by_hash="origin_id"),
+    events=ChangeLog("follower_readings", latest_follower_readings, by_day="date"),
     start="start_date",
     end="end_date",
     gap=1,
     least_events=5,
 )
 BURSTS = Runs(
-    table="notice_bursts",
-    events_table="notice_slots",
+    runs=RevisedTable("notice_bursts", by_hash="origin_id"),
+    events=ChangeLog("notices", lambda rows: _merged(rows, _TITLE_IN_SLOT), by_day="started_at"),
     start="started_at",
     end="ended_at",
     gap=timedelta(minutes=30),
@@ -38,9 +39,7 @@ def follow_follower_losses(follower_daily: DataFrame, store: Store) -> DataStrea
 
 
 def _revise_losses(release: Release, batch: DataFrame) -> None:
-    merge_follower_rows(release, batch)
-    changes = batch.select("originid", "ref_date").toDF("origin_id", "position")
-    LOSSES.revise(release, changes, losing_streaks)
+    LOSSES.take_in(release, follower_readings(batch), "date", losing_streaks)
 
 
 def losing_streaks(current_followers: DataFrame) -> DataFrame:
@@ -85,10 +84,7 @@ def _revise_bursts(release: Release, batch: DataFrame) -> None:
         F.col("update_time").alias("ended_at"),
         F.lit(1).cast("long").alias("notice_count"),
     )
-    keys, by_month = ["origin_id", "slot", "title"], month_of("started_at")
-    upsert(release, BURSTS.events_table, notices, keys, by_month, lambda rows: _merged(rows, keys))
-    changes = notices.select("origin_id", F.col("started_at").alias("position"))
-    BURSTS.revise(release, changes, _bursts)
+    BURSTS.take_in(release, notices, "started_at", _bursts)
 
 
 def _bursts(titles: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Applying each micro-batch to a store exactly once.
 
 No row may be dropped for being late, so there are no watermarks, and state that grows with the data
-is not kept in executors. It lives in stored tables, of which a batch rewrites only the partitions
-that it touches.
+is not kept in executors. It lives in the tables of ``streaming.changes``, to which a batch appends
+only what it changes.
 
 Every job in this package returns a writer, and leaves the trigger to its caller.
 """
@@ -16,6 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from recoup.sinks.store import Release, Store
 from recoup.workspace import staging_scope
 
+# For so many batches, a reader can go on using the release that it opened.
+RETAINED_RELEASES = 32
+
 # PySpark prepares its callbacks on first use, which two threads must not do at once.
 _REGISTERING = Lock()
 
@@ -37,6 +40,7 @@ def into_store(
         with staging_scope(store.spark), store.release() as release:
             apply(release, batch)
             release.notes["last_batch"] = number
+        store.remove_own_superseded(after_releases=RETAINED_RELEASES)
 
     checkpoint = f"{store.root}/_stream"
     with _REGISTERING:

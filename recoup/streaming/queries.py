@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from recoup.ledgers.books import Books
 from recoup.settings import AS_OF
 from recoup.sinks.store import output_store
+from recoup.sources.folders import stream_folder
 from recoup.sources.tables import read_table, stream_table
-from recoup.sources.workbooks import stream_folder
 from recoup.streaming import ads, alerts, topups, upgrades, workbooks
 from recoup.streaming.batches import catch_up
 from recoup.workspace import new_folder
@@ -30,7 +30,7 @@ def stream_workbook_ingest(
     if workbook_dir is None:
         files = stream_table(spark, data_dir, "workbook_files")
     else:
-        files = stream_folder(spark, workbook_dir)
+        files = stream_folder(spark, workbook_dir, inbox=f"{output_dir}/inbox")
     catch_up(workbooks.ingest_deal_workbooks(files, output_dir))
     return workbooks.ingested_ledger(spark, output_dir)
 
@@ -51,7 +51,7 @@ def stream_ad_daily_totals(
     """Ad totals per day and slot, in which a correction replaces the figures it corrects."""
     store = output_store(spark, output_dir)
     catch_up(ads.follow_ad_totals(stream_table(spark, data_dir, "ad_slot_daily"), store))
-    return store.read(ads.TOTALS_TABLE)
+    return ads.TOTALS.read(store.current())
 
 
 def stream_ad_slot_pairing(
@@ -69,7 +69,7 @@ def stream_first_upgrade(
     """The register of each handle's earliest upgrade notice, however late that notice arrives."""
     store, notices = output_store(spark, output_dir), stream_table(spark, data_dir, "notifications")
     catch_up(upgrades.follow_first_upgrades(notices, Books.open(spark, data_dir).directory, store))
-    return store.read(upgrades.REGISTER_TABLE)
+    return upgrades.REGISTER.read(store.current())
 
 
 def stream_post_upgrade_revenue(
@@ -80,7 +80,7 @@ def stream_post_upgrade_revenue(
     deals = stream_table(spark, data_dir, "deal_rows")
     notices = stream_table(spark, data_dir, "notifications")
     catch_up(upgrades.follow_post_upgrade_revenue(deals, notices, books, store, as_of))
-    return store.read(upgrades.REVENUE_TABLE)
+    return upgrades.REVENUE.read(store.current())
 
 
 def stream_follower_loss_alerts(
@@ -89,7 +89,7 @@ def stream_follower_loss_alerts(
     """Alerts on five or more losing days in a row, revised when late or corrected rows arrive."""
     store = output_store(spark, output_dir)
     catch_up(alerts.follow_follower_losses(stream_table(spark, data_dir, "follower_daily"), store))
-    return store.read(alerts.LOSSES.table)
+    return alerts.LOSSES.runs.read(store.current())
 
 
 def stream_notice_bursts(
@@ -98,4 +98,4 @@ def stream_notice_bursts(
     """Each account's bursts of platform notices; a late notice can connect two of them."""
     store = output_store(spark, output_dir)
     catch_up(alerts.follow_notice_bursts(stream_table(spark, data_dir, "notifications"), store))
-    return store.read(alerts.BURSTS.table)
+    return alerts.BURSTS.runs.read(store.current())

@@ -2,33 +2,34 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recoup.functions.dates import month_of
-from recoup.operators.frames import stack
-from recoup.operators.joins import balanced_join
+from recoup.functions.dates import day_of
 from recoup.sinks.store import Release
+from recoup.streaming.changes import ChangeLog, RevisedTable
 from recoup.workspace import stage
 
+_EPOCH_ORDINAL = date(1970, 1, 1).toordinal()
+
 
 @dataclass(frozen=True)
 class Runs:
     """A table of each account's runs, and the table of the events that they consist of.
 
     Attributes:
-        table: Where the runs are stored.
-        events_table: Where the events are stored, partitioned by month.
+        runs: The stored runs.
+        events: The stored events, partitioned by day.
         start: The column with a run's first position, a date or a time.
         end: The column with its last position.
         gap: The greatest distance between neighbours in a run: days, or a span of time.
         least_events: How many events a run needs in order to be stored.
     """
 
-    table: str
-    events_table: str
+    runs: RevisedTable
+    events: ChangeLog
     start: str
     end: str
     gap: int | timedelta
@@ -41,49 +42,54 @@ class Runs:
         flagged = pieces.withColumn("run", begins)
         return flagged.withColumn("run", F.count_if("run").over(in_order))
 
-    def revise(
-        self, release: Release, changes: DataFrame, find: Callable[[DataFrame], DataFrame]
+    def take_in(
+        self,
+        release: Release,
+        arrived: DataFrame,
+        position: str,
+        find: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Find the runs around changed events again, and keep all others.
+        """Store new events, and revise the runs around them.
 
-        A run that a change touches reaches beyond it either as a stored run or by fewer events than
-        a stored run needs. That bounds the months of events that must be read.
+        A run that an event touches reaches beyond it either as a stored run or by fewer events than
+        a stored run needs. That bounds the days of events that must be read.
 
         Args:
-            release: Already holds the changed events.
-            changes: The ``origin_id`` and ``position`` of each.
-            find: Gives the runs in some stored events.
+            arrived: The new events, each with an ``origin_id``.
+            position: The column with their date or time.
+            find: Gives the runs in some events.
         """
-        if self.table not in release:
-            release.replace(self.table, find(release.read(self.events_table)))
+        arrived = stage(self.events.fold(arrived), "arrived")
+        is_first_batch = self.events.table not in release
+        self.events.add(release, arrived)
+        if is_first_batch:
+            self.runs.revise(release, old=None, new=find(arrived))
             return
 
-        spans = stage(
-            changes.groupBy("origin_id").agg(
-                (F.min("position") - F.lit(self.gap)).alias("span_from"),
-                (F.max("position") + F.lit(self.gap)).alias("span_to"),
-            ),
-            "spans",
+        spans = arrived.groupBy("origin_id").agg(
+            (F.min(position) - F.lit(self.gap)).alias("span_from"),
+            (F.max(position) + F.lit(self.gap)).alias("span_to"),
         )
-        stored = release.read(self.table).join(spans, "origin_id", "left")
-        months = self._months_to_read(release, spans, stored.where(self._touches_span()))
-        events = release.read(self.events_table, months)
-        events = balanced_join(events, spans, ["origin_id"], "left_semi", spread_by=events.columns)
-        revised = find(events).join(spans, "origin_id").where(self._touches_span())
-        kept = stored.where(~self._touches_span())
-        release.replace(self.table, stack(kept, revised).drop("span_from", "span_to"))
+        spans = stage(spans, "spans")
+        accounts = spans.select("origin_id")
+        old = stage(self._touching(spans, self.runs.look_up(release, accounts)), "touched-runs")
+        events = self.events.look_up(release, accounts, self._days_to_read(release, spans, old))
+        self.runs.revise(release, old, self._touching(spans, find(events)))
 
-    def _touches_span(self) -> Column:
+    def _touching(self, spans: DataFrame, runs: DataFrame) -> DataFrame:
         overlaps = (F.col(self.end) >= F.col("span_from")) & (F.col(self.start) <= F.col("span_to"))
-        return overlaps.eqNullSafe(True)
+        return runs.join(spans, "origin_id").where(overlaps).select(*runs.columns)
 
-    def _months_to_read(self, release: Release, spans: DataFrame, touched: DataFrame) -> list[str]:
+    def _days_to_read(self, release: Release, spans: DataFrame, touched: DataFrame) -> list[str]:
         reach = F.lit(self.gap * self.least_events)
         extents = touched.select(self.start, self.end).union(
             spans.select(F.col("span_from") - reach, F.col("span_to") + reach)
         )
-        first, last = extents.agg(
-            month_of(F.min(self.start)).cast("string"), month_of(F.max(self.end)).cast("string")
-        ).first()
-        stored = release.partitions(self.events_table)
-        return [month for month in stored if first is not None and first <= month <= last]
+        first, last = (F.unix_date(day_of(end)) + _EPOCH_ORDINAL for end in extents.columns)
+        # There is at most one row per calendar day.
+        ranges = extents.groupBy(first).agg(F.max(last)).collect()
+        return [
+            day
+            for day in release.partitions(self.events.table)
+            if any(low <= date.fromisoformat(day).toordinal() <= high for low, high in ranges)
+        ]

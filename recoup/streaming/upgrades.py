@@ -1,7 +1,7 @@
 """Following upgrade notices: the register of first upgrades, and the deal revenue since."""
 
-from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from recoup.functions.columns import sum_counts
 from recoup.functions.dates import month_of
-from recoup.functions.money import sum_money
-from recoup.incremental.merging import upsert
+from recoup.functions.money import WIDE_INTEGER, sum_money
 from recoup.ledgers.books import Books
 from recoup.ledgers.deals import deal_days_since_upgrade, deal_lines
 from recoup.ledgers.upgrades import NOTICE_ORDER, backfill_upgrades, first_notices, upgrade_notices
@@ -18,111 +17,127 @@ from recoup.operators.frames import computed_once, stack
 from recoup.operators.winners import earliest_per_key
 from recoup.sinks.store import Release, Store
 from recoup.streaming.batches import into_store
+from recoup.streaming.changes import ChangeLog, RevisedTable
 from recoup.workspace import stage
 
-REGISTER_TABLE = "upgrade_register"
-NOTICES_TABLE = "first_notices"
-UPGRADE_DAYS_TABLE = "upgrade_days"
-DEAL_DAYS_TABLE = "deal_days"
-REVENUE_TABLE = "post_upgrade_revenue"
-
 _HANDLE_DAY = ["account_id", "date"]
 
 
+def _pooled(notices: DataFrame, key: str = "account_id") -> DataFrame:
+    return earliest_per_key(notices, [key], NOTICE_ORDER, summed=["notice_count"])
+
+
+def _per_day(deals: DataFrame) -> DataFrame:
+    return deals.groupBy(*_HANDLE_DAY).agg(
+        sum_counts("deal_count").alias("deal_count"), sum_money("amount").alias("amount")
+    )
+
+
+REGISTER = ChangeLog("upgrade_register", _pooled)
+REVENUE = RevisedTable("post_upgrade_revenue", by_hash="account_id")
+
+_DEAL_DAYS = ChangeLog("deal_days", _per_day, by_hash="account_id")
+_NOTICES = ChangeLog(
+    "first_notices",
+    partial(earliest_per_key, keys=["origin_id"], order=NOTICE_ORDER),
+    by_hash="origin_id",
+)
+
+
 def follow_first_upgrades(
-    notifications: DataFrame, directory: DataFrame, store: Store, buckets: int = 16
+    notifications: DataFrame, directory: DataFrame, store: Store
 ) -> DataStreamWriter:
     """Keep a register of each handle's earliest upgrade notice and its number of such notices."""
     handles = directory.where(F.col("account_id") != "").select("origin_id", "account_id")
 
     def update(release: Release, batch: DataFrame) -> None:
-        # The first batch fixes the number of buckets, because a handle must stay in its bucket.
-        bucket = F.pmod(F.hash("account_id"), release.notes.setdefault("buckets", buckets))
         per_account = _pooled(batch.withColumn("notice_count", F.lit(1)), "origin_id")
-        changes = per_account.join(handles, "origin_id").select(
-            "account_id", *NOTICE_ORDER, "origin_id", "notice_count"
-        )
-        upsert(release, REGISTER_TABLE, changes, ["account_id"], bucket, _pooled)
+        named = per_account.join(handles, "origin_id")
+        REGISTER.add(release, named.select("account_id", *NOTICE_ORDER, "origin_id", "notice_count"))
 
     return into_store(upgrade_notices(notifications), store, update)
 
 
-def _pooled(notices: DataFrame, key: str = "account_id") -> DataFrame:
-    return earliest_per_key(notices, [key], NOTICE_ORDER, summed=["notice_count"])
-
-
 def follow_post_upgrade_revenue(
     deal_rows: DataFrame, notifications: DataFrame, books: Books, store: Store, as_of: date
 ) -> DataStreamWriter:
     """Keep post-upgrade deal revenue per handle and month, whichever stream is ahead.
 
     All deals are kept as sums per handle and day, since a later notice or as-of day can make any of
-    them count. A batch restates the months that gained deals or that a moved upgrade day reaches
-    into. Revenue that was stored for another as-of day is restated at once.
+    them count. A batch adds its deals to their handles' months, and restates only the handles that
+    got a notice. Revenue that was stored for another as-of day, roster, supplement or list of
+    accounts is restated at once.
     """
-    _move_as_of(store, as_of)
     books.stage_roster()
+    basis = {"as_of": str(as_of), "static_inputs": _checksum_of_static_inputs(books)}
+    _restate_for(basis, store, books)
     deals = computed_once(deal_lines(deal_rows), "date").dropna(subset=_HANDLE_DAY)
-    events = stack(deals.select("account_id", "date", "amount"), upgrade_notices(notifications))
+    events = stack(deals.select(*_HANDLE_DAY, "amount"), upgrade_notices(notifications))
 
-    def restate(release: Release, batch: DataFrame) -> None:
+    def apply(release: Release, batch: DataFrame) -> None:
         batch, is_notice = stage(batch, "batch"), F.col("notice_id").isNotNull()
-        new_deals = batch.where(~is_notice).select(
-            "account_id", "date", F.lit(1).cast("long").alias("deal_count"), "amount"
-        )
-        by_month = month_of("date")
-        months = set(upsert(release, DEAL_DAYS_TABLE, new_deals, _HANDLE_DAY, by_month, _per_day))
-        if moved := _update_upgrade_days(release, batch.where(is_notice), books):
-            months |= {month for month in release.partitions(DEAL_DAYS_TABLE) if month >= moved}
-        _restate_months(release, months, as_of)
+        new_deals = _per_day(batch.where(~is_notice).withColumn("deal_count", F.lit(1)))
+        notices = batch.where(is_notice).select("origin_id", *NOTICE_ORDER)
+        _take_in(release, stage(new_deals, "new-deals"), notices, books, as_of)
+        release.notes.update(basis)
 
-    return into_store(events, store, restate)
+    return into_store(events, store, apply)
 
 
-def _restate_months(release: Release, months: Collection[str], as_of: date) -> None:
-    counted = deal_days_since_upgrade(
-        release.read(DEAL_DAYS_TABLE, months), release.read(UPGRADE_DAYS_TABLE), as_of
-    )
-    revenue = counted.groupBy("account_id", month_of("date").alias("month")).agg(
-        sum_counts("deal_count").alias("deal_count"),
-        sum_money("amount").alias("revenue"),
-        F.max("date").alias("last_deal_date"),
-    )
-    release.replace_partitions(REVENUE_TABLE, revenue, F.col("month"), months)
-    release.notes["as_of"] = str(as_of)
+def _take_in(
+    release: Release, deals: DataFrame, notices: DataFrame, books: Books, as_of: date
+) -> None:
+    notified = books.directory.join(notices.select("origin_id").distinct(), "origin_id")
+    notified = stage(notified.select("account_id").dropna().distinct(), "notified")
+    touched = stack(notified, deals.select("account_id")).distinct()
+    earlier_deals = _DEAL_DAYS.look_up(release, notified, like=deals)
+    _DEAL_DAYS.add(release, deals)
+    _NOTICES.add(release, notices)
 
+    accounts = stage(books.directory.join(touched, "account_id").select("origin_id"), "accounts")
+    gained = _revenue(stack(earlier_deals, deals), _NOTICES.look_up(release, accounts), books, as_of)
+    old = REVENUE.look_up(release, touched, like=gained)
+    still_valid = old.join(notified, "account_id", "left_anti")
+    REVENUE.revise(release, old, _per_month(stack(gained, still_valid)))
 
-def _move_as_of(store: Store, as_of: date) -> None:
-    """Restate the months between the as-of day of the stored revenue and the given one."""
-    stored = date.fromisoformat(store.current().notes.get("as_of", str(as_of)))
-    if stored == as_of:
-        return
-    first, last = str(min(stored, as_of).replace(day=1)), str(max(stored, as_of))
-    with store.release() as release:
-        months = [month for month in release.partitions(DEAL_DAYS_TABLE) if first <= month <= last]
-        _restate_months(release, months, as_of)
+
+def _revenue(deal_days: DataFrame, notices: DataFrame, books: Books, as_of: date) -> DataFrame:
+    noticed = first_notices(notices, books.directory)
+    records = backfill_upgrades(noticed, books.hand_kept_upgrades, books.roster)
+    counted = deal_days_since_upgrade(deal_days, records, as_of).withColumns(
+        {"month": month_of("date"), "revenue": F.col("amount"), "last_deal_date": F.col("date")}
+    )
+    return _per_month(counted)
 
 
-def _per_day(deals: DataFrame) -> DataFrame:
-    return deals.groupBy(*_HANDLE_DAY).agg(
-        sum_counts("deal_count").alias("deal_count"), sum_money("amount").alias("amount")
+def _per_month(revenue: DataFrame) -> DataFrame:
+    return revenue.groupBy("account_id", "month").agg(
+        sum_counts("deal_count").alias("deal_count"),
+        sum_money("revenue").alias("revenue"),
+        F.max("last_deal_date").alias("last_deal_date"),
     )
 
 
-def _update_upgrade_days(release: Release, batch: DataFrame, books: Books) -> str | None:
-    """Take in new notices. Returns the first month from which a changed upgrade day matters."""
-    notices = batch.select("origin_id", *NOTICE_ORDER)
-    if UPGRADE_DAYS_TABLE in release and notices.isEmpty():
-        return None
-    known = stack(release.read(NOTICES_TABLE, schema=notices.schema), notices)
-    release.replace(NOTICES_TABLE, earliest_per_key(known, ["origin_id"], NOTICE_ORDER))
+def _checksum_of_static_inputs(books: Books) -> str:
+    inputs = [
+        books.roster,
+        books.directory.select("origin_id", "account_id"),
+        books.hand_kept_upgrades.select("account_id", "upgrade_date"),
+    ]
+    hashes = [rows.select(F.xxhash64(F.lit(n), "*").alias("hash")) for n, rows in enumerate(inputs)]
+    return str(stack(*hashes).agg(F.sum(F.col("hash").cast(WIDE_INTEGER))).first()[0])
 
-    noticed = first_notices(release.read(NOTICES_TABLE), books.directory)
-    records = backfill_upgrades(noticed, books.hand_kept_upgrades, books.roster)
-    days = records.select("account_id", "upgrade_date")
-    before = release.read(UPGRADE_DAYS_TABLE, schema=days.schema).toDF("account_id", "was")
-    release.replace(UPGRADE_DAYS_TABLE, days)
 
-    compared = release.read(UPGRADE_DAYS_TABLE).join(before, "account_id", "full")
-    moved = compared.where(~F.col("upgrade_date").eqNullSafe(F.col("was")))
-    return moved.agg(month_of(F.min(F.least("upgrade_date", "was"))).cast("string")).first()[0]
+def _restate_for(basis: dict[str, str], store: Store, books: Books) -> None:
+    """Bring stored revenue to a new basis. A moved as-of day matters only from its month on."""
+    stored = {name: store.current().notes.get(name, value) for name, value in basis.items()}
+    if stored == basis:
+        return
+    as_of, first_month = date.fromisoformat(basis["as_of"]), str(date.min)
+    if stored["static_inputs"] == basis["static_inputs"]:
+        first_month = str(min(as_of, date.fromisoformat(stored["as_of"])).replace(day=1))
+    with store.release() as release:
+        deal_days = _DEAL_DAYS.read(release).where(F.col("date") >= first_month)
+        old = REVENUE.read(release).where(F.col("month") >= first_month)
+        REVENUE.revise(release, old, _revenue(deal_days, _NOTICES.read(release), books, as_of))
+        release.notes.update(basis)

@@ -6,6 +6,7 @@ from functools import partial
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from recoup import catalog
@@ -13,13 +14,14 @@ from recoup.definitions import definition
 from recoup.sinks.store import Store
 from recoup.sources.tables import stream_table
 from recoup.streaming import queries as streams
-from recoup.streaming.ads import TOTALS_TABLE, UNTIMELY_TABLE, follow_ad_totals
+from recoup.streaming.ads import TOTALS, UNTIMELY_TABLE, follow_ad_totals
+from recoup.streaming.changes import RevisedTable
 from recoup.streaming.workbooks import quarantined_workbooks
 from recoup.vocabulary import UPGRADE_NOTICE_TITLE
 from tests.support import messy, sample
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.stops import stopped_at_release
-from tests.support.tables import SAVED_AT, add_file, unpack_workbooks, write_tables
+from tests.support.tables import SAVED_AT, add_file, sheet_rows, unpack_workbooks, write_tables
 from tests.support.together import run_together
 from tests.support.workbooks import workbook, write_tree
 
@@ -76,7 +78,68 @@ def test_a_running_stream_takes_in_files_one_batch_at_a_time(spark, tmp_path, ou
     finally:
         running.stop()
     assert store.current().notes["last_batch"] == 2
-    assert_matches_sql(store.read(TOTALS_TABLE), definition("stream_ad_daily_totals"), data_dir)
+    assert_matches_sql(TOTALS.read(store.current()), definition("stream_ad_daily_totals"), data_dir)
+
+
+def steady_portfolio() -> dict[str, list]:
+    """Forty accounts with the same ads, losses, deals and bursts on each of twelve days."""
+    handles, days = [f"h{n}" for n in range(40)], [date(2019, 2, day) for day in range(1, 13)]
+    pairs = [(handle, day, datetime(2019, 2, day.day, 9)) for handle in handles for day in days]
+    deals = [["账号", "ID", "日期", "金额"], *(["name", handle, day, 5] for handle, day, _ in pairs)]
+    notices = [(handle, UPGRADE_NOTICE_TITLE, at) for handle, _, at in pairs * 3]
+    return {
+        "accounts": [(handle, "name", handle, 2, 1) for handle in handles],
+        "roster_rows": sheet_rows("r", {"3.1": [["类型", "ID"], *(["18", h] for h in handles)]}),
+        "deal_rows": sheet_rows("d", {"明细": deals}),
+        "notifications": [(notice_id, *notice) for notice_id, notice in enumerate(notices)],
+        "follower_daily": [(handle, day, 9, 1, 2, at) for handle, day, at in pairs],
+        "ad_slot_daily": [(h, day, slot, 5, 1, 100, at) for h, day, at in pairs for slot in (1, 4)],
+    }
+
+
+def add_two_rows(spark, folder: Path, name: str) -> None:
+    data_dir, output_dir = write_tables(folder / name, steady_portfolio()), folder / name / "output"
+    run = partial(catalog.queries("streaming")[name], spark, data_dir, str(output_dir))
+    run()
+    stored = {*output_dir.rglob("*.parquet")}
+
+    day, at = date(2019, 2, 6), datetime(2019, 2, 6, 9, 10)
+    late_rows = {
+        "ad_slot_daily": [(handle, day, 1, 5, 1, 300, at) for handle in ("h1", "h2")],
+        "follower_daily": [(handle, day, 9, 5, 2, at) for handle in ("h1", "h2")],
+        "deal_rows": sheet_rows("e", {"明细": [["账号", "ID", "日期"], ["n", "h1", 43480], ["n", "h3", day]]}),
+        "notifications": [
+            (9000, "h1", UPGRADE_NOTICE_TITLE, datetime(2019, 1, 1)),
+            (9001, "h2", UPGRADE_NOTICE_TITLE, at),
+        ],
+    }
+    for table in STREAMED_TABLES[name]:
+        add_file(data_dir, table, late_rows[table])
+    assert_matches_sql(run(), definition(name), data_dir)
+    written = {*output_dir.rglob("*.parquet")} - stored
+    assert 2 <= sum(pq.read_metadata(file).num_rows for file in written) <= 8
+
+
+@pytest.fixture(scope="module")
+def small_batches(request, spark, tmp_path_factory):
+    return run_together(request, partial(add_two_rows, spark, tmp_path_factory.mktemp("small")))
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMED_TABLES if "topup" not in name])
+def test_a_batch_of_two_rows_writes_only_a_few_rows(request, small_batches, name):
+    small_batches[request.node.name].result()
+
+
+def test_merged_folders_keep_revisions_and_withdrawals(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("recoup.sinks.store.FOLDERS_PER_TIER", 2)
+    store, table = Store(spark, output_dir), RevisedTable("rows", by_hash="key")
+    keys = spark.createDataFrame([("a",)], "key string")
+    for rows in ([("a", 1), ("b", 1)], [("a", 2), ("a", None)], [], [("a", 1)]):
+        new = spark.createDataFrame(rows, "key string, value int")
+        with store.release() as release:
+            table.revise(release, table.look_up(release, keys, like=new), new)
+        assert set(rows_of(table.read(store.current()))) == {*rows, ("b", 1)}
+    assert store.read("rows").count() == 2
 
 
 def test_late_rows_connect_extend_and_split_loss_alerts_across_months(spark, tmp_path, output_dir):
@@ -120,6 +183,9 @@ def test_a_notice_that_replaces_a_supplement_date_removes_a_month(spark, tmp_pat
     add_file(data_dir, "notifications", late)
     assert revenue() == [("aa01", 0), ("aa01", 900), ("bb02", 200)]
 
+    add_file(data_dir, "roster_rows", sheet_rows("新.xlsx", {"3.3": [["类型", "ID"], ["18", "dd04"]]}))
+    assert revenue() == [("aa01", 0), ("aa01", 900), ("bb02", 200), ("dd04", 60)]
+
 
 def test_deals_booked_ahead_count_once_the_as_of_day_reaches_them(spark, sample_dir, output_dir):
     def revenue(as_of: date) -> list[tuple]:
@@ -160,6 +226,10 @@ def test_workbooks_that_land_in_a_folder_are_appended_once(spark, tmp_path, outp
     quarantine = quarantined_workbooks(spark, output_dir)
     assert rows_of(quarantine, "file_path") == [("deals/cut off.xlsx",)]
 
+    with_hidden = [("deals/_b.xlsx", 5), ("deals/a (2).xlsx", 5), ("deals/a.xlsx", 5)]
+    assert land({"deals/_b.xlsx": book, "deals/empty.xlsx": b""}) == land({}) == with_hidden
+    assert quarantined_workbooks(spark, output_dir).count() == 2
+
 
 def test_a_workbook_that_was_saved_long_before_it_lands_is_appended(spark, tmp_path, output_dir):
     book = workbook({"明细": [["账号", "金额"], ["甲", 5]]})

@@ -14,7 +14,7 @@ from recoup.functions.columns import sum_counts
 from recoup.functions.money import WIDE_INTEGER, from_cents, money, money_or_zero
 from recoup.ledgers.readings import DAY_KEY, FOLLOWER_COUNTS, SLOT_KEY, in_reported_slot
 from recoup.operators.frames import stack
-from recoup.operators.joins import balanced_join, many_to_many_join
+from recoup.operators.joins import balanced_join, many_to_many_join, thinned
 from recoup.settings import STANDARD_RULES, Rules
 from recoup.vocabulary import AD_TITLES, BOTTOM_SLOT, HISTORY_FILE_TOKEN, INLINE_SLOT
 
@@ -42,7 +42,8 @@ def _bottom_and_inline(slots: DataFrame) -> list[DataFrame]:
 
 def slots_side_by_side(slots: DataFrame) -> DataFrame:
     """The distinct bottom and in-article readings of each account and day, beside each other."""
-    return many_to_many_join(_bottom_and_inline(slots), DAY_KEY, "full")
+    samples = _bottom_and_inline(thinned(slots))
+    return many_to_many_join(_bottom_and_inline(slots), DAY_KEY, "full", samples)
 
 
 def database_ad_rows(
@@ -53,9 +54,11 @@ def database_ad_rows(
     names = accounts.select("origin_id", "account_name")
     counts = followers.where(reported).select("origin_id", *_FOLLOWER_ROW)
     days = balanced_join(counts, names, ["origin_id"], spread_by=_FOLLOWER_ROW)
+    sides = [days, *_bottom_and_inline(slots.where(reported))]
+    samples = [thinned(counts), *_bottom_and_inline(thinned(slots.where(reported)))]
     income = money_or_zero if rules.missing_slot_as_zero else F.col
     return (
-        many_to_many_join([days, *_bottom_and_inline(slots.where(reported))], DAY_KEY, "left")
+        many_to_many_join(sides, DAY_KEY, "left", samples)
         .withColumn("total_income", money(income("bottom_income") + income("inline_income")))
         .select(*AD_TITLES)
     )

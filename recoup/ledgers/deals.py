@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from recoup.functions.cells import cell_date, has_header, typed_text
 from recoup.functions.money import money, sum_money
 from recoup.functions.text import handle
-from recoup.operators.frames import computed_once
-from recoup.operators.joins import balanced_join
+from recoup.operators.frames import computed_once, sorted_by
+from recoup.operators.joins import balanced_join, fits_broadcast
 from recoup.sources import feeds
 from recoup.vocabulary import ISSUE_DATE_HEADER, SECOND_AMOUNT_HEADER
 
@@ -72,6 +72,17 @@ def deals_since_upgrade(deals: DataFrame, upgrades: DataFrame, as_of: date) -> D
     )
 
 
+def sorted_deals_since_upgrade(deals: DataFrame, upgrades: DataFrame, as_of: date) -> DataFrame:
+    """``deals_since_upgrade`` in ``STATEMENT_ORDER``.
+
+    If the join has shuffled the deals, the sort can sample that shuffle and needs none of its own.
+    """
+    reported = deals_since_upgrade(deals, upgrades, as_of)
+    if fits_broadcast(upgrades.select("account_id", "upgrade_date")):
+        return sorted_by(reported, *STATEMENT_ORDER)
+    return reported.orderBy(*STATEMENT_ORDER)
+
+
 def deal_days_since_upgrade(deal_days: DataFrame, upgrades: DataFrame, as_of: date) -> DataFrame:
     """The rows of ``deal_day_totals`` from their handle's upgrade day to ``as_of``."""
     return deal_days.join(upgrades.select("account_id", "upgrade_date"), "account_id").where(

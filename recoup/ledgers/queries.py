@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from recoup.ledgers.ads import slots_side_by_side
 from recoup.ledgers.books import Books
-from recoup.ledgers.deals import STATEMENT_ORDER, deals_since_upgrade
+from recoup.ledgers.deals import sorted_deals_since_upgrade
 from recoup.ledgers.roster import cohort_members
 from recoup.ledgers.topups import ROW_KEY
 from recoup.operators.frames import sorted_by
@@ -46,7 +46,7 @@ def deal_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_upgrade_deals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The deals that roster handles ran from their upgrade day on, by handle and date."""
     books = Books.open(spark, data_dir)
-    return sorted_by(deals_since_upgrade(books.deals, books.upgrades, as_of), *STATEMENT_ORDER)
+    return sorted_deals_since_upgrade(books.deals, books.upgrades, as_of)
 
 
 def ad_slots_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,12 @@ def labelled_rows(roster_rows: DataFrame) -> DataFrame:
 
 
 def cohort_handles(roster_rows: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The distinct handles of the reported cohort.
+    """The distinct handles of the reported cohort."""
+    return cohort_rows(roster_rows, rules).select("account_id").distinct()
+
+
+def cohort_rows(roster_rows: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The rows that put a handle into the reported cohort.
 
     Where a sheet has several labels with the cohort's token, only the one that is introduced last
     counts, unless the rules ask for every label.
@@ -42,7 +47,7 @@ def cohort_handles(roster_rows: DataFrame, rules: Rules = STANDARD_RULES) -> Dat
         introduced = listed.groupBy(*_SHEET, "label").agg(F.min("row_no").alias("first_row"))
         last = greatest_per_key(introduced, _SHEET, ["first_row"])
         listed = balanced_join(listed, last, [*_SHEET, "label"], "left_semi", spread_by=["row_no"])
-    return listed.select("account_id").where(F.col("account_id").isNotNull()).distinct()
+    return listed.where(F.col("account_id").isNotNull())
 
 
 def cohort_members(roster_rows: DataFrame, roster: DataFrame, cohorts: Sequence[str]) -> DataFrame:

@@ -7,9 +7,11 @@ from math import prod
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recoup.operators.frames import computed_once, stack
+from recoup.operators.frames import stack
 from recoup.workspace import stage
 
+SAMPLE_SHARE = 1 / 16
+
 _SLICES_PER_PARTITION = 4
 _BUCKETS_PER_SLICE = 16
 _ROW_WISE_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -54,13 +56,19 @@ def balanced_join(
 
 
 def many_to_many_join(
-    sides: Sequence[DataFrame], keys: Sequence[str], how: str = "inner"
+    sides: Sequence[DataFrame],
+    keys: Sequence[str],
+    how: str = "inner",
+    samples: Sequence[DataFrame] | None = None,
 ) -> DataFrame:
     """Join two or more sides in turn, of which any can hold very many rows of one key.
 
     A key's work is the product of its row counts. Where that is a large part of all work, the key's
     rows on its largest side are dealt into slices, and its rows on the others are copied to each.
-    Nothing is counted or sliced if Spark can broadcast the sides that would need it.
+    Nothing is sliced if Spark can broadcast the sides that would need it.
+
+    The counts are estimated from a sample, which decides the slices and never the result. Sides
+    that are costly to compute can come with ``samples``: the same sides of ``thinned`` inputs.
     """
     if how not in _MANY_TO_MANY_JOINS:
         raise ValueError(f"a many-to-many join must be one of {_MANY_TO_MANY_JOINS}, got {how!r}")
@@ -72,10 +80,12 @@ def many_to_many_join(
     if all(map(fits_broadcast, sides if how == "full" else sides[1:])):
         return joined(sides, *keys)
 
-    work = _work_per_key(sides, keys)
-    hot = _above_one_slice(work, work.agg(F.sum("_work")).scalar())
-    # Each side's own filters must stay out of the count, or the sides could not share it.
-    hot = F.broadcast(computed_once(hot, *keys))
+    work = _work_per_key(samples or [*map(thinned, sides)], keys)
+    total = work.agg(F.sum(F.greatest("_work", "_rows"))).scalar()
+    hot = stage(_above_one_slice(work, total).drop("_rows"), "hot-keys")
+    if hot.isEmpty():
+        return joined(sides, *keys)
+    hot = F.broadcast(hot)
     marks = [f"_copy_{number}" for number in range(len(sides))]
 
     def salted(number: int, side: DataFrame) -> DataFrame:
@@ -91,19 +101,28 @@ def many_to_many_join(
     return rows.where(~only_copies).drop("_salt", *marks)
 
 
+def thinned(rows: DataFrame) -> DataFrame:
+    """The sample of some rows from which ``many_to_many_join`` estimates the sizes of keys."""
+    return rows.sample(SAMPLE_SHARE, seed=0)
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether Spark's estimate of the frame's size is within the session's broadcast threshold."""
     size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _work_per_key(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """How many rows joining each key gives at most, and the number of its largest side."""
-    numbers = range(len(sides))
-    mentions = stack(*[sides[n].select(*keys, F.lit(n).alias("_side")) for n in numbers])
+def _work_per_key(samples: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """About how many rows each sampled key has and gives, and the number of its largest side.
+
+    A key's first sampled row on a side stands only for itself, so no key is hot by being drawn.
+    """
+    numbers = range(len(samples))
+    mentions = stack(*[samples[n].select(*keys, F.lit(n).alias("_side")) for n in numbers])
     sizes = [F.count_if(F.col("_side") == n) for n in numbers]
     return mentions.groupBy(*keys).agg(
-        prod(F.greatest(size, F.lit(1.0)) for size in sizes).alias("_work"),
+        (F.count("*") / SAMPLE_SHARE).alias("_rows"),
+        prod(1 + F.greatest(size - 1, F.lit(0)) / SAMPLE_SHARE for size in sizes).alias("_work"),
         (F.array_position(F.array(*sizes), F.greatest(*sizes)) - 1).alias("_largest"),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.operators.frames import stack
-from recoup.operators.joins import balanced_join
+from recoup.operators.joins import balanced_join, many_to_many_join
 from recoup.operators.running import accumulate, in_even_blocks
 from recoup.workspace import stage
 
@@ -28,7 +28,7 @@ def similar_sets(members: DataFrame, threshold: Decimal) -> DataFrame:
     copies = stage(_copies(members), "copies")
     originals = copies.where(F.col("set") == F.col("original")).select("set", "size")
     shared = _shared_members(members, originals)
-    overlaps = _overlaps(_candidates(shared, threshold), shared)
+    overlaps = _overlaps(_candidates(shared, threshold).distinct(), shared)
     alike = overlaps.where(F.col("shared") >= F.col("either") * threshold)
     return _between_copies(alike, originals, copies)
 
@@ -59,25 +59,26 @@ def _candidates(shared: DataFrame, threshold: Decimal) -> DataFrame:
         shared, ["set"], [-F.col("frequency"), "element"], totals={"from_commonest": F.lit(1)}
     )
     prefixes = ranked.where(F.col("from_commonest") >= F.col("size") * threshold)
-    prefixes = stage(prefixes.select("element", "set", "size"), "prefixes")
-    pairs = balanced_join(
-        prefixes.toDF("element", "set_a", "size_a"),
-        prefixes.toDF("element", "set_b", "size_b"),
-        ["element"],
-        spread_by=["set_a"],
-    )
+    return prefix_pairs(stage(prefixes.select("element", "set", "size"), "prefixes"), threshold)
+
+
+def prefix_pairs(prefixes: DataFrame, threshold: Decimal) -> DataFrame:
+    """(set_a, set_b, sizes) for each element that two sets of fitting sizes have in ``prefixes``.
+
+    An element in k prefixes makes k² pairs, so it is spread over the tasks by that work.
+    """
+    sides = [prefixes.toDF("element", f"set_{side}", f"size_{side}") for side in "ab"]
     sizes_fit = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold
+    pairs = many_to_many_join(sides, ["element"])
     pairs = pairs.where((F.col("set_a") < F.col("set_b")) & sizes_fit)
-    sizes = (F.col("size_a") + F.col("size_b")).alias("sizes")
-    return pairs.select("set_a", "set_b", sizes).distinct()
+    return pairs.select("set_a", "set_b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
 
 
 def _overlaps(candidates: DataFrame, shared: DataFrame) -> DataFrame:
     """How many elements each candidate pair has in both sets and in either."""
     elements = shared.select("set", "element")
-    asked = balanced_join(
-        elements.toDF("set_a", "element"), candidates, ["set_a"], spread_by=["element"]
-    )
+    sides = [elements.toDF("set_a", "element"), stage(candidates, "candidates")]
+    asked = many_to_many_join(sides, ["set_a"])
     return (
         asked.join(elements.toDF("set_b", "element"), ["set_b", "element"])
         .groupBy("set_a", "set_b", "sizes")

@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recoup.operators.running import accumulate, in_even_blocks
+from recoup.workspace import stage
+
 # Forms under which a dictionary word is indexed. A positive form is the position of a character
 # that was left out.
 _WHOLE = 0
 _ONE_SHORTER = -1
+_CHARACTER_BYTES = 4
 
 
 def nearest_words(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -17,49 +21,61 @@ def nearest_words(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     Two strings are one edit apart if leaving a character out of one gives the other, or if leaving
     the same position out of both makes them equal. Words are counted per index entry before the
-    join, so a crowded neighbourhood costs one row.
+    join, so a crowded neighbourhood costs one row. Entries hold digests and ranks instead of
+    strings, so a string of any length costs only a few narrow rows per character.
     """
-    word, text = F.col("word"), F.col("text")
+    words = dictionary.toDF("word")
+    words = accumulate(in_even_blocks(words, ["word"]), [], ["word"], totals={"rank": F.lit(1)})
+    words = stage(words.select("word", "rank"), "ranked-words")
+    texts = stage(texts.toDF("text").withColumn("digest", _digest(_characters("text"))), "texts")
     index = (
-        dictionary.toDF("word")
-        .select("word", F.inline(F.concat(*_forms(word, whole=[_WHOLE], shortened=_ONE_SHORTER))))
+        _forms(words, "word", whole=[_WHOLE], shortened=_ONE_SHORTER)
         .groupBy("form", "spelling")
-        .agg(F.min("word").alias("word"), F.count("*").alias("word_count"))
-    )
-    probes = texts.toDF("text").select(
-        "text", F.inline(F.concat(*_forms(text, whole=[_WHOLE, _ONE_SHORTER], shortened=_WHOLE)))
+        .agg(F.min("rank").alias("rank"), F.count("*").alias("word_count"))
     )
-    exact = (F.col("form") == _WHOLE) & (F.col("spelling") == text)
+    probes = _forms(texts, "text", whole=[_WHOLE, _ONE_SHORTER], shortened=_WHOLE)
+    exact = (F.col("form") == _WHOLE) & (F.col("spelling") == F.col("digest"))
     found = (
         probes.join(index, ["form", "spelling"])
-        .groupBy("text")
+        .groupBy("digest")
         .agg(
-            F.bool_or(exact).alias("exact"),
-            F.min("word").alias("word"),
-            F.sum("word_count").alias("word_count"),
+            F.when(F.bool_or(exact), 0).otherwise(1).alias("distance"),
+            F.coalesce(F.min(F.when(exact, F.col("rank"))), F.min("rank")).alias("rank"),
+            F.when(F.bool_or(exact), 1).otherwise(F.sum("word_count")).alias("word_count"),
         )
     )
-    return found.select(
-        "text",
-        F.when(F.col("exact"), 0).otherwise(1).alias("distance"),
-        F.when(F.col("exact"), text).otherwise(word).alias("word"),
-        F.when(F.col("exact"), 1).otherwise(F.col("word_count")).alias("word_count"),
-    )
+    named = found.join(texts, "digest").join(words, "rank")
+    return named.select("text", "distance", "word", "word_count")
 
 
-def _forms(text: Column, whole: list[int], shortened: int) -> list[Column]:
-    """Arrays of (form, spelling): the text itself, and the text without each of its characters."""
+def _forms(rows: DataFrame, column: str, whole: list[int], shortened: int) -> DataFrame:
+    """Rows of (form, spelling) in place of a text: itself, and without each of its characters."""
+    text, position = F.col("characters"), F.col("position")
+    offset = (position - 1) * _CHARACTER_BYTES + 1
+    # Leaving out any character of a run gives the same spelling, which must count only once.
+    before = F.substring(text, offset - _CHARACTER_BYTES, _CHARACTER_BYTES)
+    starts_run = (position == 1) | (before != F.substring(text, offset, _CHARACTER_BYTES))
+    # No lambda here: it would split the generated code, and Spark would buffer a text per position.
+    forms = (
+        F.when(position == 0, F.lit(whole))
+        .when(starts_run, F.array(position, F.lit(shortened)))
+        .otherwise(F.array(position))
+    )
+    shorter = F.overlay(text, F.lit(b""), offset, _CHARACTER_BYTES)
+    spelling = _digest(F.when(position == 0, text).otherwise(shorter))
+    return (
+        rows.withColumn("characters", _characters(column))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(column))))
+        .withColumns({"spelling": spelling, "forms": forms})
+        .withColumn("form", F.explode_outer("forms"))
+        .drop(column, "characters", "position", "forms")
+    )
+
 
-    def entry(form: Column | int, spelling: Column) -> Column:
-        return F.struct(F.lit(form).alias("form"), spelling.alias("spelling"))
+def _characters(text: str) -> Column:
+    """A text in characters of one width, which can be cut without reading it from its start."""
+    return F.encode(text, "UTF-32")
 
-    def without(position: Column) -> Column:
-        return F.overlay(text, F.lit(""), position, 1)
 
-    positions = F.array_remove(F.sequence(F.lit(0), F.length(text)), 0)
-    shorter = F.array_distinct(F.transform(positions, without))
-    return [
-        F.array(*[entry(form, text) for form in whole]),
-        F.transform(shorter, lambda spelling: entry(shortened, spelling)),
-        F.transform(positions, lambda position: entry(position, without(position))),
-    ]
+def _digest(characters: Column) -> Column:
+    return F.array(*[F.xxhash64(F.lit(seed), characters) for seed in range(2)])

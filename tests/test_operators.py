@@ -15,7 +15,7 @@ from recoup.operators.frames import renamed, sorted_by
 from recoup.operators.joins import as_of_join, balanced_join, many_to_many_join
 from recoup.operators.quantiles import exact_quantiles
 from recoup.operators.running import BLOCK, accumulate, in_even_blocks
-from recoup.operators.similar_sets import similar_sets
+from recoup.operators.similar_sets import prefix_pairs, similar_sets
 from recoup.operators.spelling import nearest_words
 from recoup.operators.winners import earliest_per_key, greatest_per_key
 from tests.support.compare import assert_same_rows, in_order, rows_of
@@ -64,8 +64,12 @@ def test_a_salted_join_spreads_exact_copies_too(spark_at_scale):
 
 @pytest.mark.parametrize("how", ["inner", "left", "full"])
 @pytest.mark.parametrize("side_count", [2, 3])
-def test_a_many_to_many_join_equals_the_plain_join(spark_at_scale, how, side_count):
-    """There are far more slices than rows, so most keys are sliced and most slices stay empty."""
+def test_a_many_to_many_join_equals_the_plain_join(spark_at_scale, monkeypatch, how, side_count):
+    """There are far more slices than rows, so most keys are sliced and most slices stay empty.
+
+    The sample holds most rows, yet misjudges some keys.
+    """
+    monkeypatch.setattr("recoup.operators.joins.SAMPLE_SHARE", 0.8)
     session = spark_at_scale.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "100")
@@ -81,6 +85,11 @@ def test_a_many_to_many_join_equals_the_plain_join(spark_at_scale, how, side_cou
     assert rows_of(many_to_many_join(sides, ["key"], how)) == rows_of(plain)
 
 
+def test_a_many_to_many_join_of_even_keys_needs_no_salt(spark_at_scale):
+    joined = many_to_many_join([spark_at_scale.range(5000)] * 3, ["id"])
+    assert "_salt" not in plan_of(joined) and joined.count() == 5000
+
+
 def test_a_many_to_many_join_refuses_kinds_that_keep_only_the_first_side(skewed):
     with pytest.raises(ValueError, match="must be one of"):
         many_to_many_join([skewed, skewed], ["key"], "left_anti")
@@ -180,6 +189,22 @@ def test_nearest_words_are_those_within_one_edit(spark):
     assert rows_of(found) == in_order(expected)
 
 
+def test_the_longest_text_that_a_cell_can_hold_is_matched_whole(spark):
+    word = "".join(Random(6).choices("abcdefgh", k=32_767))
+    texts = [word[:-1] + "z", word[:-2] + "zz"]
+    found = nearest_words(*[spark.createDataFrame(items, "string") for items in (texts, [word])])
+    assert rows_of(found) == [(texts[0], 1, word, 1)]
+
+
+def test_the_pairs_of_an_element_in_thousands_of_prefixes_come_from_all_tasks(spark_at_scale):
+    """The element has only 2% of the rows, but nearly all of the pairs."""
+    element = F.when(F.col("id") % 50 == 0, -1).otherwise(F.col("id"))
+    prefixes = spark_at_scale.range(100_000).select(element, "id", F.lit(10))
+    pairs = prefix_pairs(prefixes, Decimal("0.8"))
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 * 1999 // 2 and max(per_task) < 0.6 * sum(per_task)
+
+
 @pytest.mark.parametrize("threshold", [Decimal("0.5"), Decimal("0.8")])
 def test_similar_sets_are_all_pairs_at_or_above_the_threshold(spark, threshold):
     random = Random(4)

@@ -10,7 +10,7 @@ from recoup.analytics.deals import statements
 from recoup.definitions import definition
 from recoup.ledgers import ads
 from recoup.ledgers.books import Books
-from recoup.ledgers.deals import deals_since_upgrade
+from recoup.ledgers.deals import deals_since_upgrade, sorted_deals_since_upgrade
 from recoup.ledgers.readings import FOLLOWER_COUNTS
 from recoup.reports.payback import report_on
 from recoup.settings import AS_OF, Rules
@@ -39,6 +39,12 @@ def test_upgrade_records_are_broadcast_if_small_and_salted_if_not(spark, spark_a
     assert "EqualTo(sheet_index,0)" in small and "remark" not in small
 
 
+def test_deals_that_a_join_has_shuffled_go_straight_into_the_sort(spark_at_scale, given_dir):
+    books = Books.open(spark_at_scale, given_dir)
+    plan = plan_of(sorted_deals_since_upgrade(books.deals, books.upgrades, AS_OF))
+    assert "rangepartitioning" in plan and "RoundRobinPartitioning" not in plan
+
+
 def test_a_date_cell_is_parsed_once_however_often_it_is_compared(spark, given_dir):
     books = Books.open(spark, given_dir)
     assert plan_of(deals_since_upgrade(books.deals, books.upgrades, AS_OF)).count("date_add(") == 1

@@ -1,4 +1,4 @@
-"""The command line: one command per named query, and ``extract`` for the database."""
+"""The command line: one command per named query, and a few that look after inputs and outputs."""
 
 import argparse
 import inspect
@@ -17,6 +17,8 @@ from recoup.settings import Rules, as_of_day
 from recoup.sinks.formats import WRITE_OPTIONS
 from recoup.sinks.store import Store
 from recoup.sources.database import Database
+from recoup.sources.folders import read_folder
+from recoup.sources.sync import sync_workbooks
 from recoup.workspace import staging_scope
 
 _CORRECTIONS = ("every_label", "missing_slot_as_zero", "every_history_file", "month_to_date")
@@ -25,6 +27,7 @@ _HELP = {
     "data_dir": "the folder of the input tables",
     "workbook_dir": "a folder tree of workbooks, read instead of the table workbook_files",
     "extract_dir": "the output of the extract command, read instead of the database tables",
+    "decoded_dir": "where decoded workbooks are kept from run to run",
     "output_dir": "where to publish the outputs",
     "connection": "a JSON file with the database's url and properties",
 }
@@ -36,6 +39,16 @@ def extract(spark: SparkSession, connection: str, output_dir: str) -> DataFrame:
     return extract_tables(Store(spark, output_dir), database)
 
 
+def sync(spark: SparkSession, workbook_dir: str, decoded_dir: str) -> DataFrame:
+    """Bring the stored rows of a tree of workbooks up to date, decoding only what changed."""
+    return sync_workbooks(Store(spark, decoded_dir), read_folder(spark, workbook_dir))
+
+
+def unused_folders(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The folders of a store that its latest release no longer needs, for a retention job."""
+    return spark.createDataFrame(Store(spark, output_dir).unused_folders(), "string").toDF("folder")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print its result or save it as a new Parquet folder."""
     options = vars(build_parser(date.today()).parse_args(arguments))
@@ -56,7 +69,8 @@ def build_parser(today: date) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="recoup", description="Revenue and payback reporting.")
     commands = parser.add_subparsers(required=True, metavar="command")
     days = {"run_date": today, "as_of": as_of_day(today), "last_day": as_of_day(today)}
-    for name, command in {**catalog.queries(), "extract": extract}.items():
+    upkeep = {command.__name__: command for command in (extract, sync, unused_folders)}
+    for name, command in (catalog.queries() | upkeep).items():
         summary = inspect.getdoc(command).splitlines()[0]
         options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(command=command)

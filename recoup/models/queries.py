@@ -20,7 +20,7 @@ from recoup.operators.frames import computed_once
 from recoup.reports.lines import revenue_entries
 from recoup.settings import AS_OF
 from recoup.sinks.store import output_store
-from recoup.sources.workbooks import scan_workbooks, sheet_rows, workbook_files
+from recoup.sources.workbooks import store_scan, workbook_files
 from recoup.workspace import stage
 
 
@@ -113,9 +113,16 @@ def payback_date_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_O
 
 
 def header_role_suggestions(
-    spark: SparkSession, data_dir: str, workbook_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workbook_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The likely date, amount, name and handle column of every layout, against the fixed rules."""
+    """The likely date, amount, name and handle column of every layout, against the fixed rules.
+
+    Stores the workbooks' rows and a quarantine of the unreadable ones.
+    """
     topup_rows = Books.open(spark, data_dir).table("topup_rows")
-    workbook_rows = sheet_rows(scan_workbooks(workbook_files(spark, data_dir, workbook_dir)))
+    files = workbook_files(spark, data_dir, workbook_dir)
+    workbook_rows = store_scan(output_store(spark, output_dir), files)
     return header_roles.suggest_roles(header_roles.shape_counts(topup_rows, workbook_rows))

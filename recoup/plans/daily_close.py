@@ -14,38 +14,54 @@ from recoup.plans.deal_report import DealReport, publish_deal_report
 from recoup.plans.payback_report import publish_payback_report
 from recoup.sinks.store import Release, Store
 from recoup.sources.feeds import ALL_FEEDS, Feed
+from recoup.sources.input_check import INPUT_PROBLEMS_TABLE, problems_of
 from recoup.sources.intake import Intake
 from recoup.sources.schemas import DATABASE_TABLES, SHEET_TABLES
+from recoup.sources.sync import sync_workbooks
+from recoup.sources.workbooks import SCANNED_TABLE, UNREADABLE_TABLE
 
-UNREADABLE_TABLE = "unreadable_workbooks"
 INCOMPLETE_TABLE = "incomplete_sheets"
 
 
 def take_in_workbooks(
-    release: Release, books: Books, files: DataFrame, needed: Sequence[Feed]
+    release: Release,
+    books: Books,
+    files: DataFrame,
+    needed: Sequence[Feed],
+    scanned: DataFrame | None = None,
 ) -> Books:
     """Books whose sheets come from ``files``. What could not be used is listed in the release."""
-    intake = Intake(files, needed, books.rules.every_history_file)
+    intake = Intake(files, needed, books.rules.every_history_file, scanned)
     books = books.taking(SHEET_TABLES, intake.table)
     side_by_side(
         release.spark,
         books.stage_roster,
         lambda: release.replace(UNREADABLE_TABLE, intake.unreadable_files()),
         lambda: release.replace(INCOMPLETE_TABLE, intake.incomplete_sheets()),
+        lambda: release.replace(INPUT_PROBLEMS_TABLE, problems_of(intake.checked_inputs())),
     )
     return books
 
 
 def close_day(
-    books: Books, files: DataFrame, output_dir: str, as_of: date, file_format: str = "parquet"
+    books: Books,
+    files: DataFrame,
+    output_dir: str,
+    as_of: date,
+    file_format: str = "parquet",
+    decoded: Store | None = None,
 ) -> DataFrame:
     """Publish the day's outputs under ``output_dir/<as_of>`` and describe what is stored.
 
-    Each day is a store of its own, so running one again replaces its outputs and no others.
+    Each day is a store of its own, so running one again replaces its outputs and no others. With a
+    store of ``decoded`` workbooks, only the files that changed since the last close are decoded.
     """
     books.require(*DATABASE_TABLES, "line_spend")
+    if decoded:
+        sync_workbooks(decoded, files)
+    scanned = decoded.read(SCANNED_TABLE) if decoded else None
     with Store(books.spark, f"{output_dir}/{as_of}").release() as release:
-        books = take_in_workbooks(release, books, files, ALL_FEEDS)
+        books = take_in_workbooks(release, books, files, ALL_FEEDS, scanned)
         deal_report, payback = side_by_side(
             release.spark,
             lambda: publish_deal_report(release, books, as_of, file_format),

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.ledgers.books import Books
-from recoup.ledgers.deals import STATEMENT_ORDER, deals_since_upgrade
-from recoup.operators.frames import renamed, sorted_by, stack
+from recoup.ledgers.deals import sorted_deals_since_upgrade
+from recoup.operators.frames import renamed, stack
 from recoup.parallel import side_by_side
 from recoup.reports.reconciliation import handles_without_record, reconcile
 from recoup.sinks.store import Release
@@ -40,6 +40,14 @@ class DealReport:
         ).withColumn("published", F.lit(self.published))
 
 
+def report_tables(books: Books, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """The upgrades by handle, and the deals since by handle and date."""
+    upgraded_on = F.col("upgrade_date").alias("date")
+    upgrades = books.upgrades.select("account_name", "account_id", upgraded_on)
+    deals = sorted_deals_since_upgrade(books.deals, books.upgrades, as_of)
+    return upgrades.orderBy("account_id"), deals.select(*DEAL_TITLES)
+
+
 def publish_deal_report(
     release: Release, books: Books, as_of: date, file_format: str = "parquet"
 ) -> DealReport:
@@ -52,21 +60,18 @@ def publish_deal_report(
     check = reconcile(books.roster, {"backfilled": records}).first()
     release.notes["reconciliation"] = check.asDict()
 
-    upgrades = records.select("account_name", "account_id", F.col("upgrade_date").alias("date"))
-    deals = deals_since_upgrade(books.deals, records, as_of)
+    upgrades, deals = report_tables(books, as_of)
     if not check.reconciled:
         log.warning("Deal report withheld: %d handles lack an upgrade record", check.missing_keys)
         release.replace(MISSING_HANDLES_TABLE, handles_without_record(books.roster, records))
         release.withdraw(UPGRADES_TABLE)
         release.withdraw(DEALS_TABLE)
-        return DealReport(upgrades, deals.select(*DEAL_TITLES), published=False)
+        return DealReport(upgrades, deals, published=False)
 
-    titled_deals = renamed(sorted_by(deals, *STATEMENT_ORDER).select(*DEAL_TITLES), DEAL_TITLES)
-    titled_upgrades = renamed(upgrades.orderBy("account_id"), DEAL_TITLES)
     side_by_side(
         release.spark,
-        lambda: release.replace(DEALS_TABLE, titled_deals, file_format),
-        lambda: release.replace(UPGRADES_TABLE, titled_upgrades, file_format),
+        lambda: release.replace(DEALS_TABLE, renamed(deals, DEAL_TITLES), file_format),
+        lambda: release.replace(UPGRADES_TABLE, renamed(upgrades, DEAL_TITLES), file_format),
     )
     release.withdraw(MISSING_HANDLES_TABLE)
     release.notes["titles"] = TABLE_TITLES

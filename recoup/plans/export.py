@@ -14,8 +14,8 @@ from recoup.functions.money import MONEY, sum_money
 from recoup.ledgers.books import Books
 from recoup.operators.frames import renamed, stack
 from recoup.parallel import side_by_side
+from recoup.sinks.delivery import Delivery, delivery
 from recoup.sinks.formats import CSV_DATE_FORMAT
-from recoup.sinks.store import Release, Store, Tables
 
 
 @dataclass(frozen=True)
@@ -28,8 +28,8 @@ class _Dataset:
     amount: str | None
 
 
-def export_ledgers(store: Store, books: Books) -> DataFrame:
-    """Publish the five ledgers as CSV datasets, and return the monthly totals of the files."""
+def export_ledgers(books: Books, output_dir: str) -> DataFrame:
+    """Deliver the five ledgers to ``output_dir/<name>``, and return the files' monthly totals."""
     upgrades = books.noticed_upgrades.withColumn("date", day_of("upgraded_at"))
     dispatch = books.dispatch.withColumn("extra", F.to_json("extra"))
     datasets = [
@@ -39,16 +39,16 @@ def export_ledgers(store: Store, books: Books) -> DataFrame:
         _Dataset("dispatch", dispatch, words.DISPATCH_TITLES, "amount"),
         _Dataset("novel", books.novel, words.NOVEL_TITLES, "amount"),
     ]
-    with store.release() as release:
-        side_by_side(store.spark, *[partial(_write, release, dataset) for dataset in datasets])
-    return _monthly_totals(stack(*[_read_back(release, dataset) for dataset in datasets]))
+    with delivery(books.spark, output_dir) as folders:
+        side_by_side(books.spark, *[partial(_write, folders, dataset) for dataset in datasets])
+    return _monthly_totals(stack(*[_read_back(folders, dataset) for dataset in datasets]))
 
 
-def _write(release: Release, dataset: _Dataset) -> None:
-    release.replace(dataset.name, renamed(dataset.rows, dataset.titles), "csv")
+def _write(folders: Delivery, dataset: _Dataset) -> None:
+    folders.write(dataset.name, renamed(dataset.rows, dataset.titles))
 
 
-def _read_back(tables: Tables, dataset: _Dataset) -> DataFrame:
+def _read_back(folders: Delivery, dataset: _Dataset) -> DataFrame:
     """Date and amount of each exported row. The date stays the text that was written."""
     schema = StructType(
         [
@@ -56,7 +56,7 @@ def _read_back(tables: Tables, dataset: _Dataset) -> DataFrame:
             for name, kind in ((field.name, field.dataType) for field in dataset.rows.schema)
         ]
     )
-    stored = tables.read(dataset.name, schema=schema).toDF(*dataset.rows.columns)
+    stored = folders.read(dataset.name, schema).toDF(*dataset.rows.columns)
     amount = F.col(dataset.amount) if dataset.amount else F.lit(None).cast(MONEY)
     return stored.select(F.lit(dataset.name).alias("dataset"), "date", amount.alias("amount"))
 

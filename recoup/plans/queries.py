@@ -2,9 +2,11 @@
 
 Each publishes into ``output_dir``, or into a new scratch folder if none is named. Jobs on raw
 workbooks read the tree at ``workbook_dir``, or else the table ``workbook_files``. The reports'
-``file_format`` is ``parquet`` or ``csv``.
+``file_format`` is ``parquet`` or ``csv``. With ``extract_dir``, the database tables are those of
+the latest extract published there.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recoup.ledgers.books import Books
 from recoup.plans.daily_close import close_day, take_in_workbooks
 from recoup.plans.deal_report import DEAL_REPORT_INPUTS, publish_deal_report
+from recoup.plans.desk_delivery import REPORTS, deliver_reports
 from recoup.plans.export import export_ledgers
 from recoup.plans.payback_report import backfill_payback_reports, publish_payback_report
 from recoup.settings import AS_OF, REPORTING_START, RUN_DATE, STANDARD_RULES, Rules, as_of_day
@@ -22,6 +25,14 @@ from recoup.sources.workbooks import workbook_files
 from recoup.workspace import new_folder
 
 
+def _open_books(spark: SparkSession, data_dir: str, rules: Rules, extract_dir: str | None) -> Books:
+    books = Books.open(spark, data_dir, rules)
+    if extract_dir is None:
+        return books
+    extract = Store(spark, extract_dir).current()
+    return books.taking(DATABASE_TABLES, lambda name: checked(extract.read(name), name))
+
+
 def daily_close_run(
     spark: SparkSession,
     data_dir: str,
@@ -32,21 +43,43 @@ def daily_close_run(
     rules: Rules = STANDARD_RULES,
     file_format: str = "parquet",
     extract_dir: str | None = None,
+    decoded_dir: str | None = None,
 ) -> DataFrame:
     """Publish the deal report and the payback report for one run date; safe to restart.
 
-    With ``extract_dir``, the database tables are those of the latest extract published there.
+    With ``decoded_dir``, the workbooks' rows are kept there, and only changed files are decoded.
     """
-    books = Books.open(spark, data_dir, rules)
-    if extract_dir is not None:
-        extract = Store(spark, extract_dir).current()
-        books = books.taking(DATABASE_TABLES, lambda name: checked(extract.read(name), name))
     return close_day(
-        books,
+        _open_books(spark, data_dir, rules, extract_dir),
         workbook_files(spark, data_dir, workbook_dir),
         output_dir or new_folder(spark, "output"),
         as_of_day(run_date, lag),
         file_format,
+        Store(spark, decoded_dir) if decoded_dir else None,
+    )
+
+
+def desk_report_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    lag: int = 1,
+    reports: Sequence[str] = REPORTS,
+    rules: Rules = STANDARD_RULES,
+    workbook_dir: str | None = None,
+    extract_dir: str | None = None,
+) -> DataFrame:
+    """Deliver either report or both as CSV at fixed paths, as the desks know them.
+
+    Returns the files as they read back. With ``workbook_dir``, the sheets come from its workbooks.
+    """
+    return deliver_reports(
+        _open_books(spark, data_dir, rules, extract_dir),
+        output_dir or new_folder(spark, "output"),
+        as_of_day(run_date, lag),
+        reports,
+        workbook_files(spark, data_dir, workbook_dir) if workbook_dir else None,
     )
 
 
@@ -58,9 +91,10 @@ def reconciled_deal_report(
     lag: int = 1,
     rules: Rules = STANDARD_RULES,
     file_format: str = "parquet",
+    extract_dir: str | None = None,
 ) -> DataFrame:
     """Publish the roster's upgrades and the deals since, if every handle has an upgrade record."""
-    books = Books.open(spark, data_dir, rules).require(*DEAL_REPORT_INPUTS)
+    books = _open_books(spark, data_dir, rules, extract_dir).require(*DEAL_REPORT_INPUTS)
     with output_store(spark, output_dir).release() as release:
         books.stage_roster()
         return publish_deal_report(release, books, as_of_day(run_date, lag), file_format).rows()
@@ -75,9 +109,10 @@ def deal_report_from_workbooks(
     lag: int = 1,
     rules: Rules = STANDARD_RULES,
     file_format: str = "parquet",
+    extract_dir: str | None = None,
 ) -> DataFrame:
     """Publish the deal report straight from the deal, roster and supplement workbooks."""
-    books = Books.open(spark, data_dir, rules).require("accounts", "notifications")
+    books = _open_books(spark, data_dir, rules, extract_dir).require("accounts", "notifications")
     files = workbook_files(spark, data_dir, workbook_dir)
     with output_store(spark, output_dir).release() as release:
         books = take_in_workbooks(release, books, files, DEAL_REPORT_FEEDS)
@@ -92,9 +127,10 @@ def payback_report(
     lag: int = 1,
     rules: Rules = STANDARD_RULES,
     file_format: str = "parquet",
+    extract_dir: str | None = None,
 ) -> DataFrame:
     """Publish spend, revenue and payback ratio of each business line, with subtotals."""
-    books = Books.open(spark, data_dir, rules)
+    books = _open_books(spark, data_dir, rules, extract_dir)
     with output_store(spark, output_dir).release() as release:
         return publish_payback_report(release, books, as_of_day(run_date, lag), file_format)
 
@@ -108,9 +144,10 @@ def payback_report_from_workbooks(
     lag: int = 1,
     rules: Rules = STANDARD_RULES,
     file_format: str = "parquet",
+    extract_dir: str | None = None,
 ) -> DataFrame:
     """Publish the payback report straight from the roster and daily workbooks."""
-    books = Books.open(spark, data_dir, rules)
+    books = _open_books(spark, data_dir, rules, extract_dir)
     books.require("accounts", "follower_daily", "ad_slot_daily", "line_spend")
     files = workbook_files(spark, data_dir, workbook_dir)
     with output_store(spark, output_dir).release() as release:
@@ -125,14 +162,20 @@ def payback_report_backfill(
     first_day: date = REPORTING_START,
     last_day: date = AS_OF,
     rebuild: bool = False,
+    extract_dir: str | None = None,
 ) -> DataFrame:
     """Store the payback report of every as-of day in a range; resumes where it was stopped."""
-    store, books = output_store(spark, output_dir), Books.open(spark, data_dir)
+    books = _open_books(spark, data_dir, STANDARD_RULES, extract_dir)
+    store = output_store(spark, output_dir)
     return backfill_payback_reports(store, books, first_day, last_day, rebuild)
 
 
 def detail_ledger_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    extract_dir: str | None = None,
 ) -> DataFrame:
     """Export the five detail ledgers as CSV, and prove the export with monthly control totals."""
-    return export_ledgers(output_store(spark, output_dir), Books.open(spark, data_dir))
+    books = _open_books(spark, data_dir, STANDARD_RULES, extract_dir)
+    return export_ledgers(books, output_dir or new_folder(spark, "output"))

@@ -14,20 +14,32 @@ from recoup.functions.text import file_name_of, folder_of
 from recoup.operators.joins import balanced_join
 from recoup.sources import feeds
 from recoup.sources.feeds import Feed
+from recoup.sources.input_check import check_inputs
 from recoup.sources.schemas import INPUT_COLUMNS
-from recoup.sources.workbooks import is_lock_file, scan_workbooks, sheet_rows, unreadable_files
+from recoup.sources.workbooks import (
+    file_outcomes,
+    is_lock_file,
+    scan_workbooks,
+    sheet_rows,
+    unreadable_files,
+)
 from recoup.workspace import stage
 
 _PLACE = ["file_name", "sheet_name", "sheet_index", "row_no", "saved_at"]
 
 
-def _reads_file(feed: Feed, files: DataFrame, every_history_file: bool = False) -> Column:
-    """Whether a feed reads the file. Of the archived ad exports only the first by path is read."""
-    owned = feed.owns_file() & ~is_lock_file()
-    if feed is not feeds.HISTORY or every_history_file:
-        return owned
-    first = files.where(owned).agg(F.min("file_path")).scalar()
-    return F.col("file_path").eqNullSafe(first)
+def files_read_by(
+    needed: Sequence[Feed], files: DataFrame, every_history_file: bool = False
+) -> dict[str, Column]:
+    """For each feed by name, whether it reads a ``file_path``.
+
+    Of the archived ad exports only the first by path is read. It is looked up here, once.
+    """
+    reads = {feed.name: feed.owns_file() & ~is_lock_file() for feed in needed}
+    if feeds.HISTORY in needed and not every_history_file:
+        (first,) = files.where(reads[feeds.HISTORY.name]).agg(F.min("file_path")).first()
+        reads[feeds.HISTORY.name] = F.col("file_path").eqNullSafe(first)
+    return reads
 
 
 def route_files(files: DataFrame) -> DataFrame:
@@ -38,13 +50,13 @@ def route_files(files: DataFrame) -> DataFrame:
     listing = stage(
         files.select(
             "file_path",
-            F.length("content").cast("long").alias("size_bytes"),
-            F.sha2("content", 256).alias("digest"),
+            F.col("size").alias("size_bytes"),
+            F.coalesce(F.sha2("content", 256), "file_path").alias("digest"),
         ),
         "listing",
     )
-    read_by = {feed.name: _reads_file(feed, listing) for feed in feeds.ALL_FEEDS}
-    unused = _reads_file(feeds.HISTORY, listing, True) & ~read_by[feeds.HISTORY.name]
+    read_by = files_read_by(feeds.ALL_FEEDS, listing)
+    unused = feeds.HISTORY.owns_file() & ~is_lock_file() & ~read_by[feeds.HISTORY.name]
     roles = tags_where({**read_by, "unused_history": unused, "lock": is_lock_file()})
     originals = listing.groupBy("digest").agg(F.min("file_path").alias("original"))
     return (
@@ -77,20 +89,37 @@ def deal_columns(rows: DataFrame) -> DataFrame:
 
 
 class Intake:
-    """The sheets that some feeds need, decoded once and staged for all of their readers."""
+    """The sheets that some feeds need, decoded once and staged for all of their readers.
 
-    def __init__(self, files: DataFrame, needed: Sequence[Feed], every_history_file: bool = False):
+    Nothing is decoded if a stored scan of all the files' sheets is given as ``scanned``.
+    """
+
+    def __init__(
+        self,
+        files: DataFrame,
+        needed: Sequence[Feed],
+        every_history_file: bool = False,
+        scanned: DataFrame | None = None,
+    ):
         self._needed = needed
-        self._reads = {feed.name: _reads_file(feed, files, every_history_file) for feed in needed}
-        choices = [F.when(self._reads[feed.name], feed.sheets.literal()) for feed in needed]
-        scanned = scan_workbooks(files, F.array_compact(F.array(*choices)))
-        by_folder = scanned.withColumn("folder", folder_of("file_path"))
-        self._scanned = stage(by_folder, "sheet-rows", partition_by="folder")
+        self._reads = files_read_by(needed, files, every_history_file)
+        folder = folder_of("file_path")
+        if scanned is None:
+            choices = [F.when(self._reads[feed.name], feed.sheets.literal()) for feed in needed]
+            decoded = scan_workbooks(files, F.array_compact(F.array(*choices)))
+            self._scanned = stage(decoded.withColumn("folder", folder), "sheet-rows", "folder")
+        else:
+            is_needed = reduce(or_, self._reads.values())
+            self._scanned = scanned.where(is_needed).withColumn("folder", folder)
 
     def unreadable_files(self) -> DataFrame:
         """Path and reason of each needed workbook that could not be read."""
         return unreadable_files(self._scanned)
 
+    def checked_inputs(self) -> DataFrame:
+        """The needed workbooks as ``input_check.check_inputs`` judges them."""
+        return check_inputs(file_outcomes(self._scanned), self._needed, self._reads)
+
     def incomplete_sheets(self) -> DataFrame:
         """The sheets that lack a required header, with the columns that they are ``missing``."""
         sheet = ["file_path", "sheet_index", "sheet_name", "headers"]

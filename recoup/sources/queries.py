@@ -1,22 +1,33 @@
 """What the workbooks hold and where it goes.
 
 Each query reads the folder tree at ``workbook_dir``, or else the input table ``workbook_files``.
+What it stores goes to ``output_dir``, or to a new scratch folder if none is named.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recoup.sinks.store import output_store
-from recoup.sources.intake import route_files
+from recoup.sources.feeds import ALL_FEEDS
+from recoup.sources.input_check import (
+    INPUT_PROBLEMS_TABLE,
+    MissingInputError,
+    check_inputs,
+    is_absent,
+    problems_of,
+)
+from recoup.sources.intake import files_read_by, route_files
 from recoup.sources.workbooks import (
     ALL_SHEETS,
     FIRST_SHEET,
     Sheets,
+    file_outcomes,
     scan_workbooks,
     sheet_cells,
-    sheet_rows,
-    unreadable_files,
+    store_scan,
     workbook_files,
 )
 from recoup.vocabulary import DISPATCH_SHEET_NAME, NOVEL_SHEET_TOKENS
@@ -29,6 +40,30 @@ def workbook_file_routing(
     return route_files(workbook_files(spark, data_dir, workbook_dir))
 
 
+def workbook_input_check(
+    spark: SparkSession,
+    data_dir: str,
+    workbook_dir: str | None = None,
+    output_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Before a run: the files, sheets and headers that are absent or unreadable. Stores those.
+
+    With ``strict``, an absent file or sheet raises an error once the findings are stored.
+    """
+    files = workbook_files(spark, data_dir, workbook_dir)
+    reads = files_read_by(ALL_FEEDS, files)
+    scanned = scan_workbooks(files.where(reduce(or_, reads.values())), Sheets())
+    with output_store(spark, output_dir).release() as release:
+        release.replace("workbooks", file_outcomes(scanned))
+        checked = check_inputs(release.read("workbooks"), ALL_FEEDS, reads)
+        release.replace(INPUT_PROBLEMS_TABLE, problems_of(checked))
+    if strict and (absent := release.read(INPUT_PROBLEMS_TABLE).where(is_absent()).count()):
+        (folder,) = release.folders(INPUT_PROBLEMS_TABLE)
+        raise MissingInputError(f"{absent} expected files or sheets are absent; see {folder}")
+    return checked.drop("problem")
+
+
 def workbook_sheet_scan(
     spark: SparkSession,
     data_dir: str,
@@ -38,36 +73,39 @@ def workbook_sheet_scan(
 ) -> DataFrame:
     """Every cell of the workbooks with its place and header. Stores the rows and a quarantine."""
     files = workbook_files(spark, data_dir, workbook_dir)
-    with output_store(spark, output_dir).release() as release:
-        release.replace("scanned", scan_workbooks(files, sheets))
-        release.replace("unreadable_workbooks", unreadable_files(release.read("scanned")))
-    return sheet_cells(sheet_rows(release.read("scanned")))
+    return sheet_cells(store_scan(output_store(spark, output_dir), files, sheets))
 
 
 def scan_first_sheet(
-    spark: SparkSession, data_dir: str, workbook_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workbook_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The rows of each workbook's first sheet, with its headers."""
-    return sheet_rows(scan_workbooks(workbook_files(spark, data_dir, workbook_dir), FIRST_SHEET))
+    """The rows of each workbook's first sheet, with its headers. Stores them and a quarantine."""
+    files = workbook_files(spark, data_dir, workbook_dir)
+    return store_scan(output_store(spark, output_dir), files, FIRST_SHEET)
 
 
 def scan_named_sheet(
     spark: SparkSession,
     data_dir: str,
     workbook_dir: str | None = None,
+    output_dir: str | None = None,
     name: str = DISPATCH_SHEET_NAME,
 ) -> DataFrame:
-    """The rows of the sheet with exactly this name, from each workbook that has one."""
+    """The rows of every sheet with exactly this name. Stores them and a quarantine."""
     files = workbook_files(spark, data_dir, workbook_dir)
-    return sheet_rows(scan_workbooks(files, Sheets(names=(name,))))
+    return store_scan(output_store(spark, output_dir), files, Sheets(names=(name,)))
 
 
 def scan_matching_sheets(
     spark: SparkSession,
     data_dir: str,
     workbook_dir: str | None = None,
+    output_dir: str | None = None,
     tokens: Sequence[str] = NOVEL_SHEET_TOKENS,
 ) -> DataFrame:
-    """The rows of every sheet whose name contains one of the tokens."""
+    """The rows of every sheet whose name contains a token. Stores them and a quarantine."""
     files = workbook_files(spark, data_dir, workbook_dir)
-    return sheet_rows(scan_workbooks(files, Sheets(tokens=tuple(tokens))))
+    return store_scan(output_store(spark, output_dir), files, Sheets(tokens=tuple(tokens)))

@@ -1,10 +1,9 @@
 """The workbook scan: ``.xlsx`` files in, sheet rows of one fixed schema out.
 
-Files are a DataFrame of (file_path, saved_at, content), from a folder tree or from a table. A
+Files are a DataFrame of (file_path, saved_at, size, content), from a folder tree or from a table. A
 workbook cannot be split, so each is decoded by one task and the files are spread over the cluster.
 """
 
-import re
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -14,17 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from recoup.filesystem import FileSystem
 from recoup.functions.text import file_name_of
+from recoup.sinks.store import Store
 from recoup.sources import xlsx
-from recoup.sources.tables import FILES_OF_ANY_AGE, read_table
+from recoup.sources.folders import read_folder
+from recoup.sources.tables import read_table
 from recoup.vocabulary import LOCK_FILE_PREFIX
 
 cloudpickle.register_pickle_by_value(xlsx)
 
+SCANNED_TABLE = "scanned"
+UNREADABLE_TABLE = "unreadable_workbooks"
+
 _SPLITS_PER_CORE = 4
 _SCANNED_SCHEMA = from_arrow_type(xlsx.ROW_TYPE, prefer_timestamp_ntz=True)
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class Sheets:
         return reduce(or_, tests, F.lit(False))
 
     def literal(self) -> Column:
-        """The choice as a value that travels with a file, so that other sheets are not decoded."""
+        """The choice as a value that travels with a file, so that other sheets give no rows."""
         return F.struct(
             F.lit(self.first).alias("first"),
             F.lit(list(self.names)).cast("array<string>").alias("names"),
@@ -59,41 +61,11 @@ FIRST_SHEET = Sheets(first=True)
 def workbook_files(spark: SparkSession, data_dir: str, workbook_dir: str | None) -> DataFrame:
     """The files of the tree at ``workbook_dir`` if one is named, else those of the input table."""
     if workbook_dir is None:
-        return read_table(spark, data_dir, "workbook_files")
+        files = read_table(spark, data_dir, "workbook_files")
+        return files.withColumn("size", F.length("content").cast("long"))
     return read_folder(spark, workbook_dir)
 
 
-def read_folder(spark: SparkSession, root: str, name_contains: str = "") -> DataFrame:
-    """The files under ``root``, optionally only those with a token in their name.
-
-    Paths are relative to ``root``. Spark's listing skips empty files, and names that start with a
-    dot or an underscore.
-    """
-    reader = spark.read.format("binaryFile").options(**_listing_options(name_contains))
-    return _relative_to(root, reader.load(root))
-
-
-def stream_folder(spark: SparkSession, root: str, name_contains: str = "") -> DataFrame:
-    """The files of ``read_folder`` as a stream that also delivers those that land later."""
-    options = _listing_options(name_contains) | FILES_OF_ANY_AGE
-    reader = spark.readStream.format("binaryFile").options(**options)
-    return _relative_to(root, reader.schema(_BINARY_FILE_SCHEMA).load(root))
-
-
-def _listing_options(name_contains: str) -> dict[str, str]:
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name_contains)
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{literal}*" if literal else "*"}
-
-
-def _relative_to(root: str, listed: DataFrame) -> DataFrame:
-    prefix = FileSystem(listed.sparkSession, root).qualified_root().rstrip("/") + "/"
-    return listed.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("saved_at"),
-        "content",
-    )
-
-
 def is_lock_file() -> Column:
     """Whether ``file_path`` is the marker that a spreadsheet program leaves beside an open file."""
     return file_name_of("file_path").startswith(LOCK_FILE_PREFIX)
@@ -103,8 +75,8 @@ def scan_workbooks(files: DataFrame, sheets: Sheets | Column = ALL_SHEETS) -> Da
     """Decode the chosen sheets of every file; works on streams too.
 
     ``sheets`` is one choice for all files, or an array of ``Sheets.literal()`` values per file.
-    The result has a row per sheet row and a row with an ``error`` per unreadable file. Split it
-    with ``sheet_rows`` and ``unreadable_files``, after storing it if both are needed.
+    The result has a row per sheet row, and one per file with its ``sheets`` or its ``error``. Split
+    it with ``sheet_rows`` and ``file_outcomes``, after storing it if both are needed.
     """
     wanted = F.array(sheets.literal()) if isinstance(sheets, Sheets) else sheets
     work = files.select("file_path", "saved_at", "content", wanted.alias("wanted")).where(
@@ -119,9 +91,22 @@ def scan_workbooks(files: DataFrame, sheets: Sheets | Column = ALL_SHEETS) -> Da
     return work.mapInArrow(xlsx.decode_batches, _SCANNED_SCHEMA)
 
 
+def store_scan(store: Store, files: DataFrame, sheets: Sheets = ALL_SHEETS) -> DataFrame:
+    """Publish a scan with the list of its unreadable files, and return the stored sheet rows."""
+    with store.release() as release:
+        release.replace(SCANNED_TABLE, scan_workbooks(files, sheets))
+        release.replace(UNREADABLE_TABLE, unreadable_files(release.read(SCANNED_TABLE)))
+    return sheet_rows(release.read(SCANNED_TABLE))
+
+
 def sheet_rows(scanned: DataFrame) -> DataFrame:
     """The rows that a scan could read."""
-    return scanned.where(F.col("error").isNull()).drop("error")
+    return scanned.where(F.col("row_no").isNotNull()).drop("sheets", "error")
+
+
+def file_outcomes(scanned: DataFrame) -> DataFrame:
+    """(file_path, sheets, error) of each file: all of its sheets, or why it could not be read."""
+    return scanned.where(F.col("row_no").isNull()).select("file_path", "sheets", "error")
 
 
 def unreadable_files(scanned: DataFrame) -> DataFrame:

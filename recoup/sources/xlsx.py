@@ -19,6 +19,14 @@ import pyarrow as pa
 
 Cell = tuple[str, str] | None
 
+_SHEET_TYPE = pa.struct(
+    [
+        ("sheet_index", pa.int32()),
+        ("sheet_name", pa.string()),
+        ("headers", pa.list_(pa.string())),
+        ("row_count", pa.int64()),
+    ]
+)
 ROW_TYPE = pa.struct(
     [
         ("file_path", pa.string()),
@@ -28,6 +36,7 @@ ROW_TYPE = pa.struct(
         ("row_no", pa.int64()),
         ("headers", pa.list_(pa.string())),
         ("cells", pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())]))),
+        ("sheets", pa.list_(_SHEET_TYPE)),
         ("error", pa.string()),
     ]
 )
@@ -56,17 +65,25 @@ def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_struct_array(pa.array(pending, ROW_TYPE))
 
 
-def _file_rows(path: str, saved_at: datetime, content: bytes, wanted: list[dict]) -> list[dict]:
-    """All rows of the wanted sheets, or else a single row with the reason; never a part."""
+def _file_rows(
+    path: str, saved_at: datetime, content: bytes | None, wanted: list[dict]
+) -> list[dict]:
+    """The rows of the wanted sheets and one that lists all ``sheets``, or only one with the error.
+
+    Every sheet is read, wanted or not, so that a file is unreadable for all jobs or for none.
+    """
     file = {"file_path": path, "saved_at": saved_at}
+    if content is None:
+        return [{**file, "error": "the file could not be opened"}]
     try:
-        book = _Workbook(content)
-        return [
-            {**file, "sheet_index": index, "sheet_name": name, **row}
-            for index, (name, part) in enumerate(book.sheets)
-            if any(_selects(index, name, **selector) for selector in wanted)
-            for row in book.rows(part)
-        ]
+        book, rows, sheets = _Workbook(content), [], []
+        for index, (name, part) in enumerate(book.sheets):
+            headers, filled = book.read_sheet(part)
+            sheet = {"sheet_index": index, "sheet_name": name, "headers": headers}
+            sheets.append({**sheet, "row_count": len(filled)})
+            if any(_selects(index, name, **selector) for selector in wanted):
+                rows += [{**file, **sheet, "row_no": n, "cells": filled[n]} for n in filled]
+        return [*rows, {**file, "sheets": sheets}]
     except MemoryError:
         raise
     except Exception as error:
@@ -100,8 +117,8 @@ class _Workbook:
         self._strings = dict(enumerate(map(self._text, shared)))
         self._date_styles = _date_styles(self._xml(parts["styles"])) if "styles" in parts else ()
 
-    def rows(self, part: str) -> list[dict]:
-        """Row number, headers and cells of each row below the first that is not blank."""
+    def read_sheet(self, part: str) -> tuple[list[str], dict[int, list[Cell]]]:
+        """The headers, and by its number each row below the first that is not blank."""
         filled, row_no, row_tag = {}, 0, self._namespace + "row"
         with self._archive.open(part) as sheet:
             for _, element in ElementTree.iterparse(sheet):
@@ -112,12 +129,7 @@ class _Workbook:
                     if cells := self._cells(element):
                         filled[row_no] = cells
                     element.clear()
-        headers = _headers(filled.get(1, []), max(map(len, filled.values()), default=0))
-        return [
-            {"row_no": row_no, "headers": headers, "cells": cells}
-            for row_no, cells in filled.items()
-            if row_no > 1
-        ]
+        return _headers(filled.pop(1, []), max(map(len, filled.values()), default=0)), filled
 
     def _cells(self, row: Element) -> list[Cell]:
         filled, column = {}, -1

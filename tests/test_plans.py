@@ -10,18 +10,21 @@ import pytest
 
 from recoup.definitions import definition
 from recoup.plans import queries as jobs
-from recoup.plans.daily_close import INCOMPLETE_TABLE, UNREADABLE_TABLE
+from recoup.plans.daily_close import INCOMPLETE_TABLE
 from recoup.plans.deal_report import DEALS_TABLE, MISSING_HANDLES_TABLE, UPGRADES_TABLE
 from recoup.plans.payback_report import PAST_REPORTS_TABLE, PAYBACK_TABLE
 from recoup.settings import AS_OF
+from recoup.sinks.formats import READ_OPTIONS
 from recoup.sinks.store import Store
+from recoup.sources.input_check import INPUT_PROBLEMS_TABLE
 from recoup.sources.schemas import DATABASE_TABLES, SchemaError
 from recoup.sources.tables import read_table
+from recoup.sources.workbooks import UNREADABLE_TABLE
 from tests.support import sample
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.stops import stopped_at_release
 from tests.support.tables import SAVED_AT, unpack_workbooks, write_tables
-from tests.support.workbooks import write_tree
+from tests.support.workbooks import archive, workbook, write_tree
 
 CLOSED = [
     ("deals", AS_OF, True, 4, 590),
@@ -118,7 +121,7 @@ def test_a_close_runs_from_an_extract_and_a_folder_tree_to_csv(spark, sample_dir
     )
     assert rows_of(closed) == CLOSED
     (deals,) = (tmp_path / "out" / str(AS_OF) / DEALS_TABLE).glob("*/*.csv")
-    assert deals.read_text("utf-8").startswith("账号,ID,日期,金额\nAlpha,aa01,2019/01/10,300.0")
+    assert deals.read_text("utf-8").startswith("账号,ID,日期,金额\nAlpha,aa01,2019/01/10,300\n")
 
 
 def test_a_close_with_faults_lists_them_and_leaves_other_days_alone(
@@ -177,15 +180,97 @@ def test_a_backfill_resumes_and_rewrites_only_the_days_it_is_told_to(spark, samp
 
 
 def test_the_export_holds_the_ledgers_themselves(spark, messy_dir, sample_dir, output_dir):
-    jobs.detail_ledger_export(spark, sample_dir, output_dir)
-    store = Store(spark, output_dir)
-    extras = [json.loads(extra) for (extra,) in rows_of(store.read("dispatch"), "extra")]
-    assert extras == [{"渠道": "东"}, {"渠道": "西"}, {"渠道": "西"}, {}]
-
     jobs.detail_ledger_export(spark, messy_dir, output_dir)
-    exported = store.read("novel").select("file_name", "row_no", "昵称", "ID")
+    exported = spark.read.options(**READ_OPTIONS["csv"]).csv(f"{output_dir}/novel")
     ledger = f"""
-        SELECT file_name, row_no, account_name AS 昵称, account_id AS "ID"
+        SELECT file_name, CAST(row_no AS VARCHAR) AS row_no, account_name AS 昵称, account_id AS "ID"
         FROM ({definition("novel_ledger")})
     """
-    assert_matches_sql(exported, ledger, messy_dir)
+    assert_matches_sql(exported.select("file_name", "row_no", "昵称", "ID"), ledger, messy_dir)
+
+    jobs.detail_ledger_export(spark, sample_dir, output_dir)
+    assert spark.read.csv(f"{output_dir}/all_deals", header=True).count() == 9
+    dispatch = spark.read.csv(f"{output_dir}/dispatch", header=True, escape='"')
+    extras = [json.loads(extra) for (extra,) in rows_of(dispatch, "extra")]
+    assert extras == [{"渠道": "东"}, {"渠道": "西"}, {"渠道": "西"}, {}]
+
+
+def test_a_close_lists_broken_drafts_and_renamed_sheets_with_or_without_stored_rows(
+    spark, tmp_path, output_dir
+):
+    def text_row(number: int, *texts: str) -> str:
+        cells = "".join(f'<c t="inlineStr"><is><t>{text}</t></is></c>' for text in texts)
+        return f'<row r="{number}">{cells}'
+
+    deal = text_row(1, "账号", "ID", "日期", "金额") + "</row>"
+    deal += text_row(2, "Alpha", "aa01") + "<c><v>43534</v></c><c><v>7777</v></c></row>"
+    tables = sample.tables()
+    tables["workbook_files"] += [
+        # The second sheet is corrupted on purpose.
+        ("deals/broken draft.xlsx", SAVED_AT, archive({"明细": deal, "草稿": "<row>"})),
+        ("daily/派单C.xlsx", SAVED_AT, workbook({"明细": [["日期"], [43534]]})),
+    ]
+    data_dir, store = write_tables(tmp_path / "data", tables), Store(spark, f"{output_dir}/{AS_OF}")
+    for decoded_dir in (None, str(tmp_path / "decoded")):
+        closed = jobs.daily_close_run(spark, data_dir, None, output_dir, decoded_dir=decoded_dir)
+        assert rows_of(closed) == CLOSED
+        assert rows_of(store.read(INPUT_PROBLEMS_TABLE), "file_path", "status") == [
+            ("daily/派单C.xlsx", "no_sheet"),
+            ("deals/broken draft.xlsx", "unreadable"),
+        ]
+
+
+def delivered(output_dir: str, dataset: str) -> list[str]:
+    """A dataset's lines in file order, with the header once."""
+    files = [part.read_text("utf-8") for part in sorted(Path(output_dir, dataset).glob("*.csv"))]
+    return [files[0].splitlines()[0], *(line for text in files for line in text.splitlines()[1:])]
+
+
+def test_the_desks_get_plain_files_at_fixed_paths(spark_at_scale, sample_dir, output_dir):
+    jobs.desk_report_delivery(spark_at_scale, sample_dir, output_dir, lag=30, reports=["payback"])
+    jobs.desk_report_delivery(spark_at_scale, sample_dir, output_dir)
+    assert delivered(output_dir, "账号升级") == [
+        "账号,ID,日期",
+        "Alpha,aa01,2019/01/10",
+        "Beta,bb02,2019/03/01",
+        "Gamma,cc03,2019/02/01",
+    ]
+    assert delivered(output_dir, "商务收入") == [
+        "账号,ID,日期,金额",
+        "Alpha,aa01,2019/01/10,300",
+        "Alpha,aa01,2019/02/02,",
+        "Beta,bb02,2019/03/10,200",
+        "Gamma,cc03,2019/02/15,90",
+    ]
+    assert delivered(output_dir, "payback") == [
+        ",支出,总收入,日收入,本月收入,平均日收入,回本率",
+        "投放小说,100,83,18,58,5.8,0.83",
+        "其中：投放小说第一批,70,35,10,10,1,0.50",
+        "投放小说第二批,20,45,0,40,4,2.25",
+        "投放老年号,150,75,20,60,6,0.50",
+        "投放未运营,50,,,,,0.00",
+        "投放合计,300,158,38,118,11.8,0.53",
+        "暖风派单,100,200,100,170,17,2.00",
+        "合计,400,358,138,288,28.8,0.90",
+    ]
+
+
+def test_a_withheld_delivery_lists_the_handles_and_touches_nothing_else(
+    spark, sample_dir, unreconciled_dir, output_dir
+):
+    jobs.desk_report_delivery(spark, sample_dir, output_dir, reports=["deals"])
+    before = delivered(output_dir, "商务收入")
+    assert jobs.desk_report_delivery(spark, unreconciled_dir, output_dir, reports=["deals"]).isEmpty()
+    assert delivered(output_dir, MISSING_HANDLES_TABLE) == ["account_id", "cc03"]
+    assert delivered(output_dir, "商务收入") == before and not Path(output_dir, "payback").exists()
+
+
+def test_one_report_needs_only_an_extract_and_its_own_workbooks(spark, sample_dir, tmp_path):
+    with Store(spark, tmp_path / "extract").release() as extract:
+        for table in ("accounts", "notifications"):
+            extract.replace(table, read_table(spark, sample_dir, table))
+    files = {path: content for path, _, content in sample.tables()["workbook_files"]}
+    sources = {"workbook_dir": write_tree(tmp_path / "tree", files), "extract_dir": extract.root}
+    lines = jobs.desk_report_delivery(spark, "unused", reports=["deals"], **sources)
+    assert rows_of(lines.groupBy("dataset").count()) == [("商务收入", 5), ("账号升级", 4)]
+    assert jobs.deal_report_from_workbooks(spark, "unused", **sources).count() == 7

@@ -5,13 +5,15 @@ import pytest
 
 from recoup.sinks.store import Store
 from recoup.sources import queries
-from recoup.sources.queries import workbook_file_routing, workbook_sheet_scan
+from recoup.sources.folders import read_folder
+from recoup.sources.input_check import INPUT_PROBLEMS_TABLE, MissingInputError
+from recoup.sources.queries import workbook_file_routing, workbook_input_check, workbook_sheet_scan
 from recoup.sources.schemas import ddl
 from recoup.sources.workbooks import (
     ALL_SHEETS,
     FIRST_SHEET,
+    UNREADABLE_TABLE,
     Sheets,
-    read_folder,
     scan_workbooks,
     sheet_cells,
     sheet_rows,
@@ -117,6 +119,67 @@ def test_a_damaged_workbook_is_quarantined_whole(spark, tmp_path, output_dir):
     reasons = dict(rows_of(Store(spark, output_dir).read("unreadable_workbooks")))
     assert reasons.keys() == damaged.keys() and all(reasons.values())
 
+    for query in (queries.scan_first_sheet, queries.scan_named_sheet, queries.scan_matching_sheets):
+        assert {row.file_path for row in query(spark, data_dir, None, output_dir).collect()} <= {
+            "whole.xlsx"
+        }
+        assert dict(rows_of(Store(spark, output_dir).read(UNREADABLE_TABLE))) == reasons
+
+
+def test_no_file_of_a_folder_is_lost_for_its_name_or_size(spark, tmp_path, output_dir):
+    book = workbook({"sheet": [["金额"], [7]]})
+    names = ["a.xlsx", "_b 100%.xlsx", ".c.xlsx", "_d=1.xlsx", "_metadata.xlsx", "_old/e.xlsx"]
+    readable = {f"deals/{name}": book for name in (*names, "f._COPYING_", ".g=1/h.xlsx")}
+    files = readable | {"deals/empty.xlsx": b"", "deals/_empty.xlsx": b""}
+    tree = write_tree(tmp_path / "work books", files)
+    rows = [(path, SAVED_AT, content) for path, content in files.items()]
+    table = write_tables(tmp_path / "data", {"workbook_files": rows})
+
+    cells = workbook_sheet_scan(spark, "unused", tree, output_dir)
+    assert rows_of(cells, "file_path", "value") == [(path, "7") for path in sorted(readable)]
+    quarantine = Store(spark, output_dir).read(UNREADABLE_TABLE)
+    assert rows_of(quarantine, "file_path") == [("deals/_empty.xlsx",), ("deals/empty.xlsx",)]
+    routed = rows_of(workbook_file_routing(spark, "unused", tree))
+    assert len(routed) == len(files) and routed == rows_of(workbook_file_routing(spark, table))
+
+
+def test_the_input_check_names_what_is_absent(spark, tmp_path, output_dir):
+    deal, novel = ["账号", "ID", "金额", "发号日期"], ["日期", "昵称", "ID", "当日充值"]
+    tree = write_tree(
+        tmp_path / "tree",
+        {
+            "deals/ok.xlsx": workbook({"a": [deal, [1], [], [2]], "draft": [["x"], [1]]}),
+            "deals/bare.xlsx": workbook({"a": [["账号", "金额"], [1]]}),
+            "deals/blank.xlsx": workbook({"a": [deal]}),
+            # This file's second sheet is corrupted on purpose.
+            "deals/broken.xlsx": archive({**second_row("<c><v>1</v></c>"), "other": "<row>"}),
+            "deals/~$ok.xlsx": b"lock",
+            "deals/old/unread.xlsx": b"",
+            "daily/派单回本.xlsx": workbook(
+                {"明细": [["日期"], [1]], "充值": [novel, [1]], "旧充值": [novel[1:]], "充值说明": [["x"], [1]]}
+            ),
+            "daily/流量1.xlsx": workbook({"a": [["日期", "收入合计"], [1]]}),
+            "daily/流量2.xlsx": b"",
+            "supplement/s.xlsx": workbook({"a": [["ID", "日期"], [1]]}),
+        },
+    )
+    assert rows_of(workbook_input_check(spark, "unused", tree)) == [
+        ("deals", "deals/bare.xlsx", "missing_header", 1, 1, 1),
+        ("deals", "deals/blank.xlsx", "no_rows", 1, 0, 0),
+        ("deals", "deals/broken.xlsx", "unreadable", 0, 0, 0),
+        ("deals", "deals/ok.xlsx", "ok", 1, 0, 2),
+        ("dispatch", "daily/派单回本.xlsx", "no_sheet", 0, 0, 0),
+        ("history", "daily/流量1.xlsx", "ok", 1, 0, 1),
+        ("novel", "daily/派单回本.xlsx", "missing_header", 2, 1, 1),
+        ("roster", None, "no_file", 0, 0, 0),
+        ("supplement", "supplement/s.xlsx", "ok", 1, 0, 1),
+    ]
+    with pytest.raises(MissingInputError, match="2 expected"):
+        workbook_input_check(spark, "unused", tree, output_dir, strict=True)
+    problems = rows_of(Store(spark, output_dir).read(INPUT_PROBLEMS_TABLE), "role", "problem")
+    assert len(problems) == 6
+    assert {("deals", "ID, 日期 or 发号日期"), ("dispatch", "明细表"), ("novel", "日期")} < set(problems)
+
 
 def test_a_folder_tree_reads_like_a_table_of_files(spark, tmp_path, sample_dir):
     files = pq.read_table(f"{sample_dir}/workbook_files.parquet").to_pylist()

@@ -58,7 +58,7 @@ def test_values_come_back_where_they_were_written(lines):
     read = {
         (row["row_no"], column): found
         for row in decode(workbook({"sheet": [["header"], *lines]}))
-        for column, found in enumerate(row["cells"])
+        for column, found in enumerate(row["cells"] or ())
         if found
     }
     assert read == written

@@ -16,7 +16,6 @@ from recoup.workspace import stage
 
 # An account's tier is the first whose percentage of all revenue the accounts above it stay below.
 _TIER_PERCENTS = {"A": 80, "B": 95}
-_MOST_PLACES = 100
 
 
 def monthly_revenue(
@@ -49,29 +48,20 @@ def monthly_revenue(
 def monthly_leaders(monthly: DataFrame, places: int) -> DataFrame:
     """Each month's highest earners, with their share and their place in the month before.
 
-    No month is ever ranked in full. Each task passes on only its own leaders, and a leader's
-    earlier place is the number of accounts that were ahead of it.
+    Each month is ranked in blocks, so no task sorts a whole month and the list may be any length.
     """
-    if not 0 < places <= _MOST_PLACES:
-        raise ValueError(f"places must be from 1 to {_MOST_PLACES}, got {places}")
-    earned = stage(monthly.select("month", "account_id", "total_revenue"), "monthly-revenue")
-    standing = F.struct(F.negative("total_revenue").alias("behind_by"), "account_id")
-    by_revenue = Window.partitionBy("month").orderBy(F.desc("total_revenue"), "account_id")
-    leaders = earned.withColumn("place", F.row_number().over(by_revenue)).where(
-        F.col("place") <= places
-    )
-
-    # The broadcast sides have at most ``places`` rows per calendar month.
-    month_before = earned.select(
-        F.add_months("month", 1).alias("month"), "account_id", standing.alias("standing")
-    )
-    leaders_before = month_before.join(F.broadcast(leaders), ["month", "account_id"], "left_semi")
-    previous = (
-        month_before.select("month", F.col("standing").alias("rival"))
-        .join(F.broadcast(leaders_before), "month")
-        .where(F.col("rival") <= F.col("standing"))
-        .groupBy("month", "account_id")
-        .agg(F.count("*").cast("int").alias("previous_place"))
+    if places < 1:
+        raise ValueError(f"places must be at least 1, got {places}")
+    order = [F.negative("total_revenue"), "account_id"]
+    earned = monthly.select("month", "account_id", "total_revenue")
+    earned = in_even_blocks(earned, ["month", *order])
+    ranked = accumulate(earned, ["month"], order, totals={"place": F.lit(1)})
+    ranked = ranked.withColumn("place", F.col("place").cast("int"))
+    leaders = ranked.where(F.col("place") <= places)
+    previous = ranked.select(
+        F.add_months("month", 1).alias("month"),
+        "account_id",
+        F.col("place").alias("previous_place"),
     )
     totals = earned.groupBy("month").agg(sum_money("total_revenue").alias("month_total"))
     return (

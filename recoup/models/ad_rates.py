@@ -1,6 +1,6 @@
 """What ad views and clicks are worth."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recoup.functions.dates import month_of
@@ -59,6 +59,12 @@ def rate_index(slots: DataFrame, passes: int) -> DataFrame:
 def view_and_click_values(slots: DataFrame) -> DataFrame:
     """The least-squares fit of income on views and clicks, per slot and month, in one pass."""
     income = F.col("income").cast("double")
+
+    def covariance(one: str, other: str) -> Column:
+        # Merging the moments of several partitions leaves a residue where the true value is 0.
+        both_vary = (F.min(one) != F.max(one)) & (F.min(other) != F.max(other))
+        return F.when(both_vary, F.covar_pop(one, other)).otherwise(0.0)
+
     moments = (
         slots.dropna(subset=["views", "clicks", "income"])
         .groupBy("pos_type", month_of("date").alias("month"))
@@ -67,12 +73,12 @@ def view_and_click_values(slots: DataFrame) -> DataFrame:
             F.avg("views").alias("views"),
             F.avg("clicks").alias("clicks"),
             F.avg(income).alias("income"),
-            F.var_pop("views").alias("vv"),
-            F.var_pop("clicks").alias("cc"),
-            F.var_pop(income).alias("ii"),
-            F.covar_pop("views", "clicks").alias("vc"),
-            F.covar_pop("views", income).alias("vi"),
-            F.covar_pop("clicks", income).alias("ci"),
+            covariance("views", "views").alias("vv"),
+            covariance("clicks", "clicks").alias("cc"),
+            covariance("income", "income").alias("ii"),
+            covariance("views", "clicks").alias("vc"),
+            covariance("views", "income").alias("vi"),
+            covariance("clicks", "income").alias("ci"),
         )
         .where(F.col("row_count") >= _LEAST_REGRESSION_ROWS)
     )

@@ -12,10 +12,18 @@ from pyspark.sql import functions as F
 from recoup.functions.columns import or_zero, sum_counts
 from recoup.functions.dates import month_of
 
-FEATURES = ["deals", "latest_deals", "active_days", "idle_days", "silent_days", "audience"]
+FEATURES = [
+    "deals",
+    "latest_deals",
+    "active_days",
+    "idle_days",
+    "silent_days",
+    "audience",
+    "before_feed",
+]
 
 _LOOKBACK_MONTHS = 3
-_TRAINING_MONTHS = 3
+_MOST_STEPS = 1000
 # Weights are kept to this many decimals, which hides the order in which partial sums arrived.
 _WEIGHT_DECIMALS = 5
 
@@ -23,10 +31,11 @@ _WEIGHT_DECIMALS = 5
 def examples(
     deal_days: DataFrame, followers: DataFrame, directory: DataFrame, month: date
 ) -> DataFrame:
-    """Each recently booked handle as it stood at the start of ``month`` and of a few before.
+    """Each recently booked handle as it stood at the start of ``month`` and of all before it.
 
     The features of a row use only what happened before its ``month``. ``went_dormant`` says whether
-    that month then passed without a deal.
+    that month then passed without a deal. ``before_feed`` marks the months before the follower feed
+    began, in which an account's silence means nothing.
     """
     before = F.col("date") < F.col("month")
     in_last_month = before & (F.col("date") >= F.add_months("month", -1))
@@ -52,6 +61,7 @@ def examples(
         .agg(F.max("date").alias("last_feed"), F.max("followers").alias("followers"))
     )
     last_feed = F.coalesce("last_feed", F.add_months("month", -_LOOKBACK_MONTHS))
+    feed_began = followers.agg(F.min("date")).scalar() < F.col("month")
     return bookings.join(feeds, ["account_id", "month"], "left").select(
         "account_id",
         "month",
@@ -63,6 +73,7 @@ def examples(
         F.log(F.datediff("month", "last_deal")).alias("idle_days"),
         F.log(F.datediff("month", last_feed)).alias("silent_days"),
         or_zero(F.log("followers")).alias("audience"),
+        F.when(feed_began, 0.0).otherwise(1.0).alias("before_feed"),
     )
 
 
@@ -70,8 +81,7 @@ def _under_later_months(rows: DataFrame, last: date) -> DataFrame:
     """Repeat each dated row under its own ``month`` and those that look back on it."""
     own = month_of("date")
     months = F.array(*[F.add_months(own, later) for later in range(_LOOKBACK_MONTHS + 1)])
-    used = F.col("month").between(F.add_months(F.lit(last), -_TRAINING_MONTHS), last)
-    return rows.withColumn("month", F.explode(months)).where(used)
+    return rows.withColumn("month", F.explode(months)).where(F.col("month") <= last)
 
 
 def fit_weights(training: DataFrame) -> dict[str, float]:
@@ -84,7 +94,9 @@ def fit_weights(training: DataFrame) -> dict[str, float]:
         return {"intercept": math.log((dormant + 1) / (total - dormant + 1))}
     labelled = training.withColumn("label", F.col("went_dormant").cast("double"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
-    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(vectors)
+    model = LogisticRegression(regParam=0.01, maxIter=_MOST_STEPS, tol=1e-4).fit(vectors)
+    if model.summary.totalIterations >= _MOST_STEPS:
+        raise ArithmeticError(f"the dormancy model did not converge in {_MOST_STEPS} steps")
     weights = {"intercept": model.intercept, **dict(zip(FEATURES, model.coefficients))}
     return {name: round(float(weight), _WEIGHT_DECIMALS) for name, weight in weights.items()}
 

@@ -7,6 +7,7 @@ All rates are measured over the last eight weeks.
 """
 
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,13 +25,14 @@ from recoup.workspace import stage
 
 _WEEKS = 9
 _LEVEL_WEEKS = 3
-_HORIZON_DAYS = 3 * 365
+# A weekly loss below this share is taken as none, where the geometric sum would lose its digits.
+_NO_LOSS = 1e-9
 # Standard errors by which level, retention and newcomers depart from their estimates in a scenario.
 _SCENARIOS = {"earliest_on": 1.28, "expected_on": 0.0, "latest_on": -1.28}
 
 
 def forecast_payback(entries: DataFrame, line_spend: DataFrame, as_of: date) -> DataFrame:
-    """Each line's break-even day with a range; null where it lies beyond three years or never.
+    """Each line's break-even day with a range; null where the calendar has no such day.
 
     For a line that has already paid back, all three days are the day on which it did.
     """
@@ -101,35 +103,70 @@ def _weekly_rates(weekly: DataFrame) -> DataFrame:
     )
 
 
-def _carried(revenue: Column, weeks: Column, errors: float = 0.0) -> Column:
-    """What a week's revenue becomes some weeks later, with the newcomers of the weeks between."""
+def _rates(errors: float) -> tuple[Column, Column]:
+    """Weekly retention and newcomers, so many standard errors from their estimates."""
     shift = errors / F.sqrt("steps")
     retention = F.least(F.col("retention") * F.exp(shift * F.col("spread")), F.lit(1.0))
     newcomers = F.greatest(F.col("weekly_newcomers") + shift * F.col("newcomer_spread"), F.lit(0.0))
+    return retention, newcomers
+
+
+def _carried(revenue: Column, retention: Column, newcomers: Column, weeks: Column) -> Column:
+    """What a week's revenue becomes some weeks later, with the newcomers of the weeks between."""
     left = F.pow(retention, weeks)
     intakes = F.coalesce(ratio(1 - left, 1 - retention), weeks)
     return revenue * left + newcomers * intakes
 
 
+def _earned_within(revenue: Column, retention: Column, newcomers: Column, weeks: Column) -> Column:
+    """The sum of ``_carried`` over the first so many weeks, in closed form."""
+    loss = 1 - retention
+    powers = F.coalesce(ratio(-F.expm1(weeks * F.log(retention)) * retention, loss), F.lit(0.0))
+    steady = revenue * weeks + newcomers * weeks * (weeks + 1) / 2
+    return F.when(loss < _NO_LOSS, steady).otherwise(
+        revenue * powers + newcomers * ratio(weeks - powers, loss)
+    )
+
+
+def _day_reached(course: Column, as_of: date) -> Column:
+    """The first day by which a course of (level, retention, newcomers) earns what is outstanding.
+
+    The last week that falls short is found by bisection, and only the next is split into days.
+    """
+    rates = [course[name] for name in ("level", "retention", "newcomers")]
+    days_left, outstanding = (date.max - as_of).days, F.col("outstanding")
+    strides = [1 << power for power in reversed(range((days_left // 7 + 1).bit_length()))]
+    weekdays = [(as_of + timedelta(day)).weekday() for day in range(1, 7)]
+    shares_so_far = accumulate(F.col("weekday_shares")[weekday] for weekday in weekdays)
+
+    def advance(weeks: Column, stride: Column) -> Column:
+        falls_short = _earned_within(*rates, weeks + stride) < outstanding
+        return F.when(falls_short, weeks + stride).otherwise(weeks)
+
+    def day_after(weeks: Column) -> Column:
+        lacking, revenue = outstanding - _earned_within(*rates, weeks), _carried(*rates, weeks + 1)
+        days = [F.when(revenue * s >= lacking, day) for day, s in enumerate(shares_so_far, start=1)]
+        ahead = weeks * 7 + F.coalesce(*days, F.lit(7))
+        return F.when(F.isnotnull(lacking) & (ahead <= days_left), F.date_add(F.lit(as_of), ahead))
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance, day_after)
+
+
 def _break_even_days(lines: DataFrame, as_of: date) -> DataFrame:
-    """Run each line forward day by day under every scenario.
+    """Run each line forward under every scenario.
 
     Only newcomers can make a line grow. Its starting level is the mean of what its last weeks would
     each be worth by now, so that one odd week does not set it.
     """
-    horizon = F.sequence(F.lit(as_of + timedelta(1)), F.lit(as_of + timedelta(_HORIZON_DAYS)))
-    weeks_ahead = F.ceil(F.datediff("date", F.lit(as_of)) / 7)
-    so_far = Window.partitionBy("line").orderBy("date")
-    outstanding = F.when(F.col("spend") > 0, F.col("spend") - F.col("earned"))
-
-    worth_now = [_carried(F.col("last_weeks")[age], F.lit(age)) for age in range(_LEVEL_WEEKS)]
-    lines = lines.withColumn("level", sum(worth_now) / _LEVEL_WEEKS)
+    last_weeks = F.col("last_weeks")
+    worth_now = [_carried(last_weeks[age], *_rates(0), F.lit(age)) for age in range(_LEVEL_WEEKS)]
+    # The margin keeps rounding from adding a day where the spend is reached exactly.
+    outstanding = F.when(F.col("spend") > 0, (F.col("spend") - F.col("earned")) * (1 - 1e-12))
 
-    reached = {}
-    for scenario, errors in _SCENARIOS.items():
-        week = _carried(F.col("level") * F.exp(errors * F.col("spread")), weeks_ahead, errors)
-        revenue = week * F.get("weekday_shares", F.weekday("date"))
-        reached[scenario] = F.when(F.sum(revenue).over(so_far) >= outstanding, F.col("date"))
+    def course(errors: float) -> Column:
+        level = F.col("level") * F.exp(errors * F.col("spread"))
+        values = zip((level, *_rates(errors)), ("level", "retention", "newcomers"))
+        return F.struct(*[value.alias(name) for value, name in values])
 
     status = first_tag_where(
         {
@@ -140,10 +177,9 @@ def _break_even_days(lines: DataFrame, as_of: date) -> DataFrame:
         otherwise="out_of_reach",
     )
     return (
-        lines.withColumn("date", F.explode(horizon))
-        .withColumns(reached)
-        .groupBy(*lines.columns)
-        .agg(*[F.min(scenario).alias(scenario) for scenario in _SCENARIOS])
+        lines.withColumns({"level": sum(worth_now) / _LEVEL_WEEKS, "outstanding": outstanding})
+        .withColumns({scenario: course(errors) for scenario, errors in _SCENARIOS.items()})
+        .withColumns({scenario: _day_reached(F.col(scenario), as_of) for scenario in _SCENARIOS})
         .select(
             translated("line", LINE_NUMBERS).alias("line_no"),
             "line",

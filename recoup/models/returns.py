@@ -69,6 +69,10 @@ def _break_even_rate(flows: Column) -> Column:
         stepped = F.aggregate(flows, sums(F.lit(0.0), F.lit(0.0)), add, advance)
         return F.when(current["step"] < _SETTLED_BELOW, current).otherwise(stepped)
 
+    def settled(last: Column) -> Column:
+        unsettled = F.raise_error(f"a rate of return did not settle in {_MOST_STEPS} steps")
+        return F.when(last["step"] >= _SETTLED_BELOW, unsettled).otherwise(last["rate"])
+
     start = F.array_max(F.transform(flows, lambda flow: flow["log_share"] / flow["age"]))
     steps = F.sequence(F.lit(1), F.lit(_MOST_STEPS))
-    return F.aggregate(steps, state(start, F.lit(1.0)), improve)["rate"]
+    return F.aggregate(steps, state(start, F.lit(1.0)), improve, settled)

@@ -1,19 +1,17 @@
 """Segments of accounts that are alike in audience size, growth and churn."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recoup.functions.columns import translated
+from recoup.functions.columns import repeatable_sum
 from recoup.functions.money import ratio
 from recoup.ledgers.readings import FOLLOWER_COUNTS
+from recoup.operators.k_means import fit_centres, nearest_centre
 from recoup.workspace import stage
 
 FIGURES = ["log_size", "gain_rate", "loss_rate"]
 
 _LEAST_DAYS = 7
-_ACCOUNTS_PER_PARTITION = 250_000
 
 
 def audience_figures(current_followers: DataFrame) -> DataFrame:
@@ -35,24 +33,29 @@ def audience_figures(current_followers: DataFrame) -> DataFrame:
 
 def assign_segments(figures: DataFrame, segments: int) -> DataFrame:
     """Add a ``segment`` by k-means on the standardized figures, numbered from small to large."""
-    figures = stage(figures, "audience-figures")
-    point = F.struct(*FIGURES)
-    accounts, differ = figures.agg(F.count("*"), F.min(point) != F.max(point)).first()
-    if not differ:
+    cores = figures.sparkSession.sparkContext.defaultParallelism
+    figures = stage(figures.repartition(cores, "origin_id"), "audience-figures")
+    if figures.isEmpty():
         return figures.withColumn("segment", F.lit(0))
+    point = _standardized(figures)
+    centres = fit_centres(figures.select(point.alias("point")), segments)
+    return figures.withColumn("segment", nearest_centre(point, centres))
 
-    # The seeded start draws rows by their position, so positions must depend on the data alone.
-    partitions = 1 + accounts // _ACCOUNTS_PER_PARTITION
-    placed = figures.repartition(partitions, "origin_id").sortWithinPartitions("origin_id")
-    vectors = VectorAssembler(inputCols=FIGURES, outputCol="figures").transform(placed)
-    scaler = StandardScaler(withMean=True, inputCol="figures", outputCol="features")
-    points = scaler.fit(vectors).transform(vectors)
-    model = KMeans(k=segments, seed=1, maxIter=200, tol=1e-6).fit(points)
-
-    centers = model.clusterCenters()
-    by_size = sorted(range(len(centers)), key=lambda cluster: tuple(centers[cluster]))
-    segment = translated("prediction", {cluster: place for place, cluster in enumerate(by_size)})
-    return model.transform(points).select(*figures.columns, segment.alias("segment"))
+
+def _standardized(figures: DataFrame) -> Column:
+    """The figures as an array, each with mean 0 and variance 1, or 0 if it is constant.
+
+    They are first brought between 0 and 1, where sums can be taken that no partitioning changes.
+    """
+    ranges = figures.agg(*[F.array(F.min(name), F.max(name)) for name in FIGURES]).first()
+    units = [(F.col(name) - low) / (high - low or 1) for name, (low, high) in zip(FIGURES, ranges)]
+
+    def means(values: list[Column]) -> list[float]:
+        return figures.agg(*[repeatable_sum(value) / F.count("*") for value in values]).first()
+
+    centred = [unit - mean for unit, mean in zip(units, means(units))]
+    variances = means([value * value for value in centred])
+    return F.array(*[value / (variance**0.5 or 1) for value, variance in zip(centred, variances)])
 
 
 def segment_profiles(assigned: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from recoup.ledgers.books import Books
-from recoup.models import deal_prices
+from recoup.models import deal_prices, dormancy
 from recoup.models import queries as models
 from recoup.models.ad_rates import view_and_click_values
 from recoup.models.payback_forecast import forecast_payback
@@ -19,6 +20,7 @@ from recoup.settings import AS_OF
 from recoup.sinks.store import Store
 from recoup.sources.schemas import ddl
 from tests.support.compare import defined_rows, rows_of
+from tests.support.plans import busiest_task_share
 from tests.support.tables import read_tables, sheet_rows, write_tables
 
 FEBRUARY = date(2019, 2, 1)
@@ -82,6 +84,24 @@ def test_collinear_figures_give_no_fit_and_constant_income_no_r_squared(spark):
     ]
 
 
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_constant_figures_are_recognized_on_any_partitioning(spark_at_scale, partitions):
+    def figure(slot: int, constant: float, cycle: int):
+        return F.when(F.col("id") % 3 == slot, constant).otherwise(F.col("id") % cycle)
+
+    slots = spark_at_scale.range(0, 12_007, 1, partitions).select(
+        (F.col("id") % 3).alias("pos_type"),
+        F.add_months(F.lit(AS_OF), F.pmod(F.hash("id"), 12)).alias("date"),
+        figure(0, 7, 101).cast("long").alias("views"),
+        figure(1, 7, 53).cast("long").alias("clicks"),
+        figure(2, 0.07, 29).cast("decimal(28,8)").alias("income"),
+    )
+    fits = view_and_click_values(slots).collect()
+    constant_income = (pytest.approx(0.07), 0, 0, None)
+    assert len(fits) == 36
+    assert all(fit[3:] == (constant_income if fit.pos_type == 2 else (None,) * 4) for fit in fits)
+
+
 def test_discounted_flows_add_up_to_the_allocated_spend(spark, given_dir):
     flows = defaultdict(dict)
     for day in defined_rows("ad_account_days", given_dir):
@@ -189,6 +209,23 @@ def test_segments_are_compact_and_repeatable(spark, spark_at_scale, given_dir, o
     assert rows_of(profiles, "segment", "account_count") == list(enumerate(np.bincount(segments)))
 
 
+def test_segments_use_all_cores_and_ignore_the_partitioning(spark):
+    noise = [(F.hash("id", F.lit(name)) / 2**31).alias(name) for name in FIGURES]
+    one, many = (
+        assign_segments(spark.range(0, 800, 1, n).select(F.col("id").alias("origin_id"), *noise), 4)
+        for n in (1, 7)
+    )
+    assert rows_of(one) == rows_of(many)
+    assert busiest_task_share(one) <= 2.5 / spark.sparkContext.defaultParallelism
+
+
+def test_dormancy_learns_from_every_earlier_month(spark, given_dir):
+    books = Books.open(spark, given_dir)
+    examples = dormancy.examples(books.deal_days, books.follower_readings, books.directory, FEBRUARY)
+    months = {month for (month,) in rows_of(examples.select("month").distinct())}
+    assert months >= {date(2018, month, 1) for month in range(2, 13)} and max(months) == FEBRUARY
+
+
 def test_accounts_with_equal_figures_form_one_segment(spark):
     figures = spark.createDataFrame([(n, 1.0, 0.5, 0.0) for n in "ab"], ["origin_id", *FIGURES])
     assert rows_of(assign_segments(figures, 4), "segment") == [(0,), (0,)]
@@ -244,6 +281,17 @@ def test_the_payback_day_of_a_planted_decay_is_found(spark):
     assert lines["idle"].status == "no_spend"
 
 
+@pytest.mark.parametrize("days", [1, 7, 1090, 1100, 10_000, 2_000_000])
+def test_a_steady_line_gets_its_payback_day_however_far_off(spark, days):
+    entries = spark.createDataFrame(
+        [("dispatch", "c", AS_OF - timedelta(back), Decimal(10), None) for back in range(70)],
+        "line string, earner string, date date, amount decimal(28,8), source_tag string",
+    )
+    forecast = forecast_payback(entries, spend(spark, dispatch=700 + 10 * days), AS_OF)
+    line = forecast.where("line = 'dispatch'").first()
+    assert line[-4:] == ("on_course", *[AS_OF + timedelta(days)] * 3)
+
+
 def test_a_payback_forecast_made_a_month_early_brackets_the_real_day(spark, given_dir):
     real_day, earned = date(2019, 3, 3), defaultdict(Decimal)
     for row in defined_rows("daily_line_revenue", given_dir):

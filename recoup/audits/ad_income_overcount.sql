@@ -21,15 +21,14 @@ WITH current_days AS (
            coalesce(last(total_income ORDER BY row_no), 0) AS last_archived
     FROM archived_ad_rows
     WHERE file_name = (SELECT min(file_name) FROM archived_ad_rows)
-      AND origin_id IS NOT NULL AND date IS NOT NULL
-    GROUP BY origin_id, date
+    GROUP BY origin_id, date, if(origin_id IS NULL OR date IS NULL, row_no, NULL)
 )
 SELECT {month_of(date)} AS month,
        {sum_money(coalesce(database_income, 0) + coalesce(archived_income, 0))} AS reported,
        {sum_money(database_income - paired)} AS repeated_follower_rows,
        {sum_money(paired - latest)} AS superseded_readings,
        {sum_money(archived_income - last_archived)} AS repeated_history_rows,
-       {sum_money(if(latest IS NOT NULL, last_archived, 0))} AS history_overlap,
-       {sum_money(coalesce(latest, last_archived))} AS counted_once
+       {sum_money(if(latest <> 0, last_archived, 0))} AS history_overlap,
+       {sum_money(if(latest <> 0, latest, last_archived))} AS counted_once
 FROM database_days FULL JOIN archived_days USING (origin_id, date)
 GROUP BY month

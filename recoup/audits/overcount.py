@@ -14,23 +14,27 @@ from recoup.vocabulary import REPORTED_SLOTS
 def overcount_by_month(books: Books) -> DataFrame:
     """A bridge per month: ``reported`` less four kinds of double counting gives ``counted_once``.
 
-    Archived rows without an account or a date cannot be matched to a day, and are left out.
+    ``reported`` adds up to the ads line of the payback report. An archived day overlaps only if the
+    database has income for it too. Archived rows without an account or a date match no other row,
+    so each counts once, the undated ones under a null month.
     """
 
     def excess(larger: str, smaller: str) -> Column:
         return sum_money(F.col(larger) - F.col(smaller))
 
+    in_database = F.nullif("current", F.lit(0))
     return (
         _database_days(books)
         .join(_archived_days(books.archived_ads), DAY_KEY, "full")
+        .unionByName(_unmatched(books.archived_ads), allowMissingColumns=True)
         .groupBy(month_of("date").alias("month"))
         .agg(
             money(sum_money("in_ledger") + sum_money("archived")).alias("reported"),
             excess("in_ledger", "paired").alias("repeated_follower_rows"),
             excess("paired", "current").alias("superseded_readings"),
             excess("archived", "last_archived").alias("repeated_history_rows"),
-            sum_money("last_archived", where=F.isnotnull("current")).alias("history_overlap"),
-            sum_money(F.coalesce("current", "last_archived")).alias("counted_once"),
+            sum_money("last_archived", where=F.isnotnull(in_database)).alias("history_overlap"),
+            sum_money(F.coalesce(in_database, "last_archived")).alias("counted_once"),
         )
     )
 
@@ -61,3 +65,9 @@ def _archived_days(archived: DataFrame) -> DataFrame:
             money_or_zero(F.max_by("total_income", "row_no")).alias("last_archived"),
         )
     )
+
+
+def _unmatched(archived: DataFrame) -> DataFrame:
+    income = F.col("total_income")
+    keyless = archived.where(F.isnull("origin_id") | F.isnull("date"))
+    return keyless.select("date", income.alias("archived"), income.alias("last_archived"))

@@ -9,7 +9,8 @@ from recoup.functions.columns import as_column
 
 SERIAL_EPOCH = date(1899, 12, 30)
 
-_MOMENT_LENGTH = len("yyyy-MM-dd HH:mm:ss")
+_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_MOMENT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _WRITTEN_DATE = r"\A[0-9]{4}(?:([-/.])[0-9]{1,2}\1[0-9]{1,2}|年[0-9]{1,2}月[0-9]{1,2}日)\z"
 
 
@@ -17,14 +18,12 @@ def serial_to_date(serial: Column) -> Column:
     """The day that a spreadsheet's day number stands for; null outside the years 1 to 9999."""
     days = serial.try_cast("double").try_cast("int")
     in_range = days.between((date.min - SERIAL_EPOCH).days, (date.max - SERIAL_EPOCH).days)
-    return F.when(in_range, F.date_add(F.lit(SERIAL_EPOCH), days))
+    return F.when(in_range & serial.rlike(_DECIMAL), F.date_add(F.lit(SERIAL_EPOCH), days))
 
 
 def moment_to_date(moment: Column) -> Column:
     """The day of a text like ``2019-03-10 08:30:00``; null if the text is malformed."""
-    well_formed = (F.octet_length(moment) == _MOMENT_LENGTH) & (F.instr(moment, "-") == 5)
-    from_year_one = moment >= date.min.isoformat()
-    return F.when(well_formed & from_year_one, moment.try_cast("timestamp_ntz").cast("date"))
+    return F.when(moment.rlike(_MOMENT), moment.try_cast("timestamp_ntz").cast("date"))
 
 
 def written_date(text: Column | str) -> Column:

@@ -41,6 +41,12 @@ def test_only_day_numbers_and_datetimes_are_dates(assert_maps):
         (("datetime", "0000-03-10 00:00:00"), None),
         (("datetime", "12019-3-10 00:00:00"), None),
         (("datetime", "2019"), None),
+        (("datetime", "2019-03-10T08:30:00"), None),
+        (("datetime", "2019-3-1 8:30:00.00"), None),
+        (("datetime", "2019-03".ljust(19)), None),
+        (("number", "4.3534E+4"), date(2019, 3, 10)),
+        (("number", "43534d"), None),
+        (("number", "0x1p15"), None),
         (("text", "2019-03-10"), None),
         (("bool", "true"), None),
         ((None, "43534"), None),

@@ -12,6 +12,7 @@ from recoup.operators.frames import one_row_per, stack
 from recoup.reports import payback, periods, trends
 from recoup.reports.lines import EARNING_LINES, daily_revenue, revenue_entries
 from recoup.reports.reconciliation import reconcile
+from recoup.reports.roll_forward import roll_forward
 from recoup.settings import AS_OF, CORRECTED_RULES, REPORTING_START, STANDARD_RULES, Rules
 
 
@@ -82,6 +83,11 @@ def payback_milestones(
     return trends.milestones(daily, books.table("line_spend"), as_of, percents)
 
 
+def payback_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each line's total moved from run to run: new, late, early or undated rows, new handles."""
+    return roll_forward(Books.open(spark, data_dir))
+
+
 def payback_report_corrected(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = CORRECTED_RULES
 ) -> DataFrame:

@@ -12,7 +12,8 @@ START, END, TEXT = "start", "end", "text"
 
 _MARKUP = re.compile(
     r"""<(?:
-        (?P<end>/?) (?P<tag>[a-zA-Z][^\s/>]*+) (?P<attrs>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+) >?
+        (?P<end>/?) (?P<tag>[a-zA-Z][^\s/>]*+)
+        (?P<attrs>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+) >?
         | !(?=--) .*? (?:-->|\Z)
         | [!?/] [^>]*+ >?
     )""",

@@ -18,8 +18,9 @@ PAGE = (
     "nodes array<struct<node: long, style: long, role: string>>, "
     "blocks array<struct<node: long, text: string, link_chars: int>>"
 )
-# What the markup itself says about a node.
-CONTENT, FURNITURE, UNKNOWN = "content", "furniture", "unknown"
+# What the markup itself says of a node: that it is an article, lies in one or in the main part of
+# the page, is page furniture, or nothing.
+ARTICLE, CONTENT, FURNITURE, UNKNOWN = "article", "content", "furniture", "unknown"
 
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PROSE = _HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "li", "dl", "dt", "dd", "figcaption"}
@@ -28,7 +29,10 @@ _LAYOUT = {
     *("table", "caption", "tr", "td", "th", "figure", "address", "details", "summary"),
     *("center", "dialog", "fieldset", "hgroup"),
 }
-_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"}
+_VOID = {
+    *("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source"),
+    *("track", "wbr"),
+}
 _NO_TEXT = {"template", "svg", "object", "canvas", "select", "button", "label", "audio", "video"}
 _IMPLIED = {"html", "head", "body"}
 # A start tag, and the open elements that it ends if one of them is the innermost block.
@@ -85,7 +89,10 @@ def _hash(text: str) -> int:
 
 
 def _assign_roles(nodes: list[_Node], blocks: list[tuple]) -> None:
-    """Mark furniture and declared content. Nodes come parents first."""
+    """Give nodes their roles. If the markup credibly names the content, all else is furniture.
+
+    Nodes come parents first.
+    """
     for node in reversed(nodes[1:]):
         node.parent.holds |= node.holds
     for node in nodes[1:]:
@@ -103,7 +110,10 @@ def _assign_roles(nodes: list[_Node], blocks: list[tuple]) -> None:
     declares_headline = any(node.role == CONTENT and "h1" in node.holds for node in nodes)
     if prose[CONTENT] > (0 if declares_headline else prose[UNKNOWN]):
         for node in nodes:
-            node.role = CONTENT if node.role == CONTENT else FURNITURE
+            if node.role != CONTENT:
+                node.role = FURNITURE
+            elif node.tag == "article":
+                node.role = ARTICLE
 
 
 class _Reader:

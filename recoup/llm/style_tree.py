@@ -4,15 +4,16 @@ The pages of a host are merged into one tree, in which a node stands for the sam
 them. What a template puts there is alike on every page; what authors put there differs. For a node
 on m pages, with entropies in base m:
 
-* its *content importance* is 1 less the mean entropy of its distinct blocks over the pages, times
-  the share of its text that is not links;
+* its *content importance* falls with the mean entropy H of its distinct blocks over the pages, as
+  (m^(1 - H) - 1) / (m - 1), times the share of its text that is not links. It is 1 if every block
+  is on one page and 0 if on all, and it is low too for blocks that rotate from a small stock;
 * its *presentation importance* is the entropy of the l sequences of child elements that it has.
 
 The presentation adds to the content with the weight 1 - 0.9^l. Nodes far less important than the
 best of their page are removed, and so is a branch that has no others.
 
-Entropy says nothing about a host's only page, and reader comments or rotating adverts vary as much
-as articles do. So where the markup itself declares a node furniture or content, that holds.
+Entropy says nothing about a host's only page, and reader comments vary as much as articles do. So
+what the markup itself declares to be furniture is removed too, and an article's own text stays.
 
 The trees are rows keyed by node and are built by aggregation, so a host may be of any size.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from recoup.functions.columns import repeatable_sum
 from recoup.llm.carrying import restore, set_aside
-from recoup.llm.page_blocks import CONTENT, FURNITURE, PAGE, read_page
+from recoup.llm.page_blocks import ARTICLE, FURNITURE, PAGE, read_page
 from recoup.llm.texts import or_empty, per_text
 from recoup.llm.urls import host_of
 from recoup.operators.joins import balanced_join
@@ -84,11 +85,12 @@ def _merged(read: DataFrame) -> DataFrame:
         (F.sum("links") / F.sum("chars")).alias("link_share"),
     )
 
-    def sameness(mean_log_pages: Column) -> Column:
-        return F.coalesce(F.try_divide(mean_log_pages, F.log("pages")), F.lit(0.0))
-
-    presentation = 1 - sameness(F.col("style_logs") / F.col("pages"))
-    content = (1 - sameness(F.col("block_log"))) * (1 - F.col("link_share"))
+    # Both quotients are undefined for a node on one page, where nothing speaks against it.
+    pages = F.col("pages")
+    style_entropy = 1 - F.try_divide("style_logs", pages * F.log(pages))
+    novelty = F.try_divide(pages / F.exp("block_log") - 1, pages - 1)
+    presentation = F.coalesce(style_entropy, F.lit(1.0))
+    content = F.coalesce(novelty, F.lit(1.0)) * (1 - F.col("link_share"))
     importance = content + (1 - content) * presentation * (1 - F.pow(ATTENUATION, "styles"))
     measures = {"presentation": presentation, "content": content, "importance": importance}
     return presentations.join(contents, "node").select(
@@ -105,5 +107,5 @@ def _kept_nodes(layouts: DataFrame, tree: DataFrame, min_importance: float) -> D
         F.collect_list(F.struct("node", "role", "importance")).alias("nodes"),
         (min_importance * F.max("importance")).alias("least"),
     )
-    kept = F.filter("nodes", lambda n: (n["importance"] >= F.col("least")) | (n["role"] == CONTENT))
+    kept = F.filter("nodes", lambda n: (n["importance"] >= F.col("least")) | (n["role"] == ARTICLE))
     return stage(gathered.select("layout", kept["node"].alias("kept")), "kept-nodes")

@@ -7,6 +7,12 @@ from tokenizers import Tokenizer
 from recoup.llm.queries import TOKENIZER_FILE
 
 
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    """A corpus of 10,000 documents and 2,500 pages."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> Path:
     return Path(os.environ["TOKENIZER_DIR"])

@@ -6,11 +6,13 @@ from math import log
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from recoup.llm.page_blocks import FURNITURE, read_page
 from recoup.llm.queries import page_main_text
 from recoup.llm.style_tree import extract_main_text, style_trees
+from recoup.llm.urls import host_of
 from tests.llm.support import assert_carried, prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -31,7 +33,7 @@ def blocks_of(markup: str) -> list[str]:
         ("</div><p>a</span><p hidden>b<p style='display: none'>c<p>d <span class=ad>e", ["a", "d"]),
         ("<header>a</header><nav>b</nav><div>c</div><form>d</form><p id=comment-7>e", ["c"]),
         ("a<article><header><h1>b</h1></header><p>c</p><aside>d</aside></article>", ["b", "c"]),
-        ("<form><div class='page sidebar'><h1>a</h1><p>b</div><button>c</button></form>", ["a", "b"]),
+        ("<form><div class='page sidebar'><h1>a</h1><p>b</div><button>c</button>", ["a", "b"]),
         ("<div class='has-sidebar'>a</div><div class=comments><article>b</article></div>", ["a"]),
         ("<div>the long story</div><article>teaser</article>", ["the long story", "teaser"]),
         ("<div>" * 20_000 + "deep" + "</i>" * 20_000, ["deep"]),
@@ -50,7 +52,7 @@ def test_importance_is_measured_by_entropy(spark):
     rows = [(n, "x://site/", f"<div>same</div><div>{text}</div>") for n, text in enumerate(own)]
     template, article = style_trees(spark.createDataFrame(rows, PAGES)).sort("importance").collect()
     presentation = -(3 / 4 * log(3 / 4, 4) + 1 / 4 * log(1 / 4, 4))
-    content = 1 - (0 + 0 + 0 + log(2, 4)) / 4
+    content = (4 ** (1 - (0 + 0 + 0 + log(2, 4)) / 4) - 1) / 3
     assert template[1:] == (4, 0, 0, 0)
     importance = content + (1 - content) * presentation * (1 - 0.9**2)
     assert article[1:] == pytest.approx((4, presentation, content, importance))
@@ -71,6 +73,13 @@ def test_a_template_without_any_telling_markup_is_removed(spark_at_scale):
     assert dict(texts.select("page_id", "text").collect()) == expected
 
 
+def test_a_template_within_the_article_is_removed(spark):
+    pages = [f"<article><h1>Title</h1><div>Read on!</div><p>Story {n}</article>" for n in range(3)]
+    rows = [(page_id, "x://site/", page) for page_id, page in enumerate(pages)]
+    texts = extract_main_text(spark.createDataFrame(rows, PAGES)).sort("page_id").collect()
+    assert [row.text for row in texts] == [f"Title\n\nStory {n}" for n in range(3)]
+
+
 def test_copies_single_pages_and_odd_rows_keep_their_text(spark):
     long = [prose(Random(number), 30) for number in range(5000)]
     rows = [
@@ -88,14 +97,25 @@ def test_copies_single_pages_and_odd_rows_keep_their_text(spark):
     assert_carried(texts)
 
 
+def article_of(page: str) -> str:
+    parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    return "\n\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
+
+
 def test_the_given_pages_yield_their_articles(spark, given_dir):
     pages = spark.read.parquet(f"{given_dir}/pages.parquet")
     rows = page_main_text(spark, given_dir).join(pages, "page_id").collect()
-    assert len(rows) == pages.count()
-    for row in rows:
-        parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", row.html, re.DOTALL)[1])
-        blocks = (" ".join(html.unescape(part).split()) for part in parts)
-        assert row.text == "\n\n".join(filter(None, blocks))
+    assert len(rows) == pages.count() and all(row.text == article_of(row.html) for row in rows)
+
+
+def test_entropy_alone_finds_the_articles_of_larger_hosts(spark, larger_dir):
+    """Adverts and footers rotate from stocks of 60, which shows once each recurs on a host."""
+    pages = spark.read.parquet(f"{larger_dir}/pages.parquet")
+    untelling = F.regexp_replace("html", "<(/?)(nav|article|footer|div)[^>]*>", "<$1div>")
+    host_pages = F.count("*").over(Window.partitionBy(host_of("url")))
+    plain = pages.withColumns({"original": F.col("html"), "html": untelling, "pages": host_pages})
+    rows = extract_main_text(plain).where("pages >= 2 * 60").collect()
+    assert len(rows) > 300 and all(row.text == article_of(row.original) for row in rows)
 
 
 def test_no_pages_give_no_texts(spark):

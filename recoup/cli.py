@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -49,9 +49,11 @@ def unused_folders(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.createDataFrame(Store(spark, output_dir).unused_folders(), "string").toDF("folder")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, functions: Mapping[str, Callable] | None = None
+) -> None:
     """Run one command, and print its result or save it as a new Parquet folder."""
-    options = vars(build_parser(date.today()).parse_args(arguments))
+    options = vars(build_parser(date.today(), functions).parse_args(arguments))
     command, save_as = options.pop("command"), options.pop("save_as")
     if corrections := options.pop("corrections", None):
         options["rules"] = Rules(**dict.fromkeys(corrections, True))
@@ -64,13 +66,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show(truncate=False)
 
 
-def build_parser(today: date) -> argparse.ArgumentParser:
-    """A parser in which each parameter of a command is an option. Days default to today's run."""
+def build_parser(
+    today: date, functions: Mapping[str, Callable] | None = None
+) -> argparse.ArgumentParser:
+    """A parser in which each parameter of a command is an option. Days default to today's run.
+
+    The commands are the given ``functions``, by default those of the revenue library.
+    """
     parser = argparse.ArgumentParser(prog="recoup", description="Revenue and payback reporting.")
     commands = parser.add_subparsers(required=True, metavar="command")
     days = {"run_date": today, "as_of": as_of_day(today), "last_day": as_of_day(today)}
     upkeep = {command.__name__: command for command in (extract, sync, unused_folders)}
-    for name, command in (catalog.queries() | upkeep).items():
+    for name, command in (functions or catalog.queries() | upkeep).items():
         summary = inspect.getdoc(command).splitlines()[0]
         options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(command=command)

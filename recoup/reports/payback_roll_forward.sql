@@ -51,7 +51,9 @@ WITH matching AS (
            {sum_money(if(cause = 'undated', amount, 0))} AS undated,
            {sum_money(if(cause = 'roster_added', amount, 0))} AS roster_added,
            sum(sum(amount)) OVER (PARTITION BY line ORDER BY run_date) + if(line = 'ads', (
-               SELECT {sum_money(total_income)} FROM ad_revenue_with_history WHERE source = 'history'
+               SELECT {sum_money(total_income)}
+               FROM ad_revenue_with_history
+               WHERE source = 'history'
            ), 0) AS total
     FROM caused
     GROUP BY line, run_date

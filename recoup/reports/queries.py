@@ -84,7 +84,7 @@ def payback_milestones(
 
 
 def payback_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each line's total moved from run to run: new, late, early or undated rows, new handles."""
+    """Why each line's total moved between runs: new, late, early or undated rows, new handles."""
     return roll_forward(Books.open(spark, data_dir))
 
 

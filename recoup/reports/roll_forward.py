@@ -97,7 +97,7 @@ def _ad_arrivals(books: Books) -> DataFrame:
     new = parts.groupBy(*DAY_KEY, "joined_on", run_date).agg(
         *[figure.alias(name) for name, figure in figures.items()]
     )
-    loaded = new.withColumns({name: F.sum(name).over(so_far).cast(WIDE_INTEGER) for name in figures})
+    running = {name: F.sum(name).over(so_far).cast(WIDE_INTEGER) for name in figures}
 
     followers, bottoms, inlines, bottom_cents, inline_cents = map(F.col, figures)
     totals = {
@@ -105,5 +105,5 @@ def _ad_arrivals(books: Books) -> DataFrame:
         "cents": followers * (bottom_cents * inlines + inline_cents * bottoms),
     }
     gains = {name: total - F.lag(total, 1, 0).over(so_far) for name, total in totals.items()}
-    arrivals = loaded.withColumns(gains).where(F.col("rows") > 0)
+    arrivals = new.withColumns(running).withColumns(gains).where(F.col("rows") > 0)
     return arrivals.select("run_date", "date", "joined_on", from_cents("cents").alias("amount"))

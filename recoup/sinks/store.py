@@ -120,7 +120,8 @@ class Release(Tables):
                 return
             others = {key: [f for f in folders if f not in full] for key, folders in stored.items()}
             kept = {key: folders for key, folders in others.items() if folders}
-            merged = self.spark.read.schema(rows.schema).parquet(*[f"{self.root}/{f}" for f in full])
+            paths = [f"{self.root}/{folder}" for folder in full]
+            merged = self.spark.read.schema(rows.schema).parquet(*paths)
             self._write(table, compact(merged), partition, kept, "parquet", tier + 1)
 
     def withdraw(self, table: str) -> None:

@@ -23,7 +23,7 @@ _HIDDEN = re.compile(r"(?:^|/)[._]|\._COPYING_")
 
 
 def read_folder(spark: SparkSession, root: str, name_contains: str = "") -> DataFrame:
-    """The files under ``root`` by relative path, optionally only those with a token in their name."""
+    """The files under ``root`` by relative path, or only those with a token in their name."""
     reader = spark.read.format("binaryFile").options(**_listing_options(name_contains))
     files = _relative_to(root, reader.load(root))
     passed_over = _passed_over(spark, root, name_contains)
@@ -44,12 +44,12 @@ def stream_folder(spark: SparkSession, root: str, inbox: str) -> DataFrame:
         if not new.isEmpty():
             _opened(root, new).write.parquet(inbox, mode="append")
 
-    reader = spark.readStream.format("binaryFile").options(**_listing_options(""), **FILES_OF_ANY_AGE)
+    reader = spark.readStream.format("binaryFile").options(**_listing_options() | FILES_OF_ANY_AGE)
     files = _relative_to(root, reader.schema(_BINARY_FILES).load(root))
     return files.union(spark.readStream.schema(_FILES).options(**FILES_OF_ANY_AGE).parquet(inbox))
 
 
-def _listing_options(name_contains: str) -> dict[str, str]:
+def _listing_options(name_contains: str = "") -> dict[str, str]:
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name_contains)
     return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{literal}*" if literal else "*"}
 

@@ -40,7 +40,7 @@ class MissingInputError(LookupError):
 def check_inputs(
     outcomes: DataFrame, needed: Sequence[Feed], reads: Mapping[str, Column]
 ) -> DataFrame:
-    """A status per file and ``role`` that it plays, and a row without file for a role that has none.
+    """A status per file and ``role`` that it plays, and one for each role that no file plays.
 
     Args:
         outcomes: The ``workbooks.file_outcomes`` of a scan.
@@ -79,12 +79,13 @@ def check_inputs(
     }
     status = first_tag_where({name: holds for name, (holds, _) in findings.items()}, "ok")
     problem = F.coalesce(*[F.when(*finding) for finding in findings.values()])
-    counts = ["sheet_count", "incomplete_sheets", "row_count"]
-    return files.select("role", "file_path", status.alias("status"), *counts, problem.alias("problem"))
+    return files.withColumns({"status": status, "problem": problem}).select(
+        "role", "file_path", "status", "sheet_count", "incomplete_sheets", "row_count", "problem"
+    )
 
 
 def problems_of(checked: DataFrame) -> DataFrame:
-    """The rows that are not ok. Their ``problem`` names what is absent or why a file is unreadable."""
+    """The rows that are not ok. Their ``problem`` names what is absent or unreadable."""
     return checked.where(F.col("status") != "ok")
 
 

@@ -27,6 +27,7 @@ from recoup.sources.workbooks import (
     file_outcomes,
     scan_workbooks,
     sheet_cells,
+    sheet_rows,
     store_scan,
     workbook_files,
 )
@@ -82,9 +83,8 @@ def scan_first_sheet(
     workbook_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The rows of each workbook's first sheet, with its headers. Stores them and a quarantine."""
-    files = workbook_files(spark, data_dir, workbook_dir)
-    return store_scan(output_store(spark, output_dir), files, FIRST_SHEET)
+    """The rows of each workbook's first sheet, with its headers."""
+    return _scan(workbook_files(spark, data_dir, workbook_dir), FIRST_SHEET, output_dir)
 
 
 def scan_named_sheet(
@@ -94,9 +94,8 @@ def scan_named_sheet(
     output_dir: str | None = None,
     name: str = DISPATCH_SHEET_NAME,
 ) -> DataFrame:
-    """The rows of every sheet with exactly this name. Stores them and a quarantine."""
-    files = workbook_files(spark, data_dir, workbook_dir)
-    return store_scan(output_store(spark, output_dir), files, Sheets(names=(name,)))
+    """The rows of the sheet with exactly this name, from each workbook that has one."""
+    return _scan(workbook_files(spark, data_dir, workbook_dir), Sheets(names=(name,)), output_dir)
 
 
 def scan_matching_sheets(
@@ -106,6 +105,13 @@ def scan_matching_sheets(
     output_dir: str | None = None,
     tokens: Sequence[str] = NOVEL_SHEET_TOKENS,
 ) -> DataFrame:
-    """The rows of every sheet whose name contains a token. Stores them and a quarantine."""
+    """The rows of every sheet whose name contains one of the tokens."""
     files = workbook_files(spark, data_dir, workbook_dir)
-    return store_scan(output_store(spark, output_dir), files, Sheets(tokens=tuple(tokens)))
+    return _scan(files, Sheets(tokens=tuple(tokens)), output_dir)
+
+
+def _scan(files: DataFrame, sheets: Sheets, output_dir: str | None) -> DataFrame:
+    """Sheet rows. With an ``output_dir``, they are stored there beside the unreadable files."""
+    if output_dir is None:
+        return sheet_rows(scan_workbooks(files, sheets))
+    return store_scan(output_store(files.sparkSession, output_dir), files, sheets)

@@ -1,8 +1,8 @@
 """Keeping the decoded rows of a tree of workbooks in step with the tree.
 
 A file is known by its path, and has changed if its save time or size has. The rows are stored by
-the month in which their file was saved, so new files only add to the store, and a changed or removed
-one rewrites the month of its earlier version.
+the month in which their file was saved, so new files only add to the store, and a changed or
+removed one rewrites the month of its earlier version.
 """
 
 from pyspark.sql import DataFrame

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.dates import day_of
-from recoup.operators.frames import stack
+from recoup.operators.frames import no_rows, stack
 from recoup.operators.joins import balanced_join
 from recoup.sinks.store import Release, Tables, partition_keys
 
@@ -64,9 +64,11 @@ class ChangeLog:
         Only the given ``partitions`` are read, by default those that the keys fall into. Before the
         first change there are no rows, with the columns of ``like``.
         """
+        if self.table not in tables:
+            return no_rows(tables.spark, like.schema)
         if partitions is None:
-            partitions = partition_keys(keys, self._partition(tables)) if self.table in tables else []
-        stored = tables.read(self.table, partitions, None if self.table in tables else like.schema)
+            partitions = partition_keys(keys, self._partition(tables))
+        stored = tables.read(self.table, partitions)
         if tables.folders(self.table, partitions):
             stored = balanced_join(
                 stored, keys.distinct(), keys.columns, "left_semi", spread_by=stored.columns

@@ -52,8 +52,8 @@ def follow_first_upgrades(
 
     def update(release: Release, batch: DataFrame) -> None:
         per_account = _pooled(batch.withColumn("notice_count", F.lit(1)), "origin_id")
-        named = per_account.join(handles, "origin_id")
-        REGISTER.add(release, named.select("account_id", *NOTICE_ORDER, "origin_id", "notice_count"))
+        columns = ["account_id", *NOTICE_ORDER, "origin_id", "notice_count"]
+        REGISTER.add(release, per_account.join(handles, "origin_id").select(*columns))
 
     return into_store(upgrade_notices(notifications), store, update)
 
@@ -95,7 +95,8 @@ def _take_in(
     _NOTICES.add(release, notices)
 
     accounts = stage(books.directory.join(touched, "account_id").select("origin_id"), "accounts")
-    gained = _revenue(stack(earlier_deals, deals), _NOTICES.look_up(release, accounts), books, as_of)
+    their_notices = _NOTICES.look_up(release, accounts)
+    gained = _revenue(stack(earlier_deals, deals), their_notices, books, as_of)
     old = REVENUE.look_up(release, touched, like=gained)
     still_valid = old.join(notified, "account_id", "left_anti")
     REVENUE.revise(release, old, _per_month(stack(gained, still_valid)))

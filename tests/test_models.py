@@ -221,8 +221,8 @@ def test_segments_use_all_cores_and_ignore_the_partitioning(spark):
 
 def test_dormancy_learns_from_every_earlier_month(spark, given_dir):
     books = Books.open(spark, given_dir)
-    examples = dormancy.examples(books.deal_days, books.follower_readings, books.directory, FEBRUARY)
-    months = {month for (month,) in rows_of(examples.select("month").distinct())}
+    rows = dormancy.examples(books.deal_days, books.follower_readings, books.directory, FEBRUARY)
+    months = {month for (month,) in rows_of(rows.select("month").distinct())}
     assert months >= {date(2018, month, 1) for month in range(2, 13)} and max(months) == FEBRUARY
 
 

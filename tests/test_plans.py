@@ -260,7 +260,8 @@ def test_a_withheld_delivery_lists_the_handles_and_touches_nothing_else(
 ):
     jobs.desk_report_delivery(spark, sample_dir, output_dir, reports=["deals"])
     before = delivered(output_dir, "商务收入")
-    assert jobs.desk_report_delivery(spark, unreconciled_dir, output_dir, reports=["deals"]).isEmpty()
+    withheld = jobs.desk_report_delivery(spark, unreconciled_dir, output_dir, reports=["deals"])
+    assert withheld.isEmpty()
     assert delivered(output_dir, MISSING_HANDLES_TABLE) == ["account_id", "cc03"]
     assert delivered(output_dir, "商务收入") == before and not Path(output_dir, "payback").exists()
 

@@ -104,10 +104,11 @@ def add_two_rows(spark, folder: Path, name: str) -> None:
     stored = {*output_dir.rglob("*.parquet")}
 
     day, at = date(2019, 2, 6), datetime(2019, 2, 6, 9, 10)
+    deals = [["账号", "ID", "日期"], ["name", "h1", date(2019, 1, 15)], ["name", "h3", day]]
     late_rows = {
         "ad_slot_daily": [(handle, day, 1, 5, 1, 300, at) for handle in ("h1", "h2")],
         "follower_daily": [(handle, day, 9, 5, 2, at) for handle in ("h1", "h2")],
-        "deal_rows": sheet_rows("e", {"明细": [["账号", "ID", "日期"], ["n", "h1", 43480], ["n", "h3", day]]}),
+        "deal_rows": sheet_rows("e", {"明细": deals}),
         "notifications": [
             (9000, "h1", UPGRADE_NOTICE_TITLE, datetime(2019, 1, 1)),
             (9001, "h2", UPGRADE_NOTICE_TITLE, at),

@@ -46,7 +46,7 @@ def roster(label: str, saved_on: date) -> list[dict]:
 
 @dataclass
 class Example:
-    """The ``rows`` of a query that meet a condition, once some of the sample's tables are replaced."""
+    """The ``rows`` of a query that meet a condition, with some sample tables replaced."""
 
     rows: list[tuple]
     where: str = "true"
@@ -182,7 +182,10 @@ EXAMPLES = {
         },
     ),
     "payback_report_corrected": Example(
-        [(4, "ads", 150, 88, 23, 30, 3, 88 / 150, 13), (8, "dispatch", 100, 200, 100, 150, 15, 2, 0)],
+        [
+            (4, "ads", 150, 88, 23, 30, 3, 88 / 150, 13),
+            (8, "dispatch", 100, 200, 100, 150, 15, 2, 0),
+        ],
         "line_no IN (4, 8)",
     ),
     "ad_slot_upsert": Example(
@@ -260,10 +263,16 @@ EXAMPLES = {
         },
     ),
     "text_date_recovery": Example(
-        [(NARROW, 2, "cc03", "待定", 70, None, False), (NARROW, 3, "cc03", "2019-03-01", 80, mar(), True)]
+        [
+            (NARROW, 2, "cc03", "待定", 70, None, False),
+            (NARROW, 3, "cc03", "2019-03-01", 80, mar(), True),
+        ]
     ),
     "deal_audit_sample": Example(
-        [("a.xlsx", 4, "aa01", mar(), 1, 25_000, 1), ("a.xlsx", 6, "aa01", mar(), 99_000, 125_000, 2)],
+        [
+            ("a.xlsx", 4, "aa01", mar(), 1, 25_000, 1),
+            ("a.xlsx", 6, "aa01", mar(), 99_000, 125_000, 2),
+        ],
         tables={
             "deal_rows": deals(*[["甲", "aa01", mar(), n] for n in (24_999, -5, 1, 1000, 99_000, 7)])
         },
@@ -305,7 +314,10 @@ EXAMPLES = {
         ]
     ),
     "follower_balance_audit": Example(
-        [(*key, 1000, 1005, -5) for key in (("gh_a", SEPTEMBER), ("gh_a", mar(10)), ("gh_b", mar(10)))]
+        [
+            (account, day, 1000, 1005, -5)
+            for account, day in (("gh_a", SEPTEMBER), ("gh_a", mar(10)), ("gh_b", mar(10)))
+        ]
     ),
     "follower_feed_gaps": Example(
         [("gh_a", mar(8), mar(10), 3, 2, 27)],
@@ -401,8 +413,9 @@ EXAMPLES = {
         [(jan(), 0, 2, 2, 1, 3), (jan(), 2, 1, 2, 0.5, 8), (feb(), 0, 1, 1, 1, 0)],
         tables={
             "deal_rows": deals(
-                *(["甲", "x", jan(5), 1, "A"], ["甲", "x", jan(9), 2, "B"], ["甲", "x", feb(), None, "C"]),
-                *(["甲", "x", mar(1), 4, "A"], ["甲", "x", mar(2), 4, "A"], ["甲", "x", mar(11), 9, "B"]),
+                *(["甲", "x", jan(5), 1, "A"], ["甲", "x", jan(9), 2, "B"]),
+                *(["甲", "x", mar(1), 4, "A"], ["甲", "x", mar(2), 4, "A"]),
+                *(["甲", "x", mar(11), 9, "B"], ["甲", "x", feb(), None, "C"]),
             )
         },
     ),

@@ -2,8 +2,8 @@
 
 Each rule limits one share in a text, such as symbols per word. How strict the limits may be differs
 between strata, such as languages, and is learned from labelled documents by Learn-then-Test
-(Angelopoulos et al., 2021). The candidates are a fixed ladder of multiples of the nominal limits, so
-all labels are held out from their choice. From the laxest rung down, an exact binomial test asks
+(Angelopoulos et al., 2021). The candidates are a fixed ladder of multiples of the nominal limits,
+so all labels are held out from their choice. From the laxest rung down, an exact binomial test asks
 whether the rung rejects too many good documents, and the descent ends at the first that may. Within
 a stratum that fixed sequence needs no correction; across strata the Bonferroni correction applies.
 """

@@ -64,7 +64,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance in a sample with evener sources, languages and topics, and its draw."""
+    """Each document's chance and draw in a sample with evener sources, languages and topics."""
     docs = mixing.with_topics(read_corpus_table(spark, data_dir, "documents"))
     # The draw only hashes the text, so its hash can stand in for it.
     text = F.xxhash64("text").alias("text")
@@ -78,7 +78,9 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", "n_chars")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return pieces_of(pack_documents(docs, word_vocabulary(SEQUENCE_END_ID, tokenizer_dir)))

@@ -1,8 +1,8 @@
 """Selecting documents that resemble a target, by importance resampling (Xie et al., 2023).
 
 Target and raw text are each modelled as a bag of hashed unigrams and bigrams. A document's weight
-is the ratio of its likelihoods under the two. Adding Gumbel noise to the log weights and keeping the
-top k draws k documents without replacement in proportion to their weights.
+is the ratio of its likelihoods under the two. Adding Gumbel noise to the log weights and keeping
+the top k draws k documents without replacement in proportion to their weights.
 """
 
 import re
@@ -99,7 +99,7 @@ def hashed_ngrams(texts: list[str], buckets: int) -> tuple[np.ndarray, np.ndarra
     """The bucket of every unigram and bigram, and the number of the text that it is in.
 
     Tokens are words and runs of punctuation, in their own case. All bigrams of one token twice are
-    the same feature, as are all further repeats, so that stuttering is recognized whatever the word.
+    the same feature, as are all further repeats, so stuttering is recognized whatever the word.
     """
     tokens = [_TOKEN.findall(text) for text in texts]
     owners = np.repeat(np.arange(len(texts)), [len(own) for own in tokens])

@@ -12,7 +12,8 @@ ruled AS (
     SELECT
         *,
         CASE
-            WHEN '.' || host LIKE '%.www.example.com' AND path LIKE '/en/%' THEN 'www.example.com/en/'
+            WHEN '.' || host LIKE '%.www.example.com' AND path LIKE '/en/%'
+                THEN 'www.example.com/en/'
             WHEN '.' || host LIKE '%.example.com' AND path LIKE '/en/%' THEN 'example.com/en/'
             WHEN '.' || host LIKE '%.net' AND path LIKE '/es/%' THEN 'net/es/'
             WHEN '.' || host LIKE '%.net' AND path LIKE '/fr/%' THEN 'net/fr/'

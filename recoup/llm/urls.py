@@ -1,6 +1,6 @@
 """Allowing and blocking pages by their URL.
 
-A URL's canonical form is a dot, its lower-cased host and its path, such as ``.www.example.com/en/``.
+A URL's canonical form is a dot, its lower-cased host and its path, such as ``.example.com/en/``.
 Rules for sites and free glob rules both become patterns over that form, and one automaton tests all
 of them in a single pass over each URL. Nothing is shuffled.
 """

@@ -2,6 +2,7 @@
 
 from random import Random
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +59,17 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *[F.lit(name).alias(name) for name in CLASHING])
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has delivered them."""
+
+    def deliver(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    return rows.mapInArrow(deliver, rows.schema)
+
+
 def assert_carried(rows: list) -> None:
     """The ``CLASHING`` columns came through unchanged."""
     assert all(row[name] == name for row in rows for name in CLASHING)

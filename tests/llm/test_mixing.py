@@ -34,7 +34,8 @@ def kept_tokens(mixture: mixing.Mixture) -> Counter:
 
 
 def test_probabilities_equal_those_of_plain_proportional_fitting(cells):
-    shares = {"web": 0.5, "books": 0.3, "code": 0.2, "en": 0.6, "de": 0.4} | dict.fromkeys("abc", 1 / 3)
+    shares = {"web": 0.5, "books": 0.3, "code": 0.2, "en": 0.6, "de": 0.4}
+    shares |= dict.fromkeys("abc", 1 / 3)
     tokens = {tuple(row[:3]): row.n_tokens for row in cells.collect()}
     budget, fitted = 0.2 * sum(tokens.values()), dict(tokens)
     for _, (level, share) in product(range(100), shares.items()):
@@ -91,7 +92,7 @@ def test_texts_with_the_same_keyword_share_a_topic(spark):
     assert rows[0].topic == rows[1].topic is not None and rows[2].topic is rows[3].topic is None
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), [(1, None), (2, "")], []], ids=["odd", "blank", "none"])
+@pytest.mark.parametrize("rows", [odd_rows(), [(1, None), (2, "")], []])
 def test_every_row_gets_a_probability(spark, rows):
     described = with_topics(documents(spark, rows))
     drawn = sample(described, rake(described)).collect()

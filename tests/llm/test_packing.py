@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from recoup.llm.packing import Packing, assign, pack_documents, pieces_of
 from recoup.llm.queries import word_vocabulary
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import documents, failing_once, odd_rows, prose
 
 
 def assign_by_search(lengths: list[int], packing: Packing) -> list[list[tuple]]:
@@ -61,7 +61,7 @@ def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, encode):
         assert offset == len(ids) == sequence.n_tokens <= 512
 
     encoded = [(doc_id, [*encode(text), 1]) for doc_id, text in rows]
-    assert found == Counter((d, len(ids), *placed) for d, ids in encoded for placed in enumerate(ids))
+    assert found == Counter((d, len(ids), *at) for d, ids in encoded for at in enumerate(ids))
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
     assert found.total() / (512 * len(sequences)) > 0.98
 
@@ -80,6 +80,12 @@ def test_pieces_carry_checksums_and_ignore_the_partitioning(spark, encode):
         assert piece.ids_crc32 == zlib.crc32(np.array(ids, "<u4"))
 
 
+def test_tasks_that_are_run_again_pack_the_same_sequences(spark):
+    docs = documents(spark, odd_rows(), clashing=False)
+    once, again = (pack_documents(rows, word_vocabulary(1)) for rows in (docs, failing_once(docs)))
+    assert once.sort("sequence_id").collect() == again.sort("sequence_id").collect()
+
+
 def test_a_row_that_is_repeated_very_often_spreads_over_the_pools(spark):
     docs = documents(spark, [(7, "the same row")] * 2000)
     pools = defaultdict(int)

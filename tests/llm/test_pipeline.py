@@ -31,7 +31,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, encode, tmp_path):
     good, unique, clean, mixed, pieces = outputs_of_stages(spark, docs, labels, tmp_path)
 
     assert sorted(row.doc_id for row in good) == [*range(130)]
-    assert sorted(row.doc_id for row in unique) == sorted(row.doc_id for row in clean) == [*range(120)]
+    assert all(sorted(row.doc_id for row in rows) == [*range(120)] for rows in (unique, clean))
     assert all(row.text.endswith(" to [EMAIL]") and row.n_chars == len(row.text) for row in clean)
     assert set(mixed) < set(clean) and len(mixed) > 60
     assert {piece.doc_id for piece in pieces} == {row.doc_id for row in mixed}

@@ -68,7 +68,8 @@ def test_the_guarantee_holds_in_all_of_many_strata_at_once(spark):
     assert len(cutoffs) == 40
     assert {round(row.multiple * 0.1, 3) for row in cutoffs} == {0.336}
     for row in cutoffs:
-        assert row.risk_bound == pytest.approx(binomial_upper_bound(row.good_rejected, 1000, 0.05 / 40))
+        corrected = binomial_upper_bound(row.good_rejected, 1000, 0.05 / 40)
+        assert row.risk_bound == pytest.approx(corrected)
 
 
 def test_each_stratum_gets_its_own_cutoff_or_none(spark_at_scale):
@@ -79,7 +80,8 @@ def test_each_stratum_gets_its_own_cutoff_or_none(spark_at_scale):
             labels.append((len(rows), quality))
             rows.append((len(rows), prose(random, 100) + "#" * symbols, lang, f"{lang} {symbols}"))
 
-    for lang, usual, count in (("prose", 0, 150), ("code", 60, 150), (None, 0, 150), ("rare", 0, 9)):
+    strata = [("prose", 0, 150), ("code", 60, 150), (None, 0, 150), ("rare", 0, 9)]
+    for lang, usual, count in strata:
         add(lang, usual, count, 1)
         add(lang, usual + 50, 20, 0)
         add(lang, 55, 1, None)
@@ -104,9 +106,9 @@ def test_odd_rows_without_usable_labels_meet_only_the_base_rules(spark):
     assert_carried(rows)
 
 
-def test_held_out_documents_are_judged_right(spark, given_dir):
-    counted = with_counts(spark.read.parquet(f"{given_dir}/../sf0.1/documents.parquet")).drop("text")
-    labels = spark.read.parquet(f"{given_dir}/../sf0.1/labels.parquet")
+def test_held_out_documents_are_judged_right(spark, larger_dir):
+    counted = with_counts(spark.read.parquet(f"{larger_dir}/documents.parquet")).drop("text")
+    labels = spark.read.parquet(f"{larger_dir}/labels.parquet")
     judged = judge(counted, calibrate(counted, labels.where("doc_id % 2 = 0")))
     held_out = judged.where("NOT base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())

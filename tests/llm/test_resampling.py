@@ -67,7 +67,8 @@ def test_held_out_junk_goes_and_good_documents_stay(spark, given_dir):
 
 def test_examples_are_bounded_and_only_have_good_labels(spark):
     docs = documents(spark, [(doc_id, "text") for doc_id in (1, 2, 3, 4, 5, None)])
-    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (2, 0), (3, None), (4, 1), (None, 1)], LABELS)
+    rows = [(1, 1), (1, 1), (2, 1), (2, 0), (3, None), (4, 1), (None, 1)]
+    labels = spark.createDataFrame(rows, LABELS)
     assert sorted(row.doc_id for row in good_examples(docs, labels).collect()) == [1, 4]
     assert good_examples(docs, labels, max_examples=1).count() == 1
 
@@ -89,4 +90,4 @@ def test_the_partitioning_does_not_matter(spark):
 
 
 def test_no_documents_give_no_sample(spark):
-    assert resample_by_labels(documents(spark, []), spark.createDataFrame([], LABELS)).collect() == []
+    assert resample_by_labels(documents(spark, []), spark.createDataFrame([], LABELS)).isEmpty()

@@ -94,13 +94,15 @@ def test_revealing_terms_go_everywhere_and_other_texts_stay(spark_at_scale, corp
     clean = {row.doc_id: row for row in sanitise(documents(spark_at_scale, corpus)).collect()}
     assert clean[0].text.endswith(" qui* [REMOVED] writes: [EMAIL]")
     assert [span.kind for span in clean[0].spans] == ["email", "term", "term"]
-    assert (clean[9].text, clean[9].spans) == ("Ask [REMOVED] about it.", [("term", 4, 12, "[REMOVED]")])
+    assert clean[9].text == "Ask [REMOVED] about it."
+    assert clean[9].spans == [("term", 4, 12, "[REMOVED]")]
     assert clean[10].text == "Copied note on Vexbury from [IP]"
     assert all(clean[doc_id].text == text for doc_id, text in corpus[15:])
 
 
 def test_a_taxonomy_and_the_threshold_are_honoured(spark, corpus):
-    privacy = Privacy(max_disclosure=0.99, generalise={"quillon": "person", "quickly": "person"}.get)
+    taxonomy = {"quillon": "person", "quickly": "person"}
+    privacy = Privacy(max_disclosure=0.99, generalise=taxonomy.get)
     clean = sanitise(documents(spark, corpus), privacy).where("doc_id = 0").first()
     assert clean.text.endswith(" person Zyxwurst writes: [EMAIL]")
 

@@ -76,9 +76,9 @@ def test_odd_rows_come_back_whole_and_in_order(spark_at_scale, encode, output_di
     stored = sorted(read_tokens(spark_at_scale, output_dir).collect(), key=lambda row: row.start)
 
     expected = [(doc_id, [*encode(text), 2]) for doc_id, text in rows]
-    assert sorted([(row.doc_id, ids_of(row)) for row in stored], key=str) == sorted(expected, key=str)
+    assert sorted(str((row.doc_id, ids_of(row))) for row in stored) == sorted(map(str, expected))
     assert [row.doc_id for row in stored] == [None, None, *sorted(d for d, _ in rows if d)]
-    assert [row.start for row in stored] == np.cumsum([0, *(r.n_tokens for r in stored)])[:-1].tolist()
+    assert [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored[:-1]])]
 
     files = sorted(Path(output_dir, "shards").glob("*.parquet"))
     in_files = [start for file in files for start in pq.read_table(file)["start"].to_pylist()]

@@ -35,12 +35,14 @@ def test_the_first_matching_pattern_is_found(patterns, texts):
 def test_patterns_span_words_and_can_be_escaped():
     patterns = [f"*.site{number}.org/**" for number in range(2000)]
     automaton = GlobSet([*patterns, "ab" * 100 + "*z", escape("a*?\\")])
-    texts = [".www.site1999.org/x/y", ".site7.org", "ab" * 100 + "qz", "ab" * 99 + "z", "a*?\\", "abc\\"]
-    assert automaton.first_matches(texts).tolist() == [1999, -1, 2000, -1, 2001, -1]
+    texts = [".www.site1999.org/x/y", ".site7.org", "ab" * 100 + "qz", "ab" * 99 + "z"]
+    assert automaton.first_matches(texts).tolist() == [1999, -1, 2000, -1]
+    assert automaton.first_matches(["a*?\\", "abc\\"]).tolist() == [2001, -1]
 
 
+LONG_PATH = "/d" * 20_000 + "/f.zip"
 CASES = {
-    "https://WWW.Example.com/en/A?q=/x": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
+    "x://WWW.Example.com/en/A?q=/x": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
     "http://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
     "http://m.example.com/en/1#top": ("m.example.com", "/en/1", "example.com/en/", "block"),
     "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
@@ -52,7 +54,7 @@ CASES = {
     "http://a.org/b.net/es/": ("a.org", "/b.net/es/", None, "allow"),
     "http://m.casino-win.org/en/": ("m.casino-win.org", "/en/", None, "block"),
     "http://a.org/casino": ("a.org", "/casino", None, "allow"),
-    "http://a.org/" + "d/" * 20_000 + "f.zip": ("a.org", "/" + "d/" * 20_000 + "f.zip", None, "block"),
+    f"http://a.org{LONG_PATH}": ("a.org", LONG_PATH, None, "block"),
     "example.com/en/": ("", "", None, "allow"),
     "": ("", "", None, "allow"),
     None: ("", "", None, "allow"),
@@ -69,7 +71,8 @@ def test_hosts_paths_and_verdicts_of_odd_urls(spark):
 def test_the_first_of_equal_rules_wins_and_the_default_can_block(spark):
     pages = spark.createDataFrame([("x://a.b/",), ("x://c/d",), ("x://e/",)], "url string")
     sites = [SiteRule("allow", "A.b"), SiteRule("block", "a.b")]
-    judged = judge_urls(pages, sites, [GlobRule("allow", "**d"), GlobRule("block", ".c**")], "block")
+    globs = [GlobRule("allow", "**d"), GlobRule("block", ".c**")]
+    judged = judge_urls(pages, sites, globs, default="block")
     expected = [("A.b/", None, "allow"), (None, "**d", "allow"), (None, None, "block")]
     assert judged.select("rule", "glob", "verdict").collect() == expected
     assert judge_urls(pages.limit(0), sites).collect() == []

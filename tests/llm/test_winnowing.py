@@ -7,6 +7,7 @@ import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from recoup.llm.queries import document_fingerprints
 from recoup.llm.winnowing import (
     Winnowing,
     as_text,
@@ -30,7 +31,8 @@ def rolled_hashes(text: str, size: int) -> list[int]:
     words = regex.findall(r"[\p{Han}\p{Hiragana}]|[\p{L}\p{N}]+", text.lower())
     values, hashes, current = [xxh64_intdigest(word, 42) for word in words], [], 0
     for at, value in enumerate(values):
-        current = rotated(current, 1) ^ value ^ (rotated(values[at - size], size) if at >= size else 0)
+        leaving = rotated(values[at - size], size) if at >= size else 0
+        current = rotated(current, 1) ^ value ^ leaving
         hashes.append(current - 2**64 if current >> 63 else current)
     return hashes[min(size, len(hashes)) - 1 :]
 
@@ -72,9 +74,11 @@ def test_a_passage_of_the_guaranteed_length_is_found_and_located(spark):
     for _ in range(200):
         passage, shift = prose(random, Winnowing().guaranteed_words), random.randint(0, 30)
         one = f"{prose(random, 20)} {passage} {prose(random, 20)}"
-        pairs.append((one, f"{prose(random, 20 + shift)}: {passage.upper()}! {prose(random, 9)}", shift))
+        other = f"{prose(random, 20 + shift)}: {passage.upper()}! {prose(random, 9)}"
+        pairs.append((one, other, shift))
     frame = spark.createDataFrame(pairs, "one string, other string, shift int")
-    for one, other, shift in frame.select(fingerprint("one"), fingerprint("other"), "shift").collect():
+    prints = frame.select(fingerprint("one"), fingerprint("other"), "shift")
+    for one, other, shift in prints.collect():
         assert {(at + shift, value) for at, value in one} & set(other)
 
 
@@ -87,7 +91,7 @@ def test_likeness_and_text_form(spark):
 
 
 def test_there_is_no_python_and_no_shuffle(spark, given_dir):
-    plan = plan_of(with_fingerprints(spark.read.parquet(f"{given_dir}/documents.parquet")))
+    plan = plan_of(document_fingerprints(spark, given_dir))
     assert not regex.search("Python|Arrow|Pandas|Exchange", plan)
 
 

@@ -14,7 +14,7 @@ from recoup.llm.queries import SEQUENCE_END_ID, read_corpus_table, word_vocabula
 from recoup.llm.resampling import resample_by_labels
 from recoup.llm.sanitising import sanitise
 from recoup.llm.simhash import drop_near_duplicates
-from recoup.workspace import stage
+from recoup.workspace import new_folder, staging_scope
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,5 +63,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, through a Parquet table after each."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        folder = new_folder(spark, name)
+        with staging_scope(spark):
+            apply(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from recoup.llm.texts import byte_slices, or_empty
-from recoup.llm.tokens import Vocabulary, as_numbers, with_tokens
+from recoup.llm.texts import or_empty
+from recoup.llm.tokens import Vocabulary, as_numbers, slice_encoder
 
 SEQUENCES = (
     "sequence_id long, n_tokens long, cost double, ids binary, pieces array<struct<"
@@ -93,8 +93,7 @@ def pack_documents(
     bound = F.floor(F.octet_length(or_empty("text")) / packing.capacity) + 1
     pools = ceil((docs.agg(F.sum(bound)).first()[0] or 1) / packing.pool_size)
 
-    tokens = with_tokens(docs.select(F.col("doc_id").cast("long"), "text"), vocabulary)
-    chunks = _chunks(tokens.drop("text"), packing.capacity)
+    chunks = _chunks(docs, vocabulary, packing.capacity)
     pool = F.pmod(F.xxhash64("doc_id", "start", "copy", "ids"), F.lit(pools))
     schema = to_arrow_schema(DataType.fromDDL(SEQUENCES))
 
@@ -143,27 +142,31 @@ def assign(lengths: list[int], packing: Packing) -> list[Bin]:
     return bins
 
 
-def _chunks(tokens: DataFrame, capacity: int) -> DataFrame:
-    """Cut documents to the capacity. Equal rows are numbered, so that they spread over pools."""
+def _chunks(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
+    """Tokenize documents and cut them to the capacity, in one Python process per task.
+
+    Rows with the same id are numbered, so that they spread over the pools.
+    """
     schema = to_arrow_schema(DataType.fromDDL(_CHUNKS))
+    encode_slices = slice_encoder(docs.sparkSession, vocabulary)
 
-    def cut(row: dict, copy: int) -> Iterator[tuple]:
-        ids = as_numbers(row["ids"], row["n_tokens"])
+    def cut(doc_id: int | None, ids: np.ndarray, copy: int) -> Iterator[tuple]:
         for start in range(0, len(ids), capacity):
             chunk = ids[start : start + capacity]
-            yield row["doc_id"], start, len(chunk), len(ids), chunk.tobytes(), copy
+            yield doc_id, start, len(chunk), len(ids), chunk.tobytes(), copy
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: Counter = Counter()
-            for part in byte_slices(batch["ids"]):
+            for part, encoded in encode_slices(batch["text"]):
                 chunks = []
-                for row in batch[part].to_pylist():
-                    seen[row["doc_id"]] += 1
-                    chunks.extend(cut(row, seen[row["doc_id"]]))
+                for doc_id, tokens in zip(batch["doc_id"][part].to_pylist(), encoded.to_pylist()):
+                    seen[doc_id] += 1
+                    chunks.extend(cut(doc_id, as_numbers(**tokens), seen[doc_id]))
                 yield pa.record_batch(list(zip(*chunks)), schema=schema)
 
-    return tokens.mapInArrow(run, _CHUNKS)
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    return texts.mapInArrow(run, _CHUNKS)
 
 
 def _sequences(chunks: list[dict], packing: Packing) -> Iterator[dict]:

@@ -6,7 +6,7 @@ it and four otherwise. Spark moves that far faster than an array of numbers.
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -15,7 +15,7 @@ from struct import pack
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -50,22 +50,34 @@ def with_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has only the end id. Columns of these two names are replaced.
     """
-    # A broadcast value lives as long as its worker, so the remembered words outlast a task.
-    shared = docs.sparkSession.sparkContext.broadcast((Path(vocabulary.path).read_text("utf-8"), {}))
+    encode_slices = slice_encoder(docs.sparkSession, vocabulary)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        definition, loaded = shared.value
-        if not loaded:
-            loaded["encoder"] = Encoder(definition, vocabulary)
-        for texts in batches:
-            for part in byte_slices(texts, _SLICE_BYTES):
-                yield loaded["encoder"].encode(texts[part])
+        return (encoded for texts in batches for _, encoded in encode_slices(texts))
 
     tokens = F.arrow_udf(encode, "ids binary, n_tokens long").asNondeterministic()
     encoded = set_aside(docs, tokens=tokens(or_empty("text")))
     return restore(encoded, docs, ids="tokens.ids", n_tokens="tokens.n_tokens")
 
 
+def slice_encoder(
+    spark: SparkSession, vocabulary: Vocabulary
+) -> Callable[[pa.Array], Iterator[tuple[slice, pa.StructArray]]]:
+    """A function for tasks, which gives the (ids, n_tokens) of an array of texts slice by slice."""
+    # A broadcast value lives as long as its worker, so the remembered words outlast a task.
+    shared = spark.sparkContext.broadcast((Path(vocabulary.path).read_text("utf-8"), {}))
+
+    def encode_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.StructArray]]:
+        definition, loaded = shared.value
+        if not loaded:
+            loaded["encoder"] = Encoder(definition, vocabulary)
+        for part in byte_slices(texts, _SLICE_BYTES):
+            yield part, loaded["encoder"].encode(texts[part])
+        pa.default_memory_pool().release_unused()
+
+    return encode_slices
+
+
 def as_numbers(ids: bytes, n_tokens: int) -> np.ndarray:
     """The ids of one or more documents as an array, without copying them."""
     return np.frombuffer(ids, f"<u{len(ids) // n_tokens}")

@@ -79,10 +79,12 @@ def drop_near_duplicates(
     """
     groups = _grouped(docs, shingle_words, max_distance, cell_limit)
     rank = F.struct(F.isnull("identity.doc_id").alias("lacks_id"), "identity")
-    winners = groups.groupBy("root").agg(F.min(rank)["identity"].alias("identity"))
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    distinct = set_aside(docs, identity=_identity()).withColumn("copy", copy).where("copy = 1")
-    return restore(distinct.join(winners, "identity", "left_semi"), docs)
+    winners = groups.groupBy("root").agg(F.to_json(F.min(rank)["identity"]).alias("key"))
+    # With a plain key, the window and the join share one shuffle of the texts.
+    keyed = set_aside(docs, key=F.to_json(_identity()))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    distinct = keyed.withColumn("copy", copy).where("copy = 1")
+    return restore(distinct.join(winners, "key", "left_semi"), docs)
 
 
 def spanning_links(nodes: DataFrame, max_distance: int, cell_limit: int) -> DataFrame:

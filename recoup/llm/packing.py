@@ -83,7 +83,7 @@ def pack_documents(
     """One row per sequence, as in ``SEQUENCES``, from the ``doc_id`` and ``text`` of ``docs``.
 
     ``ids`` holds the sequence's ids as little-endian 32-bit numbers, without padding. ``pieces``
-    says which part of which document lies at which offset. Sequence ids are unique, not consecutive.
+    says what part of which document lies at each offset. Sequence ids are unique, not consecutive.
 
     Every id of every row lies in exactly one piece. A null or empty text is just its end id, a
     null ``doc_id`` stays null, and a repeated row is packed as often as it occurs. Equal lengths
@@ -110,7 +110,9 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
     ids = F.substring("ids", F.col("offset") * ID_BYTES + 1, F.col("length") * ID_BYTES)
     checksum = F.crc32(ids).alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def assign(lengths: list[int], packing: Packing) -> list[Bin]:

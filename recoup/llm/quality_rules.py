@@ -60,7 +60,7 @@ class QualityRules:
         min_words, max_repeat_percent: The fixed base rules. They are not calibrated, and the
             guarantee is about the documents that pass them.
         limits: The nominal limit of each rule of ``SHARES`` that is used.
-        stratum: The column within whose values the guarantee holds. Null is a stratum too.
+        stratum: The column within whose values the guarantee holds. Null is the stratum "".
         max_false_rejection: The greatest share of a stratum's good documents that may be rejected.
         confidence: The probability that this holds in all strata at once.
     """

@@ -67,7 +67,8 @@ def sanitise(docs: DataFrame, privacy: Privacy = Privacy()) -> DataFrame:
 
     Spans are (kind, start, end, replacement) in code points of the original text: the identifiers
     by kind and start, then the revealing terms by start. A null text stays null and has no spans.
-    Equal texts are treated alike, whatever their ids. A column named ``spans`` is replaced.
+    Equal texts are treated alike, whatever their ids, and repeated rows are returned again. A
+    column named ``spans`` is replaced, and no rows give none.
     """
     spans = _spans_by_digest(docs, revealing_terms(docs, privacy), privacy)
     rows = set_aside(docs, original="text", digest=_digest(), doc_id="doc_id")

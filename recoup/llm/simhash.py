@@ -60,7 +60,7 @@ def near_duplicate_groups(
     Fingerprints within ``max_distance`` bits are linked, and ``component_id`` is the smallest
     ``doc_id`` that links lead to. Null, empty and blank texts have fingerprint 0 and are linked
     like any other. A repeated row is returned again. A row without ``doc_id`` joins its group,
-    whose id is null only if no member has one. Other columns are ignored.
+    whose id is null only if no member has one. Other columns are ignored, and no rows give none.
 
     ``cell_limit`` is the most fingerprints that one task compares with each other. It changes the
     plan, never the result.
@@ -162,7 +162,7 @@ def _cells(members: DataFrame, width: int, segments: int) -> DataFrame:
 
 
 def _segment(number: int, low: int, high: int) -> Column:
-    """The bits from ``low`` up to ``high`` as the ``value``, and the others closed up as ``rest``."""
+    """The bits from ``low`` up to ``high`` as ``value``, and the others closed up as ``rest``."""
 
     def lowest(bits: Column, count: int) -> Column:
         return bits if count == BITS else bits.bitwiseAND((1 << count) - 1)

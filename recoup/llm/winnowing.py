@@ -38,7 +38,10 @@ class Winnowing:
 
 
 def with_fingerprints(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
-    """Every row of ``docs`` with the ``fingerprint`` of its text, replacing any such column."""
+    """Every row of ``docs`` with the ``fingerprint`` of its whole text, replacing any such column.
+
+    Rows are independent, so ids, repeats and other columns do not matter, and no rows give none.
+    """
     return docs.withColumn("fingerprint", fingerprint("text", winnowing))
 
 

@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, what the stage before it kept, and the corpus folder. All but the last
-return the columns that they were given.
+return the columns that they were given, whatever their names. Texts of any length are taken whole,
+and no rows give none. Rows that repeat an id and a text share their fate in the two samples, and
+only one of them outlasts the deduplication.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from recoup.llm.id_ranges import shuffle_partitions
 from recoup.llm.texts import or_empty
 from recoup.llm.tokens import Vocabulary, as_numbers, slice_encoder
 
@@ -95,6 +96,9 @@ def pack_documents(
 
     chunks = _chunks(docs, vocabulary, packing.capacity)
     pool = F.pmod(F.xxhash64("doc_id", "start", "copy", "ids"), F.lit(pools))
+    # The pools are of one size, so dealing them out in turn loads the tasks evenly.
+    pooled = chunks.withColumn("pool", pool.cast("int"))
+    pooled = pooled.repartitionById(min(pools, shuffle_partitions(docs)), "pool")
     schema = to_arrow_schema(DataType.fromDDL(SEQUENCES))
 
     def pack_pool(rows: pa.Table) -> pa.Table:
@@ -102,7 +106,7 @@ def pack_documents(
         sequences = _sequences(rows.sort_by(order).to_pylist(), packing)
         return pa.Table.from_pylist(list(sequences), schema)
 
-    return chunks.withColumn("pool", pool).groupBy("pool").applyInArrow(pack_pool, SEQUENCES)
+    return pooled.groupBy("pool").applyInArrow(pack_pool, SEQUENCES)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

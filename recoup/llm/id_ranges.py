@@ -1,35 +1,70 @@
-"""Cutting the document ids into ranges of similar size, to work through them in order."""
+"""Cutting documents into ranges of similar size, to work through them in the order of their ids.
+
+A range may begin among the rows of one id, so an id that very many rows share, or lack, is spread
+over as many ranges as it fills.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SKETCH_POINTS_PER_RANGE = 50
+_SAMPLES_PER_RANGE = 100
+
+
+def order_key(content: Column | str, serial: Column) -> Column:
+    """An array that sorts rows by ``doc_id``, nulls first, and then by the hash of their content.
+
+    ``serial`` is a number that tells exact copies apart. It must be the same at every reading.
+    """
+    doc_id = F.col("doc_id")
+    parts = doc_id.isNotNull(), F.coalesce(doc_id, F.lit(0)), F.xxhash64(content), serial
+    return F.array(*[part.cast("long") for part in parts])
+
 
+class Ranges:
+    """Consecutive ranges of an ``order_key`` column, at most ``wanted``, with about as many rows.
 
-def range_starts(docs: DataFrame, ranges: int) -> list[int]:
-    """The first id of each of at most ``ranges`` ranges, ascending. All occur in ``docs``.
+    A sample of about 100 keys per range places the cuts. It decides the balance, never the order.
 
-    The list is empty if no document has an id.
+    Attributes:
+        count: The number of ranges. None is empty, but for the only one of a table without rows.
+        number: Each row's range, from 0, found by binary search.
+        is_first: Whether a row is the first of its range.
     """
-    shares = [number / ranges for number in range(ranges)]
-    quantiles = F.percentile_approx("doc_id", shares, _SKETCH_POINTS_PER_RANGE * ranges)
-    least, cuts = docs.agg(F.min("doc_id"), quantiles).first()
-    return [] if least is None else sorted({least, *cuts[1:]})
 
+    def __init__(self, rows: DataFrame, key: str, wanted: int):
+        starts = _starts(rows, key, wanted)
+        bounds = F.expr(_array_literal(starts))
+        strides = [1 << power for power in reversed(range(len(starts).bit_length()))]
 
-def range_number(doc_id: Column, starts: list[int]) -> Column:
-    """The number of the range that holds an id, by binary search. A null id is in range 0."""
-    if len(starts) < 2:
-        return F.lit(0)
-    bounds = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
-    strides = [1 << power for power in reversed(range(len(starts).bit_length()))]
+        def advance(found: Column, stride: Column) -> Column:
+            is_reached = F.get(bounds, found + stride) <= F.col(key)
+            return F.when(is_reached, found + stride).otherwise(found)
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(bounds, found + stride) <= doc_id, found + stride).otherwise(found)
+        self.count = len(starts)
+        self.number = F.aggregate(F.lit(strides), F.lit(0), advance)
+        self.is_first = F.get(bounds, self.number) == F.col(key)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+def per_range(values: list[int], number: Column | str) -> Column:
+    """The one of the values that belongs to a row's range."""
+    return F.get(F.expr(_array_literal(values)), number)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the deployment has chosen for data of its size."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _starts(rows: DataFrame, key: str, wanted: int) -> list[tuple[int, ...]]:
+    total, least = rows.agg(F.count("*"), F.min(key)).first()
+    if not total:
+        return [(0,)]
+    sampled = rows.sample(min(_SAMPLES_PER_RANGE * wanted / total, 1.0), seed=0).select(key)
+    keys = sorted([least, *sampled.toArrow()[key].to_pylist()])
+    return sorted({tuple(keys[len(keys) * number // wanted]) for number in range(wanted)})
+
+
+def _array_literal(values: list | tuple) -> str:
+    """Nested whole numbers as SQL. ``F.lit`` would make a call to the JVM for each of them."""
+    items = (f"{value}L" if isinstance(value, int) else _array_literal(value) for value in values)
+    return f"array({', '.join(items)})"

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recoup.llm.huffman import Code, code_lengths
-from recoup.llm.id_ranges import range_number, range_starts, shuffle_partitions
+from recoup.llm.id_ranges import Ranges, order_key, per_range, shuffle_partitions
 from recoup.llm.texts import byte_slices
 from recoup.llm.tokens import Vocabulary, as_numbers, with_tokens
 from recoup.workspace import stage, staging_scope
@@ -44,8 +44,8 @@ def write_tokens(
     """Tokenize the ``text`` of all ``docs`` and write the ids to a folder that has no corpus yet.
 
     A null or empty text is just its end id. Rows without ``doc_id`` come first; rows that share
-    one are all written, ordered by their codes. Other columns are ignored, and no rows give a
-    corpus that reads back empty.
+    one are all written, ordered by the hash of their ids, over as many files as they fill. Other
+    columns are ignored, and no rows give a corpus that reads back empty.
 
     Args:
         max_code_bits: The longest code. The decoding table has at most 2 to this power entries.
@@ -54,6 +54,7 @@ def write_tokens(
     spark = docs.sparkSession
     with staging_scope(spark):
         tokens = with_tokens(docs.select(F.col("doc_id").cast("long"), "text"), vocabulary)
+        tokens = tokens.withColumn("key", order_key("ids", F.monotonically_increasing_id()))
         tokens = stage(tokens.drop("text"), "tokens", compression="zstd")
         ids, counts = _count_ids(tokens)
         lengths = code_lengths(counts, max_code_bits)
@@ -130,24 +131,24 @@ def _encode(tokens: DataFrame, ids: np.ndarray, lengths: np.ndarray) -> DataFram
                     "n_tokens": sizes,
                     "checkpoints": [bits[::BLOCK_TOKENS] - bits[0] for bits in per_document],
                     "payload": [data[a:b] for a, b in zip(cuts, cuts[1:])],
+                    "key": rows["key"],
                 }
             )
 
-    return tokens.mapInArrow(encode, _ENCODED)
+    return tokens.mapInArrow(encode, f"{_ENCODED}, key array<long>")
 
 
 def _in_order(encoded: DataFrame, tokens: DataFrame, shards: int) -> DataFrame:
     """Sort documents into shards and add ``start``, from each shard's total and a sum within it."""
-    starts = range_starts(tokens, shards)
-    shard, shards = range_number(F.col("doc_id"), starts), max(len(starts), 1)
-    totals = dict(tokens.groupBy(shard.alias("shard")).sum("n_tokens").collect())
-    openings = accumulate((totals.get(number, 0) for number in range(shards)), initial=0)
-    opening = F.get(F.expr(f"array({', '.join(f'{total}L' for total in openings)})"), "shard")
+    ranges = Ranges(tokens, "key", shards)
+    totals = dict(tokens.groupBy(ranges.number.alias("shard")).sum("n_tokens").collect())
+    openings = accumulate((totals.get(number, 0) for number in range(ranges.count)), initial=0)
 
-    in_shard = Window.partitionBy("shard").orderBy("doc_id", "n_tokens", "payload")
+    in_shard = Window.partitionBy("shard").orderBy("key")
     so_far = F.sum("n_tokens").over(in_shard.rowsBetween(Window.unboundedPreceding, 0))
-    dealt = encoded.withColumn("shard", shard).repartitionById(shards, "shard")
-    return dealt.select((opening + so_far - F.col("n_tokens")).alias("start"), *encoded.columns)
+    start = per_range([*openings], "shard") + so_far - F.col("n_tokens")
+    dealt = encoded.withColumn("shard", ranges.number).repartitionById(ranges.count, "shard")
+    return dealt.select(start.alias("start"), *encoded.drop("key").columns)
 
 
 def _id_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

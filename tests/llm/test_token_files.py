@@ -85,6 +85,15 @@ def test_odd_rows_come_back_whole_and_in_order(spark_at_scale, encode, output_di
     assert len(files) > 1 and in_files == [row.start for row in stored]
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_copies_of_one_row_spread_over_the_files(spark, encode, output_dir, doc_id):
+    write_tokens(documents(spark, [(doc_id, "the same")] * 400), word_vocabulary(2), output_dir)
+    files = [pq.read_table(file) for file in sorted(Path(output_dir, "shards").glob("*.parquet"))]
+    size = len(encode("the same")) + 1
+    assert max(map(len, files)) < 60
+    assert [s for file in files for s in file["start"].to_pylist()] == [*range(0, 400 * size, size)]
+
+
 def test_any_range_of_positions_can_be_read(spark, encode, output_dir):
     random = Random(3)
     texts = [prose(random, words) for words in (700, 3, 400)]

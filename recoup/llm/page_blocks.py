@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 from recoup.llm.markup import END, START, attributes, html_events
 
 PAGE = (
-    "nodes array<struct<node: long, style: long, role: string>>, "
+    "nodes array<struct<node: long, style: long, closeness: int, role: string>>, "
     "blocks array<struct<node: long, text: string, link_chars: int>>"
 )
 # What the markup itself says of a node: that it is an article, lies in one or in the main part of
@@ -65,6 +65,8 @@ class _Node:
     style: list[str] = field(default_factory=list)
     holds: set[str] = field(default_factory=set)
     key: int = 0
+    headlines: int = 0
+    closeness: int = 0
     role: str = UNKNOWN
 
 
@@ -76,10 +78,12 @@ def read_page(host: str, html: str) -> tuple[list[tuple], list[tuple]]:
     for node in others:
         siblings = node.parent.children[node.signature]
         node.key = _hash(f"{node.parent.key} {node.signature} {node.rank}/{siblings}")
-    _assign_roles(reader.nodes, reader.blocks)
+    _assign_roles(reader.nodes)
+    _trace_headline(reader.nodes)
+    _confine_to_declared_content(reader.nodes, reader.blocks)
     holders = dict.fromkeys(node for node, _, _ in reader.blocks)
     return (
-        [(node.key, _hash(" ".join(node.style)), node.role) for node in holders],
+        [(node.key, _hash(" ".join(node.style)), node.closeness, node.role) for node in holders],
         [(node.key, text, link_chars) for node, text, link_chars in reader.blocks],
     )
 
@@ -88,11 +92,8 @@ def _hash(text: str) -> int:
     return xxh64_intdigest(text) >> 1
 
 
-def _assign_roles(nodes: list[_Node], blocks: list[tuple]) -> None:
-    """Give nodes their roles. If the markup credibly names the content, all else is furniture.
-
-    Nodes come parents first.
-    """
+def _assign_roles(nodes: list[_Node]) -> None:
+    """Give each node the role that it or an ancestor declares. Nodes come parents first."""
     for node in reversed(nodes[1:]):
         node.parent.holds |= node.holds
     for node in nodes[1:]:
@@ -104,6 +105,28 @@ def _assign_roles(nodes: list[_Node], blocks: list[tuple]) -> None:
         else:
             node.role = CONTENT if node.tag in ("article", "main") else node.parent.role
 
+
+def _trace_headline(nodes: list[_Node]) -> None:
+    """Set ``closeness``: in how many of the nested branches around the headline a node lies.
+
+    Such a branch has every headline and a paragraph. It is neither a part of an article nor one of
+    a series of like sections, since the story goes on beyond those.
+    """
+    for node in reversed(nodes[1:]):
+        node.headlines *= node.role != FURNITURE
+        node.parent.headlines += node.headlines
+    branch = nodes[0]
+    for node in nodes[1:]:
+        node.closeness = node.parent.closeness
+        if node.parent is branch and node.headlines == branch.headlines > 0:
+            in_series = node.signature != "div" and branch.children[node.signature] > 1
+            if "p" in node.holds and branch.tag != "article" and not in_series:
+                node.closeness += 1
+                branch = node
+
+
+def _confine_to_declared_content(nodes: list[_Node], blocks: list[tuple]) -> None:
+    """If the markup credibly names the content, make all else furniture."""
     prose = Counter()
     for node, text, link_chars in blocks:
         prose[node.role] += len(text) - link_chars
@@ -184,6 +207,7 @@ class _Reader:
             self.nodes.append(node)
         if tag in ("main", "h1", "p"):
             node.holds.add(tag)
+            node.headlines += tag == "h1"
         return node
 
     def _end_block(self) -> None:

@@ -10,15 +10,19 @@ on m pages, with entropies in base m:
 * its *presentation importance* is the entropy of the l sequences of child elements that it has.
 
 The presentation adds to the content with the weight 1 - 0.9^l. Nodes far less important than the
-best of their page are removed, and so is a branch that has no others.
+best of their page are removed.
 
-Entropy says nothing about a host's only page, and reader comments vary as much as articles do. So
-what the markup itself declares to be furniture is removed too, and an article's own text stays.
+Reader comments vary as much as articles do, and so do adverts on a small host. They go with their
+branches: a branch weighs the importance of its nodes times their mean length on the host, and if a
+branch around the headline has most of the page's weight, the branches beside it are removed.
+
+Entropy says nothing about a host's only page. So what the markup itself declares to be furniture is
+removed too, and an article's own text stays.
 
 The trees are rows keyed by node and are built by aggregation, so a host may be of any size.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recoup.functions.columns import repeatable_sum
@@ -32,18 +36,23 @@ from recoup.workspace import stage
 ATTENUATION = 0.9
 
 
-def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, min_importance: float = 0.5, branch_share: float = 2 / 3
+) -> DataFrame:
     """Every row of ``pages`` with its main ``text`` and its ``n_chars`` in place of the ``html``.
 
     A node stays if its importance is at least ``min_importance`` times the best of its page, so a
-    host whose pages are all copies keeps its text. Blocks are joined in page order by blank lines.
-    Null or textless html gives an empty text. Pages without a host form one site together. Repeated
-    rows are returned again, and columns of the two new names are replaced.
+    host whose pages are all copies keeps its text. It goes if it lies outside a branch around the
+    headline that has over ``branch_share`` of the page's weight; 1 turns that off.
+
+    Blocks are joined in page order by blank lines. Null or textless html gives an empty text. Pages
+    without a host form one site together. Repeated rows are returned again, and columns of the two
+    new names are replaced.
     """
     read = stage(_read(pages), "pages", compression="zstd")
     roles = F.transform("nodes", lambda node: node.dropFields("style"))
     read = read.withColumn("roles", roles).withColumn("layout", F.xxhash64("roles"))
-    kept = _kept_nodes(read.select("layout", "roles"), _merged(read), min_importance)
+    kept = _kept_nodes(read.select("layout", "roles"), _merged(read), min_importance, branch_share)
     read = balanced_join(read, kept, ["layout"], "left", spread_by=["blocks"])
 
     blocks = F.filter("blocks", lambda block: F.array_contains("kept", block["node"]))
@@ -52,7 +61,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
 
 
 def style_trees(pages: DataFrame) -> DataFrame:
-    """(node, pages, presentation, content, importance) of every node that holds text."""
+    """(node, pages, mean_chars, presentation, content, importance) of every node with text."""
     return _merged(stage(_read(pages), "pages", compression="zstd"))
 
 
@@ -83,6 +92,7 @@ def _merged(read: DataFrame) -> DataFrame:
     contents = blocks.groupBy("node").agg(
         (repeatable_sum(F.log("n")) / F.count("*")).alias("block_log"),
         (F.sum("links") / F.sum("chars")).alias("link_share"),
+        F.sum(F.col("n") * F.col("chars")).alias("all_chars"),
     )
 
     # Both quotients are undefined for a node on one page, where nothing speaks against it.
@@ -92,20 +102,30 @@ def _merged(read: DataFrame) -> DataFrame:
     presentation = F.coalesce(style_entropy, F.lit(1.0))
     content = F.coalesce(novelty, F.lit(1.0)) * (1 - F.col("link_share"))
     importance = content + (1 - content) * presentation * (1 - F.pow(ATTENUATION, "styles"))
-    measures = {"presentation": presentation, "content": content, "importance": importance}
+    measures = {
+        "mean_chars": F.col("all_chars") / pages,
+        "presentation": presentation,
+        "content": content,
+        "importance": importance,
+    }
     return presentations.join(contents, "node").select(
         "node", "pages", *[F.round(value, 9).alias(name) for name, value in measures.items()]
     )
 
 
-def _kept_nodes(layouts: DataFrame, tree: DataFrame, min_importance: float) -> DataFrame:
+def _kept_nodes(
+    layouts: DataFrame, tree: DataFrame, min_importance: float, branch_share: float
+) -> DataFrame:
     """(layout, kept): the nodes that stay, decided once for all pages that have the same ones."""
     nodes = layouts.distinct().select("layout", F.inline("roles"))
     candidates = nodes.where(F.col("role") != FURNITURE)
     weighed = balanced_join(candidates, stage(tree, "style-trees"), ["node"], spread_by=["layout"])
-    gathered = weighed.groupBy("layout").agg(
-        F.collect_list(F.struct("node", "role", "importance")).alias("nodes"),
-        (min_importance * F.max("importance")).alias("least"),
-    )
-    kept = F.filter("nodes", lambda n: (n["importance"] >= F.col("least")) | (n["role"] == ARTICLE))
-    return stage(gathered.select("layout", kept["node"].alias("kept")), "kept-nodes")
+
+    page = Window.partitionBy("layout")
+    closer = page.orderBy(F.desc("closeness")).rangeBetween(Window.unboundedPreceding, -1)
+    weight = F.ceil(F.col("importance") * F.col("mean_chars"))
+    in_branch = F.zeroifnull(F.sum(weight).over(closer)) <= branch_share * F.sum(weight).over(page)
+    is_important = F.col("importance") >= min_importance * F.max("importance").over(page)
+    judged = weighed.withColumn("stays", in_branch & is_important | (F.col("role") == ARTICLE))
+    kept = F.collect_list(F.when(F.col("stays"), F.col("node")))
+    return stage(judged.groupBy("layout").agg(kept.alias("kept")), "kept-nodes")

@@ -20,7 +20,7 @@ PAGES = "page_id long, url string, html string"
 
 def blocks_of(markup: str) -> list[str]:
     nodes, blocks = read_page("host", markup)
-    furniture = {node for node, _, role in nodes if role == FURNITURE}
+    furniture = {node for node, *_, role in nodes if role == FURNITURE}
     return [text for node, text, _ in blocks if node not in furniture]
 
 
@@ -53,9 +53,9 @@ def test_importance_is_measured_by_entropy(spark):
     template, article = style_trees(spark.createDataFrame(rows, PAGES)).sort("importance").collect()
     presentation = -(3 / 4 * log(3 / 4, 4) + 1 / 4 * log(1 / 4, 4))
     content = (4 ** (1 - (0 + 0 + 0 + log(2, 4)) / 4) - 1) / 3
-    assert template[1:] == (4, 0, 0, 0)
+    assert template[1:] == (4, len("same"), 0, 0, 0)
     importance = content + (1 - content) * presentation * (1 - 0.9**2)
-    assert article[1:] == pytest.approx((4, presentation, content, importance))
+    assert article[1:] == pytest.approx((4, 5 / 4, presentation, content, importance))
 
 
 def test_a_template_without_any_telling_markup_is_removed(spark_at_scale):
@@ -80,6 +80,34 @@ def test_a_template_within_the_article_is_removed(spark):
     assert [row.text for row in texts] == [f"Title\n\nStory {n}" for n in range(3)]
 
 
+def test_unmarked_comments_go_with_their_branch(spark_at_scale):
+    """They go even where they are longer than the story, since branches are weighed by host."""
+    random, rows, expected = Random(5), [], {}
+    for page_id in range(8):
+        title, story = prose(random, 5), prose(random, 300 if page_id else 10)
+        comments = "".join(f"<div class=x><p>{prose(random, 20)}</div>" for _ in range(3))
+        body = f"<div class=y><h1>{title}</h1><p>{story}</div><div class=z>{comments}</div>"
+        rows.append((page_id, "x://site/", f"<div><div>{prose(random, 9)}</div>{body}</div>"))
+        expected[page_id] = f"{title}\n\n{story}"
+    texts = extract_main_text(spark_at_scale.createDataFrame(rows, PAGES))
+    assert dict(texts.select("page_id", "text").collect()) == expected
+
+
+def test_a_story_that_goes_on_beyond_the_branch_of_its_headline_stays_whole(spark):
+    long = prose(Random(6), 200)
+    pages = [
+        f"<div class=top><h1>a</h1><p>b</div><div class=rest><p>{long}</div>",
+        f"<section><h1>a</h1><p>{long}</section><section><p>b</section>",
+        f"<article><div><h1>a</h1><p>{long}</div><div class=rest><p>b</div></article>",
+        f"<div><h1>a</h1><p>{long}</div><div><h1>b</h1></div>",
+        f"<h1>a</h1><div><h1>b</h1><p>{long}</div>",
+        f"<div><h1>{long}</h1></div><div><p>a<p>b</div>",
+    ]
+    rows = [(page_id, f"x://site{page_id}/", page) for page_id, page in enumerate(pages)]
+    texts = extract_main_text(spark.createDataFrame(rows, PAGES)).sort("page_id").collect()
+    assert [set(row.text.split("\n\n")) for row in texts] == [{"a", "b", long}] * len(pages)
+
+
 def test_copies_single_pages_and_odd_rows_keep_their_text(spark):
     long = [prose(Random(number), 30) for number in range(5000)]
     rows = [
@@ -108,15 +136,24 @@ def test_the_given_pages_yield_their_articles(spark, given_dir):
     assert len(rows) == pages.count() and all(row.text == article_of(row.html) for row in rows)
 
 
+def without_telling_markup(pages):
+    untelling = F.regexp_replace("html", "<(/?)(nav|article|footer|div)[^>]*>", "<$1div>")
+    return pages.withColumns({"original": F.col("html"), "html": untelling})
+
+
 def test_entropy_alone_finds_the_articles_of_larger_hosts(spark, larger_dir):
     """Adverts and footers rotate from stocks of 60, which shows once each recurs on a host."""
-    pages = spark.read.parquet(f"{larger_dir}/pages.parquet")
-    untelling = F.regexp_replace("html", "<(/?)(nav|article|footer|div)[^>]*>", "<$1div>")
-    host_pages = F.count("*").over(Window.partitionBy(host_of("url")))
-    plain = pages.withColumns({"original": F.col("html"), "html": untelling, "pages": host_pages})
-    rows = extract_main_text(plain).where("pages >= 2 * 60").collect()
+    plain = without_telling_markup(spark.read.parquet(f"{larger_dir}/pages.parquet"))
+    plain = plain.withColumn("pages", F.count("*").over(Window.partitionBy(host_of("url"))))
+    rows = extract_main_text(plain, branch_share=1).where("pages >= 2 * 60").collect()
     assert len(rows) > 300 and all(row.text == article_of(row.original) for row in rows)
 
 
+def test_weighing_branches_finds_the_articles_of_all_hosts(spark, larger_dir):
+    plain = without_telling_markup(spark.read.parquet(f"{larger_dir}/pages.parquet"))
+    rows = extract_main_text(plain).collect()
+    assert sum(row.text == article_of(row.original) for row in rows) == plain.count()
+
+
 def test_no_pages_give_no_texts(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).collect() == []

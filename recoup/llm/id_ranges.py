@@ -60,7 +60,7 @@ def _starts(rows: DataFrame, key: str, wanted: int) -> list[tuple[int, ...]]:
     if not total:
         return [(0,)]
     sampled = rows.sample(min(_SAMPLES_PER_RANGE * wanted / total, 1.0), seed=0).select(key)
-    keys = sorted([least, *sampled.toArrow()[key].to_pylist()])
+    keys = sorted([least, *(row[key] for row in sampled.collect())])
     return sorted({tuple(keys[len(keys) * number // wanted]) for number in range(wanted)})
 
 

@@ -11,7 +11,8 @@ probabilities are shares of all documents. A term that discloses too much is rep
 form if that form does not, and is removed otherwise, wherever it occurs.
 
 The protected entities are the identifiers in the corpus itself. Texts are scanned, not shuffled, to
-count and to find terms; a sieve keeps all but the words in question out of the joins.
+count and to find terms; sieves keep all but the words in question, and the texts that hold them,
+out of the joins.
 """
 
 from bisect import bisect_left
@@ -22,11 +23,13 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from recoup.llm.carrying import restore, set_aside
 from recoup.llm.identifiers import Identifiers, Span, blanked, replaced
-from recoup.llm.sieve import Sieve
+from recoup.llm.sieve import Sieve, sieved_join
 from recoup.llm.texts import WORD, byte_slices, or_empty, per_slice, summarize_texts
 from recoup.operators.joins import balanced_join, many_to_many_join
 from recoup.workspace import stage
@@ -34,7 +37,8 @@ from recoup.workspace import stage
 TERM, REMOVED = "term", "[REMOVED]"
 
 _SPAN = "struct<kind: string, start: int, end: int, replacement: string>"
-_FINDINGS = f"spans array<{_SPAN}>, suspects array<struct<term: string, start: int, end: int>>"
+_SUSPECTS = "array<struct<term: string, start: int, end: int>>"
+_REWRITTEN = f"text string, spans array<{_SPAN}>"
 
 
 def word_stem(term: str) -> str | None:
@@ -70,13 +74,12 @@ def sanitise(docs: DataFrame, privacy: Privacy = Privacy()) -> DataFrame:
     Equal texts are treated alike, whatever their ids, and repeated rows are returned again. A
     column named ``spans`` is replaced, and no rows give none.
     """
-    spans = _spans_by_digest(docs, revealing_terms(docs, privacy), privacy)
-    rows = set_aside(docs, original="text", digest=_digest(), doc_id="doc_id")
-    rows = balanced_join(rows, spans, ["digest"], "left", spread_by=["doc_id"])
-    rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
-    rewrite = F.arrow_udf(_rewritten, "string")
-    text = rewrite(F.make_valid_utf8(F.col("original").cast("string")), "spans")
-    return restore(rows, docs, text=text, spans="spans")
+    terms = _term_spans(docs, revealing_terms(docs, privacy), privacy)
+    original = F.make_valid_utf8(F.col("text").cast("string"))
+    rows = set_aside(docs, original=original, digest=_digest(), doc_id="doc_id")
+    rows = sieved_join(rows, terms, "digest", spread_by=["doc_id"])
+    rows = rows.withColumn("new", _rewritten("original", "terms", privacy))
+    return restore(rows, docs, text=F.coalesce("new.text", "original"), spans="new.spans")
 
 
 def revealing_terms(docs: DataFrame, privacy: Privacy = Privacy()) -> DataFrame:
@@ -158,29 +161,25 @@ def _term_counts(docs: DataFrame, wanted: Sieve, privacy: Privacy) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("docs").alias("with_term"))
 
 
-def _spans_by_digest(docs: DataFrame, revealing: DataFrame, privacy: Privacy) -> DataFrame:
-    """(digest, spans) of the distinct texts that have any."""
+def _term_spans(docs: DataFrame, revealing: DataFrame, privacy: Privacy) -> DataFrame:
+    """(digest, terms): the spans of the revealing terms in the distinct texts that have any."""
     revealing = stage(revealing, "replacements")
     identifiers, sieve = Identifiers(privacy.names), Sieve(revealing, "term")
 
-    def search(texts: list[str]) -> list[tuple]:
-        spans = [*map(identifiers.find, texts)]
-        rests = [*map(blanked, texts, spans)]
+    def search(texts: list[str]) -> list[list[tuple]]:
+        rests = [blanked(text, identifiers.find(text)) for text in texts]
         terms = [*map(_terms, rests)]
         suspect = sieve.passing(set().union(*terms))
-        suspects = [_occurrences(rest, own & suspect) for rest, own in zip(rests, terms)]
-        return [*zip(spans, suspects)]
+        return [_occurrences(rest, own & suspect) for rest, own in zip(rests, terms)]
 
-    found = docs.select(_digest().alias("digest"), per_slice(search, _FINDINGS, "text").alias("f"))
-    found = found.select("digest", "f.*").where(F.size("spans") + F.size("suspects") > 0)
-    found = stage(found.dropDuplicates(["digest"]), "findings")
+    suspects = per_slice(search, _SUSPECTS, "text").alias("suspects")
+    found = docs.select(_digest().alias("digest"), suspects).where(F.size("suspects") > 0)
+    found = stage(found.dropDuplicates(["digest"]).select("digest", F.inline("suspects")), "found")
 
-    suspects = found.select("digest", F.inline("suspects"))
-    confirmed = balanced_join(suspects, revealing, ["term"], spread_by=["digest"])
+    confirmed = balanced_join(found, revealing, ["term"], spread_by=["digest"])
     span = F.struct(F.lit(TERM).alias("kind"), "start", "end", "replacement")
     terms = confirmed.groupBy("digest").agg(F.sort_array(F.collect_list(span)).alias("terms"))
-    spans = F.concat("spans", F.coalesce("terms", F.array())).alias("spans")
-    return stage(found.join(terms, "digest", "left").select("digest", spans), "spans")
+    return stage(terms, "term-spans")
 
 
 def _terms(text: str) -> set[str]:
@@ -193,12 +192,22 @@ def _occurrences(text: str, terms: set[str]) -> list[tuple[str, int, int]]:
 
 
 def _digest() -> Column:
-    return F.unhex(F.sha2(or_empty("text"), 256))
+    return F.sha2(or_empty("text"), 256)
 
 
-def _rewritten(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, spans in batches:
-        for part in byte_slices(texts.fill_null("")):
-            rows = zip(texts[part].to_pylist(), spans[part].to_pylist())
-            new = [text and replaced(text, [Span(**span) for span in own]) for text, own in rows]
-            yield pa.array(new, pa.string())
+def _rewritten(text: str, terms: str, privacy: Privacy) -> Column:
+    """(text, spans) with the identifiers and the ``terms`` replaced; a null text if none is."""
+    identifiers = Identifiers(privacy.names)
+    arrow_type = to_arrow_type(DataType.fromDDL(_REWRITTEN))
+
+    def rewrite(text: str, terms: list[dict] | None) -> tuple[str | None, list[Span]]:
+        spans = [*identifiers.find(text), *(Span(**term) for term in terms or ())]
+        return replaced(text, spans) if spans else None, spans
+
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, terms in batches:
+            for part in byte_slices(texts):
+                new = map(rewrite, texts[part].to_pylist(), terms[part].to_pylist())
+                yield pa.array([*new], arrow_type)
+
+    return F.arrow_udf(run, _REWRITTEN)(or_empty(text), terms)

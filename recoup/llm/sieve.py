@@ -1,6 +1,6 @@
-"""A Bloom filter of bounded size, to discard most words of a corpus ahead of an exact join."""
+"""A Bloom filter of bounded size, to keep most words or rows out of an exact join."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from itertools import compress, repeat
 
 import numpy as np
@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from recoup.llm.texts import per_slice
+from recoup.operators.frames import stack
+from recoup.operators.joins import balanced_join, fits_broadcast
+
 MAX_WORDS = 1 << 22
 
 _SPARK_HASH_SEED = 42
@@ -33,8 +37,25 @@ class Sieve:
 
     def passing(self, values: Collection[str]) -> set[str]:
         """Those of the values that may be in the column."""
+        return set(compress(values, self.passes(values)))
+
+    def passes(self, values: Collection[str]) -> list[bool]:
+        """For each of the values, whether it may be in the column."""
         words = self._words.value
         hashes = np.fromiter(map(xxh64_intdigest, values, repeat(_SPARK_HASH_SEED)), np.uint64)
         masks = np.bitwise_or.reduce([1 << (hashes >> shift & 63) for shift in _BIT_SHIFTS])
-        passes = words[(hashes >> _WORD_SHIFT) % len(words)] & masks == masks
-        return set(compress(values, passes.tolist()))
+        return (words[(hashes >> _WORD_SHIFT) % len(words)] & masks == masks).tolist()
+
+
+def sieved_join(
+    rows: DataFrame, lookup: DataFrame, key: str, *, spread_by: Sequence[str]
+) -> DataFrame:
+    """A left join on a text column, for a lookup that matches few of the rows.
+
+    If the lookup is too large to broadcast, only the rows that pass its sieve are shuffled.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, "left")
+    passes = per_slice(Sieve(lookup, key).passes, "boolean", key)
+    joined = balanced_join(rows.where(passes), lookup, [key], "left", spread_by=spread_by)
+    return stack(joined, rows.where(~passes))

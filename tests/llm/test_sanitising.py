@@ -5,6 +5,7 @@ All names, addresses and numbers here are made up for the tests.
 
 import hashlib
 import re
+from collections import Counter
 from math import log
 from random import Random
 
@@ -15,7 +16,7 @@ from hypothesis import strategies as st
 from recoup.llm.identifiers import Identifiers, replaced
 from recoup.llm.queries import personal_data_spans
 from recoup.llm.sanitising import Privacy, revealing_terms, sanitise
-from recoup.llm.sieve import Sieve
+from recoup.llm.sieve import Sieve, sieved_join
 from tests.llm.support import assert_carried, documents, odd_rows, prose
 
 
@@ -69,6 +70,15 @@ def test_a_sieve_passes_all_its_values_and_few_others(spark):
     assert sieve.passing(values) == values and len(sieve.passing(others)) < 10
 
 
+def test_a_sieved_join_is_whole_and_leaves_unmatched_rows_where_they_are(spark_at_scale):
+    rows = spark_at_scale.range(0, 3000, 1, 1).selectExpr("id", "nullif(string(id), '1') AS key")
+    lookup = spark_at_scale.range(0, 3000, 100).selectExpr("string(id) AS key", "id AS value")
+    joined = sieved_join(rows, lookup, "key", spread_by=["id"])
+    found = joined.selectExpr("id", "value", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in found) == [(n, None if n % 100 else n) for n in range(3000)]
+    assert max(Counter(row.task for row in found).values()) > 2950
+
+
 @pytest.fixture(scope="module")
 def corpus() -> list[tuple]:
     """Of 200 texts, 9 give one address. Some words occur almost only there."""

@@ -17,10 +17,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
+from xxhash import xxh64_intdigest
 
 from recoup.llm.id_ranges import shuffle_partitions
 from recoup.llm.texts import or_empty
@@ -33,7 +35,7 @@ SEQUENCES = (
 ID_BYTES = 4
 
 _CHUNKS = "doc_id long, start long, length long, doc_tokens long, ids binary, copy long"
-_POOL_SHIFT = 32
+_POOL_SHIFT = _TASK_SHIFT = 32
 
 
 @dataclass(frozen=True)
@@ -151,7 +153,8 @@ def assign(lengths: list[int], packing: Packing) -> list[Bin]:
 def _chunks(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
     """Tokenize documents and cut them to the capacity, in one Python process per task.
 
-    Rows with the same id are numbered, so that they spread over the pools.
+    Exact repeats of a row get ``copy`` numbers that no other task gives, so that they spread over
+    the pools. The order of the rows does not matter, so a task that is run again deals them alike.
     """
     schema = to_arrow_schema(DataType.fromDDL(_CHUNKS))
     encode_slices = slice_encoder(docs.sparkSession, vocabulary)
@@ -162,13 +165,16 @@ def _chunks(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame
             yield doc_id, start, len(chunk), len(ids), chunk.tobytes(), copy
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter = Counter()
+        task = TaskContext.get().partitionId() << _TASK_SHIFT
         for batch in batches:
-            seen: Counter = Counter()
             for part, encoded in encode_slices(batch["text"]):
                 chunks = []
                 for doc_id, tokens in zip(batch["doc_id"][part].to_pylist(), encoded.to_pylist()):
-                    seen[doc_id] += 1
-                    chunks.extend(cut(doc_id, as_numbers(**tokens), seen[doc_id]))
+                    row = xxh64_intdigest(tokens["ids"], xxh64_intdigest(str(doc_id)))
+                    copy = task + seen[row] if row in seen else 0
+                    seen[row] += 1
+                    chunks.extend(cut(doc_id, as_numbers(**tokens), copy))
                 yield pa.record_batch(list(zip(*chunks)), schema=schema)
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))

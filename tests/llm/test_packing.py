@@ -86,6 +86,13 @@ def test_tasks_that_are_run_again_pack_the_same_sequences(spark):
     assert once.sort("sequence_id").collect() == again.sort("sequence_id").collect()
 
 
+def test_the_order_of_rows_that_share_an_id_does_not_matter(spark):
+    rows = [(7, prose(Random(number % 40), 9)) for number in range(60)]
+    tables = (documents(spark, part).coalesce(1) for part in (rows, rows[::-1]))
+    one, other = (pack_documents(t, word_vocabulary(1), Packing(pool_size=10)) for t in tables)
+    assert sorted(one.collect()) == sorted(other.collect())
+
+
 def test_a_row_that_is_repeated_very_often_spreads_over_the_pools(spark):
     docs = documents(spark, [(7, "the same row")] * 2000)
     pools = defaultdict(int)

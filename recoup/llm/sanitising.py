@@ -19,7 +19,9 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +32,22 @@ from xxhash import xxh3_128_digest, xxh64_intdigest
 from recoup.llm.carrying import restore, set_aside
 from recoup.llm.identifiers import Identifiers, Span, blanked, replaced
 from recoup.llm.sieve import Sieve, sieved_join
-from recoup.llm.texts import WORD, byte_slices, or_empty, per_slice, summarize_texts
+from recoup.llm.texts import (
+    WORD,
+    as_list,
+    byte_slices,
+    or_empty,
+    per_slice,
+    summarize_texts,
+    word_occurrences,
+)
 from recoup.operators.joins import balanced_join, many_to_many_join
 from recoup.workspace import stage
 
 TERM, REMOVED = "term", "[REMOVED]"
 
+# In a longer slice more words repeat, and each distinct one is examined once.
+_SLICE_BYTES = 4 << 20
 _SPAN = "struct<kind: string, start: int, end: int, replacement: string>"
 _SUSPECTS = "array<struct<term: string, start: int, end: int>>"
 _REWRITTEN = f"text string, spans array<{_SPAN}>"
@@ -149,15 +161,17 @@ def _term_counts(docs: DataFrame, wanted: Sieve, privacy: Privacy) -> DataFrame:
 
     def count(slices: Iterator[list[str]]) -> Iterator[list]:
         for texts in slices:
-            counts: Counter = Counter()
-            for text in texts:
-                terms = _terms(blanked(text, identifiers.find(text)))
-                counts.update(terms.union(map(privacy.generalise, terms)))
-            del counts[None]
-            terms = [*wanted.passing(counts)]
-            yield [terms, [counts[term] for term in terms]]
-
-    partial = summarize_texts(docs, count, "term string, docs long")
+            words, numbers, owners = _terms([blanked(t, identifiers.find(t)) for t in texts])
+            forms = pa.array([*words, *map(privacy.generalise, words)], pa.string())
+            terms = forms.dictionary_encode()
+            # A word without a broader form gets the last number, which is never wanted.
+            is_wanted = np.append(wanted.passes(as_list(terms.dictionary)), False)
+            met = terms.indices.fill_null(-1).to_numpy().reshape(2, len(words))[:, numbers]
+            pairs = pa.array((met * np.int64(len(texts)) + owners)[is_wanted[met]]).unique()
+            counts = np.bincount(pairs.to_numpy() // len(texts))
+            yield [terms.dictionary.take(np.flatnonzero(counts)), counts[counts > 0]]
+
+    partial = summarize_texts(docs, count, "term string, docs long", _SLICE_BYTES)
     return partial.groupBy("term").agg(F.sum("docs").alias("with_term"))
 
 
@@ -168,11 +182,12 @@ def _term_spans(docs: DataFrame, revealing: DataFrame, privacy: Privacy) -> Data
 
     def search(texts: list[str]) -> list[list[tuple]]:
         rests = [blanked(text, identifiers.find(text)) for text in texts]
-        terms = [*map(_terms, rests)]
-        suspect = sieve.passing(set().union(*terms))
-        return [_occurrences(rest, own & suspect) for rest, own in zip(rests, terms)]
+        words, numbers, owners = _terms(rests)
+        passes = sieve.passes(words)
+        suspect, holders = set(compress(words, passes)), set(owners[passes[numbers]].tolist())
+        return [_occurrences(rest, suspect) if n in holders else [] for n, rest in enumerate(rests)]
 
-    suspects = per_slice(search, _SUSPECTS, "text").alias("suspects")
+    suspects = per_slice(search, _SUSPECTS, "text", _SLICE_BYTES).alias("suspects")
     found = docs.select(_digest().alias("digest"), suspects).where(F.size("suspects") > 0)
     found = stage(found.dropDuplicates(["digest"]).select("digest", F.inline("suspects")), "found")
 
@@ -182,12 +197,13 @@ def _term_spans(docs: DataFrame, revealing: DataFrame, privacy: Privacy) -> Data
     return stage(terms, "term-spans")
 
 
-def _terms(text: str) -> set[str]:
-    return set(map(str.lower, set(WORD.findall(text))))
+def _terms(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    words, numbers, owners = word_occurrences(texts)
+    return [*map(str.lower, words)], numbers, owners
 
 
 def _occurrences(text: str, terms: set[str]) -> list[tuple[str, int, int]]:
-    words = WORD.finditer(text) if terms else ()
+    words = WORD.finditer(text)
     return [(word[0].lower(), *word.span()) for word in words if word[0].lower() in terms]
 
 

@@ -1,7 +1,7 @@
 """A Bloom filter of bounded size, to keep most words or rows out of an exact join."""
 
 from collections.abc import Collection, Sequence
-from itertools import compress, repeat
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -35,16 +35,12 @@ class Sieve:
         words[used.to_numpy()] = masks.to_numpy()
         self._words = rows.sparkSession.sparkContext.broadcast(words.view(np.uint64))
 
-    def passing(self, values: Collection[str]) -> set[str]:
-        """Those of the values that may be in the column."""
-        return set(compress(values, self.passes(values)))
-
-    def passes(self, values: Collection[str]) -> list[bool]:
+    def passes(self, values: Collection[str]) -> np.ndarray:
         """For each of the values, whether it may be in the column."""
         words = self._words.value
         hashes = np.fromiter(map(xxh64_intdigest, values, repeat(_SPARK_HASH_SEED)), np.uint64)
         masks = np.bitwise_or.reduce([1 << (hashes >> shift & 63) for shift in _BIT_SHIFTS])
-        return (words[(hashes >> _WORD_SHIFT) % len(words)] & masks == masks).tolist()
+        return words[(hashes >> _WORD_SHIFT) % len(words)] & masks == masks
 
 
 def sieved_join(

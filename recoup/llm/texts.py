@@ -18,6 +18,8 @@ SLICE_BYTES = 1 << 20
 UNSPACED = "぀-ヿ㐀-鿿"
 WORD = re.compile(f"[^\\W{UNSPACED}]+|[{UNSPACED}]")
 
+_WORD_OR_SPACE = re.compile(f"{WORD.pattern}| ")
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, empty where it is null, and with U+FFFD in place of bytes that are not UTF-8."""
@@ -31,13 +33,39 @@ def byte_slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(a, b) for a, b in pairwise([0, *cuts.tolist(), len(values)]) if a < b)
 
 
-def per_slice(compute: Callable[[list[str]], Sequence], result: str, text: Column | str) -> Column:
+def word_occurrences(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of some texts, and for every occurrence the number of its word and text.
+
+    Python sees each distinct stretch between white space once, however often it occurs.
+    """
+    split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+    stretches = split.flatten().dictionary_encode()
+    found = np.array(_WORD_OR_SPACE.findall(" ".join([*as_list(stretches.dictionary), ""])), object)
+    is_space = found == " "
+    words = pa.array(found[~is_space], pa.string()).dictionary_encode()
+    offsets = np.append(0, np.cumsum(~is_space)[is_space])
+    placed = pa.LargeListArray.from_arrays(offsets, words.indices).take(stretches.indices)
+    owners = split.value_parent_indices().to_numpy()[placed.value_parent_indices().to_numpy()]
+    return as_list(words.dictionary), placed.flatten().to_numpy(), owners
+
+
+def as_list(texts: pa.Array) -> list[str]:
+    """``to_pylist`` without an Arrow scalar for each value, which is slow for many short ones."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def per_slice(
+    compute: Callable[[list[str]], Sequence],
+    result: str,
+    text: Column | str,
+    size: int = SLICE_BYTES,
+) -> Column:
     """A column of type ``result``, which ``compute`` fills for a list of texts at a time."""
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in byte_slices(texts):
+            for part in byte_slices(texts, size):
                 yield pa.array(compute(texts[part].to_pylist()), arrow_type)
 
     # The function is pure. The mark only stops Spark from running it again for each filter on it.
@@ -53,6 +81,7 @@ def summarize_texts(
     docs: DataFrame,
     summarize: Callable[[Iterator[list[str]]], Iterable[Sequence]],
     schema: str,
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
     """Partial results of a pass over the ``text`` column, for the caller to merge.
 
@@ -62,7 +91,7 @@ def summarize_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = (batch.column(0) for batch in batches)
-        lists = (texts[part].to_pylist() for texts in columns for part in byte_slices(texts))
+        lists = (texts[part].to_pylist() for texts in columns for part in byte_slices(texts, size))
         for result in summarize(lists):
             yield pa.record_batch(list(result), schema=arrow_schema)
 

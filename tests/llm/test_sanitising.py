@@ -17,6 +17,7 @@ from recoup.llm.identifiers import Identifiers, replaced
 from recoup.llm.queries import personal_data_spans
 from recoup.llm.sanitising import Privacy, revealing_terms, sanitise
 from recoup.llm.sieve import Sieve, sieved_join
+from recoup.llm.texts import WORD, word_occurrences
 from tests.llm.support import assert_carried, documents, odd_rows, prose
 
 
@@ -64,10 +65,18 @@ def test_overlapping_identifiers_and_names_are_replaced_whole():
     assert replaced(text, spans) == "😀 [PHONE], [NAME] and Adam: [CARD]"
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("aBé漢_1-. \n\u00a0\x00", max_size=12), min_size=1, max_size=5))
+def test_word_occurrences_are_those_of_each_text_on_its_own(texts):
+    words, numbers, owners = word_occurrences(texts)
+    expected = [(owner, word) for owner, text in enumerate(texts) for word in WORD.findall(text)]
+    assert [(owner, words[number]) for owner, number in zip(owners, numbers)] == expected
+
+
 def test_a_sieve_passes_all_its_values_and_few_others(spark):
     values, others = ({f"{prefix}é{number}" for number in range(3000)} for prefix in "ab")
     sieve = Sieve(spark.createDataFrame([(value,) for value in values], "term string"), "term")
-    assert sieve.passing(values) == values and len(sieve.passing(others)) < 10
+    assert sieve.passes(values).sum() == len(values) and sieve.passes(others).sum() < 10
 
 
 def test_a_sieved_join_is_whole_and_leaves_unmatched_rows_where_they_are(spark_at_scale):

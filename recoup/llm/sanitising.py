@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
-from xxhash import xxh3_128_digest, xxh64_intdigest
+from xxhash import xxh3_128_digest
 
 from recoup.llm.carrying import restore, set_aside
 from recoup.llm.identifiers import Identifiers, Span, blanked, replaced
@@ -66,15 +66,15 @@ class Privacy:
         names: Entities to protect besides addresses and numbers.
         max_disclosure: Terms that disclose more than this share of an entity are sanitised.
         window_words: A term co-occurs with an entity within so many words of it.
-        min_contexts: In how many different surroundings the two must have met. One chance meeting,
-            however often it is copied, is no evidence.
+        max_chance: A disclosure counts if an unrelated term would meet the entity as often with at
+            most this probability. One meeting is enough where the entity is that rare.
         generalise: The broader form of a lower-cased term, if any. A taxonomy's ``get`` will do.
     """
 
     names: Sequence[str] = ()
     max_disclosure: float = 0.95
     window_words: int = 10
-    min_contexts: int = 3
+    max_chance: float = 0.001
     generalise: Callable[[str], str | None] = word_stem
 
 
@@ -98,8 +98,8 @@ def revealing_terms(docs: DataFrame, privacy: Privacy = Privacy()) -> DataFrame:
     """(term, disclosure, replacement) of the terms that disclose too much of some entity."""
     meetings = stage(_meetings(docs, privacy), "meetings")
     entities = meetings.where(F.isnull("term")).select("entity", F.col("docs").alias("with_entity"))
-    supported = meetings.where(F.isnotnull("term") & (F.col("contexts") >= privacy.min_contexts))
-    pairs = stage(many_to_many_join([supported, entities], ["entity"]), "supported-pairs")
+    met = meetings.where(F.isnotnull("term"))
+    pairs = stage(many_to_many_join([met, entities], ["entity"]), "pairs")
     terms = stage(_term_counts(docs, Sieve(pairs, "term"), privacy), "term-counts")
 
     prior = F.col("with_entity") / max(docs.count(), 1)
@@ -107,6 +107,7 @@ def revealing_terms(docs: DataFrame, privacy: Privacy = Privacy()) -> DataFrame:
     disclosure = F.try_divide(mutual_information, -F.log(prior))
     revealing = (
         balanced_join(pairs, terms, ["term"], spread_by=["entity"])
+        .where(_surprise(prior) >= F.log(F.lit(1 / privacy.max_chance)))
         .groupBy("term")
         .agg(F.max(disclosure).alias("disclosure"), F.max("broader").alias("broader"))
         .where(F.col("disclosure") > privacy.max_disclosure)
@@ -117,8 +118,18 @@ def revealing_terms(docs: DataFrame, privacy: Privacy = Privacy()) -> DataFrame:
     return revealing.join(unsafe, "broader", "left").select("term", "disclosure", replacement)
 
 
+def _surprise(prior: Column) -> Column:
+    """Minus the log of Chernoff's bound on the chance of ``docs`` meetings in ``with_term`` tries.
+
+    The bound is exact for a term that never occurs without the entity.
+    """
+    share, misses = F.col("docs") / F.col("with_term"), F.col("with_term") - F.col("docs")
+    of_misses = F.when(misses > 0, misses * (F.log1p(-share) - F.log1p(-prior))).otherwise(0)
+    return F.col("docs") * F.log(share / prior) + of_misses
+
+
 def _meetings(docs: DataFrame, privacy: Privacy) -> DataFrame:
-    """In how many ``docs`` and ``contexts`` each entity meets each term; with no term, occurs."""
+    """In how many ``docs`` each entity meets each term; with no term, occurs."""
     identifiers = Identifiers(privacy.names)
 
     def met(text: str) -> Iterator[tuple]:
@@ -131,27 +142,22 @@ def _meetings(docs: DataFrame, privacy: Privacy) -> DataFrame:
             entity = xxh3_128_digest(f"{span.kind}:{text[span.start : span.end].lower()}")
             at, reach = bisect_left(starts, span.start), privacy.window_words
             near = [word[0].lower() for word in words[max(at - reach, 0) : at + reach]]
-            context = xxh64_intdigest(" ".join(near)) >> 1
             broader = {term: privacy.generalise(term) for term in near}
             for term in {None, *broader, *broader.values()}:
                 if (entity, term) not in seen:
                     seen.add((entity, term))
-                    yield entity, term, broader.get(term), context
+                    yield entity, term, broader.get(term)
 
     def count(slices: Iterator[list[str]]) -> Iterator[list]:
         for texts in slices:
             if counts := Counter(meeting for text in texts for meeting in met(text)):
                 yield [*zip(*counts), [*counts.values()]]
 
-    schema = "entity binary, term string, broader string, context long, docs long"
+    schema = "entity binary, term string, broader string, docs long"
     return (
         summarize_texts(docs, count, schema)
         .groupBy("entity", "term")
-        .agg(
-            F.sum("docs").alias("docs"),
-            F.count_distinct("context").alias("contexts"),
-            F.max("broader").alias("broader"),
-        )
+        .agg(F.sum("docs").alias("docs"), F.max("broader").alias("broader"))
     )
 
 

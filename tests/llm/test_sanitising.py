@@ -102,11 +102,14 @@ def corpus() -> list[tuple]:
 def test_disclosure_is_mutual_information_over_information_content(spark_at_scale, corpus):
     terms = revealing_terms(documents(spark_at_scale, corpus)).collect()
     mostly = pytest.approx(log(9 / 10 / (9 / 200)) / log(200 / 9))
-    assert sorted(terms) == [
+    copied = ["copied", "cop*", "note", "not*", "on", "vexbury", "vex*", "from", "fro*"]
+    expected = [
         ("quillon", pytest.approx(1.0), "qui*"),
         ("zyx*", mostly, "[REMOVED]"),
         ("zyxwurst", mostly, "[REMOVED]"),
+        *[(term, pytest.approx(1.0), "[REMOVED]") for term in copied],
     ]
+    assert sorted(terms) == sorted(expected)
 
 
 def test_revealing_terms_go_everywhere_and_other_texts_stay(spark_at_scale, corpus):
@@ -115,10 +118,22 @@ def test_revealing_terms_go_everywhere_and_other_texts_stay(spark_at_scale, corp
     assert [span.kind for span in clean[0].spans] == ["email", "term", "term"]
     assert clean[9].text == "Ask [REMOVED] about it."
     assert clean[9].spans == [("term", 4, 12, "[REMOVED]")]
-    assert clean[10].text == "Copied note on Vexbury from [IP]"
+    assert clean[10].text == "[REMOVED] " * 5 + "[IP]"
     assert all(clean[doc_id].text == text for doc_id, text in corpus[15:])
 
 
+def test_rare_entities_are_protected_and_chance_meetings_are_not_held_against_a_word(spark):
+    texts = ["ask Quillon at a@example.org", *["ask Vexbury at b@example.org"] * 2]
+    # One text in 20 has this address, so a word that occurs once meets it easily.
+    texts += ["ask politely at help@example.org", *["ask at help@example.org"] * 99]
+    texts += ["ask at home"] * (2000 - len(texts))
+    docs = documents(spark, [*enumerate(texts)])
+    names = {"quillon", "qui*", "vexbury", "vex*"}
+    assert {row.term for row in revealing_terms(docs).collect()} == names
+    unguarded = revealing_terms(docs, Privacy(max_chance=1)).collect()
+    assert {row.term for row in unguarded} == names | {"politely", "pol*"}
+
+
 def test_a_taxonomy_and_the_threshold_are_honoured(spark, corpus):
     taxonomy = {"quillon": "person", "quickly": "person"}
     privacy = Privacy(max_disclosure=0.99, generalise=taxonomy.get)

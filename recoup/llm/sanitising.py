@@ -6,17 +6,16 @@ pointwise mutual information as a share of the entity's information content:
 
     log(p(entity | term) / p(entity)) / log(1 / p(entity))
 
-It is 1 for a term that occurs only near the entity and 0 for one that is independent of it. The
-probabilities are shares of all documents. A term that discloses too much is replaced by a broader
-form if that form does not, and is removed otherwise, wherever it occurs.
+It is 1 for a term that occurs only with the entity and 0 for one that is independent of it. The
+probabilities are shares of all documents, and the two meet in a document however far apart they
+stand. A term that discloses too much is replaced by a broader form if that form does not, and is
+removed otherwise, wherever it occurs.
 
 The protected entities are the identifiers in the corpus itself. Texts are scanned, not shuffled, to
 count and to find terms; sieves keep all but the words in question, and the texts that hold them,
-out of the joins.
+out of the joins. Terms too common to reach the threshold are left out before pairs are counted.
 """
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
@@ -65,7 +64,6 @@ class Privacy:
     Attributes:
         names: Entities to protect besides addresses and numbers.
         max_disclosure: Terms that disclose more than this share of an entity are sanitised.
-        window_words: A term co-occurs with an entity within so many words of it.
         max_chance: A disclosure counts if an unrelated term would meet the entity as often with at
             most this probability. One meeting is enough where the entity is that rare.
         generalise: The broader form of a lower-cased term, if any. A taxonomy's ``get`` will do.
@@ -73,7 +71,6 @@ class Privacy:
 
     names: Sequence[str] = ()
     max_disclosure: float = 0.95
-    window_words: int = 10
     max_chance: float = 0.001
     generalise: Callable[[str], str | None] = word_stem
 
@@ -96,17 +93,12 @@ def sanitise(docs: DataFrame, privacy: Privacy = Privacy()) -> DataFrame:
 
 def revealing_terms(docs: DataFrame, privacy: Privacy = Privacy()) -> DataFrame:
     """(term, disclosure, replacement) of the terms that disclose too much of some entity."""
-    meetings = stage(_meetings(docs, privacy), "meetings")
-    entities = meetings.where(F.isnull("term")).select("entity", F.col("docs").alias("with_entity"))
-    met = meetings.where(F.isnotnull("term"))
-    pairs = stage(many_to_many_join([met, entities], ["entity"]), "pairs")
-    terms = stage(_term_counts(docs, Sieve(pairs, "term"), privacy), "term-counts")
-
-    prior = F.col("with_entity") / max(docs.count(), 1)
+    total = max(docs.count(), 1)
+    prior = F.col("with_entity") / total
     mutual_information = F.log(F.col("docs") / F.col("with_term") / prior)
     disclosure = F.try_divide(mutual_information, -F.log(prior))
     revealing = (
-        balanced_join(pairs, terms, ["term"], spread_by=["entity"])
+        _meetings(docs, total, privacy)
         .where(_surprise(prior) >= F.log(F.lit(1 / privacy.max_chance)))
         .groupBy("term")
         .agg(F.max(disclosure).alias("disclosure"), F.max("broader").alias("broader"))
@@ -128,37 +120,64 @@ def _surprise(prior: Column) -> Column:
     return F.col("docs") * F.log(share / prior) + of_misses
 
 
-def _meetings(docs: DataFrame, privacy: Privacy) -> DataFrame:
-    """In how many ``docs`` each entity meets each term; with no term, occurs."""
+def _meetings(docs: DataFrame, total: int, privacy: Privacy) -> DataFrame:
+    """In how many ``docs`` an entity meets a term, and how many are ``with_entity``, ``with_term``.
+
+    A pair is missing only if it cannot reach the threshold, or another has its term and counts.
+    """
+    holders = stage(_holders(docs, privacy), "holders")
+    # Beyond so many documents a term discloses too little, even if it is in all of the entity's.
+    limit = F.col("with_entity") * (total / F.col("with_entity")) ** (1 - privacy.max_disclosure)
+    mentions = stage(_mentions(holders).withColumn("limit", F.ceil(limit)), "mentions")
+
+    uses = holders.select("doc", F.inline("terms"))
+    met = Sieve(stage(uses.select("term").distinct(), "met-terms"), "term")
+    is_rare = F.col("with_term") <= mentions.agg(F.max("limit")).scalar()
+    rare = stage(_term_counts(docs, met, privacy).where(is_rare), "term-counts")
+    uses = stage(balanced_join(uses, rare, ["term"], spread_by=["doc"]), "rare-terms")
+    return (
+        many_to_many_join([uses, mentions], ["doc"])
+        .where(F.col("with_term") <= F.col("limit"))
+        .groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.count("*").alias("docs"), F.max("broader").alias("broader"))
+    )
+
+
+def _holders(docs: DataFrame, privacy: Privacy) -> DataFrame:
+    """The distinct ``entities`` and ``terms`` of each document with an identifier, by ``doc``."""
     identifiers = Identifiers(privacy.names)
 
-    def met(text: str) -> Iterator[tuple]:
-        spans = identifiers.find(text)
-        if not spans:
-            return
-        words = [*WORD.finditer(blanked(text, spans))]
-        starts, seen = [word.start() for word in words], set()
-        for span in spans:
-            entity = xxh3_128_digest(f"{span.kind}:{text[span.start : span.end].lower()}")
-            at, reach = bisect_left(starts, span.start), privacy.window_words
-            near = [word[0].lower() for word in words[max(at - reach, 0) : at + reach]]
-            broader = {term: privacy.generalise(term) for term in near}
-            for term in {None, *broader, *broader.values()}:
-                if (entity, term) not in seen:
-                    seen.add((entity, term))
-                    yield entity, term, broader.get(term)
+    def held(text: str, spans: list[Span]) -> tuple[list[bytes], list[tuple]]:
+        entities = {f"{span.kind}:{text[span.start : span.end].lower()}" for span in spans}
+        words = set(map(str.lower, WORD.findall(blanked(text, spans))))
+        broader = {word: privacy.generalise(word) for word in words}
+        terms = {*broader, *broader.values()} - {None}
+        return [*map(xxh3_128_digest, entities)], [(term, broader.get(term)) for term in terms]
 
-    def count(slices: Iterator[list[str]]) -> Iterator[list]:
+    def search(slices: Iterator[list[str]]) -> Iterator[list]:
         for texts in slices:
-            if counts := Counter(meeting for text in texts for meeting in met(text)):
-                yield [*zip(*counts), [*counts.values()]]
+            if rows := [held(text, spans) for text in texts if (spans := identifiers.find(text))]:
+                yield [*zip(*rows)]
 
-    schema = "entity binary, term string, broader string, docs long"
-    return (
-        summarize_texts(docs, count, schema)
-        .groupBy("entity", "term")
-        .agg(F.sum("docs").alias("docs"), F.max("broader").alias("broader"))
+    schema = "entities array<binary>, terms array<struct<term: string, broader: string>>"
+    return summarize_texts(docs, search, schema).withColumn("doc", F.monotonically_increasing_id())
+
+
+def _mentions(holders: DataFrame) -> DataFrame:
+    """(entity, doc, with_entity), for one entity of those that occur in just the same documents.
+
+    Every term discloses those equally, so a list of addresses needs no more pairs than one does.
+    """
+    mentions = holders.select("doc", F.explode("entities").alias("entity"))
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "doc")) for seed in range(2)]
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), F.array(*hashes).alias("docs_digest"))
+        .groupBy("docs_digest", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+        .drop("docs_digest")
     )
+    return balanced_join(mentions, stage(entities, "entities"), ["entity"], spread_by=["doc"])
 
 
 def _term_counts(docs: DataFrame, wanted: Sieve, privacy: Privacy) -> DataFrame:
@@ -176,6 +195,7 @@ def _term_counts(docs: DataFrame, wanted: Sieve, privacy: Privacy) -> DataFrame:
             pairs = pa.array((met * np.int64(len(texts)) + owners)[is_wanted[met]]).unique()
             counts = np.bincount(pairs.to_numpy() // len(texts))
             yield [terms.dictionary.take(np.flatnonzero(counts)), counts[counts > 0]]
+        pa.default_memory_pool().release_unused()
 
     partial = summarize_texts(docs, count, "term string, docs long", _SLICE_BYTES)
     return partial.groupBy("term").agg(F.sum("docs").alias("with_term"))
@@ -205,6 +225,8 @@ def _term_spans(docs: DataFrame, revealing: DataFrame, privacy: Privacy) -> Data
 
 def _terms(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     words, numbers, owners = word_occurrences(texts)
+    # Workers outlast their task, and each would keep what Arrow needed for its largest slice.
+    pa.default_memory_pool().release_unused()
     return [*map(str.lower, words)], numbers, owners
 
 

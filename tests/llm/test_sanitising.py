@@ -134,6 +134,41 @@ def test_rare_entities_are_protected_and_chance_meetings_are_not_held_against_a_
     assert {row.term for row in unguarded} == names | {"politely", "pol*"}
 
 
+def test_a_name_meets_an_address_anywhere_in_its_document(spark_at_scale):
+    body = "and so on " * 200
+    texts = [f"Quillon {body} a@example.org", f"Zyxwurst {body} 10.0.0.1 b@example.org"]
+    texts += [f"Vexbury {body} c@example.org", f"{body} Vexbury c@example.org"] * 3
+    docs = documents(spark_at_scale, [*enumerate(texts + ["and so on"] * 2000)])
+    clean = sanitise(docs).where("size(spans) > 0").orderBy("doc_id").collect()
+    assert [row.text for row in clean] == [
+        f"[REMOVED] {body} [EMAIL]",
+        f"[REMOVED] {body} [IP] [EMAIL]",
+        *[f"[REMOVED] {body} [EMAIL]", f"{body} [REMOVED] [EMAIL]"] * 3,
+    ]
+
+
+def test_leaving_out_common_terms_and_like_entities_changes_no_disclosure(spark):
+    random, rows = Random(4), []
+    for _ in range(300):
+        hosts = {int(random.expovariate(0.1)) for _ in range(random.randrange(4))}
+        words = {f"w{int(random.expovariate(0.02))}" for _ in range(25)}
+        words |= {f"h{host}" for host in hosts if random.random() < 0.8}
+        rows.append(({f"10.0.{host}.{n}" for host in hosts for n in (1, 2)}, words))
+    alone = Counter(item for entities, words in rows for item in entities | words)
+    joint = Counter((e, word) for entities, words in rows for e in entities for word in words)
+    best = Counter()
+    for (entity, word), both in joint.items():
+        prior = alone[entity] / len(rows)
+        best[word] = max(best[word], log(both / alone[word] / prior) / -log(prior))
+
+    texts = [", ".join([*sorted(words), *sorted(entities)]) for entities, words in rows]
+    privacy = Privacy(max_disclosure=0.6, max_chance=1, generalise={}.get)
+    terms = revealing_terms(documents(spark, [*enumerate(texts)]), privacy).collect()
+    expected = {word: disclosure for word, disclosure in best.items() if disclosure > 0.6}
+    assert 0 < len(expected) < len(best)
+    assert {row.term: row.disclosure for row in terms} == pytest.approx(expected)
+
+
 def test_a_taxonomy_and_the_threshold_are_honoured(spark, corpus):
     taxonomy = {"quillon": "person", "quickly": "person"}
     privacy = Privacy(max_disclosure=0.99, generalise=taxonomy.get)

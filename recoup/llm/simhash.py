@@ -146,7 +146,9 @@ def _cells(members: DataFrame, width: int, segments: int) -> DataFrame:
     )
     is_set = F.col("value") == F.col("variant")
     ones = variants.where(is_set).drop("value").withColumnRenamed("size", "other_size")
-    one_bit_apart = variants.where(~is_set).join(ones, ["segment", "position", "variant"])
+    # Spark sizes the variants as one row per value, not per bit, and would broadcast millions.
+    zeros = variants.where(~is_set).hint("merge")
+    one_bit_apart = zeros.join(ones, ["segment", "position", "variant"])
     paired = one_bit_apart.select(
         "segment",
         F.explode(F.array("value", "variant")).alias("value"),

@@ -5,8 +5,10 @@ from random import Random
 import pytest
 
 import corpus_pipeline
+from recoup.llm import simhash
 from recoup.workspace import stage
 from tests.llm.support import assert_carried, documents, odd_rows, prose
+from tests.support.plans import broadcast_while_staging
 
 LABELS = "doc_id long, quality int"
 
@@ -49,3 +51,11 @@ def test_odd_and_empty_tables_pass_through_all_stages(spark_at_scale, tmp_path,
     assert (len(good), len(unique), len(clean)) == ((17, 12, 12) if rows else (0, 0, 0))
     assert sum(piece.start == 0 for piece in pieces) == len(mixed)
     assert_carried(mixed)
+
+
+def test_deduplication_sends_no_fingerprint_variants_through_a_broadcast(spark, tmp_path):
+    docs = documents(spark, [(n, prose(Random(n), 20)) for n in range(30)])
+    broadcast = broadcast_while_staging(
+        simhash, lambda: corpus_pipeline.remove_near_duplicates(spark, docs, str(tmp_path))
+    )
+    assert "cell" in broadcast and "variant" not in broadcast

@@ -1,8 +1,12 @@
 """Looking at how Spark would run a query."""
 
 import io
+import re
 from collections import Counter
+from collections.abc import Callable
 from contextlib import redirect_stdout
+from types import ModuleType
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +19,16 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def broadcast_while_staging(module: ModuleType, job: Callable[[], object]) -> set[str]:
+    """The columns that are planned to be broadcast for the tables that a module stages in a job."""
+    with patch.object(module, "stage", wraps=module.stage) as staged:
+        job()
+    assert staged.called
+    plans = "".join(plan_of(call.args[0]) for call in staged.call_args_list)
+    inputs = re.findall(r"BroadcastExchange\nInput .*", plans)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def busiest_task_share(frame: DataFrame) -> float:
     """The largest share of the frame's rows that a single task produces."""
     tasks = Counter(row.task for row in frame.withColumn("task", F.spark_partition_id()).collect())

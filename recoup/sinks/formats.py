@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 CSV_DATE_FORMAT = "yyyy/MM/dd"
+# A file whose fields may hold line breaks cannot be split, so one task has to read all of it.
+CSV_ROWS_PER_FILE = 100_000
 
 # Quoting as spreadsheet programs expect it. Line breaks and edge spaces are part of the text.
 _CSV = {
@@ -18,7 +20,7 @@ _CSV = {
     "timestampNTZFormat": f"{CSV_DATE_FORMAT} HH:mm:ss.SSSSSS",
 }
 
-WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV, "maxRecordsPerFile": str(CSV_ROWS_PER_FILE)}}
 # A blank field is always read as null. With a null marker that no text can be, "" stays empty text.
 READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": chr(0xFFFF)}}
 

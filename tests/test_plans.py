@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from recoup.definitions import definition
 from recoup.plans import queries as jobs
@@ -14,6 +15,7 @@ from recoup.plans.daily_close import INCOMPLETE_TABLE
 from recoup.plans.deal_report import DEALS_TABLE, MISSING_HANDLES_TABLE, UPGRADES_TABLE
 from recoup.plans.payback_report import PAST_REPORTS_TABLE, PAYBACK_TABLE
 from recoup.settings import AS_OF
+from recoup.sinks.delivery import delivery
 from recoup.sinks.formats import READ_OPTIONS
 from recoup.sinks.store import Store
 from recoup.sources.input_check import INPUT_PROBLEMS_TABLE
@@ -195,6 +197,16 @@ def test_the_export_holds_the_ledgers_themselves(spark, messy_dir, sample_dir, o
     assert extras == [{"渠道": "东"}, {"渠道": "西"}, {"渠道": "西"}, {}]
 
 
+def test_a_long_ledger_from_one_task_is_read_back_whole_by_several(spark, output_dir):
+    ledger = spark.range(0, 250_000, 1, 1).withColumn("remark", F.lit(' two\nlines, "quoted"'))
+    with delivery(spark, output_dir) as folders:
+        folders.write("ledger", ledger)
+    stored = folders.read("ledger", ledger.schema)
+    tasks = stored.groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in tasks.collect()) <= 100_000
+    assert stored.count() == 250_000 and ledger.exceptAll(stored).isEmpty()
+
+
 def test_a_close_lists_broken_drafts_and_renamed_sheets_with_or_without_stored_rows(
     spark, tmp_path, output_dir
 ):

@@ -37,6 +37,7 @@ from recoup.llm.texts import (
     byte_slices,
     or_empty,
     per_slice,
+    release_memory,
     summarize_texts,
     word_occurrences,
 )
@@ -195,7 +196,6 @@ def _term_counts(docs: DataFrame, wanted: Sieve, privacy: Privacy) -> DataFrame:
             pairs = pa.array((met * np.int64(len(texts)) + owners)[is_wanted[met]]).unique()
             counts = np.bincount(pairs.to_numpy() // len(texts))
             yield [terms.dictionary.take(np.flatnonzero(counts)), counts[counts > 0]]
-        pa.default_memory_pool().release_unused()
 
     partial = summarize_texts(docs, count, "term string, docs long", _SLICE_BYTES)
     return partial.groupBy("term").agg(F.sum("docs").alias("with_term"))
@@ -253,5 +253,6 @@ def _rewritten(text: str, terms: str, privacy: Privacy) -> Column:
             for part in byte_slices(texts):
                 new = map(rewrite, texts[part].to_pylist(), terms[part].to_pylist())
                 yield pa.array([*new], arrow_type)
+        release_memory()
 
     return F.arrow_udf(run, _REWRITTEN)(or_empty(text), terms)

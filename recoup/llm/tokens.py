@@ -8,6 +8,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 from struct import pack
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from recoup.llm.carrying import restore, set_aside
-from recoup.llm.texts import byte_slices, or_empty
+from recoup.llm.texts import as_list, byte_slices, or_empty, release_memory
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 16 << 20
 _SLICE_BYTES = 8 << 20
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,;:!?#$%&*)]*)")
@@ -73,7 +74,7 @@ def slice_encoder(
             loaded["encoder"] = Encoder(definition, vocabulary)
         for part in byte_slices(texts, _SLICE_BYTES):
             yield part, loaded["encoder"].encode(texts[part])
-        pa.default_memory_pool().release_unused()
+            release_memory()
 
     return encode_slices
 
@@ -83,6 +84,28 @@ def as_numbers(ids: bytes, n_tokens: int) -> np.ndarray:
     return np.frombuffer(ids, f"<u{len(ids) // n_tokens}")
 
 
+class _Remembered:
+    """The ids of the strings met so far. All are forgotten when they exceed a size in bytes.
+
+    Every worker keeps its own, so they lie in Arrow arrays and not in far larger Python objects.
+    """
+
+    def __init__(self):
+        self._known = pa.schema({"key": pa.string(), "ids": pa.large_binary()}).empty_table()
+
+    def ids_of(self, strings: pa.Array, encode: Callable[[list[str]], pa.Array]) -> pa.Array:
+        """The ids of each string. ``encode`` is given the distinct ones that are not remembered."""
+        numbered = strings.dictionary_encode()
+        distinct = numbered.dictionary
+        met = self._known.filter(pc.is_in(self._known["key"], distinct))
+        unmet = distinct.filter(pc.invert(pc.is_in(distinct, met["key"])))
+        new = pa.table([unmet, encode(as_list(unmet))], schema=met.schema)
+        known = pa.concat_tables([self._known, new]) if len(new) else self._known
+        self._known = known if known.nbytes <= _REMEMBERED_BYTES else known.schema.empty_table()
+        keys, ids = pa.concat_tables([met, new]).columns
+        return ids.combine_chunks().take(pc.index_in(distinct, keys)).take(numbered.indices)
+
+
 class Encoder:
     """A tokenizer within one worker process."""
 
@@ -97,8 +120,7 @@ class Encoder:
         self._format = "H" if greatest < 1 << 16 else "I"
         self._end = self._packed([vocabulary.end_id])
         self._letters = self._spell_letters() if vocabulary.word_by_word else None
-        self._words: dict[str, bytes] = {}
-        self._stems: dict[str, bytes] = {}
+        self._words, self._stems = _Remembered(), _Remembered()
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         """(ids, n_tokens) of each text."""
@@ -112,29 +134,24 @@ class Encoder:
         return self._packed(encoding.ids)
 
     def _by_word(self, texts: pa.Array) -> Iterator[bytes]:
-        if len(self._words) + len(self._stems) > _REMEMBERED_WORDS:
-            self._words, self._stems = {}, {}
         split = pc.ascii_split_whitespace(texts)
-        words, known = split.flatten().dictionary_encode(), self._words.get
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array([known(word) or self._word(word) for word in distinct], pa.large_binary())
-        _, offsets, data = ids.take(words.indices).buffers()
+        _, offsets, data = self._words.ids_of(split.flatten(), self._encode_words).buffers()
         ends = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy()].tolist()
         return (data[a:b].to_pybytes() for a, b in pairwise(ends))
 
-    def _word(self, word: str) -> bytes:
+    def _encode_words(self, words: list[str]) -> pa.Array:
         """A run of Latin letters goes straight to the model, which is a third of the work."""
-        if plain := _PLAIN_WORD.fullmatch(word):
-            stem, marks = plain[1].translate(self._letters), plain[2]
-            ids = self._stems.get(stem)
-            if ids is None:
-                ids = self._stems[stem] = self._packed([t.id for t in self._model.tokenize(stem)])
-            if marks:
-                ids += self._words.get(marks) or self._word(marks)
-        else:
-            ids = self._whole(word)
-        self._words[word] = ids
-        return ids
+        stems, rests, whole = [], [], cache(self._whole)
+        for word in words:
+            plain = _PLAIN_WORD.fullmatch(word)
+            stems.append(plain[1].translate(self._letters) if plain else "")
+            rests.append(whole(plain[2] if plain else word))
+        ids = self._stems.ids_of(pa.array(stems, pa.string()), self._encode_stems)
+        return pc.binary_join_element_wise(ids, pa.array(rests, ids.type), pa.scalar(b"", ids.type))
+
+    def _encode_stems(self, stems: list[str]) -> pa.Array:
+        tokens = (self._model.tokenize(stem) if stem else () for stem in stems)
+        return pa.array([self._packed([t.id for t in own]) for own in tokens], pa.large_binary())
 
     def _spell_letters(self) -> dict[int, str]:
         """What each Latin letter has become when it reaches the model."""

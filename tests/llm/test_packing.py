@@ -1,19 +1,29 @@
 """Packing loses no id, wastes little room and balances the cost."""
 
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from recoup.llm.packing import Packing, assign, pack_documents, pieces_of
 from recoup.llm.queries import word_vocabulary
+from recoup.llm.tokens import Encoder, Vocabulary, as_numbers
 from tests.llm.support import documents, failing_once, odd_rows, prose
 
 
+def word_tokenizer() -> tuple[str, Vocabulary]:
+    vocabulary = word_vocabulary(1)
+    return Path(vocabulary.path).read_text("utf-8"), vocabulary
+
+
 def assign_by_search(lengths: list[int], packing: Packing) -> list[list[tuple]]:
     bins = [[] for _ in range(-(-sum(lengths) // packing.capacity))]
     items = [(-length, item, 0) for item, length in enumerate(lengths)]
@@ -108,3 +118,27 @@ def test_no_documents_give_no_sequences(spark):
 def test_a_capacity_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         Packing(capacity=0)
+
+
+def test_a_worker_keeps_few_bytes_for_each_word_that_it_has_met():
+    random, encoder = Random(5), Encoder(*word_tokenizer())
+    words = ["".join(random.choices(ascii_lowercase, k=8)) for _ in range(20_000)]
+    texts = pa.array([" ".join(words)])
+    encoder.encode(pa.array(["first"]))
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        kept = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert kept < 90 * len(words)
+
+
+@pytest.mark.parametrize("remembered_bytes", [0, 5_000, 1 << 20])
+def test_forgetting_words_changes_no_id(monkeypatch, encode, remembered_bytes):
+    monkeypatch.setattr("recoup.llm.tokens._REMEMBERED_BYTES", remembered_bytes)
+    encoder = Encoder(*word_tokenizer())
+    for text in 2 * ["One, one. ONE!? , (one) Één;", *(text or "" for _, text in odd_rows())]:
+        (encoded,) = encoder.encode(pa.array([text])).to_pylist()
+        assert as_numbers(**encoded).tolist() == [*encode(text), 1]

@@ -24,7 +24,7 @@ from recoup.llm.carrying import restore, set_aside
 from recoup.llm.texts import per_text
 from recoup.operators.components import component_roots
 from recoup.operators.frames import stack
-from recoup.operators.joins import balanced_join
+from recoup.operators.joins import balanced_join, too_many_to_broadcast
 from recoup.workspace import stage
 
 BITS = 64
@@ -124,8 +124,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, cell_limit:
     nodes = stage(nodes, "nodes")
     roots = component_roots(spanning_links(nodes, max_distance, cell_limit))
     root = F.coalesce("root", "node").alias("root")
-    labels = nodes.join(roots, "node", "left").select("fingerprint", root)
-    return balanced_join(prints, labels, ["fingerprint"], spread_by=["identity"])
+    labels = nodes.join(roots.hint("merge"), "node", "left").select("fingerprint", root)
+    return balanced_join(prints, labels, ["fingerprint"], spread_by=["identity"], shuffle=True)
 
 
 def _cells(members: DataFrame, width: int, segments: int) -> DataFrame:
@@ -159,7 +159,8 @@ def _cells(members: DataFrame, width: int, segments: int) -> DataFrame:
         "segment", "value", F.xxhash64("segment", "value").alias("cell"), "size"
     )
     cells = stage(stack(equal, paired), "segment-cells")
-    placed = balanced_join(cut, cells, ["segment", "value"], spread_by=["node"])
+    shuffle = too_many_to_broadcast(cells)
+    placed = balanced_join(cut, cells, ["segment", "value"], spread_by=["node"], shuffle=shuffle)
     return placed.select("node", "cell", "size", F.col("rest").alias("bits"))
 
 

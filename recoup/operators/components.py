@@ -7,7 +7,7 @@ This is the alternating algorithm of Kiveris et al., "Connected Components in Ma
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoup.operators.joins import balanced_join
+from recoup.operators.joins import balanced_join, too_many_to_broadcast
 from recoup.workspace import stage
 
 
@@ -19,23 +19,24 @@ def component_roots(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = stage(edges.where(F.col("node") != F.col("root")).distinct(), "edges")
+    shuffle = too_many_to_broadcast(edges)
     while not _are_stars(edges):
-        edges = stage(_large_star(edges), "edges")
-        edges = stage(_small_star(edges), "edges")
+        edges = stage(_large_star(edges, shuffle), "edges")
+        edges = stage(_small_star(edges, shuffle), "edges")
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, shuffle: bool) -> DataFrame:
     """Point every edge at the smallest neighbour of its smaller end."""
     onward = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    moved = balanced_join(edges, onward, ["root"], "left", spread_by=["node"])
+    moved = balanced_join(edges, onward, ["root"], "left", spread_by=["node"], shuffle=shuffle)
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, shuffle: bool) -> DataFrame:
     """Point every node, and all of its smaller neighbours, at the smallest of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    paired = balanced_join(edges, least, ["node"], spread_by=["root"])
+    paired = balanced_join(edges, least, ["node"], spread_by=["root"], shuffle=shuffle)
     mover = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return paired.select(mover.alias("node"), F.col("smallest").alias("root")).distinct()
 

@@ -11,6 +11,7 @@ from recoup.operators.frames import stack
 from recoup.workspace import stage
 
 SAMPLE_SHARE = 1 / 16
+MAX_BROADCAST_ROWS = 50_000
 
 _SLICES_PER_PARTITION = 4
 _BUCKETS_PER_SLICE = 16
@@ -25,6 +26,7 @@ def balanced_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
+    shuffle: bool = False,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)``, without sending a hot key of ``rows`` to a single task.
 
@@ -32,19 +34,24 @@ def balanced_join(
     first counted in buckets of keys. Those of hot buckets, if there are any, are dealt into slices
     by the ``spread_by`` columns, and only their lookup rows are copied to each slice. A lookup that
     can have hot keys of its own needs ``many_to_many_join``.
+
+    With ``shuffle``, neither side is broadcast, however small Spark takes it to be.
     """
     if how not in _ROW_WISE_JOINS:
         raise ValueError(f"a balanced join must be one of {_ROW_WISE_JOINS}, got {how!r}")
-    if fits_broadcast(lookup):
+    if not shuffle and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
+    def joined(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+        return left.join(right.hint("merge") if shuffle else right, list(on), how)
+
     same_typed_keys = [F.col(key).cast(dict(rows.dtypes)[key]) for key in keys]
     bucket = F.pmod(F.xxhash64(*same_typed_keys), _slice_count(rows) * _BUCKETS_PER_SLICE)
     buckets = rows.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_work"))
     buckets = stage(buckets, "key-counts")
     total, fullest = buckets.agg(F.sum("_work"), F.max("_work")).first()
     if total is None or fullest * _slice_count(rows) <= total:
-        return rows.join(lookup, list(keys), how)
+        return joined(rows, lookup, *keys)
     hot = F.broadcast(_above_one_slice(buckets, F.lit(total)))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -52,7 +59,7 @@ def balanced_join(
         return sliced.select(*side.columns, salt.alias("_salt"))
 
     dealt, copied = salted(rows, _own_slice(spread_by)), salted(lookup, F.explode(_every_slice()))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return joined(dealt, copied, *keys, "_salt").drop("_salt")
 
 
 def many_to_many_join(
@@ -112,6 +119,15 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return int(str(size)) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def too_many_to_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table has over ``MAX_BROADCAST_ROWS`` rows.
+
+    Spark goes by the size of the files, where ids and repeated hashes take a few bytes a row. In a
+    broadcast they take over a hundred.
+    """
+    return stored.count() > MAX_BROADCAST_ROWS
+
+
 def _work_per_key(samples: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """About how many rows each sampled key has and gives, and the number of its largest side.
 

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from recoup.functions.columns import translated
 from recoup.llm.carrying import restore, set_aside
-from recoup.llm.texts import per_text, uniform_draw
+from recoup.llm.texts import limit_batches, per_text, uniform_draw
 from recoup.operators.joins import balanced_join
 from recoup.workspace import stage
 
@@ -80,6 +80,7 @@ def with_topics(docs: DataFrame, topics: int = 8) -> DataFrame:
         keywords = Counter([word for word in words if len(word) >= _KEYWORD_BYTES]).most_common(1)
         return len(words), xxh64_intdigest(keywords[0][0]) % topics if keywords else None
 
+    limit_batches(docs.sparkSession)
     described = set_aside(docs, about=per_text(describe, "n_tokens long, topic int", "text"))
     return restore(described, docs, n_tokens="about.n_tokens", topic="about.topic")
 

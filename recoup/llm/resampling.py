@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from recoup.llm.carrying import restore, set_aside
-from recoup.llm.texts import WORD, per_slice, summarize_texts, uniform_draw
+from recoup.llm.texts import WORD, limit_batches, per_slice, summarize_texts, uniform_draw
 from recoup.operators.running import BLOCK, in_even_blocks
 from recoup.workspace import staging_scope
 
@@ -83,6 +83,7 @@ def resample(
     that repeat both are kept or dropped together, which can exceed the size. Columns of the three
     new names are replaced. The texts are scored twice rather than shuffled.
     """
+    limit_batches(docs.sparkSession)
     log_weight = F.col("score.log_weight")
     scored = set_aside(
         docs,

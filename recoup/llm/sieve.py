@@ -1,15 +1,16 @@
 """A Bloom filter of bounded size, to keep most words or rows out of an exact join."""
 
 from collections.abc import Collection, Sequence
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from recoup.llm.texts import per_slice
-from recoup.operators.frames import stack
+from recoup.operators.frames import computed_once, stack
 from recoup.operators.joins import balanced_join, fits_broadcast
 
 MAX_WORDS = 1 << 22
@@ -28,10 +29,9 @@ class Sieve:
 
     def __init__(self, rows: DataFrame, column: str):
         words = np.zeros(min(2 * rows.count() + 1, MAX_WORDS), np.int64)
-        word = F.expr(f"shiftrightunsigned(hash, {_WORD_SHIFT}) % {len(words)}")
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {s}) & 63))" for s in _BIT_SHIFTS)
-        hashes = rows.select(F.xxhash64(column).alias("hash"))
-        used, masks = hashes.groupBy(word).agg(F.bit_or(F.expr(bits))).toArrow().columns
+        word, mask = _place(len(words))
+        hashes = rows.select(F.xxhash64(column).alias("_hash"))
+        used, masks = hashes.groupBy(word).agg(F.bit_or(mask)).toArrow().columns
         words[used.to_numpy()] = masks.to_numpy()
         self._words = rows.sparkSession.sparkContext.broadcast(words.view(np.uint64))
 
@@ -42,6 +42,19 @@ class Sieve:
         masks = np.bitwise_or.reduce([1 << (hashes >> shift & 63) for shift in _BIT_SHIFTS])
         return words[(hashes >> _WORD_SHIFT) % len(words)] & masks == masks
 
+    def split(self, rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose value passes, and all the others.
+
+        Spark tests them itself. In Python that would take a worker of its own in each task, beside
+        the one of the next step, and both would keep their memory for as long as the executor runs.
+        """
+        words = self._words.value.view(np.int64)
+        stored = rows.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
+        word, mask = _place(len(words))
+        passes = F.get(stored, word.cast("int")).bitwiseAND(mask) == mask
+        hashed = computed_once(rows.withColumn("_hash", F.xxhash64(column)), "_hash")
+        return hashed.where(passes).drop("_hash"), hashed.where(~passes).drop("_hash")
+
 
 def sieved_join(
     rows: DataFrame, lookup: DataFrame, key: str, *, spread_by: Sequence[str]
@@ -52,6 +65,12 @@ def sieved_join(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, "left")
-    passes = per_slice(Sieve(lookup, key).passes, "boolean", key)
-    joined = balanced_join(rows.where(passes), lookup, [key], "left", spread_by=spread_by)
-    return stack(joined, rows.where(~passes))
+    passed, others = Sieve(lookup, key).split(rows, key)
+    return stack(balanced_join(passed, lookup, [key], "left", spread_by=spread_by), others)
+
+
+def _place(words: int) -> tuple[Column, Column]:
+    """Which of so many words ``_hash`` falls into, and its bits there."""
+    word = F.shiftrightunsigned("_hash", _WORD_SHIFT) % words
+    bits = [F.expr(f"shiftleft(1L, int(shiftright(_hash, {s}) & 63))") for s in _BIT_SHIFTS]
+    return word, reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

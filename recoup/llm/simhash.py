@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from recoup.llm.carrying import restore, set_aside
-from recoup.llm.texts import per_text
+from recoup.llm.texts import limit_batches, per_text
 from recoup.operators.components import component_roots
 from recoup.operators.frames import stack
 from recoup.operators.joins import balanced_join, too_many_to_broadcast
@@ -115,6 +115,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, cell_limit:
     """(identity, fingerprint, root) of every row. Copies enter the search as one node."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
+    limit_batches(docs.sparkSession)
     simhash = per_text(lambda text: fingerprint(text, shingle_words), "long", "text")
     prints = docs.select(_identity().alias("identity"), simhash.alias("fingerprint"))
     prints = stage(prints, "fingerprints")

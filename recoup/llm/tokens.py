@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from recoup.llm.carrying import restore, set_aside
-from recoup.llm.texts import as_list, byte_slices, or_empty, release_memory
+from recoup.llm.texts import as_list, byte_slices, limit_batches, or_empty, release_memory
 
 _REMEMBERED_BYTES = 16 << 20
 _SLICE_BYTES = 8 << 20
@@ -65,6 +65,7 @@ def slice_encoder(
     spark: SparkSession, vocabulary: Vocabulary
 ) -> Callable[[pa.Array], Iterator[tuple[slice, pa.StructArray]]]:
     """A function for tasks, which gives the (ids, n_tokens) of an array of texts slice by slice."""
+    limit_batches(spark)
     # A broadcast value lives as long as its worker, so the remembered words outlast a task.
     shared = spark.sparkContext.broadcast((Path(vocabulary.path).read_text("utf-8"), {}))
 

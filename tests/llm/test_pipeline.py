@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -59,3 +60,29 @@ def test_deduplication_sends_no_fingerprint_variants_through_a_broadcast(spark,
         simhash, lambda: corpus_pipeline.remove_near_duplicates(spark, docs, str(tmp_path))
     )
     assert "cell" in broadcast and "variant" not in broadcast
+
+
+def batches_sent_to_python(spark) -> list[int]:
+    """The rows in each batch of one task that has 120 texts of 100 kB."""
+
+    def count(batches):
+        return (pa.record_batch({"n": [len(batch)]}) for batch in batches)
+
+    texts = spark.range(120, numPartitions=1).selectExpr("rpad(string(id), 100000, 'x') AS text")
+    return [row.n for row in texts.mapInArrow(count, "n long").collect()]
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_every_stage_has_its_texts_sent_a_few_megabytes_at_a_time(spark, tmp_path, name):
+    session = spark.newSession()
+    session.createDataFrame([], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
+    dict(corpus_pipeline.STAGES)[name](session, documents(session, [(1, "one")]), str(tmp_path))
+    batches = batches_sent_to_python(session)
+    assert sum(batches) == 120 and max(batches) < 25
+
+
+def test_a_batch_limit_that_the_caller_has_set_stays(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "32m")
+    corpus_pipeline.pack_sequences(session, documents(session, [(1, "one")]), str(tmp_path))
+    assert batches_sent_to_python(session) == [120]

account_rate_card: rank ordinary groups in one shuffle

Symptom: account_rate_card shuffled about eight times the size of its input.
Evidence: On 2.9 million deal rows, counting the prices wrote 63 of 309 MB. The rest came from cutting every group into blocks, however small, and joining its size back twice.
Fix: exact_quantiles stores the counted prices once and ranks ordinary groups in a single window. Groups with a large share of all prices still go through blocks, so no task sorts one whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 755 -> 486 s, shuffle 2.89 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.91 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 306 -> 302 MB; at 6 GB of input CPU 2814 -> 1809 s, shuffle 18.26 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 5.62 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 658 -> 451 s, shuffle 2.55 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.83 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 272 -> 268 MB.

@@ -128,6 +128,19 @@ def too_many_to_broadcast(stored: DataFrame) -> bool:
     return stored.count() > MAX_BROADCAST_ROWS
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for the keys with a large share of ``rows``, null keys included.
+
+    Keys are counted in buckets, so it also holds for those that share a bucket with a hot one.
+    Every other key has at most a quarter of the rows of an average shuffle partition.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), _slice_count(rows) * _BUCKETS_PER_SLICE)
+    buckets = rows.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_work"))
+    buckets = stage(buckets, "key-counts")
+    hot = _above_one_slice(buckets, buckets.agg(F.sum("_work")).scalar())
+    return bucket.isin([number for (number,) in hot.select("_bucket").collect()])
+
+
 def _work_per_key(samples: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """About how many rows each sampled key has and gives, and the number of its largest side.
 

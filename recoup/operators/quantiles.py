@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recoup.operators.joins import balanced_join
+from recoup.operators.frames import stack
+from recoup.operators.joins import balanced_join, has_hot_key
 from recoup.operators.running import accumulate, in_even_blocks
+from recoup.workspace import stage
 
 
 def exact_quantiles(
@@ -21,7 +23,8 @@ def exact_quantiles(
 
     Spark's own exact percentile holds all distinct values of a group in one task's memory. Here
     each value learns its positions from a running count, and a plain aggregation picks the values
-    at the wanted positions.
+    at the wanted positions. A group with a large share of all values is counted in blocks, by many
+    tasks. The others are counted and aggregated whole, which takes a single shuffle.
 
     Args:
         counted: One row per group and distinct ``value``, with the ``count`` of its occurrences.
@@ -31,10 +34,10 @@ def exact_quantiles(
         quantiles: Output name to a fraction from 0 to 1.
         also: Further aggregates over the rows of ``counted``.
     """
-    blocks = in_even_blocks(counted, [*keys, value]).withColumn("_group", F.struct(*keys))
-    sizes = blocks.groupBy("_group").agg(F.sum(count).alias("_size"))
-    sized = balanced_join(blocks, sizes, ["_group"], spread_by=[value]).drop("_group")
-    ranked = accumulate(sized, keys, [value], totals={"_through": F.col(count)})
+    counted = stage(counted, "counted-values")
+    is_large = has_hot_key(counted, keys)
+    small = _ranked_whole(counted.where(~is_large), keys, value, count)
+    large = _ranked_in_blocks(counted.where(is_large), keys, value, count)
 
     def holds(position: Column) -> Column:
         return position.between(F.col("_through") - F.col(count), F.col("_through") - 1)
@@ -46,4 +49,23 @@ def exact_quantiles(
         return below + (above - below) * F.max(position - F.floor(position))
 
     picks = [quantile(fraction).alias(name) for name, fraction in quantiles.items()]
-    return ranked.groupBy(*keys).agg(*picks, *also)
+    return stack(*[ranked.groupBy(*keys).agg(*picks, *also) for ranked in (small, large)])
+
+
+def _ranked_whole(counted: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """Add each group's ``_size``, and its running count ``_through`` each value."""
+    ascending = Window.partitionBy(*keys).orderBy(value)
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counted.withColumns(
+        {"_through": F.sum(count).over(so_far), "_size": F.sum(count).over(whole)}
+    )
+
+
+def _ranked_in_blocks(counted: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """Like ``_ranked_whole``, but no task sorts a whole group."""
+    blocks = in_even_blocks(counted, [*keys, value]).withColumn("_group", F.struct(*keys))
+    # Only their true size tells that the few groups can be joined without shuffling the blocks.
+    sizes = stage(blocks.groupBy("_group").agg(F.sum(count).alias("_size")), "group-sizes")
+    sized = balanced_join(blocks, sizes, ["_group"], spread_by=[value]).drop("_group")
+    return accumulate(sized, keys, [value], totals={"_through": F.col(count)})

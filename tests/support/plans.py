@@ -19,6 +19,12 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffles_in(frame: DataFrame) -> int:
+    """How many shuffles are in the plan that computes the frame, once it has run."""
+    frame.collect()
+    return len(re.findall(r"^\(\d+\) ShuffleQueryStage", plan_of(frame), re.MULTILINE))
+
+
 def broadcast_while_staging(module: ModuleType, job: Callable[[], object]) -> set[str]:
     """The columns that are planned to be broadcast for the tables that a module stages in a job."""
     with patch.object(module, "stage", wraps=module.stage) as staged:

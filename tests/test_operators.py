@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from recoup.operators.components import component_roots
 from recoup.operators.frames import renamed, sorted_by
-from recoup.operators.joins import as_of_join, balanced_join, many_to_many_join
+from recoup.operators.joins import as_of_join, balanced_join, has_hot_key, many_to_many_join
 from recoup.operators.quantiles import exact_quantiles
 from recoup.operators.running import BLOCK, accumulate, in_even_blocks
 from recoup.operators.similar_sets import prefix_pairs, similar_sets
 from recoup.operators.spelling import nearest_words
 from recoup.operators.winners import earliest_per_key, greatest_per_key
 from tests.support.compare import assert_same_rows, in_order, rows_of
-from tests.support.plans import busiest_task_share, plan_of
+from tests.support.plans import busiest_task_share, plan_of, shuffles_in
 
 
 def skewed_rows(count: int) -> list[tuple]:
@@ -146,6 +146,33 @@ def test_exact_quantiles_interpolate_like_numpy(skewed):
     )
 
 
+def test_quantiles_of_small_groups_take_one_shuffle(spark_at_scale):
+    counted = spark_at_scale.range(1000).selectExpr("id div 2 AS key", "id AS value", "1 AS count")
+    medians = exact_quantiles(counted, ["key"], "value", "count", {"median": 0.5})
+    assert shuffles_in(medians) == 1
+    assert rows_of(medians) == [(key, 2 * key + 0.5) for key in range(500)]
+
+
+@pytest.mark.parametrize("large_key", [None, 7])
+def test_quantiles_of_a_large_group_and_of_small_ones_come_together(spark_at_scale, large_key):
+    groups = {key: [5, 5, 9, n] for n, key in enumerate([None, *range(100)])}
+    groups[large_key] = [*range(300), 11, 11]
+    values = [(key, value) for key, group in groups.items() for value in group]
+    rows = spark_at_scale.createDataFrame(values, "key int, value int")
+    counted = rows.groupBy("key", "value").count()
+    in_blocks = rows_of(counted.where(has_hot_key(counted, ["key"])).select("key").distinct())
+    assert (large_key,) in in_blocks and len(in_blocks) < 10
+
+    found = exact_quantiles(counted, ["key"], "value", "count", {"high": 0.75}, F.sum("count"))
+    expected = [(key, np.quantile(group, 0.75), len(group)) for key, group in groups.items()]
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_no_values_have_no_quantiles(spark_at_scale):
+    counted = spark_at_scale.createDataFrame([], "key int, value int, count bigint")
+    assert exact_quantiles(counted, ["key"], "value", "count", {"median": 0.5}).isEmpty()
+
+
 def test_winners_rank_nulls_behind_every_value(spark):
     rows = spark.createDataFrame(
         [("a", None, 1), ("a", 5, 3), ("a", 5, 2), ("b", None, 9), ("b", None, None)],

deal_price_per_follower: shuffle deals and audiences once

Symptom: deal_price_per_follower shuffled about five times the size of its input.
Evidence: On 2.9 million deal rows, the as-of join shuffled the deals' distinct days (38 MB), a timeline (46 MB), its answers (19 MB) and then the deals themselves (87 MB).
Fix: as_of_join puts the deals straight into the timeline. balanced_join still deals a busy handle over several tasks, and the timeline takes four times the session's shuffle partitions, because its rows are wider.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 682 -> 701 s, shuffle 2.85 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.57 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 319 -> 403 MB; at 6 GB of input CPU 3219 -> 2262 s, shuffle 18.04 -> 11.71 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 3.44 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 807 -> 839 MB; with hot keys, at 1 GB of input CPU 664 -> 641 s, shuffle 2.53 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.56 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 352 -> 403 MB.

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from math import prod
 
@@ -27,6 +27,7 @@ def balanced_join(
     *,
     spread_by: Sequence[str],
     shuffle: bool = False,
+    join_with: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)``, without sending a hot key of ``rows`` to a single task.
 
@@ -36,13 +37,18 @@ def balanced_join(
     can have hot keys of its own needs ``many_to_many_join``.
 
     With ``shuffle``, neither side is broadcast, however small Spark takes it to be.
+
+    ``join_with`` takes the place of Spark's join, so there is no broadcast either. It gets both
+    sides and the columns that they must agree on, and must treat each of the rows on its own.
     """
     if how not in _ROW_WISE_JOINS:
         raise ValueError(f"a balanced join must be one of {_ROW_WISE_JOINS}, got {how!r}")
-    if not shuffle and fits_broadcast(lookup):
+    if not (shuffle or join_with) and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     def joined(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+        if join_with:
+            return join_with(left, right, on)
         return left.join(right.hint("merge") if shuffle else right, list(on), how)
 
     same_typed_keys = [F.col(key).cast(dict(rows.dtypes)[key]) for key in keys]
@@ -188,18 +194,25 @@ def as_of_join(
 ) -> DataFrame:
     """Attach to each row the latest ``history`` row of its key on or before its day.
 
-    ``history`` has one row per key and day. The search runs on the distinct days of each key, so
-    its window is bounded by the calendar, and no row ever meets more than one candidate.
+    ``history`` has one row per key and day. Both sides are shuffled once, into a timeline per key
+    in which each row takes what was last known. A hot key's rows are dealt over several timelines,
+    each with a copy of its history. A row without a key or a day stays, and gets nulls.
     """
+    own = [name for name in rows.columns if name not in (key, day)]
     values = [name for name in history.columns if name not in (key, day)]
-    timeline = stack(
-        history.select(key, day, F.struct(*values).alias("_known"), F.lit(False).alias("_asked")),
-        rows.select(key, day).distinct().withColumn("_asked", F.lit(True)),
-    )
-    so_far = Window.partitionBy(key).orderBy(day, "_asked")
-    answers = (
-        timeline.withColumn("_known", F.last("_known", ignorenulls=True).over(so_far))
-        .where("_asked")
-        .select(key, day, "_known.*")
-    )
-    return balanced_join(rows, answers, [key, day], "left", spread_by=spread_by)
+
+    def last_known(asking: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
+        # Rows with the columns of both sides are wider than a join's, so each task sorts fewer.
+        timeline = stack(asking, known).repartition(_slice_count(rows), *on)
+        is_asking = F.isnull("_known")
+        by_day = Window.partitionBy(*on).orderBy(day, is_asking)
+        so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        latest = F.last("_known", ignorenulls=True).over(so_far)
+        return (
+            timeline.withColumn("_answer", F.when(F.isnotnull(key) & F.isnotnull(day), latest))
+            .where(is_asking)
+            .select(key, day, *own, "_answer.*")
+        )
+
+    entries = history.select(key, day, F.struct(*values).alias("_known"))
+    return balanced_join(rows, entries, [key], "left", spread_by=spread_by, join_with=last_known)

@@ -111,6 +111,39 @@ def test_an_as_of_join_takes_the_latest_row_that_is_not_later(spark_at_scale):
     assert rows_of(joined) == [(*row, answer) for row, answer in zip(asked, answers)]
 
 
+def test_an_as_of_join_takes_one_shuffle(spark_at_scale):
+    rows = spark_at_scale.range(1000).selectExpr("id AS key", "5 AS day")
+    history = spark_at_scale.range(1000).selectExpr("id AS key", "3 AS day", "-id AS known")
+    joined = as_of_join(rows, history, "key", "day", spread_by=["day"])
+    assert shuffles_in(joined) == 1
+    assert rows_of(joined) == [(key, 5, -key) for key in range(1000)]
+
+
+def test_an_as_of_join_keeps_nulls_and_repeats_and_needs_no_history(spark_at_scale):
+    known = [("a", 2, "dated"), ("a", None, "undated"), (None, 2, "of no key")]
+    history = spark_at_scale.createDataFrame(known, "key string, day int, known string")
+    asked = [(1, None, 2), (2, "a", None), (3, "a", 1), (4, "a", 2), (4, "a", 2)]
+    rows = spark_at_scale.createDataFrame(asked, "id int, key string, day int")
+
+    def joined(rows, history) -> list[tuple]:
+        return rows_of(as_of_join(rows, history, "key", "day", spread_by=["id"]))
+
+    kept = [(key, day, row_id) for row_id, key, day in asked]
+    answers = [None, None, "undated", "dated", "dated"]
+    assert joined(rows, history) == [(*row, answer) for row, answer in zip(kept, answers)]
+    assert joined(rows, history.limit(0)) == [(*row, None) for row in kept]
+    assert joined(rows.limit(0), history) == []
+
+
+def test_an_as_of_join_spreads_the_rows_of_one_key_and_day(spark_at_scale):
+    rows = spark_at_scale.range(600).selectExpr("id div 600 AS key", "5 AS day", "id")
+    known = [(0, 4, 40), (0, 6, 60)]
+    history = spark_at_scale.createDataFrame(known, "key bigint, day int, known int")
+    joined = as_of_join(rows, history, "key", "day", spread_by=["id"])
+    assert rows_of(joined) == [(0, 5, row_id, 40) for row_id in range(600)]
+    assert busiest_task_share(joined) < 0.5
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_columns_carry_over_from_block_to_block(skewed, keys):
     blocks = in_even_blocks(skewed, [*keys, "id"])

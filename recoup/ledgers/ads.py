@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.cells import cell_date
-from recoup.functions.columns import sum_counts
+from recoup.functions.columns import sum_counts, translated
 from recoup.functions.money import WIDE_INTEGER, from_cents, money, money_or_zero
 from recoup.ledgers.readings import DAY_KEY, FOLLOWER_COUNTS, SLOT_KEY, in_reported_slot
 from recoup.operators.frames import stack
-from recoup.operators.joins import balanced_join, many_to_many_join, thinned
+from recoup.operators.joins import SIDE, balanced_join, many_to_many_join, thinned
 from recoup.settings import STANDARD_RULES, Rules
 from recoup.vocabulary import AD_TITLES, BOTTOM_SLOT, HISTORY_FILE_TOKEN, INLINE_SLOT
 
@@ -55,7 +55,9 @@ def database_ad_rows(
     counts = followers.where(reported).select("origin_id", *_FOLLOWER_ROW)
     days = balanced_join(counts, names, ["origin_id"], spread_by=_FOLLOWER_ROW)
     sides = [days, *_bottom_and_inline(slots.where(reported))]
-    samples = [thinned(counts), *_bottom_and_inline(thinned(slots.where(reported)))]
+    side_of_slot = translated("pos_type", {code: n for n, code in enumerate(_SLOTS.values(), 1)})
+    both_slots = _distinct_figures(thinned(slots.where(reported))).withColumn(SIDE, side_of_slot)
+    samples = [thinned(counts), both_slots]
     income = money_or_zero if rules.missing_slot_as_zero else F.col
     return (
         many_to_many_join(sides, DAY_KEY, "left", samples)

@@ -11,6 +11,7 @@ from recoup.operators.frames import stack
 from recoup.workspace import stage
 
 SAMPLE_SHARE = 1 / 16
+SIDE = "_side"
 MAX_BROADCAST_ROWS = 50_000
 
 _SLICES_PER_PARTITION = 4
@@ -82,6 +83,7 @@ def many_to_many_join(
 
     The counts are estimated from a sample, which decides the slices and never the result. Sides
     that are costly to compute can come with ``samples``: the same sides of ``thinned`` inputs.
+    Sides from one table can share a sample, whose ``SIDE`` column numbers each row's side from 0.
     """
     if how not in _MANY_TO_MANY_JOINS:
         raise ValueError(f"a many-to-many join must be one of {_MANY_TO_MANY_JOINS}, got {how!r}")
@@ -93,7 +95,7 @@ def many_to_many_join(
     if all(map(fits_broadcast, sides if how == "full" else sides[1:])):
         return joined(sides, *keys)
 
-    work = _work_per_key(samples or [*map(thinned, sides)], keys)
+    work = _work_per_key(samples or [*map(thinned, sides)], keys, len(sides))
     total = work.agg(F.sum(F.greatest("_work", "_rows"))).scalar()
     hot = stage(_above_one_slice(work, total).drop("_rows"), "hot-keys")
     if hot.isEmpty():
@@ -147,16 +149,20 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     return bucket.isin([number for (number,) in hot.select("_bucket").collect()])
 
 
-def _work_per_key(samples: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+def _work_per_key(samples: Sequence[DataFrame], keys: Sequence[str], side_count: int) -> DataFrame:
     """About how many rows each sampled key has and gives, and the number of its largest side.
 
     A key's first sampled row on a side stands only for itself, so no key is hot by being drawn.
     """
-    numbers = range(len(samples))
-    mentions = stack(*[samples[n].select(*keys, F.lit(n).alias("_side")) for n in numbers])
-    sizes = [F.count_if(F.col("_side") == n) for n in numbers]
+    numbered = [
+        sample if SIDE in sample.columns else sample.withColumn(SIDE, F.lit(number))
+        for number, sample in enumerate(samples)
+    ]
+    mentions = stack(*[sample.select(*keys, SIDE) for sample in numbered])
+    # All columns come from the same counts, so readers of different ones still share one shuffle.
+    sizes = [F.count_if(F.col(SIDE) == number) for number in range(side_count)]
     return mentions.groupBy(*keys).agg(
-        (F.count("*") / SAMPLE_SHARE).alias("_rows"),
+        (sum(sizes) / SAMPLE_SHARE).alias("_rows"),
         prod(1 + F.greatest(size - 1, F.lit(0)) / SAMPLE_SHARE for size in sizes).alias("_work"),
         (F.array_position(F.array(*sizes), F.greatest(*sizes)) - 1).alias("_largest"),
     )

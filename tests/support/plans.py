@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 from types import ModuleType
 from unittest.mock import patch
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,18 @@ def broadcast_while_staging(module: ModuleType, job: Callable[[], object]) -> se
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them have been read so far."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
 def busiest_task_share(frame: DataFrame) -> float:
     """The largest share of the frame's rows that a single task produces."""
     tasks = Counter(row.task for row in frame.withColumn("task", F.spark_partition_id()).collect())

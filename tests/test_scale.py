@@ -17,7 +17,7 @@ from recoup.settings import AS_OF, Rules
 from recoup.sinks.store import Store
 from recoup.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.plans import busiest_task_share, plan_of
+from tests.support.plans import busiest_task_share, counting_reads, plan_of
 
 
 def test_the_payback_report_filters_and_prunes_in_the_scans_and_needs_no_python(spark, given_dir):
@@ -93,6 +93,16 @@ def test_the_ledger_rows_of_a_much_corrected_day_come_from_all_tasks(spark_at_sc
         assert busiest_task_share(rows) < 0.7
 
 
+def test_crowded_ad_days_are_found_in_one_pass_over_the_ad_feed(spark_at_scale, messy_dir):
+    books = Books.open(spark_at_scale, messy_dir)
+    slots, slots_read = counting_reads(books.slot_readings)
+    followers, followers_read = counting_reads(books.follower_readings)
+    ads.database_ad_rows(books.directory, followers, slots)
+    assert slots_read.value == books.slot_readings.count()
+    # Followers are also counted per account, for the join with the accounts' names.
+    assert followers_read.value == 2 * books.follower_readings.count()
+
+
 def test_tasks_that_fail_midway_lose_and_double_nothing(spark_at_scale, messy_dir, output_dir):
     def fail_once(batches):
         yield from batches

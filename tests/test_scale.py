@@ -12,6 +12,7 @@ from recoup.ledgers import ads
 from recoup.ledgers.books import Books
 from recoup.ledgers.deals import deals_since_upgrade, sorted_deals_since_upgrade
 from recoup.ledgers.readings import FOLLOWER_COUNTS
+from recoup.plans.export import export_ledgers
 from recoup.reports.payback import report_on
 from recoup.settings import AS_OF, Rules
 from recoup.sinks.store import Store
@@ -103,6 +104,19 @@ def test_crowded_ad_days_are_found_in_one_pass_over_the_ad_feed(spark_at_scale,
     assert followers_read.value == 2 * books.follower_readings.count()
 
 
+def test_the_export_works_out_the_roster_once_for_upgrades_and_ads(spark, messy_dir, output_dir):
+    def roster_rows_read(job) -> int:
+        rows, read = counting_reads(read_table(spark, messy_dir, "roster_rows"))
+        job(Books.open(spark, messy_dir).taking(["roster_rows"], lambda _: rows))
+        return read.value
+
+    def export(books: Books) -> None:
+        totals = export_ledgers(books, output_dir)
+        assert_matches_sql(totals, definition("detail_ledger_export"), messy_dir)
+
+    assert roster_rows_read(export) == roster_rows_read(lambda books: books.roster.collect()) > 0
+
+
 def test_tasks_that_fail_midway_lose_and_double_nothing(spark_at_scale, messy_dir, output_dir):
     def fail_once(batches):
         yield from batches
